@@ -13,7 +13,9 @@ def ratio(numerator: str, denominator: str, scale: int = 1) -> Column:
 
     Adding zero turns a negative zero into a plain one, so equal ratios also look equal.
     """
-    quotient = f"double({numerator}) / double({denominator}) * {scale}"
+    quotient = f"double({numerator}) / double({denominator})"
+    if scale != 1:
+        quotient += f" * {scale}"
     return F.expr(f"if({denominator} != 0, {quotient} + 0D, 0D)")
 
 

@@ -24,9 +24,9 @@ from marginscope.operators.benchmarks import (
 from marginscope.operators.breaches import NO_BREACH, Side, count_breaches, segment_breaches
 from marginscope.operators.channels import CHANNEL, ChannelFix, count_channels
 from marginscope.operators.measures import add_composite_costs, add_unit_ratios, with_metrics
-from marginscope.operators.outliers import blank_outliers
+from marginscope.operators.outliers import trim_metrics
 from marginscope.operators.partitioning import spread_if_small
-from marginscope.operators.weights import recency_weighted_values
+from marginscope.operators.weights import add_recency_weights
 from marginscope.sources.scratch import materialize
 
 WINDOW_MONTHS = 24
@@ -113,7 +113,7 @@ class InvoiceReports:
 
     def sales_metrics(self) -> DataFrame:
         """Medians and totals per combination and order type, by fiscal year and overall."""
-        lines = spread_if_small(cleaning.select_required(self.sales, SALES_INPUTS))
+        lines = cleaning.select_required(self.sales, SALES_INPUTS)
         lines = add_unit_ratios(add_composite_costs(cleaning.label_flags(lines)))
         lines = cleaning.fill_unknown(summaries.with_overall_period(lines))
         size = [*summaries.sums(POUNDS), F.expr("count(*) AS order_frequency")]
@@ -140,8 +140,10 @@ class InvoiceReports:
         amounts = (f"double({amount}) AS {amount}" for amount in (*BASE_METRICS, POUNDS))
         stored = materialize(spread_if_small(lines.selectExpr(*ids, "quarter_number", *amounts)))
         measured = add_unit_ratios(stored, self.metrics)
-        kept = blank_outliers(measured, ["cohort"], self.metrics, accuracy=accuracy)
-        return recency_weighted_values(kept, ids, self.metrics)
+        kept = trim_metrics(
+            measured, [*ids, "quarter_number"], ["cohort"], self.metrics, accuracy=accuracy
+        )
+        return add_recency_weights(kept).select(*ids, "metric", "value", "weight")
 
     def benchmarks(
         self, bad: Target = BAD_TARGET, good: Target = GOOD_TARGET, accuracy: int | None = None

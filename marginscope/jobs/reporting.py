@@ -156,6 +156,7 @@ def refresh(
     warehouse = as_warehouse(spark, target)
     progress = _Progress(spark, warehouse, required(run_timestamp, "run timestamp"))
     pending = [table for table in _in_order(tables) if table not in progress.finished]
+    log.info("Refresh %s has to build: %s", run_timestamp, ", ".join(pending) or "nothing")
     if pending:
         run = _start(spark, source, warehouse, pending, settings)
         for table in pending:

@@ -30,7 +30,7 @@ def neighbours_by_product_mix(
 ) -> DataFrame:
     """Each customer's ``count`` nearest peers by the cosine of their revenue per commodity."""
     profiles = materialize(_mixes(_purchases(lines), "commodity_code", mix="sum(net_revenue)"))
-    hints = ["companion", "strength"]
+    hints = ["is_major", "companion", "strength"]
     found = nearest_neighbours(
         profiles, _entries(profiles, "mix"), {"mix": 1.0}, hints, count, block_size
     )
@@ -90,7 +90,10 @@ def _mixes(purchases: DataFrame, code: str, **measures: str) -> DataFrame:
 
 
 def _entries(profiles: DataFrame, mix: str, *hints: str) -> DataFrame:
-    """Per customer and code: its share of the mix, and the strongest of the other codes."""
+    """Per customer and code: its share of the mix, and the strongest of the other codes.
+
+    ``is_major`` tells the customers who are defined by a code from those who buy it on the side.
+    """
     ranked = f"sort_array(transform(map_entries({mix}), e -> struct(e.value, e.key)), false)"
     length = f"sqrt(aggregate(map_values({mix}), 0D, (total, v) -> total + v * v))"
     summary = profiles.selectExpr("*", f"slice({ranked}.key, 1, 2) AS leaders", f"{length} AS length")
@@ -98,6 +101,7 @@ def _entries(profiles: DataFrame, mix: str, *hints: str) -> DataFrame:
         "item",
         "code",
         "amount / length AS strength",
+        "amount / length > 0.5 AS is_major",
         "get(array_remove(leaders, code), 0) AS companion",
         *hints,
     )

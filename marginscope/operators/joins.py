@@ -73,10 +73,13 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that fill over half an average partition: at most two for each shuffle partition."""
+    """Keys that fill over an eighth of an average partition: at most eight per partition.
+
+    Pieces must be this small because the shuffle's hash will put several into one partition.
+    """
     sizes = materialize(facts.groupBy(*keys).agg(F.expr("count(*) AS _rows")))
     total = sizes.agg(F.sum("_rows")).first()[0] or 0
-    share = total // (2 * shuffle_partitions(facts.sparkSession)) + 1
+    share = total // (8 * shuffle_partitions(facts.sparkSession)) + 1
     salts = F.expr(f"ceil(_rows / {share}) AS _salts")
     return sizes.where(f"_rows > {share}").select(*keys, salts)
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.sqltext import name
+from marginscope.functions.sqltext import name, names, text
 from marginscope.operators.joins import lookup
 from marginscope.operators.quantiles import Points, column_quantiles, percentiles, quantiles
 
@@ -38,6 +38,8 @@ class Fences:
 IQR_FENCES = Fences(25, 75, reach=1.5)
 PERCENTILE_FENCES = Fences(5, 95)
 
+_IS_INSIDE = "value BETWEEN lower_bound AND upper_bound"
+
 
 def trim_values(
     values: DataFrame, by: Sequence[str] = (), fences: Fences = IQR_FENCES
@@ -52,28 +54,34 @@ def trim_values(
     bounds = quantiles(values, keys, fences.points).selectExpr(
         *map(name, keys), f"{lower} AS lower_bound", f"{upper} AS upper_bound"
     )
-    return lookup(values, bounds, keys, "inner").where("value BETWEEN lower_bound AND upper_bound")
+    return lookup(values, bounds, keys, "inner").where(_IS_INSIDE)
 
 
-def blank_outliers(
+def trim_metrics(
     lines: DataFrame,
+    ids: Sequence[str],
     by: Sequence[str],
     metrics: Sequence[str],
     fences: Fences = IQR_FENCES,
     accuracy: int | None = None,
 ) -> DataFrame:
-    """Of a table with one column per metric, set the values outside their group's fences to null.
+    """:func:`trim_values` for a table with one column per metric, of which ``ids`` are kept.
 
-    It keeps the same values as :func:`trim_values` with one join per line rather than per value,
-    which matters when there are many metrics and the result is read several times.
+    The fences are joined once per line rather than once per value, which matters when there are
+    many metrics and the result is read several times.
     """
     marks = column_quantiles(lines, by, metrics, fences.points, accuracy=accuracy)
     lowers, uppers = zip(*(fences.bounds(f"{metric}_") for metric in metrics))
     bounds = marks.selectExpr(
         *map(name, by), f"array({', '.join(lowers)}) _lower", f"array({', '.join(uppers)}) _upper"
     )
-    kept = {
-        metric: F.expr(f"if({name(metric)} BETWEEN _lower[{i}] AND _upper[{i}], {name(metric)}, NULL)")
-        for i, metric in enumerate(metrics)
-    }
-    return lookup(lines, bounds, by, "inner").withColumns(kept).drop("_lower", "_upper")
+    values = lookup(lines, bounds, by, "inner").selectExpr(
+        *map(name, ids), "_lower", "_upper", f"posexplode(array({names(metrics)})) AS (_i, value)"
+    )
+    return values.selectExpr(
+        *map(name, ids),
+        f"array({', '.join(map(text, metrics))})[_i] AS metric",
+        "value",
+        "_lower[_i] AS lower_bound",
+        "_upper[_i] AS upper_bound",
+    ).where(_IS_INSIDE)

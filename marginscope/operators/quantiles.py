@@ -11,6 +11,7 @@ again, and only the values inside the final ranges are shuffled and ranked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
@@ -21,10 +22,11 @@ from marginscope.functions.sqltext import name, names, text
 from marginscope.operators import histogram
 from marginscope.operators.joins import Lookup, join_on
 from marginscope.operators.reshape import metrics_long, replicate_by_weight
-from marginscope.session import group_value_limit
+from marginscope.session import small_group_rows, sorted_range_rows
 
 # Quantiles to compute: the name of each result, and its share of the total weight.
 Points = Mapping[str, Fraction]
+Aggregates = Sequence[Column]
 
 MEDIAN: Points = {"median": Fraction(1, 2)}
 
@@ -69,14 +71,14 @@ def column_quantiles(
     keys: Sequence[str],
     columns: Sequence[str],
     points: Points,
-    also: Sequence[Column] = (),
+    also: Aggregates = (),
     accuracy: int | None = None,
 ) -> DataFrame:
     """One row per group: ``keys``, the aggregates in ``also``, and ``<column>_<point>``.
 
     This is the form for wide tables with many groups; the columns must share one type. Groups
-    are counted first. Those within the session's group value limit are sorted in memory after
-    the same shuffle that computes ``also``, and only the rest go through :func:`quantiles`.
+    are counted first. Those that prove small are sorted in memory, after the same shuffle that
+    computes ``also``, and only the rest go through :func:`quantiles`.
     """
     _check(keys, points)
     if accuracy:
@@ -86,21 +88,13 @@ def column_quantiles(
     # Counting by a hash of the keys keeps this shuffle narrow. A collision can only make a group
     # look larger than it is, and large groups are computed exactly too.
     hashed = df.withColumn("_group", F.expr(f"xxhash64({names(keys)})"))
-    sizes = hashed.groupBy("_group").agg(F.expr(f"count(*) * {len(columns)} AS _size"))
-    large = Lookup(sizes.where(f"_size > {group_value_limit(df.sparkSession)}"), ["_group"])
+    sizes = hashed.groupBy("_group").count()
+    large = Lookup(sizes.where(f"count > {small_group_rows(df.sparkSession)}"), ["_group"])
     if not large.rows:
-        return _sort_in_memory(df, keys, columns, points, also, only="true")
-
-    of_small = _sort_in_memory(large.onto(hashed), keys, columns, points, also, "_size IS NULL")
-    large_values = metrics_long(large.onto(hashed, "left_semi"), keys, columns)
-    picks, merged = [], {}
-    for column in columns:
-        for point in points:
-            result, pick = f"{column}_{point}", f"_large_{len(picks)}"
-            picks.append(F.expr(f"max(if(metric = {text(column)}, {name(point)}, NULL)) {pick}"))
-            merged[result] = F.expr(f"nvl({name(result)}, {pick})")
-    of_large = quantiles(large_values, [*keys, "metric"], points).groupBy(*keys).agg(*picks)
-    return join_on(of_small, of_large, keys).withColumns(merged).select(*of_small.columns)
+        return _of_small_groups(df, keys, columns, points, also)
+    of_small = _of_small_groups(large.onto(hashed, "left_anti"), keys, columns, points, also)
+    of_large = _of_large_groups(large.onto(hashed, "left_semi"), keys, columns, points, also)
+    return of_small.unionByName(of_large)
 
 
 def _check(keys: Sequence[str], points: Points) -> None:
@@ -117,26 +111,35 @@ def _sketched(column: str, prefix: str, points: Points, accuracy: int) -> list[C
     return [F.expr(f"{sketch}[{i}] AS {name(prefix + point)}") for i, point in enumerate(points)]
 
 
-def _sort_in_memory(
-    df: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    points: Points,
-    also: Sequence[Column],
-    only: str,
+def _of_small_groups(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], points: Points, also: Aggregates
 ) -> DataFrame:
-    """Quantiles over the rows that satisfy ``only``, whose groups are known to be small."""
     lists, picks = {}, {}
     for column in columns:
         ordered = f"_ordered_{len(lists)}"
-        lists[ordered] = f"sort_array(collect_list(if({only}, {name(column)}, NULL)))"
+        lists[ordered] = F.expr(f"sort_array(collect_list({name(column)})) AS {ordered}")
         for point, share in points.items():
             index = f"(size({ordered}) * {share.numerator}L - 1) DIV {share.denominator}"
             picks[f"{column}_{point}"] = F.expr(f"get({ordered}, int({index}))")
-    grouped = df.groupBy(*keys).agg(*also, *(F.expr(f"{e} AS {n}") for n, e in lists.items()))
+    # Collecting before the shuffle would not shrink it, so the rows are sent as they are.
+    grouped = df.repartition(*keys).groupBy(*keys).agg(*also, *lists.values())
     return grouped.withColumns(picks).drop(*lists)
 
 
+def _of_large_groups(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], points: Points, also: Aggregates
+) -> DataFrame:
+    picks = (
+        f"max(if(metric = {text(column)}, {name(point)}, NULL)) AS {name(f'{column}_{point}')}"
+        for column in columns
+        for point in points
+    )
+    per_column = quantiles(metrics_long(df, keys, columns), [*keys, "metric"], points)
+    wide = per_column.groupBy(*keys).agg(*map(F.expr, picks))
+    others = df.groupBy(*keys).agg(*also) if also else df.select(*keys).distinct()
+    return join_on(others, wide, keys)
+
+
 def _select_exactly(rows: DataFrame, keys: Sequence[str], points: Points) -> DataFrame:
     """Narrow each quantile down to a range of few rows, then rank the rows inside the ranges.
 
@@ -144,36 +147,38 @@ def _select_exactly(rows: DataFrame, keys: Sequence[str], points: Points) -> Dat
     """
     place, parent = [*keys, "_cell"], [*keys, "_below"]
     total = f"sum(_mass) OVER ({_frame(keys)} AND UNBOUNDED FOLLOWING) AS total_weight"
-    cells = histogram.summarize(rows, place).selectExpr("*", "0L AS _below", total)
-    ranges = Lookup(_holding_a_point(cells, keys, points), place)
+    pieces = histogram.summarize(rows, place).selectExpr("*", "0L AS _below", total)
+    ranges = Lookup(_holding_a_point(pieces, keys, points).drop("_holds"), place)
 
-    is_crowded = f"_low < _high AND _rows > {group_value_limit(rows.sparkSession)}"
+    is_crowded = f"_low < _high AND _rows > {sorted_range_rows(rows.sparkSession)}"
     while not ranges.table.where(is_crowded).isEmpty():
         pieces = histogram.split(rows, ranges, keep=["_below", "total_weight"])
-        ranges = Lookup(_holding_a_point(pieces, parent, points), place)
+        ranges = Lookup(_holding_a_point(pieces, parent, points).drop("_holds"), place)
 
     # A range of one repeated value is already the answer, however many rows it has.
     shared = [*map(name, parent), "total_weight"]
     settled = ranges.table.where("_low = _high").selectExpr(*shared, "_low", "_mass")
     single_rows = histogram.members(rows, ranges).where("_low < _high")
     candidates = settled.union(single_rows.selectExpr(*shared, "_value", "_weight"))
-    picks = (f"min(if({_holds(share)}, _low, NULL)) {name(p)}" for p, share in points.items())
+    picks = (f"min(if(_holds[{i}], _low, NULL)) AS {name(point)}" for i, point in enumerate(points))
     found = _holding_a_point(candidates, parent, points)
     return found.groupBy(*keys, "total_weight").agg(*map(F.expr, picks))
 
 
 def _holding_a_point(pieces: DataFrame, parent: Sequence[str], points: Points) -> DataFrame:
-    """Of the pieces that each ``parent`` was cut into, those in which a quantile lies."""
+    """Of the pieces that each ``parent`` was cut into, those in which a quantile lies.
+
+    ``_holds`` tells for each point whether it does. With the group's weight marked off in equal
+    ticks, every point falls on a tick, and a piece holds the ticks that its weight passes.
+    """
+    ticks = math.lcm(*(share.denominator for share in points.values()))
+    wanted = ", ".join(str(share * ticks) for share in points.values())
+    before, after = (f"({w}) * {ticks} DIV total_weight" for w in ("_below", "_below + _mass"))
     below = f"_below + sum(_mass) OVER ({_frame(parent)} AND CURRENT ROW) - _mass"
-    holds_any = " OR ".join(_holds(share) for share in points.values())
-    return pieces.withColumn("_below", F.expr(below)).where(holds_any)
+    holds = f"transform(array({wanted}), tick -> {before} < tick AND tick <= {after})"
+    placed = pieces.withColumn("_below", F.expr(below)).withColumn("_holds", F.expr(holds))
+    return placed.where(f"{before} < {after} AND array_contains(_holds, true)")
 
 
 def _frame(keys: Sequence[str]) -> str:
     return f"PARTITION BY {names(keys)} ORDER BY _low ROWS BETWEEN UNBOUNDED PRECEDING"
-
-
-def _holds(share: Fraction) -> str:
-    """SQL for whether the cumulative weight reaches ``share`` of the total inside a range."""
-    goal, scale = f"total_weight * {share.numerator}", share.denominator
-    return f"(_below * {scale} < {goal} AND (_below + _mass) * {scale} >= {goal})"

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from marginscope.functions.sqltext import name
 from marginscope.operators import histogram
 from marginscope.operators.joins import Lookup, lookup
-from marginscope.session import group_value_limit
+from marginscope.session import sorted_range_rows
 from marginscope.sources.scratch import materialize
 
 # The task code below travels with each job, so executors need not have this package installed.
@@ -66,7 +66,7 @@ def trim_until_stable(values: DataFrame, keys: Sequence[str], reach: float = 1.5
 def _first_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One range per value in groups that fit a task, and one per cell in the others."""
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    large = sizes.where(f"_size > {group_value_limit(rows.sparkSession)}")
+    large = sizes.where(f"_size > {sorted_range_rows(rows.sparkSession)}")
     by = [*keys, "_cell", F.expr("if(_size IS NULL, _value, NULL) AS _single")]
     return materialize(histogram.summarize(lookup(rows, large, keys), by).drop("_single"))
 

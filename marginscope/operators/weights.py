@@ -10,47 +10,39 @@ from pyspark.sql import functions as F
 
 from marginscope.functions.dates import parse_quarter_label
 from marginscope.functions.sqltext import name, text
-from marginscope.operators.reshape import metrics_long
 
 WEIGHTED_QUARTERS = 8
 
 
-def recency_weighted_values(
-    lines: DataFrame,
-    ids: Sequence[str],
-    metrics: Sequence[str],
-    quarter: str = "quarter_number",
-    only_quarters: Sequence[str] | None = None,
+def add_recency_weights(
+    values: DataFrame, quarter: str = "quarter_number", only_quarters: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per line and non-null metric: ``ids``, ``metric``, ``value`` and ``weight``.
+    """Add ``weight`` to a table with a ``metric`` and a quarter number.
 
-    The latest k quarters in which a metric has values, at most eight, weigh 1 to k from the
-    oldest on. Any other quarter, null included, weighs 1. ``only_quarters`` restricts the
-    weighted quarters to a fixed list of labels such as ``Q2'23``.
+    The latest k quarters in which a metric has rows, at most eight, weigh 1 to k from the oldest
+    on. Any other quarter, null included, weighs 1. ``only_quarters`` restricts the weighted
+    quarters to a fixed list of labels such as ``Q2'23``.
     """
-    ladders = _metrics_by_latest_quarters(lines, metrics, quarter, only_quarters)
+    ladders = _metrics_by_latest_quarters(values, quarter, only_quarters)
     # Nearly always all metrics share their quarters, and then no row has its metric tested.
-    *exceptions, usual = sorted(ladders, key=lambda quarters: len(ladders[quarters]))
+    *exceptions, usual = sorted(ladders, key=lambda quarters: len(ladders[quarters])) or [()]
     weight = _weight(quarter, usual)
     for quarters in exceptions:
         listed = ", ".join(map(text, ladders[quarters]))
         weight = f"if(metric IN ({listed}), {_weight(quarter, quarters)}, {weight})"
-    values = metrics_long(lines, [*ids, quarter], metrics).where("value IS NOT NULL")
-    return values.selectExpr(*map(name, ids), "metric", "value", f"{weight} AS weight")
+    return values.withColumn("weight", F.expr(weight))
 
 
 def _metrics_by_latest_quarters(
-    lines: DataFrame, metrics: Sequence[str], quarter: str, only_quarters: Sequence[str] | None
+    values: DataFrame, quarter: str, only_quarters: Sequence[str] | None
 ) -> dict[tuple[int, ...], list[str]]:
+    """Collects one row of at most eight numbers per metric."""
     if only_quarters is not None:
-        lines = lines.where(F.col(quarter).isin([parse_quarter_label(q) for q in only_quarters]))
-    counts = lines.groupBy(quarter).agg(*(F.expr(f"count({name(m)}) {name(m)}") for m in metrics))
-    present = (f"collect_list(if({name(m)} > 0, {name(quarter)}, NULL))" for m in metrics)
-    latest = counts.selectExpr(
-        *(f"slice(sort_array({found}, false), 1, {WEIGHTED_QUARTERS})" for found in present)
-    ).first()
+        values = values.where(F.col(quarter).isin([parse_quarter_label(q) for q in only_quarters]))
+    latest = f"slice(sort_array(collect_list({name(quarter)}), false), 1, {WEIGHTED_QUARTERS})"
+    per_metric = values.select("metric", quarter).distinct().groupBy("metric").agg(F.expr(latest))
     ladders = defaultdict(list)
-    for metric, quarters in zip(metrics, latest):
+    for metric, quarters in per_metric.collect():
         ladders[tuple(sorted(quarters))].append(metric)
     return ladders
 

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marginscope.columns import CUSTOMER_PRODUCT
 from marginscope.functions.labels import cohort_key
 from marginscope.jobs.invoice_reports import BENCHMARK_INPUTS, InvoiceReports
-from marginscope.metrics import inputs_of, metrics_of
+from marginscope.metrics import metrics_of
 from marginscope.operators import benchmarks, breaches
 from marginscope.operators.benchmarks import BAD_TARGET, LIMITED_METRICS, quantile_grid
 from marginscope.operators.measures import with_metrics
-from marginscope.operators.outliers import IQR_FENCES, PERCENTILE_FENCES, trim_values
-from marginscope.operators.partitioning import spread_if_small
+from marginscope.operators.outliers import (
+    IQR_FENCES,
+    PERCENTILE_FENCES,
+    Fences,
+    trim_metrics,
+    trim_values,
+)
 from marginscope.operators.quantiles import FINE_ACCURACY
 from marginscope.operators.repeated_trim import trim_until_stable
 from marginscope.operators.reshape import metrics_long, replicate_by_weight
@@ -24,33 +29,28 @@ from marginscope.sources.files import read_table
 
 def trim_global_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost-to-serve values within the interquartile fences of the whole table."""
-    values = _booked_values(spark, data_dir, metrics_of("cost_to_serve"), ["invoice_line_id"])
-    return trim_values(values, fences=IQR_FENCES)
+    return _trim_overall(spark, data_dir, metrics_of("cost_to_serve"), IQR_FENCES)
 
 
 def trim_global_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier 2 values from the 5th to the 95th percentile of the whole table."""
-    values = _booked_values(spark, data_dir, metrics_of("tier_2"), ["invoice_line_id"])
-    return trim_values(values, fences=PERCENTILE_FENCES)
+    return _trim_overall(spark, data_dir, metrics_of("tier_2"), PERCENTILE_FENCES)
 
 
 def trim_cohort_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier 3 values within the interquartile fences of their cohort."""
-    values = _booked_values(spark, data_dir, metrics_of("tier_3"), ["invoice_line_id", "cohort"])
-    return trim_values(values, ["cohort"], IQR_FENCES)
+    return _trim_by_cohort(spark, data_dir, metrics_of("tier_3"), IQR_FENCES)
 
 
 def trim_cohort_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit values from the 5th to the 95th percentile of their cohort."""
-    metrics = metrics_of("enterprise_profit")
-    values = _booked_values(spark, data_dir, metrics, ["invoice_line_id", "cohort"])
-    return trim_values(values, ["cohort"], PERCENTILE_FENCES)
+    return _trim_by_cohort(spark, data_dir, metrics_of("enterprise_profit"), PERCENTILE_FENCES)
 
 
 def repeated_iqr_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's per-pound costs trimmed until no outlier is left."""
     metrics = ["cost_to_serve_per_lb", "tier_2_per_lb", "tier_3_per_lb"]
-    values = _booked_values(spark, data_dir, metrics, ["cohort"])
+    values = metrics_long(_as_booked(spark, data_dir, metrics), ["cohort"], metrics)
     return trim_until_stable(values, ["cohort", "metric"])
 
 
@@ -114,13 +114,26 @@ def limit_breaches_above(spark: SparkSession, data_dir: str) -> DataFrame:
     return _limit_segments(spark, data_dir, "good_limit", breaches.Side.ABOVE)
 
 
-def _booked_values(
-    spark: SparkSession, data_dir: str, metrics: Sequence[str], ids: Sequence[str]
+def _as_booked(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str], ids: Sequence[str] = ()
 ) -> DataFrame:
-    """The metric values of all lines, in the cohort of the channel they were booked under."""
+    """The metrics of all lines, in the cohort of the channel they were booked under."""
     lines = invoice_lines(spark, data_dir).withColumn("cohort", cohort_key())
-    lines = spread_if_small(lines.select(*ids, *inputs_of(*metrics)))
-    return metrics_long(with_metrics(lines, ids, metrics), ids, metrics)
+    return with_metrics(lines, [*ids, "cohort"], metrics)
+
+
+def _trim_overall(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str], fences: Fences
+) -> DataFrame:
+    lines = with_metrics(invoice_lines(spark, data_dir), ["invoice_line_id"], metrics)
+    return trim_values(metrics_long(lines, ["invoice_line_id"], metrics), fences=fences)
+
+
+def _trim_by_cohort(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str], fences: Fences
+) -> DataFrame:
+    lines = _as_booked(spark, data_dir, metrics, ["invoice_line_id"])
+    return trim_metrics(lines, ["invoice_line_id", "cohort"], ["cohort"], metrics, fences)
 
 
 def _cohort_values(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
@@ -133,8 +146,7 @@ def _typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_limits(spark: SparkSession, data_dir: str, ids: Sequence[str], limit: str) -> DataFrame:
-    lines = invoice_lines(spark, data_dir).withColumn("cohort", cohort_key())
-    lines = with_metrics(lines, [*ids, "cohort"], LIMITED_METRICS)
+    lines = _as_booked(spark, data_dir, LIMITED_METRICS, ids)
     return benchmarks.attach_benchmarks(lines, read_table(spark, data_dir, "cohort_limits"), limit)
 
 

@@ -24,8 +24,9 @@ _SCHEMA = (
     " message string, found_type string, earliest date, latest date"
 )
 
-# Errors that a rule can cause on some rows. Any other error is the cluster's, and is raised.
+# Errors that a rule itself can cause. Any other error is the cluster's, and is raised.
 _RULE_ERRORS = (
+    errors.AnalysisException,
     errors.ArithmeticException,
     errors.ArrayIndexOutOfBoundsException,
     errors.DateTimeException,
@@ -44,8 +45,8 @@ class QualityReport:
 
     @property
     def tally(self) -> Counter[str]:
-        """The number of rules in each status."""
-        return Counter(finding.status for _, finding in self.findings)
+        """The number of rules in each status. The note on a kind without rules is not one."""
+        return Counter(found.status for rule, found in self.findings if rule.column is not None)
 
     @property
     def score(self) -> float:

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-GROUP_VALUE_LIMIT = "spark.marginscope.groupValueLimit"
-DEFAULT_GROUP_VALUE_LIMIT = 500_000
+SMALL_GROUP_ROWS = "spark.marginscope.smallGroupRows"
+SORTED_RANGE_ROWS = "spark.marginscope.sortedRangeRows"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression is slow for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a method longer than this, and stages with many metrics come close.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that read their input several times generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -37,9 +41,14 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def group_value_limit(spark: SparkSession) -> int:
-    """The most values of one group that a task may hold. Larger groups are split."""
-    return int(spark.conf.get(GROUP_VALUE_LIMIT, str(DEFAULT_GROUP_VALUE_LIMIT)))
+def small_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group, with all their metrics, that a task may hold in memory."""
+    return int(spark.conf.get(SMALL_GROUP_ROWS, "20000"))
+
+
+def sorted_range_rows(spark: SparkSession) -> int:
+    """The most single values of one group that a task may be given to sort."""
+    return int(spark.conf.get(SORTED_RANGE_ROWS, "500000"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -86,18 +86,18 @@ class Database:
         return {"url": self.url, **given, **self.options}
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database named by the session's ``spark.marginscope.jdbc.*`` settings.
+def session_database(spark: SparkSession, or_in_memory: bool = False) -> Database:
+    """The database named by ``spark.marginscope.jdbc.url``, ``.user`` and ``.password``.
 
-    They are ``url``, ``user`` and ``password``. Without a URL, a session whose executors run in
-    its own process gets an in-memory Derby database, which no other process can see.
+    With ``or_in_memory`` and no URL, a session whose executors run inside its own process gets an
+    embedded Derby database instead. No other process can see that one, and it ends with this one.
     """
     url, user, password = (
         spark.conf.get(SETTINGS_PREFIX + key, None) for key in ("url", "user", "password")
     )
     if url:
         return Database(url, user, password)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not (or_in_memory and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)):
         raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -16,7 +18,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -42,6 +44,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> pa.
     return expected
 
 
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def _ordered(rows) -> list[tuple]:
     """Sorted on exact columns first, so that rounding error cannot change the order."""
     rows = list(rows)
