@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-timestamp", default=now, help="repeat it to resume a stopped run")
     refresh.add_argument("--table", action="append", choices=reporting.TABLES, help="default: all")
     refresh.add_argument("--months", type=int, default=reporting.Settings.months)
-    refresh.add_argument("--approximate", action="store_true", help="sketch the percentiles")
+    refresh.add_argument("--approximate", action="store_true", help="allow a tiny rank error")
     refresh.add_argument("--validate", action="store_true", help="check each table before writing")
     refresh.add_argument("--rules", **named_paths, help="validate, using this rule set for TABLE")
 

@@ -38,7 +38,7 @@ class Settings:
     """Choices for a reporting run.
 
     With ``validate``, each table is checked first, against its entry in ``rule_sets`` or else its
-    standard rules. With an ``accuracy``, benchmark percentiles come from sketches.
+    standard rules. With an ``accuracy``, benchmark percentiles are approximate.
     """
 
     validate: bool = False

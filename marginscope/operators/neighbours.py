@@ -27,7 +27,7 @@ from marginscope.sources.scratch import materialize
 # The task code below travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEADING_CODES = 6
+LEADING_CODES = 4
 BLOCK_SIZE = 512
 
 _CODES_PER_MATRIX = 4096

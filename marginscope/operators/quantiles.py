@@ -4,9 +4,13 @@ A quantile is always an observed value: the smallest one whose cumulative weight
 wanted share of its group's weight. Shares are fractions and are compared in integers, so p55 of
 100 values is the 55th, where the double 0.55 would pick the 56th.
 
-Exact quantiles never sort a large group. A histogram, which tasks aggregate before the shuffle,
-shows which narrow range of values holds each quantile. A range that is still crowded is split
-again, and only the values inside the final ranges are shuffled and ranked.
+A large group is never sorted. A histogram, which tasks aggregate before the shuffle, shows which
+narrow range of values holds each quantile. A range that is still crowded is split again, and only
+the values inside the final ranges are shuffled and ranked.
+
+Approximate quantiles stop as soon as a range is light enough. ``percentile_approx`` is no help
+here: it cannot weigh, and at a rank error of 1 in 10,000 each task's sketch of each group holds
+tens of thousands of values, which is often all that the task saw.
 """
 
 from __future__ import annotations
@@ -18,20 +22,19 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.sqltext import name, names, text
+from marginscope.functions.sqltext import name, names
 from marginscope.operators import histogram
 from marginscope.operators.joins import Lookup, join_on
-from marginscope.operators.reshape import metrics_long, replicate_by_weight
 from marginscope.session import small_group_rows, sorted_range_rows
+from marginscope.sources.scratch import materialize
 
 # Quantiles to compute: the name of each result, and its share of the total weight.
 Points = Mapping[str, Fraction]
-Aggregates = Sequence[Column]
 
 MEDIAN: Points = {"median": Fraction(1, 2)}
 
-# Sketches of this accuracy stay well within a rank error of 1 in 10,000.
-FINE_ACCURACY = 20_000
+# A rank error of at most 1 in 10,000.
+FINE_ACCURACY = 10_000
 
 
 def percentiles(levels: Iterable[int]) -> Points:
@@ -50,20 +53,26 @@ def quantiles(
     """One row per group with non-null values: ``keys``, ``total_weight`` and the points.
 
     ``weight`` names a column of positive whole numbers; a value of weight w counts like w copies.
-    With an ``accuracy`` the result comes from a sketch in a single pass, and is off by at most
-    ``total_weight / accuracy`` ranks. Without one it is exact, and ``values`` is read at least
-    twice, so it should be cheap to recompute.
+    ``values`` is read about twice, so it should be cheap to recompute. Exact results take another
+    pass for each thousandfold growth of a group. With an ``accuracy`` they do not, and are off by
+    at most ``total_weight / accuracy`` ranks.
     """
     _check(keys, points)
     rows = values.where(f"{name(value)} IS NOT NULL").selectExpr(
         *map(name, keys), f"{name(value)} AS _value", f"{name(weight) if weight else 1} AS _weight"
     )
-    if not accuracy:
-        return _select_exactly(histogram.with_cells(rows), keys, points)
-    copies = replicate_by_weight(rows, "_weight") if weight else rows
-    return copies.groupBy(*keys).agg(
-        F.expr("count(*) AS total_weight"), *_sketched("_value", "", points, accuracy)
-    )
+    rows = histogram.with_cells(rows)
+    # The low end of a settled range is already the answer, however many rows the range has.
+    is_settled = "_low = _high" + (f" OR _mass <= total_weight DIV {accuracy}" if accuracy else "")
+    ranges = _narrow_down(rows, keys, points, is_settled)
+
+    shared = [*map(name, keys), "_below", "total_weight"]
+    settled = ranges.table.where(is_settled).selectExpr(*shared, "_low", "_mass")
+    unsettled = histogram.members(rows, ranges).where(f"NOT ({is_settled})")
+    candidates = settled.union(unsettled.selectExpr(*shared, "_value", "_weight"))
+    picks = (f"min(if(_holds[{i}], _low, NULL)) AS {name(point)}" for i, point in enumerate(points))
+    found = _holding_a_point(candidates, [*keys, "_below"], points)
+    return found.groupBy(*keys, "total_weight").agg(*map(F.expr, picks))
 
 
 def column_quantiles(
@@ -71,7 +80,7 @@ def column_quantiles(
     keys: Sequence[str],
     columns: Sequence[str],
     points: Points,
-    also: Aggregates = (),
+    also: Sequence[Column] = (),
     accuracy: int | None = None,
 ) -> DataFrame:
     """One row per group: ``keys``, the aggregates in ``also``, and ``<column>_<point>``.
@@ -81,20 +90,17 @@ def column_quantiles(
     computes ``also``, and only the rest go through :func:`quantiles`.
     """
     _check(keys, points)
-    if accuracy:
-        sketches = (s for c in columns for s in _sketched(c, f"{c}_", points, accuracy))
-        return df.groupBy(*keys).agg(*also, *sketches)
-
     # Counting by a hash of the keys keeps this shuffle narrow. A collision can only make a group
-    # look larger than it is, and large groups are computed exactly too.
-    hashed = df.withColumn("_group", F.expr(f"xxhash64({names(keys)})"))
-    sizes = hashed.groupBy("_group").count()
-    large = Lookup(sizes.where(f"count > {small_group_rows(df.sparkSession)}"), ["_group"])
+    # look larger than it is, which costs time but changes no result.
+    hashed = df.withColumn("_hash", F.expr(f"xxhash64({names(keys)})"))
+    sizes = hashed.groupBy("_hash").count()
+    large = Lookup(sizes.where(f"count > {small_group_rows(df.sparkSession)}"), ["_hash"])
     if not large.rows:
         return _of_small_groups(df, keys, columns, points, also)
-    of_small = _of_small_groups(large.onto(hashed, "left_anti"), keys, columns, points, also)
-    of_large = _of_large_groups(large.onto(hashed, "left_semi"), keys, columns, points, also)
-    return of_small.unionByName(of_large)
+    in_small, in_large = (large.onto(hashed, how) for how in ("left_anti", "left_semi"))
+    return _of_small_groups(in_small, keys, columns, points, also).unionByName(
+        _of_large_groups(in_large, keys, columns, points, also, accuracy)
+    )
 
 
 def _check(keys: Sequence[str], points: Points) -> None:
@@ -104,15 +110,12 @@ def _check(keys: Sequence[str], points: Points) -> None:
         raise ValueError("A quantile's share must be above 0 and at most 1")
 
 
-def _sketched(column: str, prefix: str, points: Points, accuracy: int) -> list[Column]:
-    """One aggregate per point. They are all read from the same sketch."""
-    shares = ", ".join(f"{float(share)}D" for share in points.values())
-    sketch = f"percentile_approx({name(column)}, array({shares}), {accuracy})"
-    return [F.expr(f"{sketch}[{i}] AS {name(prefix + point)}") for i, point in enumerate(points)]
-
-
 def _of_small_groups(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], points: Points, also: Aggregates
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    points: Points,
+    also: Sequence[Column],
 ) -> DataFrame:
     lists, picks = {}, {}
     for column in columns:
@@ -127,42 +130,43 @@ def _of_small_groups(
 
 
 def _of_large_groups(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], points: Points, also: Aggregates
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    points: Points,
+    also: Sequence[Column],
+    accuracy: int | None,
 ) -> DataFrame:
+    named = [*keys, "_hash"]
+    groups = materialize(df.groupBy(*named).agg(*also) if also else df.select(*named).distinct())
+    # Every value is grouped by its key on every pass, so the hash stands in for long text keys
+    # unless two of these groups share one.
+    by = ["_hash"] if groups.groupBy("_hash").count().where("count > 1").isEmpty() else list(keys)
+    values = df.selectExpr(*map(name, by), f"posexplode(array({names(columns)})) AS (_at, value)")
     picks = (
-        f"max(if(metric = {text(column)}, {name(point)}, NULL)) AS {name(f'{column}_{point}')}"
-        for column in columns
+        f"max(if(_at = {i}, {name(point)}, NULL)) AS {name(f'{column}_{point}')}"
+        for i, column in enumerate(columns)
         for point in points
     )
-    per_column = quantiles(metrics_long(df, keys, columns), [*keys, "metric"], points)
-    wide = per_column.groupBy(*keys).agg(*map(F.expr, picks))
-    others = df.groupBy(*keys).agg(*also) if also else df.select(*keys).distinct()
-    return join_on(others, wide, keys)
+    per_column = quantiles(values, [*by, "_at"], points, accuracy=accuracy)
+    return join_on(groups, per_column.groupBy(*by).agg(*map(F.expr, picks)), by).drop("_hash")
 
 
-def _select_exactly(rows: DataFrame, keys: Sequence[str], points: Points) -> DataFrame:
-    """Narrow each quantile down to a range of few rows, then rank the rows inside the ranges.
+def _narrow_down(rows: DataFrame, keys: Sequence[str], points: Points, is_settled: str) -> Lookup:
+    """The ranges that hold the quantiles, each settled or small enough for one task to sort.
 
     ``_below`` is the weight of all values of the group that lie below a range.
     """
-    place, parent = [*keys, "_cell"], [*keys, "_below"]
+    place = [*keys, "_cell"]
     total = f"sum(_mass) OVER ({_frame(keys)} AND UNBOUNDED FOLLOWING) AS total_weight"
     pieces = histogram.summarize(rows, place).selectExpr("*", "0L AS _below", total)
     ranges = Lookup(_holding_a_point(pieces, keys, points).drop("_holds"), place)
 
-    is_crowded = f"_low < _high AND _rows > {sorted_range_rows(rows.sparkSession)}"
+    is_crowded = f"NOT ({is_settled}) AND _rows > {sorted_range_rows(rows.sparkSession)}"
     while not ranges.table.where(is_crowded).isEmpty():
         pieces = histogram.split(rows, ranges, keep=["_below", "total_weight"])
-        ranges = Lookup(_holding_a_point(pieces, parent, points).drop("_holds"), place)
-
-    # A range of one repeated value is already the answer, however many rows it has.
-    shared = [*map(name, parent), "total_weight"]
-    settled = ranges.table.where("_low = _high").selectExpr(*shared, "_low", "_mass")
-    single_rows = histogram.members(rows, ranges).where("_low < _high")
-    candidates = settled.union(single_rows.selectExpr(*shared, "_value", "_weight"))
-    picks = (f"min(if(_holds[{i}], _low, NULL)) AS {name(point)}" for i, point in enumerate(points))
-    found = _holding_a_point(candidates, parent, points)
-    return found.groupBy(*keys, "total_weight").agg(*map(F.expr, picks))
+        ranges = Lookup(_holding_a_point(pieces, [*keys, "_below"], points).drop("_holds"), place)
+    return ranges
 
 
 def _holding_a_point(pieces: DataFrame, parent: Sequence[str], points: Points) -> DataFrame:

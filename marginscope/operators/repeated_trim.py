@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,29 +46,33 @@ def trim_until_stable(values: DataFrame, keys: Sequence[str], reach: float = 1.5
     rows = histogram.with_cells(rows)
     ranges = _first_ranges(rows, keys)
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_OUTCOME)])
-    play = partial(_play_group, list(keys), reach)
+
+    def play(group: pa.Table) -> pa.Table:
+        return _play_group(list(keys), reach, group)
 
     finished = []
     while True:
-        outcome = materialize(ranges.groupBy(*keys).applyInArrow(lambda t: play(t), schema))
+        outcome = materialize(ranges.groupBy(*keys).applyInArrow(play, schema))
         finished.append(outcome.where("size(_vague) = 0").drop("_vague"))
         open_groups = outcome.where("size(_vague) > 0")
         if open_groups.isEmpty():
             return reduce(DataFrame.union, finished)
         marks = open_groups.selectExpr(*map(name, keys), "explode(_vague) _low", "true _marked")
         ranges = lookup(ranges, open_groups.select(*keys), keys, "left_semi")
-        ranges = lookup(ranges, marks, [*keys, "_low"])
+        ranges = materialize(lookup(ranges, marks, [*keys, "_low"]))
         vague = Lookup(ranges.where("_marked").drop("_marked"), [*keys, "_cell"])
         untouched = ranges.where("_marked IS NULL").drop("_marked")
         ranges = materialize(untouched.unionByName(histogram.split(rows, vague)))
 
 
 def _first_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One range per value in groups that fit a task, and one per cell in the others."""
+    """One range per row in groups that fit a task, and one per cell in the others."""
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    large = sizes.where(f"_size > {sorted_range_rows(rows.sparkSession)}")
-    by = [*keys, "_cell", F.expr("if(_size IS NULL, _value, NULL) AS _single")]
-    return materialize(histogram.summarize(lookup(rows, large, keys), by).drop("_single"))
+    large = Lookup(sizes.where(f"_size > {sorted_range_rows(rows.sparkSession)}"), keys)
+    singles = large.onto(rows, "left_anti").selectExpr(
+        *map(name, keys), "_cell", "1L _mass", "1L _rows", "_value _low", "_value _high"
+    )
+    return singles.unionByName(histogram.summarize(large.onto(rows, "left_semi"), [*keys, "_cell"]))
 
 
 class _Ranges:

@@ -1,4 +1,4 @@
-"""Analysts' watchlists: keeping the owner-keyed store current, and evaluating its thresholds.
+"""Keeping the analysts' watchlist, a store of entries keyed by their owner, current.
 
 Owners match exactly, and a null owner matches nothing.
 """
@@ -11,19 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.sqltext import name, text
-from marginscope.metrics import METRICS
-from marginscope.operators.benchmarks import unpack_benchmark_key
 from marginscope.operators.joins import lookup
-from marginscope.operators.reshape import metrics_long
-from marginscope.operators.running import running_totals
-from marginscope.sources.scratch import materialize
 
 OWNER = "user_cred"
 EDITABLE_COLUMNS = ("review_status", "remark", "assigned_team")
 
 _UPLOAD = ("uploaded_at", "upload_id")
-_THRESHOLD = (OWNER, "l3_customer", "benchmark_key", "alert_level")
-_SUBJECT = ("l3_customer", "cohort", "order_type")
 
 
 def append_or_replace(stored: DataFrame, rows: DataFrame, owner: str | None = None) -> DataFrame:
@@ -93,47 +86,3 @@ def apply_edits(
         values[column] = F.expr(f"if({last} IS NULL, {unchanged}, {last}.column_value)")
     per_owner = edits.where(f"{OWNER} IS NOT NULL").groupBy(OWNER).agg(*last_edits.values())
     return lookup(stored, per_owner, [OWNER]).withColumns(values).drop(*last_edits)
-
-
-def evaluate_thresholds(watchlist: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each distinct threshold, ``line_count``, ``breach_count`` and ``last_breach_date``.
-
-    ``lines`` holds the customer, cohort, order type, invoice date and all metrics. A line breaches
-    a threshold when its metric lies strictly below the alert level.
-
-    Many analysts watch the largest customers, so pairing thresholds with lines would multiply the
-    two. Instead levels and values are sorted together, and each level reads off the running count
-    and latest date of the values before it.
-    """
-    complete = watchlist.where("l3_customer IS NOT NULL AND alert_level IS NOT NULL")
-    thresholds = unpack_benchmark_key(complete.select(*_THRESHOLD).distinct())
-    thresholds = thresholds.where("metric IS NOT NULL").withColumn("value", F.expr("double(alert_level)"))
-    thresholds = materialize(thresholds)
-
-    watched = thresholds.groupBy(*_SUBJECT).agg(F.collect_set("metric").alias("watched"))
-    lines = lookup(lines, watched, _SUBJECT, "inner")
-    line_counts = lines.groupBy(*_SUBJECT).agg(F.expr("count(*) AS line_count"))
-    values = metrics_long(lines, [*_SUBJECT, "watched", "invoice_date"], METRICS)
-    values = values.where("value IS NOT NULL AND array_contains(watched, metric)")
-
-    point = [*_SUBJECT, "metric", "value"]
-    answered = lookup(thresholds, _values_below(thresholds.select(*point), values, point), point)
-    return lookup(answered, line_counts, _SUBJECT).selectExpr(
-        *_THRESHOLD, "nvl(line_count, 0) AS line_count", "breach_count", "last_breach_date"
-    )
-
-
-def _values_below(levels: DataFrame, values: DataFrame, point: Sequence[str]) -> DataFrame:
-    """For each distinct level, the number and latest date of its series' values below it."""
-    *series, value = point
-    marks = levels.selectExpr(*point, "0 AS is_line", "NULL AS invoice_date").union(
-        values.selectExpr(*point, "1 AS is_line", "invoice_date")
-    )
-    distinct = marks.groupBy(*point, "is_line").agg(
-        F.expr("sum(is_line) AS lines"), F.expr("max(invoice_date) AS latest")
-    )
-    # A level sorts before an equal value, so that value is not yet counted when it is reached.
-    running = running_totals(
-        distinct, series, [value, "is_line"], {"breach_count": "lines"}, {"last_breach_date": "latest"}
-    )
-    return running.where("is_line = 0").select(*point, "breach_count", "last_breach_date")

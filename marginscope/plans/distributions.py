@@ -74,7 +74,7 @@ def overall_quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`overall_quantile_grid` from sketches, within a rank error of 1 in 10,000."""
+    """The ladder of each metric and order type, within a rank error of 1 in 10,000."""
     return quantile_grid(_typed_values(spark, data_dir), ["order_type"], accuracy=FINE_ACCURACY)
 
 
@@ -101,7 +101,9 @@ def snap_to_grid_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_cohort_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's metrics, each next to the bad limit that planners set for its cohort."""
-    return _with_limits(spark, data_dir, ["invoice_line_id"], "bad_limit")
+    lines = _as_booked(spark, data_dir, LIMITED_METRICS, ["invoice_line_id"])
+    limits = read_table(spark, data_dir, "cohort_limits")
+    return benchmarks.attach_benchmarks(lines, limits, "bad_limit")
 
 
 def limit_breaches_below(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +147,11 @@ def _typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohort_values(spark, data_dir).where("order_type IS NOT NULL")
 
 
-def _with_limits(spark: SparkSession, data_dir: str, ids: Sequence[str], limit: str) -> DataFrame:
-    lines = _as_booked(spark, data_dir, LIMITED_METRICS, ids)
-    return benchmarks.attach_benchmarks(lines, read_table(spark, data_dir, "cohort_limits"), limit)
-
-
-def _limit_segments(spark: SparkSession, data_dir: str, limit: str, side: breaches.Side) -> DataFrame:
-    lines = _with_limits(spark, data_dir, [*CUSTOMER_PRODUCT, "invoice_date"], limit)
+def _limit_segments(
+    spark: SparkSession, data_dir: str, limit: str, side: breaches.Side
+) -> DataFrame:
+    limits = read_table(spark, data_dir, "cohort_limits").where(f"NOT isnan({limit})")
+    lines = _as_booked(spark, data_dir, LIMITED_METRICS, [*CUSTOMER_PRODUCT, "invoice_date"])
+    lines = benchmarks.attach_benchmarks(lines, limits, limit)
     counts = breaches.count_breaches(lines, CUSTOMER_PRODUCT, LIMITED_METRICS, side)
     return breaches.segment_breaches(counts, CUSTOMER_PRODUCT, LIMITED_METRICS)

@@ -19,8 +19,8 @@ from marginscope.sources.scratch import materialize
 
 _HEADLINE_METRICS = metrics_of("cost_to_serve", "enterprise_profit")
 
-# Sketches of this accuracy stay well within a rank error of 1 in 100.
-_CUT_ACCURACY = 500
+# A rank error of at most 1 in 100.
+_CUT_ACCURACY = 100
 
 
 def prepared_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_stats_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`group_stats` for each fiscal year and overall."""
+    """Statistics of cost and profit per customer and product type, by fiscal year and overall."""
     lines = add_unit_ratios(invoice_lines(spark, data_dir), _HEADLINE_METRICS)
     return summaries.metric_statistics(
         summaries.with_overall_period(lines),
@@ -90,17 +90,17 @@ def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`group_totals` for each fiscal year and overall."""
+    """Revenue, weight and line count per combination and order type, by year and overall."""
     lines = summaries.with_overall_period(invoice_lines(spark, data_dir))
     return summaries.line_totals(lines, [*COMBINATION, "order_type", "fiscal_year"], [SALES, POUNDS])
 
 
 def approx_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched medians of all metrics per plant, by fiscal year and overall, in a single pass."""
-    keys = ["production_plant", "fiscal_year"]
+    """Medians of all metrics per plant, by fiscal year and overall, within a tiny rank error."""
+    keys, statistics = ["production_plant", "fiscal_year"], ["median", "count"]
     lines = spread_if_small(invoice_lines(spark, data_dir, [*keys, *inputs_of(*METRICS)]))
     lines = summaries.with_overall_period(with_metrics(lines, keys))
-    wide = summaries.metric_statistics(lines, keys, METRICS, ["median", "count"], accuracy=FINE_ACCURACY)
+    wide = summaries.metric_statistics(lines, keys, METRICS, statistics, accuracy=FINE_ACCURACY)
     wide = wide.withColumnsRenamed({f"{metric}_median": metric for metric in METRICS})
     medians = metrics_long(wide, keys, METRICS, {"value_count": "_count"}).where("value_count > 0")
     return medians.selectExpr(*keys, "metric", "value_count", "value AS median")
@@ -119,7 +119,7 @@ def improving_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rf_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations segmented by how recently and often they are invoiced, with sketched cuts."""
+    """Combinations segmented by how recently and often they are billed, with approximate cuts."""
     dated = invoice_lines(spark, data_dir).where("invoice_date IS NOT NULL")
     scored = rfm.score_segments(rfm.rfm_measures(dated, COMBINATION), accuracy=_CUT_ACCURACY)
     return scored.drop("r_score", "f_score")

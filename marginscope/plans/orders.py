@@ -43,7 +43,7 @@ def return_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_reason_mix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`return_reason_mix` with one row per customer and one column per reason."""
+    """The shares of the return reasons, with one row per customer and one column per reason."""
     return return_reasons.reason_shares_wide(order_lines(spark, data_dir), [CUSTOMER])
 
 

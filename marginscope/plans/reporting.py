@@ -37,7 +37,7 @@ def cohort_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort benchmarks from sketched percentiles, which take one pass each at any size."""
+    """The cohort benchmarks from approximate percentiles, which spare passes over huge inputs."""
     settings = reporting.Settings(accuracy=FINE_ACCURACY)
     return _published(spark, data_dir, reporting.BENCHMARKS, settings=settings)
 

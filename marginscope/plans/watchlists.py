@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.jobs.invoice_reports import BENCHMARK_INPUTS, InvoiceReports
-from marginscope.operators import watchlists
+from marginscope.jobs.watchlist_store import store_edits, store_uploads
 from marginscope.operators.benchmarks import unpack_benchmark_key
 from marginscope.operators.measures import with_metrics
-from marginscope.plans.common import invoice_lines, stored
+from marginscope.operators.thresholds import evaluate_thresholds
+from marginscope.plans.common import invoice_lines
 from marginscope.sources.files import read_csv, read_table, write_csv
 from marginscope.sources.scratch import new_folder
 
@@ -24,14 +25,14 @@ def watchlist_replace_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist after all uploads: a signed one replaces its owner's entries, others add."""
     uploads = read_table(spark, data_dir, "watchlist_uploads")
     watchlist = read_table(spark, data_dir, "watchlist")
-    return stored(watchlists.apply_uploads(watchlist, uploads), "watchlist")
+    return store_uploads(uploads, new_folder(spark, "watchlist"), initial=watchlist)
 
 
 def watchlist_update_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist after all edits, each of which sets one column on all of an owner's entries."""
     edits = read_table(spark, data_dir, "watchlist_edits")
     watchlist = read_table(spark, data_dir, "watchlist")
-    return stored(watchlists.apply_edits(watchlist, edits), "watchlist")
+    return store_edits(edits, new_folder(spark, "watchlist"), initial=watchlist)
 
 
 def split_benchmark_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +46,4 @@ def watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how recently each watched customer fell below the analyst's own threshold."""
     lines = InvoiceReports(invoice_lines(spark, data_dir, BENCHMARK_INPUTS)).prepared.lines
     lines = with_metrics(lines, ["l3_customer", "cohort", "order_type", "invoice_date"])
-    return watchlists.evaluate_thresholds(read_table(spark, data_dir, "watchlist"), lines)
+    return evaluate_thresholds(read_table(spark, data_dir, "watchlist"), lines)

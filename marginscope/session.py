@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Applied on a cluster, unless the cluster has its own values for them.
+CLUSTER_DEFAULTS = {
+    # Streaming state grows with the number of accounts, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Every lookup that fits this limit spares a shuffle of the lines.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
 
 def build_session(
     app_name: str = "marginscope",
@@ -33,7 +44,11 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if not runs_on_one_machine(spark):
+        for key, value in CLUSTER_DEFAULTS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -53,7 +68,9 @@ def sorted_range_rows(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

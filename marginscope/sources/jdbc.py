@@ -80,6 +80,23 @@ class Database:
         )
         writer.options(**self._connection()).mode(write_mode(mode)).save()
 
+    def replace(self, table: str, first: DataFrame, *others: DataFrame, attempts: int = 3) -> None:
+        """Overwrite a table with ``first``, append ``others``, and make sure no row is doubled.
+
+        An executor that is lost just after its commit has its task run again. So the rows are
+        counted afterwards, and the table is written anew if there are too many. The parts are read
+        more than once, and should be stored.
+        """
+        expected = sum(part.count() for part in (first, *others))
+        for _ in range(attempts):
+            self.write(first, table, "overwrite")
+            for part in others:
+                self.write(part, table, "append")
+            counted = self.read(first.sparkSession, query=f"SELECT count(*) AS n FROM {table}")
+            if counted.first()[0] == expected:
+                return
+        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+
     def _connection(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}
         given = {key: value for key, value in login.items() if value is not None}

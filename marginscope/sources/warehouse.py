@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginscope.sources.files import required
 from marginscope.sources.filesystem import child
 from marginscope.sources.jdbc import Database
+from marginscope.sources.scratch import materialize
 from marginscope.sources.versioned import VersionedTable
 
 
@@ -56,7 +57,9 @@ class DatabaseWarehouse:
     schema: str | None = None
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        self.database.write(rows, self._qualified(table), "overwrite")
+        # Computing the rows first keeps the old table until the new one is ready, and keeps the
+        # limit on connections from limiting the computation too.
+        self.database.replace(self._qualified(table), materialize(rows))
 
     def append(self, table: str, rows: DataFrame) -> None:
         self.database.write(rows, self._qualified(table), "append")

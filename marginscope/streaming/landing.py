@@ -7,16 +7,14 @@ The comparison also makes a batch harmless to repeat, even one that was only par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from marginscope.functions.dates import month_start
-from marginscope.operators.joins import join_on
 from marginscope.sources.files import write_parquet
 from marginscope.sources.filesystem import exists
-from marginscope.sources.scratch import materialize
 
 PARTITION = "load_month"
 
@@ -28,21 +26,28 @@ def land_invoice_lines(lines: DataFrame, target: str, checkpoint: str) -> DataSt
 
 
 def land_batch(batch: DataFrame, target: str) -> None:
-    """Append the distinct rows of ``batch`` that ``target`` does not hold yet."""
-    spark = batch.sparkSession
-    rows = batch.distinct().withColumn(PARTITION, month_start(F.col("loaded_at").cast("date")))
-    if exists(spark, target):
-        rows = materialize(rows)
-        months, first, last = rows.selectExpr(
-            f"collect_set({PARTITION})", "string(min(loaded_at))", "string(max(loaded_at))"
-        ).first()
-        span = (F.lit(end).cast(batch.schema["loaded_at"].dataType) for end in (first, last))
-        same_loads = F.col(PARTITION).isin(months) & F.col("loaded_at").between(*span)
-        landed = read_landed(spark, target, batch.schema).where(same_loads)
-        rows = join_on(rows, landed, rows.columns, "left_anti")
-    write_parquet(rows.hint("rebalance", PARTITION), target, "append", [PARTITION])
+    """Append the distinct rows of ``batch`` that ``target`` does not hold yet.
+
+    One grouping finds both the copies within the batch and the copies of landed rows.
+    """
+    arrived = batch.withColumn(PARTITION, month_start(F.col("loaded_at").cast("date")))
+    rows = arrived.withColumn("is_new", F.lit(True))
+    if exists(batch.sparkSession, target):
+        landed = read_landed(batch.sparkSession, target, batch.schema).where(_same_loads(arrived))
+        rows = rows.unionByName(landed.withColumn("is_new", F.lit(False)))
+    distinct = rows.groupBy(*arrived.columns).agg(F.expr("bool_and(is_new) AS is_new"))
+    write_parquet(distinct.where("is_new").drop("is_new"), target, "append", [PARTITION])
 
 
 def read_landed(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """The landed rows with their ``load_month``; none if nothing has landed yet."""
     return spark.read.schema(StructType(list(schema)).add(PARTITION, "date")).parquet(target)
+
+
+def _same_loads(arrived: DataFrame) -> Column:
+    """A filter that prunes the landed table's partitions and files to a batch's load times."""
+    months, first, last = arrived.selectExpr(
+        f"collect_set({PARTITION})", "string(min(loaded_at))", "string(max(loaded_at))"
+    ).first()
+    span = (F.lit(end).cast(arrived.schema["loaded_at"].dataType) for end in (first, last))
+    return F.col(PARTITION).isin(months) & F.col("loaded_at").between(*span)

@@ -1,4 +1,4 @@
-"""The sketched reports stay within their stated errors of the exact answers."""
+"""The approximate reports stay within their stated errors of the exact answers."""
 
 from collections import defaultdict
 

@@ -1,4 +1,4 @@
-"""Exact and sketched quantiles against plain sorting."""
+"""Exact and approximate quantiles against plain sorting."""
 
 import math
 import random
@@ -84,7 +84,14 @@ def test_small_and_large_groups_of_a_wide_table_agree_with_sorting(frame, at_any
     assert_rows(column_quantiles(table, ["key"], ["a", "b"], MEDIAN, [F.count("*")]), expected)
 
 
-def test_a_sketch_keeps_its_rank_error(frame):
+def test_large_groups_with_the_same_hash_stay_apart(frame, as_if_large):
+    expected = [("x", None, 1.0), (None, "x", 2.0)]
+    table = frame("first string, second string, a double", expected * 20)
+    assert table.select(F.xxhash64("first", "second")).distinct().count() == 1
+    assert_rows(column_quantiles(table, ["first", "second"], ["a"], MEDIAN), expected)
+
+
+def test_an_approximation_keeps_its_rank_error(frame, at_any_size):
     chance = random.Random(3)
     rows = [("a", chance.expovariate(1), chance.randint(1, 8)) for _ in range(20_000)]
     ordered = sorted(value for _, value, weight in rows for _ in range(weight))

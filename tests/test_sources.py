@@ -64,6 +64,19 @@ def test_database_write_modes_keep_values_intact(spark, frame, database):
     assert_rows(database.read(spark, "modes"), rows)
 
 
+def test_a_write_that_was_committed_twice_is_done_again(spark, frame, database, monkeypatch):
+    rows, write, repeats = frame(PAIRS, [("a", 1), ("a", 1)]), Database.write, ["append"]
+
+    def write_and_repeat_once(self, df, table, mode):
+        write(self, df, table, mode)
+        if repeats:
+            write(self, df, table, repeats.pop())
+
+    monkeypatch.setattr(Database, "write", write_and_repeat_once)
+    database.replace("retried", rows)
+    assert_rows(database.read(spark, "retried"), [("a", 1), ("a", 1)])
+
+
 def test_a_split_query_also_reads_rows_outside_its_bounds(spark, frame, database):
     database.write(frame(PAIRS, [("a", n) for n in (-50, 1, 3, 4, 99, None)]), "split", "overwrite")
     query = 'SELECT "n" FROM split WHERE "n" IS NULL OR "n" <> 3'

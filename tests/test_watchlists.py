@@ -3,8 +3,14 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from marginscope.jobs.watchlist_store import store_edits, store_uploads
 from marginscope.metrics import METRICS
 from marginscope.operators import watchlists
+from marginscope.operators.thresholds import evaluate_thresholds
 from tests.comparison import assert_rows
 
 STORE = "user_cred string, remark string"
@@ -56,6 +62,19 @@ def test_the_last_edit_wins_even_if_it_sets_null(frame):
         assert_rows(store, expected)
 
 
+def test_the_store_builds_on_its_last_complete_version(spark, frame, tmp_path):
+    store = str(tmp_path)
+    store_uploads(frame(UPLOADS, [(1, 1, "ann", "ann", "new")]), store, frame(STORE, STORED))
+    unreadable = spark.range(1).selectExpr(
+        "2 uploaded_at", "2 upload_id", "'ann' upload_owner", "'ann' user_cred"
+    )
+    with pytest.raises(PySparkException, match="unreadable"):
+        store_uploads(unreadable.withColumn("remark", F.raise_error("unreadable")), store)
+    edited = store_edits(frame(EDITS, [(1, 1, "ANN", "remark", "edited")]), store)
+    expected = [("ann", "new"), ("ANN", "edited"), (None, "c")]
+    assert_rows(edited.select("user_cred", "remark"), expected)
+
+
 def test_a_value_at_the_alert_level_is_no_breach(frame):
     days = [dt.date(2025, 1, day) for day in (1, 2, 3, 4)]
     lines = frame("invoice_date date, value double", zip(days, [-5.0, -9.0, -5.0, None]))
@@ -74,4 +93,4 @@ def test_a_value_at_the_alert_level_is_no_breach(frame):
         "user_cred string, l3_customer string, benchmark_key string, alert_level decimal(18,2)",
         [row[:4] for row in expected] * 2 + unusable,
     )
-    assert_rows(watchlists.evaluate_thresholds(watchlist, lines.drop("value")), expected)
+    assert_rows(evaluate_thresholds(watchlist, lines.drop("value")), expected)
