@@ -16,9 +16,11 @@ COMBINATION = (
 
 CUSTOMER_PRODUCT = ("l3_customer", "product_type")
 
+CUSTOMER = "bill_to_customer_id"
+
 # A customer's trade in one commodity: the grain of the root-cause reports.
 ACCOUNT = (
-    "bill_to_customer_id",
+    CUSTOMER,
     "bill_to_customer_name",
     "customer_price_class",
     "customer_type",

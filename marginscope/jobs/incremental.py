@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginscope.columns import CUSTOMER_PRODUCT, MONEY_TOTAL
+from marginscope.columns import CUSTOMER_PRODUCT
+from marginscope.functions.aggregates import sums, sums_of_totals
 from marginscope.functions.dates import month_start
 from marginscope.functions.sqltext import name
 from marginscope.operators.joins import lookup
-from marginscope.operators.summaries import sums
 from marginscope.sources.scratch import materialize
 from marginscope.sources.versioned import VersionedTable
 
@@ -91,6 +91,6 @@ def _monthly_totals(lines: DataFrame) -> DataFrame:
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("invoice_month", *CUSTOMER_PRODUCT).agg(
         *sums("line_count"),
-        *(F.expr(f"cast(sum({amount}) AS {MONEY_TOTAL}) AS {amount}") for amount in MONTHLY_AMOUNTS),
+        *sums_of_totals(*MONTHLY_AMOUNTS),
         F.expr("max(loaded_through) AS loaded_through"),
     )

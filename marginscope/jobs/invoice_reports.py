@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marginscope.columns import COMBINATION, CUSTOMER_PRODUCT, INVOICE_SOURCE_NAMES
+from marginscope.functions.aggregates import sums
 from marginscope.functions.dates import quarter_label, quarter_number
 from marginscope.functions.labels import cohort_key
 from marginscope.metrics import BASE_METRICS, METRICS, POUNDS, inputs_of
@@ -116,7 +117,7 @@ class InvoiceReports:
         lines = cleaning.select_required(self.sales, SALES_INPUTS)
         lines = add_unit_ratios(add_composite_costs(cleaning.label_flags(lines)))
         lines = cleaning.fill_unknown(summaries.with_overall_period(lines))
-        size = [*summaries.sums(POUNDS), F.expr("count(*) AS order_frequency")]
+        size = [*sums(POUNDS), F.expr("count(*) AS order_frequency")]
         table = summaries.metric_statistics(lines, SALES_KEY, METRICS, also=size)
         totals = [*(f"{base}_sum" for base in BASE_METRICS), POUNDS]
         whole_units = {total: F.expr(f"cast({total} AS decimal(28,0))") for total in totals}
@@ -188,7 +189,8 @@ def scorecard(sales: DataFrame, bad_segments: DataFrame, good_segments: DataFram
     bits = " + ".join(f"if({m}_segment = 'Champions', {2**i}, 0)" for i, m in enumerate(METRICS))
     stacked = sizes
     for side, table in {"bad": bad_segments, "good": good_segments}.items():
-        counts = table.selectExpr(*COMBINATION, f"{breaches} {side}_breaches", f"{bits} {side}_bits")
+        measures = [f"{breaches} AS {side}_breaches", f"{bits} AS {side}_bits"]
+        counts = table.selectExpr(*COMBINATION, *measures)
         stacked = stacked.unionByName(cleaning.fill_unknown(counts), allowMissingColumns=True)
     totals = (
         "sum(order_frequency) AS order_frequency",

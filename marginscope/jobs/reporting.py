@@ -89,7 +89,8 @@ class _Run:
     @staticmethod
     def _log_preparation(prepared: reports.PreparedLines) -> None:
         log.info("The kept lines run from %s to %s", *prepared.date_range)
-        log.info("Channel conflicts: %s before the fix, %s after; %s lines", *prepared.channel_audit)
+        before, after, _ = prepared.channel_audit
+        log.info("Channel conflicts: %s before the fix, %s after", before, after)
 
 
 @dataclass(frozen=True)
@@ -195,7 +196,11 @@ def _in_order(tables: Sequence[str]) -> list[str]:
 
 
 def _start(
-    spark: SparkSession, source: str, warehouse: Warehouse, tables: Sequence[str], settings: Settings
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse,
+    tables: Sequence[str],
+    settings: Settings,
 ) -> _Run:
     inputs = [column for table in _in_order(tables) for column in TABLES[table].inputs]
     return _Run(read_invoice_lines(spark, source, inputs), warehouse, settings)

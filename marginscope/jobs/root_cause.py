@@ -7,15 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginscope.columns import CUSTOMER
+from marginscope.functions.aggregates import sums
 from marginscope.functions.labels import sales_account_type, spend_band
 from marginscope.functions.numeric import percent
 from marginscope.operators import accounts, facts, priority
 from marginscope.operators.joins import join_on, lookup
 from marginscope.operators.return_reasons import leading_reason
-from marginscope.operators.summaries import sums
+from marginscope.sources.files import read_parquet, write_parquet
 from marginscope.sources.scratch import materialize
+from marginscope.sources.warehouse import Warehouse, as_warehouse
 
-CUSTOMER = "bill_to_customer_id"
+CUSTOMER_TABLE = "t_customer"
+PRODUCT_TABLE = "t_product"
 
 CUSTOMER_ATTRIBUTES = (
     "bill_to_customer_name",
@@ -54,7 +58,7 @@ class Investigation(NamedTuple):
 
 
 def investigate(lines: DataFrame, mode: str) -> Investigation:
-    """From order lines to the priority accounts of ``return``, ``tier2costs`` or ``costtoserve``."""
+    """The priority accounts for the mode ``return``, ``tier2costs`` or ``costtoserve``."""
     priority.mode_named(mode)
     main = materialize(accounts.keep_main_accounts(accounts.profile_accounts(lines)))
     candidates = priority.find_candidates(main, [mode])
@@ -63,6 +67,34 @@ def investigate(lines: DataFrame, mode: str) -> Investigation:
     return Investigation(cases, candidates.extreme)
 
 
+def publish_customer_table(
+    lines: DataFrame, customers: DataFrame, target: Warehouse | str
+) -> DataFrame:
+    """Overwrite the customer table with :func:`customer_facts`, and return it as stored."""
+    return _publish(customer_facts(lines, customers), target, CUSTOMER_TABLE)
+
+
+def publish_product_table(
+    lines: DataFrame,
+    products: DataFrame,
+    commodities: DataFrame,
+    branches: DataFrame,
+    target: Warehouse | str,
+) -> DataFrame:
+    """Overwrite the product table with :func:`product_facts`, and return it as stored."""
+    return _publish(product_facts(lines, products, commodities, branches), target, PRODUCT_TABLE)
+
+
+def export_customer_periods(lines: DataFrame, folder: str) -> DataFrame:
+    """Overwrite a Parquet folder with :func:`customer_periods`, and return it as stored."""
+    return _export(customer_periods(lines), folder)
+
+
+def export_branch_periods(lines: DataFrame, folder: str) -> DataFrame:
+    """Overwrite a Parquet folder with :func:`branch_periods`, and return it as stored."""
+    return _export(branch_periods(lines), folder)
+
+
 def customer_facts(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per ordering customer: master data, spend band, top return reason, all measures."""
     counts = list(facts.ACTIVITY_COUNTS)
@@ -132,3 +164,14 @@ def branch_periods(lines: DataFrame) -> DataFrame:
         *facts.activity_counts("order_count", "sku_count"),
         *sums(*BRANCH_AMOUNTS),
     )
+
+
+def _publish(rows: DataFrame, target: Warehouse | str, table: str) -> DataFrame:
+    warehouse = as_warehouse(rows.sparkSession, target)
+    warehouse.overwrite(table, rows)
+    return warehouse.read(table)
+
+
+def _export(rows: DataFrame, folder: str) -> DataFrame:
+    write_parquet(rows, folder, "overwrite")
+    return read_parquet(rows.sparkSession, folder)

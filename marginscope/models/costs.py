@@ -81,7 +81,10 @@ def fit_fixed_and_variable(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         lines.where("order_qty_lbs > 0 AND tier_2 IS NOT NULL")
         .groupBy(*keys)
-        .agg(F.expr("count(*) AS line_count"), *(denoised(e, 1e-6).alias(n) for n, e in fit.items()))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            *(denoised(value, 1e-6).alias(column) for column, value in fit.items()),
+        )
     )
 
 

@@ -10,19 +10,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginscope.columns import MONEY_TOTAL
+from marginscope.columns import CUSTOMER, MONEY_TOTAL
 from marginscope.operators.joins import lookup
 from marginscope.operators.reshape import code_list
 from marginscope.sources.files import literal_table, read_parquet, write_parquet
 from marginscope.sources.scratch import materialize
 
-CUSTOMER = "bill_to_customer_id"
 GROUPS = 6
 
 
 def category_revenue(lines: DataFrame) -> DataFrame:
     """Each customer's sales revenue per product category, stored for repeated use."""
-    sales = lines.where(f"{CUSTOMER} IS NOT NULL AND product_category IS NOT NULL AND net_revenue > 0")
+    sales = lines.dropna(subset=[CUSTOMER, "product_category"]).where("net_revenue > 0")
     totals = sales.groupBy(CUSTOMER, "product_category").agg(F.expr("sum(net_revenue) AS revenue"))
     return materialize(totals)
 
@@ -78,7 +77,8 @@ class PeerGroups:
         members = _with_nearest(_mixes(revenue, self.categories), self.centres)
         members = materialize(members.select(CUSTOMER, "net_revenue", "shares", "nearest.cluster"))
         means = ", ".join(f"avg(shares[{i}])" for i in range(len(self.categories)))
-        middles = members.groupBy("cluster").agg(F.expr(f"cast(array({means}) AS array<double>) mean"))
+        mean = F.expr(f"cast(array({means}) AS array<double>) AS mean")
+        middles = members.groupBy("cluster").agg(mean)
         return lookup(members, middles, ["cluster"], "inner").selectExpr(
             CUSTOMER, "net_revenue", "cluster", f"sqrt({_squared_gap('mean')}) AS distance"
         )

@@ -56,7 +56,8 @@ def train_return_model(lines: DataFrame, path: str) -> None:
 def add_return_probability(lines: DataFrame, path: str) -> DataFrame:
     """Add ``return_probability`` from the model at ``path``."""
     scored = LogisticRegressionModel.load(path).transform(_with_features(lines))
-    return scored.select(*lines.columns, vector_to_array("probability")[1].alias("return_probability"))
+    of_a_return = vector_to_array("probability")[1]
+    return scored.select(*lines.columns, of_a_return.alias("return_probability"))
 
 
 def area_under_roc(scored: DataFrame) -> float:

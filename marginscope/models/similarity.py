@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginscope.columns import CUSTOMER
 from marginscope.operators.joins import lookup
 from marginscope.operators.neighbours import BLOCK_SIZE, nearest_neighbours
 from marginscope.sources.scratch import materialize
 
-CUSTOMER = "bill_to_customer_id"
-
 # The parts of the blended similarity and their weights, which add up to 1.
 BLEND_WEIGHTS = {
     "product_mix_similarity": 0.227,
@@ -48,7 +47,8 @@ def look_alike_customers(
     """
     branch_types = branches.select("price_branch_id", "price_branch_type")
     purchases = _purchases(lines).withColumn("units", F.expr("greatest(order_quantity, 0)"))
-    by_branch = lookup(purchases.select("item", "price_branch_id"), branch_types, ["price_branch_id"])
+    visits = purchases.select("item", "price_branch_id")
+    by_branch = lookup(visits, branch_types, ["price_branch_id"])
     active_days = "datediff(max(invoice_date), min(invoice_date)) + 1"
     sizes = {
         "total_quantity_similarity": "sum(units)",
@@ -56,7 +56,9 @@ def look_alike_customers(
         "order_rhythm_similarity": f"({active_days}) / count(DISTINCT ledger_id)",
         "order_count_similarity": "count(DISTINCT ledger_id)",
     }
-    profiles = purchases.groupBy("item").agg(*(F.expr(f"double({e}) {n}") for n, e in sizes.items()))
+    profiles = purchases.groupBy("item").agg(
+        *(F.expr(f"double({size}) AS {part}") for part, size in sizes.items())
+    )
     for part in (
         _mixes(
             purchases,
@@ -76,7 +78,7 @@ def look_alike_customers(
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
-    known = lines.where(f"{CUSTOMER} IS NOT NULL AND net_revenue > 0 AND commodity_code != 'UNKNOWN'")
+    known = lines.dropna(subset=[CUSTOMER]).where("net_revenue > 0 AND commodity_code != 'UNKNOWN'")
     return known.withColumnRenamed(CUSTOMER, "item")
 
 
@@ -96,7 +98,8 @@ def _entries(profiles: DataFrame, mix: str, *hints: str) -> DataFrame:
     """
     ranked = f"sort_array(transform(map_entries({mix}), e -> struct(e.value, e.key)), false)"
     length = f"sqrt(aggregate(map_values({mix}), 0D, (total, v) -> total + v * v))"
-    summary = profiles.selectExpr("*", f"slice({ranked}.key, 1, 2) AS leaders", f"{length} AS length")
+    leaders = f"slice({ranked}.key, 1, 2)"
+    summary = profiles.selectExpr("*", f"{leaders} AS leaders", f"{length} AS length")
     return summary.selectExpr("*", f"explode({mix}) AS (code, amount)").selectExpr(
         "item",
         "code",

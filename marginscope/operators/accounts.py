@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.columns import ACCOUNT, MONEY_TOTAL
+from marginscope.functions.aggregates import sums
 from marginscope.functions.dates import month_start
 from marginscope.functions.numeric import denoised, percent
 from marginscope.operators.joins import join_on, lookup
-from marginscope.operators.summaries import sums
 from marginscope.sources.scratch import materialize
 
 # Each rate in percent, with its numerator and denominator.
@@ -65,11 +65,13 @@ def keep_main_accounts(profiles: DataFrame) -> DataFrame:
     A rename or a new price class splits an account's history into several profiles. Profiles
     without a known commodity are dropped.
     """
-    by_size = Window.partitionBy("bill_to_customer_id", "commodity_code", "product_category").orderBy(
+    same_trade = Window.partitionBy("bill_to_customer_id", "commodity_code", "product_category")
+    by_size = same_trade.orderBy(
         F.desc("total_qty"), "customer_price_class", "customer_type", "bill_to_customer_name"
     )
     known = profiles.where("commodity_code != 'UNKNOWN'")
-    return known.withColumn("_place", F.row_number().over(by_size)).where("_place = 1").drop("_place")
+    ranked = known.withColumn("_place", F.row_number().over(by_size))
+    return ranked.where("_place = 1").drop("_place")
 
 
 def deviation_from_peers(months: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -213,5 +213,7 @@ def unpack_benchmark_key(df: DataFrame, key: str = "benchmark_key") -> DataFrame
 def _nearest_step(value: str, levels: Sequence[int]) -> Column:
     """The step of a complete, ascending grid that is nearest to ``value``; the lower on a tie."""
     steps = [f"p{level}" for level in sorted(levels)]
-    tests = (f"WHEN {value} - {low} <= {high} - {value} THEN {low}" for low, high in pairwise(steps))
-    return F.expr(f"CASE WHEN {value} <= {steps[0]} THEN {steps[0]} {' '.join(tests)} ELSE {steps[-1]} END")
+    branches = [f"WHEN {value} <= {steps[0]} THEN {steps[0]}"]
+    for low, high in pairwise(steps):
+        branches.append(f"WHEN {value} - {low} <= {high} - {value} THEN {low}")
+    return F.expr(f"CASE {' '.join(branches)} ELSE {steps[-1]} END")

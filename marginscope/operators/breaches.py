@@ -99,7 +99,8 @@ def segment_breaches(
         scores.append(f"{rfm.recency_score(recency, cuts[recency])} AS _r_{i}")
         scores.append(f"{rfm.frequency_score(frequency, cuts[frequency])} AS _f_{i}")
         columns.append(f"nvl(concat(_r_{i}, _f_{i}), '00') AS {name(metric + '_rf')}")
-        columns.append(f"{rfm.segment_name(f'_r_{i}', f'_f_{i}', bins)} {name(metric + '_segment')}")
+        segment = rfm.segment_name(f"_r_{i}", f"_f_{i}", bins)
+        columns.append(f"{segment} AS {name(metric + '_segment')}")
         columns += [name(recency), name(frequency)]
     return counts.selectExpr("*", *scores).selectExpr(*map(name, keys), *columns)
 

@@ -71,7 +71,9 @@ def parse_records(
     typed = typed.withColumn("texts", texts).withColumns(values)
 
     well_formed = quotes_are_closed(F.col("raw_line")) & F.expr("size(fields) = width")
-    unreadable = " OR ".join(f"texts[{i}] IS NOT NULL AND {v} IS NULL" for i, v in enumerate(values))
+    unreadable = " OR ".join(
+        f"texts[{i}] IS NOT NULL AND {value} IS NULL" for i, value in enumerate(values)
+    )
     status = F.when(~well_formed, "bad_shape").when(F.expr(unreadable), "bad_value").otherwise("ok")
     return typed.withColumn("status", status).selectExpr(
         "file_id",

@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.columns import MONEY_TOTAL
+from marginscope.functions.aggregates import sums, sums_of_totals
 from marginscope.functions.dates import month_start, months_before
 from marginscope.functions.numeric import denoised
 from marginscope.operators.cleaning import latest_date, on_or_after
 from marginscope.operators.joins import lookup
-from marginscope.operators.summaries import sums
 from marginscope.operators.trends import TREND_SUFFIX, add_rolling_change
 
 # A group without returns has a null return_order_count, which reports show as a blank.
@@ -92,7 +91,7 @@ def roll_up_facts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(
             *(F.expr(f"{pick}({m}) AS {m}") for m, (pick, _) in EXTREME_MEASURES.items()),
             *(_mean(m, total=m, count=f"{m}_count") for m in MEAN_MEASURES),
-            *(F.expr(f"cast(sum({m}) AS {MONEY_TOTAL}) AS {m}") for m in SUM_MEASURES),
+            *sums_of_totals(*SUM_MEASURES),
             *(_mean(t, f"{t} * line_count", f"if({t} IS NULL, 0, line_count)") for t in trends),
         )
     )

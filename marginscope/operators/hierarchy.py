@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.columns import MONEY_TOTAL
+from marginscope.functions.aggregates import sums
 from marginscope.functions.sqltext import name
 from marginscope.operators.joins import Lookup, join_on, lookup
-from marginscope.operators.summaries import sums
 
 
 def families(tree: DataFrame, code: str, parent: str) -> Lookup:

@@ -108,7 +108,8 @@ def _best_in_block(block: pa.Table, weights: dict[str, float], count: int) -> pa
     own, other = np.repeat(np.arange(len(items)), take), best.ravel()
     own, other = own[allowed[own, other]], other[allowed[own, other]]
 
-    scores = {column: matrix[own, other] for column, matrix in {"similarity": total, **parts}.items()}
+    matrices = {"similarity": total, **parts}
+    scores = {column: matrix[own, other] for column, matrix in matrices.items()}
     return pa.table({"item": items[own], "neighbour_id": items[other], **scores})
 
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marginscope.functions.sqltext import name, names, text
 from marginscope.operators.joins import lookup

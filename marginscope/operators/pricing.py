@@ -1,12 +1,11 @@
-"""Matching order lines to the version of the price rule that was in effect when they were billed."""
+"""Matching order lines to the version of the price rule in effect when they were billed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.columns import MONEY_TOTAL
-from marginscope.operators.summaries import sums
+from marginscope.functions.aggregates import sums, sums_of_totals
 
 RULE = "price_class_matrix_id"
 
@@ -40,6 +39,6 @@ def overrides_by_version(lines: DataFrame, price_matrix: DataFrame) -> DataFrame
         .groupBy(RULE, "version.effective_date", "version.price_formula")
         .agg(
             *sums("line_count", "override_lines"),
-            *(F.expr(f"cast(sum({a}) AS {MONEY_TOTAL}) AS {a}") for a in _AMOUNTS),
+            *sums_of_totals(*_AMOUNTS),
         )
     )

@@ -38,7 +38,8 @@ def running_totals(
     ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
     sliced = materialize(ranged.selectExpr("*", "spark_partition_id() _slice", "0 _everything"))
 
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(*group, "_slice").agg(*(m.alias(n) for n, m in measures.items()))
     carried = per_slice.select(
         *group,

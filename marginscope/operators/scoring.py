@@ -26,8 +26,10 @@ def add_zscores(df: DataFrame, by: Sequence[str], scores: Mapping[str, str]) ->
     for i, (score, source) in enumerate(scores.items()):
         value = name(source)
         statistics.append(f"avg({value}) AS _mean_{i}")
-        statistics.append(f"if(min({value}) < max({value}), stddev_samp({value}), NULL) _spread_{i}")
-        columns.append(denoised(f"nvl(try_divide({value} - _mean_{i}, _spread_{i}), 0)").alias(score))
+        spread = f"if(min({value}) < max({value}), stddev_samp({value}), NULL)"
+        statistics.append(f"{spread} AS _spread_{i}")
+        deviations = f"try_divide({value} - _mean_{i}, _spread_{i})"
+        columns.append(denoised(f"nvl({deviations}, 0)").alias(score))
     per_group = df.groupBy(*by).agg(*map(F.expr, statistics))
     return lookup(df, per_group, by, "inner").select(*df.columns, *columns)
 

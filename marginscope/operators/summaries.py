@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.columns import MONEY_TOTAL
+from marginscope.functions.aggregates import sums
 from marginscope.functions.dates import month_start, year_month
 from marginscope.functions.numeric import denoised
 from marginscope.functions.sqltext import name, text
@@ -29,11 +30,6 @@ def date_range(df: DataFrame, date: str = "invoice_date") -> DataFrame:
     return df.agg(F.min(date).alias("min_date"), F.max(date).alias("max_date"))
 
 
-def sums(*columns: str) -> list[Column]:
-    """The exact sum of each column, under the column's own name."""
-    return [F.expr(f"sum({name(column)}) AS {name(column)}") for column in columns]
-
-
 def with_overall_period(df: DataFrame, period: str = "fiscal_year") -> DataFrame:
     """Each row once under its own period, as text, and once under ``All``.
 
@@ -61,7 +57,7 @@ def metric_statistics(
     also: Sequence[Column] = (),
     accuracy: int | None = None,
 ) -> DataFrame:
-    """Per group, ``<metric>_<statistic>``, then ``<metric>_sum`` unless it is a ratio, then ``also``.
+    """Per group: ``<metric>_<statistic>``, ``<metric>_sum`` unless it is a ratio, and ``also``.
 
     Statistics are taken over doubles and sums in the column's own type. The median is an observed
     value, exact unless an ``accuracy`` is given. Names outside :data:`STATISTICS` are ignored.

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.columns import MONEY_TOTAL
+from marginscope.functions.aggregates import sums
 from marginscope.functions.dates import month_label, month_start, year_month
 from marginscope.functions.numeric import denoised
 from marginscope.functions.sqltext import name, names
 from marginscope.operators.reshape import metrics_long
-from marginscope.operators.summaries import sums
 
 TREND_MONTHS = 6
 TREND_SUFFIX = "_6m_change"
@@ -53,7 +53,8 @@ def month_trends(
     A month's absolute total is compared with that of the previous month that has lines. The worst
     month has the lowest signed total and the best the highest; ties go to the earliest.
     """
-    previous = (f"lag({name(m)}) OVER ({_series(keys)}) _previous_{i}" for i, m in enumerate(measures))
+    series = _series(keys)
+    previous = (f"lag({name(m)}) OVER ({series}) AS _previous_{i}" for i, m in enumerate(measures))
     months = monthly_sums(lines, keys, measures, date).selectExpr("*", *previous)
 
     aggregates, columns = [], []
@@ -72,7 +73,9 @@ def month_trends(
     return months.groupBy(*keys).agg(*map(F.expr, aggregates)).select(*keys, *columns)
 
 
-def add_rolling_change(months: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def add_rolling_change(
+    months: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """To one row per group and ``month``, add each measure's change and six-month trend.
 
     ``<measure>_previous`` is the previous row's total and ``<measure>_change`` the change from it
@@ -90,7 +93,8 @@ def add_rolling_change(months: DataFrame, keys: Sequence[str], measures: Sequenc
         )
         trend[measure + TREND_SUFFIX] = F.expr(f"avg({name(f'{measure}_change')}) OVER ({recent})")
     dated_only = {column: denoised(f"if(month IS NULL, NULL, {name(column)})") for column in trend}
-    return months.withColumns(previous).withColumns(change).withColumns(trend).withColumns(dated_only)
+    changed = months.withColumns(previous).withColumns(change)
+    return changed.withColumns(trend).withColumns(dated_only)
 
 
 def rolling_change(

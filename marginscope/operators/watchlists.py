@@ -20,7 +20,7 @@ _UPLOAD = ("uploaded_at", "upload_id")
 
 
 def append_or_replace(stored: DataFrame, rows: DataFrame, owner: str | None = None) -> DataFrame:
-    """The store after one upload: ``rows`` are added, in place of the ``owner``'s if one is given."""
+    """The store after one upload: ``rows`` are added, replacing those of ``owner`` if given."""
     if owner is not None:
         stored = stored.where(~F.col(OWNER).eqNullSafe(owner))
     return stored.unionByName(rows, allowMissingColumns=True)

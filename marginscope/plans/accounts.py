@@ -32,7 +32,8 @@ def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typical account scored against its category, in all three modes."""
-    return priority.score_candidates(priority.find_candidates(main_accounts(spark, data_dir)).typical)
+    candidates = priority.find_candidates(main_accounts(spark, data_dir))
+    return priority.score_candidates(candidates.typical)
 
 
 def extreme_cost_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

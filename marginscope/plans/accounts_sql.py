@@ -53,7 +53,8 @@ PEER_DEVIATION = f"""
         {each("if(abs(avg(gap_{0})) < 1e-9, 0, avg(gap_{0})) AS avg_deviation_{0}", _RATES)}
     FROM (
         SELECT {_ACCOUNT}, {_GAPS}
-        FROM ({MONTHLY_ACCOUNT_PROFILE}) m SEMI JOIN ({MAIN_ACCOUNTS}) a ON {same("m", "a", ACCOUNT)}
+        FROM ({MONTHLY_ACCOUNT_PROFILE}) m
+        SEMI JOIN ({MAIN_ACCOUNTS}) a ON {same("m", "a", ACCOUNT)}
         WINDOW pool AS (PARTITION BY invoice_month, product_category))
     GROUP BY ALL"""
 
@@ -62,8 +63,9 @@ _BOUNDED = f"""
     eligible AS (
         SELECT mode, {_ACCOUNT}, net_revenue, abs(signed_rate) AS rate, -signed_cost::DOUBLE AS cost
         FROM (
-            SELECT *, 'return' AS mode, return_rate_pct AS signed_rate, cost_of_return AS signed_cost
-            FROM large WHERE return_lines > 0 AND return_rate_pct <> 0 AND abs(return_rate_pct) <= 100
+            SELECT *, 'return' AS mode, return_rate_pct signed_rate, cost_of_return signed_cost
+            FROM large
+            WHERE return_lines > 0 AND return_rate_pct <> 0 AND abs(return_rate_pct) <= 100
             UNION ALL SELECT *, 'tier2costs', tier_2_cost_pct, tier_2_cost FROM large
             UNION ALL SELECT *, 'costtoserve', cost_to_serve_pct, cost_to_serve FROM large)
         WHERE signed_rate IS NOT NULL AND signed_cost IS NOT NULL)
@@ -111,7 +113,8 @@ def _cases(mode: str, gate: int, deviations: list[str]) -> str:
             SELECT s.*, (1 + z_rate) * (1 + z_cost) * {factors} AS final_score
             FROM starting s LEFT JOIN ({PEER_DEVIATION}) d ON {same("s", "d", ACCOUNT)}
             WHERE reaches_gate WINDOW peers AS (PARTITION BY s.product_category))
-        SELECT {_ACCOUNT}, net_revenue, rate, cost, composite_score, final_score, peer_rate, peer_cost
+        SELECT {_ACCOUNT}, net_revenue, rate, cost, composite_score, final_score,
+            peer_rate, peer_cost
         FROM survivors
         QUALIFY count(*) OVER (ORDER BY final_score) * 100 >= count(*) OVER () * 30
             AND rate >= 0.6 * peer_rate AND cost >= 0.6 * peer_cost"""

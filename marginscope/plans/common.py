@@ -35,10 +35,3 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_warehouse(spark: SparkSession) -> ParquetWarehouse:
     """An empty warehouse in the shared scratch folder."""
     return ParquetWarehouse(spark, new_folder(spark, "warehouse"))
-
-
-def stored(rows: DataFrame, table: str) -> DataFrame:
-    """``rows`` as read back after overwriting ``table`` in a scratch warehouse."""
-    warehouse = scratch_warehouse(rows.sparkSession)
-    warehouse.overwrite(table, rows)
-    return warehouse.read(table)

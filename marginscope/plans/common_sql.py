@@ -154,13 +154,14 @@ def weighted_values(lines: str = "invoice_lines") -> str:
 
 
 def snapped(values: str, keys: str, level: str) -> str:
-    """Per ``keys`` and cohort, its percentile ``level`` as ``target``, and the nearest grid step."""
+    """Per ``keys`` and cohort, its percentile ``level`` as ``target`` and the nearest step."""
     levels = range(5, 100, 5)
     steps = f"UNPIVOT (step FOR label IN ({each('p{0}', levels)}))"
     return f"""(
         SELECT {keys}, cohort, own.step AS target,
             overall.label AS final_percentile, overall.step AS final_benchmark
-        FROM (FROM {percentile_table(values, f"{keys}, cohort", levels, weight="weight")} {steps}) own
+        FROM (
+            FROM {percentile_table(values, f"{keys}, cohort", levels, weight="weight")} {steps}) own
         JOIN (FROM {percentile_table(values, keys, levels, weight="weight")} {steps}) overall
             USING ({keys})
         WHERE own.label = 'p' || {level}

@@ -63,7 +63,7 @@ def weighted_cohort_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicated_cohort_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost-to-serve evidence with each value repeated by its weight, for tools that cannot weigh."""
+    """Cost-to-serve evidence with values repeated by weight, for tools that cannot weigh."""
     lines = invoice_lines(spark, data_dir, BENCHMARK_INPUTS)
     return replicate_by_weight(InvoiceReports(lines, metrics=["cost_to_serve"]).cohort_values())
 
@@ -89,13 +89,15 @@ def snap_to_grid_bad(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["metric", "order_type"]
     own = quantile_grid(values, ["order_type", "cohort"], BAD_TARGET.levels)
     own = own.selectExpr(*keys, "cohort", f"{BAD_TARGET.choose('p{}')} AS cohort_target")
-    return benchmarks.snap_to_grid(own, quantile_grid(values, ["order_type"]), keys, "cohort_target")
+    overall = quantile_grid(values, ["order_type"])
+    return benchmarks.snap_to_grid(own, overall, keys, "cohort_target")
 
 
 def snap_to_grid_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's 90th percentile placed on the company-wide ladder, whatever the order type."""
     values = _cohort_values(spark, data_dir)
-    own = quantile_grid(values, ["cohort"], [90]).selectExpr("metric", "cohort", "p90 AS cohort_p90")
+    own = quantile_grid(values, ["cohort"], levels=[90])
+    own = own.selectExpr("metric", "cohort", "p90 AS cohort_p90")
     return benchmarks.snap_to_grid(own, quantile_grid(values), ["metric"], "cohort_p90")
 
 

@@ -35,13 +35,15 @@ WEIGHTED_COHORT_VALUES = f"SELECT * FROM {weighted_values()}"
 
 REPLICATED_COHORT_VALUES = f"""
     SELECT cohort, order_type, metric, value
-    FROM (SELECT *, unnest(range(weight)) FROM {weighted_values()} WHERE metric = 'cost_to_serve')"""
+    FROM (SELECT *, unnest(range(weight)) FROM {weighted_values()})
+    WHERE metric = 'cost_to_serve'"""
 
 _TYPED = f"WITH typed AS MATERIALIZED (FROM {weighted_values()} WHERE order_type IS NOT NULL)"
 
 
 def _grid(keys: str) -> str:
-    return f"{_TYPED} SELECT * FROM {percentile_table('typed', keys, range(5, 100, 5), weight='weight')}"
+    ladders = percentile_table("typed", keys, range(5, 100, 5), weight="weight")
+    return f"{_TYPED} SELECT * FROM {ladders}"
 
 
 OVERALL_QUANTILE_GRID = _grid("metric, order_type")

@@ -61,7 +61,8 @@ def channel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's channel after the fix, next to the channel it was booked under."""
     lines = invoice_lines(spark, data_dir, ["invoice_line_id", *CUSTOMER_PRODUCT, channels.CHANNEL])
-    return channels.use_dominant_channel(lines.withColumn("booked_channel", F.col(channels.CHANNEL)))
+    booked = lines.withColumn("booked_channel", F.col(channels.CHANNEL))
+    return channels.use_dominant_channel(booked)
 
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, weight and line count per combination and order type, by year and overall."""
     lines = summaries.with_overall_period(invoice_lines(spark, data_dir))
-    return summaries.line_totals(lines, [*COMBINATION, "order_type", "fiscal_year"], [SALES, POUNDS])
+    keys = [*COMBINATION, "order_type", "fiscal_year"]
+    return summaries.line_totals(lines, keys, [SALES, POUNDS])
 
 
 def approx_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ _BY_YEAR = """(
 def _statistics(lines: str, keys: str) -> str:
     metrics = metrics_of("cost_to_serve", "enterprise_profit")
     keep = f"{keys}, cost_to_serve AS exact_cost, enterprise_profit AS exact_profit"
-    others = "avg({0}) AS {0}_mean, min({0}) AS {0}_min, max({0}) AS {0}_max, count({0}) AS {0}_count"
+    others = """avg({0}) AS {0}_mean, min({0}) AS {0}_min, max({0}) AS {0}_max,
+        count({0}) AS {0}_count"""
     return f"""
         SELECT {keys}, {each(nth_smallest("{0}", 1, 2) + " AS {0}_median, " + others, metrics)},
             sum(exact_cost) AS cost_to_serve_sum, sum(exact_profit) AS enterprise_profit_sum

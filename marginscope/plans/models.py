@@ -54,7 +54,12 @@ def expected_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = costs.add_expected_cost(recent, path)
         log.info("Median error: model %s, baseline %s", *costs.median_errors(scored, training))
     return scored.select(
-        "invoice_line_id", "invoice_date", "order_qty_lbs", "tier_2", "expected_tier_2", "excess_cost"
+        "invoice_line_id",
+        "invoice_date",
+        "order_qty_lbs",
+        "tier_2",
+        "expected_tier_2",
+        "excess_cost",
     )
 
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginscope.columns import CUSTOMER
+from marginscope.functions.aggregates import sums
 from marginscope.functions.labels import sales_account_type, spend_band
 from marginscope.jobs import root_cause
-from marginscope.jobs.root_cause import CUSTOMER
 from marginscope.operators import facts, return_reasons, rfm
 from marginscope.operators.hierarchy import roll_up_tree
 from marginscope.operators.pricing import overrides_by_version
-from marginscope.operators.summaries import estimate_distinct, sums
+from marginscope.operators.summaries import estimate_distinct
 from marginscope.operators.trends import rolling_change
-from marginscope.plans.common import order_lines, stored
+from marginscope.plans.common import order_lines
 from marginscope.sources.files import read_table
+from marginscope.sources.scratch import new_folder
 
 _LINE = ("ledger_id", "order_line")
 
@@ -83,24 +85,28 @@ def fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table for root-cause review."""
     customers = read_table(spark, data_dir, "bill_to_accounts")
-    return stored(root_cause.customer_facts(order_lines(spark, data_dir), customers), "t_customer")
+    lines, target = order_lines(spark, data_dir), new_folder(spark, "warehouse")
+    return root_cause.publish_customer_table(lines, customers, target)
 
 
 def product_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table for root-cause review, per sales region and account type."""
     masters = ("product_catalog", "commodity_codes", "price_branches")
     tables = (read_table(spark, data_dir, master) for master in masters)
-    return stored(root_cause.product_facts(order_lines(spark, data_dir), *tables), "t_product")
+    lines, target = order_lines(spark, data_dir), new_folder(spark, "warehouse")
+    return root_cause.publish_product_table(lines, *tables, target)
 
 
 def customer_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals for the last 3, 6 and 12 months and the year to date."""
-    return stored(root_cause.customer_periods(order_lines(spark, data_dir)), "t_customer_period")
+    folder = new_folder(spark, "customer-periods")
+    return root_cause.export_customer_periods(order_lines(spark, data_dir), folder)
 
 
 def branch_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's activity for the last 3, 6 and 12 months and the year to date."""
-    return stored(root_cause.branch_periods(order_lines(spark, data_dir)), "t_branch_period")
+    folder = new_folder(spark, "branch-periods")
+    return root_cause.export_branch_periods(order_lines(spark, data_dir), folder)
 
 
 def price_override_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ CUSTOMER_SPEND_BANDS = """
     SELECT *, CASE WHEN net_revenue > 2500000 THEN '>$2.5M'
         WHEN net_revenue >= 1000000 THEN '$1M-$2.5M' WHEN net_revenue > 500000 THEN '$501k-$999k'
         WHEN net_revenue IS NOT NULL THEN '$0-$500k' END AS net_customer_spend
-    FROM (SELECT bill_to_customer_id, sum(net_revenue) AS net_revenue FROM order_lines GROUP BY ALL)"""
+    FROM (
+        SELECT bill_to_customer_id, sum(net_revenue) AS net_revenue
+        FROM order_lines GROUP BY ALL)"""
 
 
 def _rolling_change(lines: str, keys: list[str]) -> str:
@@ -54,8 +56,8 @@ ROLLING_COST_CHANGE = _rolling_change("order_lines", [*_CUSTOMER, "product_categ
 RETURN_REASON_MIX = f"""
     WITH sums AS (
         SELECT bill_to_customer_id, sum(return_quantity) AS quantity,
-            regexp_replace(lower(coalesce(return_reason_code, 'UNKNOWN')), '[ /]', '_', 'g') || '_pct'
-                AS reason
+            regexp_replace(lower(coalesce(return_reason_code, 'UNKNOWN')), '[ /]', '_', 'g')
+                || '_pct' AS reason
         FROM order_lines GROUP BY ALL),
     pairs AS (
         SELECT *, unnest((SELECT list(DISTINCT reason) FROM sums)) AS reason
@@ -70,7 +72,8 @@ RETURN_REASON_MIX = f"""
 def _counts(lines: str, keys: list[str]) -> str:
     return f"""(
         SELECT {", ".join(keys)}, count(DISTINCT ledger_id) AS order_count,
-            count(DISTINCT product_id) AS sku_count, count(DISTINCT commodity_code) AS commodity_count,
+            count(DISTINCT product_id) AS sku_count,
+            count(DISTINCT commodity_code) AS commodity_count,
             nullif(count(DISTINCT ledger_id) FILTER (is_return = 1), 0) AS return_order_count
         FROM {lines} GROUP BY ALL)"""
 
@@ -81,7 +84,8 @@ def _lines_with_counts(columns: str, keys: list[str]) -> str:
 
 
 PRODUCT_COUNTS = _lines_with_counts(
-    "product_id, l.product_category, l.commodity_code, l.sales_account_type, order_count, sku_count",
+    """product_id, l.product_category, l.commodity_code, l.sales_account_type,
+        order_count, sku_count""",
     ["product_category", "commodity_code", "sales_account_type"],
 )
 
@@ -121,7 +125,8 @@ CUSTOMER_FACT_TABLE = f"""
     JOIN ({CUSTOMER_SPEND_BANDS}) b ON {same("f", "b", _CUSTOMER)}
     LEFT JOIN (
         SELECT bill_to_customer_id, first(reason ORDER BY share DESC, reason) AS top_return_reason
-        FROM ({RETURN_REASON_MIX}) WHERE share IS NOT NULL GROUP BY ALL) r ON {same("f", "r", _CUSTOMER)}
+        FROM ({RETURN_REASON_MIX}) WHERE share IS NOT NULL GROUP BY ALL) r
+        ON {same("f", "r", _CUSTOMER)}
     LEFT JOIN bill_to_accounts a ON f.bill_to_customer_id = a.bill_to_customer_id"""
 
 _PRODUCT_KEY = ["product_id", "price_branch_region_id", "sales_account_type"]
@@ -177,10 +182,12 @@ COMMODITY_TREE_ROLLUP = """
     WITH RECURSIVE family(head, code) AS (
         SELECT commodity_code, commodity_code FROM commodity_codes
         UNION
-        SELECT head, commodity_code FROM family JOIN commodity_codes ON parent_commodity_code = code)
+        SELECT head, commodity_code
+        FROM family JOIN commodity_codes ON parent_commodity_code = code)
     SELECT head AS commodity_code, count(DISTINCT code) AS family_size,
         count(ledger_id) FILTER (code = head) AS own_lines, count(ledger_id) AS line_count,
         count(DISTINCT bill_to_customer_id) AS customer_count,
-        coalesce(sum(net_revenue), 0) AS net_revenue, coalesce(sum(cost_to_serve), 0) AS cost_to_serve,
+        coalesce(sum(net_revenue), 0) AS net_revenue,
+        coalesce(sum(cost_to_serve), 0) AS cost_to_serve,
         coalesce(sum(returns_cost), 0) AS returns_cost
     FROM family LEFT JOIN order_lines ON order_lines.commodity_code = code GROUP BY head"""

@@ -86,7 +86,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, masters = order_lines(spark, data_dir), _masters(spark, data_dir)
     warehouse = scratch_warehouse(spark)
     outcomes = []
-    for label, rule_set in {"structure": ORDER_LINE_STRUCTURE_RULES, "full": ORDER_LINE_RULES}.items():
+    rule_sets = {"structure": ORDER_LINE_STRUCTURE_RULES, "full": ORDER_LINE_RULES}
+    for label, rule_set in rule_sets.items():
         table = f"order_lines_{label}"
         report = _offer(lines, rule_set, warehouse, table, masters)
         held = warehouse.read(table).count() if warehouse.table(table).exists() else 0

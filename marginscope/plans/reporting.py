@@ -27,7 +27,7 @@ def dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and total costs, profit and revenue of each combination, by fiscal year and overall."""
+    """Median and total costs, profit and revenue per combination, by fiscal year and overall."""
     return _published(spark, data_dir, reporting.SALES_METRICS)
 
 
@@ -89,9 +89,11 @@ def combination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def savings_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollars to gain per customer and product type by meeting the bad per-pound benchmarks."""
-    reports = InvoiceReports(invoice_lines(spark, data_dir, BENCHMARK_INPUTS), metrics=PER_LB_METRICS)
+    source = invoice_lines(spark, data_dir, BENCHMARK_INPUTS)
+    reports = InvoiceReports(source, metrics=PER_LB_METRICS)
     peers = ["cohort", "order_type"]
-    lines = with_metrics(reports.prepared.lines, [*CUSTOMER_PRODUCT, *peers, POUNDS], PER_LB_METRICS)
+    keep = [*CUSTOMER_PRODUCT, *peers, POUNDS]
+    lines = with_metrics(reports.prepared.lines, keep, PER_LB_METRICS)
     lines = attach_benchmarks(lines, reports.benchmarks(), "bad_benchmark", peers)
     return per_pound_savings(lines, CUSTOMER_PRODUCT)
 

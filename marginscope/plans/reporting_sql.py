@@ -59,7 +59,8 @@ _SEGMENTS = "coalesce(max(segment) FILTER (metric = '{0}'), 'NA') AS {0}_segment
 
 def _breaches(test: str, columns: str) -> str:
     values = long_metrics("assessed", f"{COMBINATION_KEY}, cohort, order_type, invoice_date")
-    breaches = f"(FROM {values} JOIN {benchmarks()} USING (cohort, order_type, metric) WHERE {test})"
+    breaches = f"""(
+        FROM {values} JOIN {benchmarks()} USING (cohort, order_type, metric) WHERE {test})"""
     as_of = "(SELECT max(invoice_date) FROM assessed)"
     table = breach_table("assessed", breaches, COMBINATION, as_of, each(columns, METRICS))
     return f"""
@@ -89,7 +90,8 @@ FULL_REFRESH = " UNION ALL ".join(
 def _breach_summary(side: str, segments: str) -> str:
     champions = each("bool_or({0}_segment = 'Champions')::INT", METRICS, " + ")
     return f"""(
-        SELECT {_KNOWN_KEY}, sum({each("{0}_frequency", METRICS, " + ")})::BIGINT AS {side}_breaches,
+        SELECT {_KNOWN_KEY},
+            sum({each("{0}_frequency", METRICS, " + ")})::BIGINT AS {side}_breaches,
             {champions} AS {side}_champion_metrics
         FROM ({segments}) GROUP BY ALL)"""
 

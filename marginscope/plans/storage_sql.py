@@ -19,10 +19,12 @@ RESTATED_LINES_MERGE = """
     FROM invoice_lines
     QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY loaded_at DESC,
         enterprise_profit DESC NULLS LAST, cost_to_serve DESC NULLS LAST,
-        net_revenue DESC NULLS LAST, invoice_date DESC NULLS LAST, l3_customer DESC NULLS LAST) = 1"""
+        net_revenue DESC NULLS LAST, invoice_date DESC NULLS LAST,
+        l3_customer DESC NULLS LAST) = 1"""
 
 MONTHLY_TOTALS_INCREMENTAL = """
     SELECT date_trunc('month', invoice_date)::DATE AS invoice_month, l3_customer, product_type,
-        count(*) AS line_count, sum(net_revenue) AS net_revenue, sum(order_qty_lbs) AS order_qty_lbs,
+        count(*) AS line_count,
+        sum(net_revenue) AS net_revenue, sum(order_qty_lbs) AS order_qty_lbs,
         sum(cost_to_serve) AS cost_to_serve, sum(enterprise_profit) AS enterprise_profit
     FROM invoice_lines GROUP BY ALL"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginscope.columns import INVOICE_LINES_SCHEMA, ORDER_LINES_SCHEMA, WATCHLIST_UPLOADS_SCHEMA
+from marginscope.functions.aggregates import sums
 from marginscope.functions.dates import month_start
-from marginscope.operators.summaries import sums
 from marginscope.plans.common import invoice_source
 from marginscope.sources.files import read_parquet, read_table, table_path
 from marginscope.sources.scratch import new_folder

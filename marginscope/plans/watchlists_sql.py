@@ -27,7 +27,8 @@ _EDITABLE = ["review_status", "remark", "assigned_team"]
 
 WATCHLIST_UPDATE_BY_OWNER = f"""
     SELECT w.* REPLACE ({each(_EDITED, _EDITABLE)})
-    FROM (SELECT *, NULL::VARCHAR AS assigned_team FROM watchlist) w {each(_LAST_EDIT, _EDITABLE, " ")}"""
+    FROM (SELECT *, NULL::VARCHAR AS assigned_team FROM watchlist) w
+    {each(_LAST_EDIT, _EDITABLE, " ")}"""
 
 _KEY_METRICS = sorted([*METRICS, "net_revenue_pct_sales"], key=len, reverse=True)
 
@@ -50,7 +51,8 @@ _SUBJECT = "l3_customer, cohort, order_type"
 
 WATCHLIST_ALERTS = f"""
     WITH lines AS MATERIALIZED {prepared()}
-    SELECT user_cred, l3_customer, benchmark_key, alert_level, coalesce(line_count, 0) AS line_count,
+    SELECT user_cred, l3_customer, benchmark_key, alert_level,
+        coalesce(line_count, 0) AS line_count,
         count(*) FILTER (value < alert_level::DOUBLE) AS breach_count,
         max(invoice_date) FILTER (value < alert_level::DOUBLE) AS last_breach_date
     FROM (SELECT DISTINCT user_cred, l3_customer, benchmark_key, alert_level FROM watchlist)

@@ -42,14 +42,16 @@ class Finding:
 
 @dataclass(frozen=True)
 class Measurement:
-    """An aggregate, and how to judge its value. It runs over the table unless ``over`` is set."""
+    """An aggregate, and how to assess its value. It runs over the table unless ``over`` is set."""
 
     aggregate: Column
-    judge: Callable[[Any], Finding]
+    assess: Callable[[Any], Finding]
     over: DataFrame | None = None
 
 
-def plan_check(df: DataFrame, rule: Rule, masters: Mapping[str, DataFrame]) -> Finding | Measurement:
+def plan_check(
+    df: DataFrame, rule: Rule, masters: Mapping[str, DataFrame]
+) -> Finding | Measurement:
     """Decide a rule from the schema if possible, and otherwise say what must be measured."""
     if rule.column is None:
         return Finding(SKIPPED, "No rules of this kind.", holds_if_empty=True, column_name="N/A")
@@ -73,12 +75,12 @@ def _null_share(column: Column, _: DataType, limit: Any) -> Finding | Measuremen
     if not _is_number(limit):
         return Finding(SKIPPED, f"The limit {limit!r} is not a number.")
 
-    def judge(counts) -> Finding:
+    def assess(counts) -> Finding:
         nulls, rows = counts
         share = 100 * nulls / max(rows, 1)
         return Finding(_status(share <= limit), f"{share:.4g}% null; limit {limit}%.", share)
 
-    return Measurement(F.array(F.count_if(column.isNull()), F.count("*")), judge)
+    return Measurement(F.array(F.count_if(column.isNull()), F.count("*")), assess)
 
 
 def _data_type(_: Column, data_type: DataType, expected: Any) -> Finding:
@@ -123,7 +125,7 @@ def _period(column: Column, _: DataType, period: Any) -> Finding | Measurement:
     for end, bound in bounds.items():
         outside |= tests[end](column, F.lit(bound).cast("timestamp_ntz"))
 
-    def judge(measured) -> Finding:
+    def assess(measured) -> Finding:
         count, earliest, latest = measured
         if earliest is None:
             return Finding(SKIPPED, "The column has no values.")
@@ -131,7 +133,7 @@ def _period(column: Column, _: DataType, period: Any) -> Finding | Measurement:
         return Finding(_status(not count), message, float(count), earliest=earliest, latest=latest)
 
     days = (F.min(column).cast("date"), F.max(column).cast("date"))
-    return Measurement(F.struct(F.count_if(outside), *days), judge)
+    return Measurement(F.struct(F.count_if(outside), *days), assess)
 
 
 def _condition(df: DataFrame, condition: Any) -> Finding | Measurement:
@@ -159,8 +161,8 @@ def _listed_in_master(
     # Counting first leaves one row per value, so a popular value cannot skew the join.
     per_value = df.groupBy(name(column)).agg(F.expr("count(*) AS _rows"))
     unlisted = per_value.join(master.select(name(column)), column, "left_anti")
-    judge = _none_of(f"rows without a match in {master_name}", holds_if_empty=True)
-    return Measurement(F.expr("nvl(sum(_rows), 0)"), judge, unlisted)
+    assess = _none_of(f"rows without a match in {master_name}", holds_if_empty=True)
+    return Measurement(F.expr("nvl(sum(_rows), 0)"), assess, unlisted)
 
 
 def _count_rows(violation: Column, wording: str) -> Measurement:

@@ -100,7 +100,8 @@ def run_checks(
     if not row_count:
         skipped = Finding(SKIPPED, "The table is empty.")
         findings = [finding if finding.holds_if_empty else skipped for finding in findings]
-    return QualityReport(df.sparkSession, list(zip(listed, findings)), rules.required_score(rule_set))
+    outcomes = list(zip(listed, findings))
+    return QualityReport(df.sparkSession, outcomes, rules.required_score(rule_set))
 
 
 def _measure(df: DataFrame, plans: list[Finding | Measurement]) -> tuple[int, list[Finding]]:
@@ -112,9 +113,9 @@ def _measure(df: DataFrame, plans: list[Finding | Measurement]) -> tuple[int, li
             separate.append(plan.over.agg(plan.aggregate.alias(f"m{i}")))
     union = partial(DataFrame.unionByName, allowMissingColumns=True)
     rows = reduce(union, separate, df.agg(*shared)).collect()
-    values = {key: value for row in rows for key, value in row.asDict().items() if value is not None}
+    values = {key: row[key] for row in rows for key in row.asDict() if row[key] is not None}
     findings = [
-        plan.judge(values[f"m{i}"]) if isinstance(plan, Measurement) else plan
+        plan.assess(values[f"m{i}"]) if isinstance(plan, Measurement) else plan
         for i, plan in enumerate(plans)
     ]
     return values["row_count"], findings
@@ -124,6 +125,6 @@ def _measure_alone(df: DataFrame, plan: Finding | Measurement) -> Finding:
     if isinstance(plan, Finding):
         return plan
     try:
-        return plan.judge((df if plan.over is None else plan.over).agg(plan.aggregate).first()[0])
+        return plan.assess((df if plan.over is None else plan.over).agg(plan.aggregate).first()[0])
     except _RULE_ERRORS as error:
         return Finding(FAILED, f"The rule cannot be evaluated: {error.getCondition()}.")

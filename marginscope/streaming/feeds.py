@@ -6,8 +6,6 @@ or pass it to :func:`drain`. Started again on the same checkpoint, it resumes wh
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,15 +13,21 @@ from marginscope.sources.files import read_parquet, required
 from marginscope.sources.scratch import new_folder
 from marginscope.sources.versioned import VersionedTable
 
+FILES_PER_BATCH = 1000
+
 
-def file_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+def file_feed(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream of bounded batches."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(required(folder, "feed folder"))
 
 
-def replay(spark: SparkSession, path: str, schema: str, arrival: str, batches: int = 3) -> DataFrame:
-    """A stored table as a :func:`file_feed` of about ``batches`` batches, for backfills.
+def replay(
+    spark: SparkSession, path: str, schema: str, arrival: str, batches: int = 3
+) -> DataFrame:
+    """A stored table as a :func:`file_feed` of at least ``batches`` batches, for backfills.
 
     A table of enough files is streamed where it lies. Any other is first cut into files by ranges
     of its ``arrival`` column.
@@ -33,7 +37,7 @@ def replay(spark: SparkSession, path: str, schema: str, arrival: str, batches: i
     if files < batches:
         path, files = new_folder(spark, "feed"), max(batches, table.rdd.getNumPartitions())
         table.repartitionByRange(files, arrival).write.parquet(path)
-    return file_feed(spark, path, schema, math.ceil(files / batches))
+    return file_feed(spark, path, schema, min(files // batches, FILES_PER_BATCH))
 
 
 def upsert_into(aggregates: DataFrame, table: VersionedTable, checkpoint: str) -> DataStreamWriter:

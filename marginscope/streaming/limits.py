@@ -21,13 +21,16 @@ from marginscope.streaming.feeds import upsert_into
 _COUNTER_KEY = (*CUSTOMER_PRODUCT, "cost_metric")
 
 
-def raise_alerts(lines: DataFrame, limits: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
+def raise_alerts(
+    lines: DataFrame, limits: DataFrame, target: str, checkpoint: str
+) -> DataStreamWriter:
     """Append one alert per line and share-of-sales metric that falls below its bad limit.
 
     The job keeps no state, and Spark's file sink stores each batch exactly once.
     """
     ids = ["invoice_line_id", "invoice_date", "l3_customer", "cohort"]
-    alerts = list_breaches(_with_limits(lines, limits, ids, PCT_SALES_METRICS), ids, PCT_SALES_METRICS)
+    limited = _with_limits(lines, limits, ids, PCT_SALES_METRICS)
+    alerts = list_breaches(limited, ids, PCT_SALES_METRICS)
     writer = alerts.withColumnRenamed("benchmark", "bad_limit").writeStream.format("parquet")
     return writer.options(path=target, checkpointLocation=checkpoint)
 
@@ -48,7 +51,8 @@ def maintain_breach_counters(
         .groupBy(*_COUNTER_KEY)
         .agg(F.expr("count(*) AS frequency"), F.expr("max(invoice_date) AS last_breach_date"))
     )
-    return upsert_into(counters, VersionedTable(lines.sparkSession, target, _COUNTER_KEY), checkpoint)
+    table = VersionedTable(lines.sparkSession, target, _COUNTER_KEY)
+    return upsert_into(counters, table, checkpoint)
 
 
 def read_breach_counters(spark: SparkSession, target: str) -> DataFrame:

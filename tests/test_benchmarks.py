@@ -73,7 +73,8 @@ def test_a_benchmark_is_a_step_of_the_overall_grid(frame):
         for order_type in ("Cheese", "Dairy Foods", None)
         for value in range(1, 101)
     ]
-    values = frame("cohort string, order_type string, metric string, value double, weight int", rows)
+    schema = "cohort string, order_type string, metric string, value double, weight int"
+    values = frame(schema, rows)
     expected = [
         ("low", "Cheese", "$/lb", "tier_2", 5.0, 40.0),
         ("low", "Dairy Foods", "$/lb", "tier_2", 5.0, 35.0),

@@ -42,7 +42,12 @@ def test_each_kind_of_damage_gets_its_status(frame):
     }
     records = parse_records(frame(FILES, [(1, "\r\n".join([HEADER, *outcomes]))]))
     found = records.select(
-        "raw_line", "status", "order_line", "bill_to_customer_name", "invoice_date", "order_quantity"
+        "raw_line",
+        "status",
+        "order_line",
+        "bill_to_customer_name",
+        "invoice_date",
+        "order_quantity",
     )
     assert_rows(found, [(line, *outcome) for line, outcome in outcomes.items()])
 

@@ -15,7 +15,8 @@ def lines_of(frame):
     """Builds invoice lines from (id, hour of load, invoice date, profit)."""
 
     def build(*rows):
-        table = frame("invoice_line_id long, hour int, invoice_date date, profit decimal(18,2)", rows)
+        schema = "invoice_line_id long, hour int, invoice_date date, profit decimal(18,2)"
+        table = frame(schema, rows)
         return table.selectExpr(
             "invoice_line_id",
             "make_timestamp_ntz(2025, 3, 1, hour, 0, 0.000001) AS loaded_at",
@@ -37,7 +38,9 @@ def test_the_latest_load_wins_in_whatever_order_it_is_merged(spark, lines_of, tm
         lines_of((1, 5, JANUARY, 1), (2, 5, JANUARY, 2), (3, 5, JANUARY, 3), (4, 5, JANUARY, 4)),
         str(tmp_path),
     )
-    changes = lines_of((1, 6, None, None), (2, 4, JANUARY, 99), (3, 5, JANUARY, 30), (5, 1, None, 5))
+    changes = lines_of(
+        (1, 6, None, None), (2, 4, JANUARY, 99), (3, 5, JANUARY, 30), (5, 1, None, 5)
+    )
     for _ in range(2):
         table = merge_invoice_lines(changes, str(tmp_path))
         found = table.read().select("invoice_line_id", "enterprise_profit")

@@ -77,7 +77,8 @@ def test_look_alikes_come_close_to_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     units, orders = "sum(greatest(order_quantity, 0))", "count(DISTINCT ledger_id)"
     rhythm = f"(max(invoice_date) - min(invoice_date) + 1) / {orders}"
-    mixes, sizes = ("count(*)", units, "sum(net_revenue)"), (units, "sum(net_revenue)", rhythm, orders)
+    mixes = ("count(*)", units, "sum(net_revenue)")
+    sizes = (units, "sum(net_revenue)", rhythm, orders)
     parts = [
         *(cosines(per_customer(data_dir, "commodity_code", mix)) for mix in mixes),
         *(size_ratios(per_customer(data_dir, "'all'", size)) for size in sizes),

@@ -198,7 +198,8 @@ def test_checks_of_the_order_lines_observe_what_sql_does(spark, awkward_dir, rep
             assert (row.status, row.observed) == (expected, 0)
             continue
         [(observed,)] = rows_of(run_sql(expected, awkward_dir))
-        limit = ORDER_LINE_RULES[rules.NULLS][row.column_name] if report is quality.check_nulls else 0
+        limits = ORDER_LINE_RULES[rules.NULLS] if report is quality.check_nulls else {}
+        limit = limits.get(row.column_name, 0)
         assert row.observed == pytest.approx(observed)
         assert row.status == ("Failed" if observed > limit else "Passed")
 

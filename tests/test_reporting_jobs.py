@@ -45,7 +45,7 @@ class UnreliableWarehouse(ParquetWarehouse):
         super().overwrite(table, rows)
 
 
-def test_a_stopped_refresh_of_large_awkward_tables_resumes(spark, awkward_dir, tmp_path, as_if_large):
+def test_a_stopped_refresh_of_awkward_tables_resumes(spark, awkward_dir, tmp_path, as_if_large):
     warehouse = UnreliableWarehouse(spark, str(tmp_path), {reporting.RECENCY_FREQUENCY})
     run = (spark, invoice_source(awkward_dir), warehouse, RUN_TIMESTAMP)
     with pytest.raises(OSError, match="connection lost"):
@@ -114,7 +114,8 @@ def test_validation_can_stop_the_write(spark, tiny_dir, tmp_path):
 
 def test_the_command_line_refreshes_a_table(spark, tiny_dir, tmp_path):
     where = ["--source", invoice_source(tiny_dir), "--target", str(tmp_path)]
-    assert main(["refresh", *where, "--table", "t_dimensions", "--run-timestamp", RUN_TIMESTAMP]) == 0
+    what = ["--table", "t_dimensions", "--run-timestamp", RUN_TIMESTAMP]
+    assert main(["refresh", *where, *what]) == 0
     stored = ParquetWarehouse(spark, str(tmp_path)).read(reporting.DIMENSIONS)
     assert_matches_sql(stored, reporting_sql.DIMENSIONS, tiny_dir)
 

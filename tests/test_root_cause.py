@@ -35,7 +35,7 @@ def test_the_main_account_has_the_most_quantity_and_then_the_lowest_price_class(
     profiles = [("C1", "PC2", 5), ("C1", "PC3", 5), ("C1", "PC1", None), ("UNKNOWN", "PC1", 9)]
     lines = lines_of(
         *(
-            {"commodity_code": code, "customer_price_class": pc, "order_quantity": n, "is_return": 0}
+            dict(commodity_code=code, customer_price_class=pc, order_quantity=n, is_return=0)
             for code, pc, n in [*profiles, (None, "PC1", 9)]
         )
     )
@@ -46,7 +46,8 @@ def test_the_main_account_has_the_most_quantity_and_then_the_lowest_price_class(
 def test_a_group_without_returns_has_a_null_return_count(lines_of):
     lines = lines_of({"ledger_id": 1}, {"ledger_id": 1}, {"ledger_id": 2, "is_return": 2})
     counts = ["order_count", "return_order_count"]
-    assert_rows(facts.with_activity_counts(lines, CUSTOMER, counts, CUSTOMER), [(None, 2, None)] * 3)
+    found = facts.with_activity_counts(lines, CUSTOMER, counts, keep=CUSTOMER)
+    assert_rows(found, [(None, 2, None)] * 3)
 
 
 def test_equal_values_score_zero_despite_rounding_error(frame):
@@ -65,7 +66,8 @@ def test_the_score_that_varies_more_gets_less_weight(frame):
 
 def test_ties_with_the_gate_stay(frame):
     rows = [("a", float(score)) for score in (1, 2, 3, 3, 3)]
-    kept = scoring.keep_top_percentile(frame("key string, score double", rows), ["key"], "score", 90)
+    scores = frame("key string, score double", rows)
+    kept = scoring.keep_top_percentile(scores, ["key"], "score", 90)
     assert_rows(kept, rows[2:])
 
 
@@ -114,7 +116,8 @@ def test_a_line_gets_the_version_in_effect_on_its_day(frame, lines_of):
     billed = [(1, dt.date(2024, 1, 9)), (1, first), (1, second), (1, None), (None, second)]
     lines = lines_of(*({"price_class_matrix_id": r, "invoice_date": day} for r, day in billed))
     found = overrides_by_version(lines, versions)
-    expected = [(1, None, None, 2), (1, first, "old", 1), (1, second, None, 1), (None, None, None, 1)]
+    expected = [(1, first, "old", 1), (1, second, None, 1)]
+    expected += [(1, None, None, 2), (None, None, None, 1)]
     assert_rows(found.select(found.columns[:4]), expected)
 
 

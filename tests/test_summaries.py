@@ -26,7 +26,8 @@ def test_the_median_is_an_observed_value_and_ratios_have_no_sum(frame):
 
 def test_lines_without_a_year_count_towards_all_only(frame):
     lines = frame("fiscal_year int, amount int", [(2024, 1), (2025, 2), (None, 4)])
-    totals = summaries.line_totals(summaries.with_overall_period(lines), ["fiscal_year"], ["amount"])
+    by_year = summaries.with_overall_period(lines)
+    totals = summaries.line_totals(by_year, ["fiscal_year"], ["amount"])
     assert_rows(totals, [("2024", 1, 1), ("2025", 2, 1), ("All", 7, 3)])
 
 

@@ -37,7 +37,8 @@ def test_uploads_in_bulk_equal_uploads_one_by_one(frame, at_any_size):
     uploads = []
     for n in range(60):
         signer = chance.choice([*owners[:4], *[None] * 12])
-        uploads.append((chance.randrange(5), chance.randrange(4), signer, chance.choice(owners), str(n)))
+        stamp = (chance.randrange(5), chance.randrange(4))
+        uploads.append((*stamp, signer, chance.choice(owners), str(n)))
     expected = list(STORED)
     for stamp in sorted({row[:2] for row in uploads}):
         rows = [row for row in uploads if row[:2] == stamp]
