@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from marginscope.jobs import reporting, root_cause
 from marginscope.jobs.inputs import read_order_lines
+from marginscope.jobs.invoice_reports import BenchmarkMethod
 from marginscope.operators.priority import MODES
 from marginscope.operators.quantiles import FINE_ACCURACY
 from marginscope.plans.catalog import all_reports
+from marginscope.quality.gate import QualityGateError
 from marginscope.quality.report import RESULT_COLUMNS, run_checks
 from marginscope.quality.rules import load_rule_set
 from marginscope.session import build_session
@@ -21,13 +23,19 @@ from marginscope.sources.files import read_parquet, write_parquet
 from marginscope.sources.jdbc import session_database
 from marginscope.sources.warehouse import DatabaseWarehouse, ParquetWarehouse, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit code."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marginscope").setLevel(logging.INFO)
-    return arguments.run(arguments) or 0
+    try:
+        return arguments.run(arguments) or 0
+    except (ValueError, FileNotFoundError, QualityGateError) as refusal:
+        log.error("%s", refusal, exc_info=arguments.traceback)
+        return 1
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -36,7 +44,9 @@ def _refresh(arguments: argparse.Namespace) -> None:
         validate=arguments.validate or bool(arguments.rules),
         rule_sets={table: load_rule_set(path) for table, path in arguments.rules},
         months=arguments.months,
-        accuracy=FINE_ACCURACY if arguments.approximate else None,
+        method=BenchmarkMethod(
+            quarters=arguments.quarters, accuracy=FINE_ACCURACY if arguments.approximate else None
+        ),
     )
     run = (spark, arguments.source, _warehouse(spark, arguments), arguments.run_timestamp)
     reporting.refresh(*run, arguments.table or list(reporting.TABLES), settings)
@@ -46,8 +56,10 @@ def _investigate(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = _warehouse(spark, arguments)
     found = root_cause.investigate(read_order_lines(spark, arguments.source), arguments.mode)
-    warehouse.overwrite(f"t_priority_{arguments.mode}", found.cases)
-    warehouse.overwrite(f"t_extreme_{arguments.mode}", found.extreme)
+    for kind, rows in {"priority": found.cases, "extreme": found.extreme}.items():
+        table = f"t_{kind}_{arguments.mode}"
+        warehouse.overwrite(table, rows)
+        log.info("Published %s", table)
 
 
 def _check(arguments: argparse.Namespace) -> int:
@@ -81,6 +93,7 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marginscope", description=__doc__)
+    parser.add_argument("--traceback", action="store_true", help="show where an error arose")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run, purpose: str, publishes: bool = False) -> argparse.ArgumentParser:
@@ -100,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-timestamp", default=now, help="repeat it to resume a stopped run")
     refresh.add_argument("--table", action="append", choices=reporting.TABLES, help="default: all")
     refresh.add_argument("--months", type=int, default=reporting.Settings.months)
+    refresh.add_argument("--quarters", nargs="+", help="weight only these quarters, like Q2'23")
     refresh.add_argument("--approximate", action="store_true", help="allow a tiny rank error")
     refresh.add_argument("--validate", action="store_true", help="check each table before writing")
     refresh.add_argument("--rules", **named_paths, help="validate, using this rule set for TABLE")

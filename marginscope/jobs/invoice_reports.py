@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginscope.columns import COMBINATION, CUSTOMER_PRODUCT, INVOICE_SOURCE_NAMES
 from marginscope.functions.aggregates import sums
-from marginscope.functions.dates import quarter_label, quarter_number
+from marginscope.functions.dates import parse_quarter_label, quarter_label, quarter_number
 from marginscope.functions.labels import cohort_key
 from marginscope.metrics import BASE_METRICS, METRICS, POUNDS, inputs_of
 from marginscope.operators import cleaning, summaries
@@ -25,8 +26,8 @@ from marginscope.operators.benchmarks import (
 from marginscope.operators.breaches import NO_BREACH, Side, count_breaches, segment_breaches
 from marginscope.operators.channels import CHANNEL, ChannelFix, count_channels
 from marginscope.operators.measures import add_composite_costs, add_unit_ratios, with_metrics
-from marginscope.operators.outliers import trim_metrics
-from marginscope.operators.partitioning import spread_if_small
+from marginscope.operators.outliers import IQR_FENCES, Fences, trim_metrics
+from marginscope.operators.partitioning import spread_if_small, stage_if_small
 from marginscope.operators.weights import add_recency_weights
 from marginscope.sources.scratch import materialize
 
@@ -37,6 +38,7 @@ EXCLUDED_PRODUCT_TYPE = "Production/WIP"
 
 # Product types that are booked under an order type they do not belong to.
 MISBOOKED_PAIRS = (
+    ("Dairy Foods", "Production/WIP"),
     ("Cheese", "Milk Protein Concentrate(MPC)"),
     ("Cheese", "NULL"),
     ("Cheese", "Sour Cream"),
@@ -61,6 +63,28 @@ BENCHMARK_INPUTS = (
 _BENCHMARK_OF = {Side.BELOW: "bad_benchmark", Side.ABOVE: "good_benchmark"}
 
 
+@dataclass(frozen=True)
+class BenchmarkMethod:
+    """How benchmarks are derived.
+
+    ``quarters`` fixes which quarters are weighted, as labels like ``Q2'23``; by default they are
+    the latest in the data. With an ``accuracy``, percentiles may be off by one rank in that many.
+    """
+
+    bad: Target = BAD_TARGET
+    good: Target = GOOD_TARGET
+    grid: Sequence[int] = GRID_LEVELS
+    fences: Fences = IQR_FENCES
+    quarters: Sequence[str] | None = None
+    accuracy: int | None = None
+
+    def __post_init__(self) -> None:
+        for target in (self.bad, self.good):
+            target.require_on(self.grid)
+        for label in self.quarters or ():
+            parse_quarter_label(label)
+
+
 class PreparedLines:
     """Sales lines with one channel per customer and product type, and with their ``cohort``."""
 
@@ -114,7 +138,7 @@ class InvoiceReports:
 
     def sales_metrics(self) -> DataFrame:
         """Medians and totals per combination and order type, by fiscal year and overall."""
-        lines = cleaning.select_required(self.sales, SALES_INPUTS)
+        lines = stage_if_small(cleaning.select_required(self.sales, SALES_INPUTS))
         lines = add_unit_ratios(add_composite_costs(cleaning.label_flags(lines)))
         lines = cleaning.fill_unknown(summaries.with_overall_period(lines))
         size = [*sums(POUNDS), F.expr("count(*) AS order_frequency")]
@@ -124,7 +148,9 @@ class InvoiceReports:
         medians = {f"{metric}_median": 4 for metric in METRICS}
         return cleaning.round_measures(table, medians).withColumns(whole_units)
 
-    def cohort_values(self, also: Sequence[str] = (), accuracy: int | None = None) -> DataFrame:
+    def cohort_values(
+        self, also: Sequence[str] = (), method: BenchmarkMethod = BenchmarkMethod()
+    ) -> DataFrame:
         """Every metric value within its cohort's interquartile fences, with its recency weight.
 
         The columns are those in ``also``, ``cohort``, ``order_type``, ``metric``, ``value`` and
@@ -141,18 +167,17 @@ class InvoiceReports:
         amounts = (f"double({amount}) AS {amount}" for amount in (*BASE_METRICS, POUNDS))
         stored = materialize(spread_if_small(lines.selectExpr(*ids, "quarter_number", *amounts)))
         measured = add_unit_ratios(stored, self.metrics)
+        dated = [*ids, "quarter_number"]
         kept = trim_metrics(
-            measured, [*ids, "quarter_number"], ["cohort"], self.metrics, accuracy=accuracy
+            measured, dated, ["cohort"], self.metrics, method.fences, method.accuracy
         )
-        return add_recency_weights(kept).select(*ids, "metric", "value", "weight")
+        weighted = add_recency_weights(kept, only_quarters=method.quarters)
+        return weighted.select(*ids, "metric", "value", "weight")
 
-    def benchmarks(
-        self, bad: Target = BAD_TARGET, good: Target = GOOD_TARGET, accuracy: int | None = None
-    ) -> DataFrame:
-        """Bad and good benchmarks per cohort, order type and metric; exact without ``accuracy``."""
-        for target in (bad, good):
-            target.require_on(GRID_LEVELS)
-        return benchmark_table(self.cohort_values(accuracy=accuracy), bad, good, accuracy=accuracy)
+    def benchmarks(self, method: BenchmarkMethod = BenchmarkMethod()) -> DataFrame:
+        """The bad and the good benchmark per cohort, order type and metric."""
+        values = self.cohort_values(method=method)
+        return benchmark_table(values, method.bad, method.good, method.grid, method.accuracy)
 
     def breach_counts(self, benchmarks: DataFrame, side: Side) -> DataFrame:
         """Recency and frequency of each combination's breaches of the benchmark on that side."""

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.jobs import invoice_reports as reports
 from marginscope.jobs.inputs import read_invoice_lines
-from marginscope.operators.benchmarks import BAD_TARGET, GOOD_TARGET, Target
 from marginscope.operators.breaches import Side
 from marginscope.operators.cleaning import stamp_load_date
 from marginscope.operators.summaries import date_range
@@ -38,15 +37,13 @@ class Settings:
     """Choices for a reporting run.
 
     With ``validate``, each table is checked first, against its entry in ``rule_sets`` or else its
-    standard rules. With an ``accuracy``, benchmark percentiles are approximate.
+    standard rules.
     """
 
     validate: bool = False
     rule_sets: Mapping[str, RuleSet] | None = None
     months: int = reports.WINDOW_MONTHS
-    bad_target: Target = BAD_TARGET
-    good_target: Target = GOOD_TARGET
-    accuracy: int | None = None
+    method: reports.BenchmarkMethod = reports.BenchmarkMethod()
 
 
 class _Run:
@@ -69,8 +66,7 @@ class _Run:
 
     def benchmarks(self) -> DataFrame:
         self._log_preparation(self._reports.prepared)
-        chosen = self._settings
-        return self._reports.benchmarks(chosen.bad_target, chosen.good_target, chosen.accuracy)
+        return self._reports.benchmarks(self._settings.method)
 
     def dimensions(self) -> DataFrame:
         self._log_preparation(self._reports.prepared)

@@ -86,8 +86,13 @@ def deviation_from_peers(months: DataFrame, accounts: DataFrame) -> DataFrame:
     own = materialize(join_on(own, accounts.select(*ACCOUNT), ACCOUNT, "left_semi"))
     pooled = _with_rates(own.groupBy(*pool).agg(*sums(*terms)), RATES)
     pooled = pooled.selectExpr(*pool, *(f"{rate} AS pooled_{rate}" for rate in RATES))
-    gaps = (denoised(f"avg({r} - pooled_{r})").alias(f"avg_deviation_{r}") for r in RATES)
-    return lookup(own, pooled, pool, "inner").groupBy(*ACCOUNT).agg(*gaps)
+    # Each account has one gap per month. Adding them in sorted order gives accounts with equal
+    # histories exactly equal results, which later percentile cuts must treat as ties.
+    gaps = (f"sort_array(collect_list({rate} - pooled_{rate})) AS {rate}" for rate in RATES)
+    per_account = lookup(own, pooled, pool, "inner").groupBy(*ACCOUNT).agg(*map(F.expr, gaps))
+    mean = "try_divide(aggregate({0}, 0D, (total, gap) -> total + gap), size({0}))"
+    means = (denoised(mean.format(rate)).alias(f"avg_deviation_{rate}") for rate in RATES)
+    return per_account.select(*ACCOUNT, *means)
 
 
 def _with_rates(totals: DataFrame, rates: Iterable[str]) -> DataFrame:

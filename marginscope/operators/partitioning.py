@@ -1,22 +1,30 @@
-"""Making small inputs use the whole cluster."""
+"""Making small inputs use the whole cluster.
+
+A Parquet row group cannot be split, so a modest file is read by a single task, and that task
+would also do all the per-metric work that follows. Large inputs are left as they are.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marginscope.sources.scratch import materialize
+
 _TASK_BYTES = 128 * 2**20
 
 
 def spread_if_small(df: DataFrame) -> DataFrame:
-    """Give every core a share of ``df`` if its files are too few and small to do so.
-
-    A Parquet row group cannot be split, so a modest file is read by a single task, and that task
-    would also do the per-metric work that follows. Larger inputs are returned as they are.
-    """
+    """Give every core a share of ``df`` if its files are too few and too small to do so."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
+    if not 0 < len(df.inputFiles()) < cores:
         return df
     scan = df._jdf.queryExecution().analyzed().collectLeaves().head()
     if int(scan.stats().sizeInBytes()) >= cores * _TASK_BYTES:
         return df
     return df.repartition(cores)
+
+
+def stage_if_small(df: DataFrame) -> DataFrame:
+    """Like :func:`spread_if_small`, storing the spread rows for a reader of several passes."""
+    spread = spread_if_small(df)
+    return df if spread is df else materialize(spread)

@@ -13,8 +13,7 @@ from marginscope.columns import ACCOUNT
 from marginscope.functions.sqltext import text
 from marginscope.operators import scoring
 from marginscope.operators.joins import join_on, lookup
-from marginscope.operators.quantiles import percentiles, quantiles
-from marginscope.operators.reshape import metrics_long
+from marginscope.operators.quantiles import column_quantiles, percentiles
 from marginscope.sources.scratch import materialize
 
 
@@ -69,13 +68,7 @@ def find_candidates(accounts: DataFrame, modes: Sequence[str] = tuple(MODES)) ->
     Typical accounts have both within the mode's p1 to p99. Extreme ones cost more than p99.
     """
     eligible = materialize(_eligible(accounts, modes))
-    values = metrics_long(eligible, ["mode"], ["rate", "cost"])
-    bounds = (
-        quantiles(values, ["mode", "metric"], percentiles([1, 99]))
-        .groupBy("mode")
-        .pivot("metric", ["rate", "cost"])
-        .agg(F.max("p1").alias("p1"), F.max("p99").alias("p99"))
-    )
+    bounds = column_quantiles(eligible, ["mode"], ["rate", "cost"], percentiles([1, 99]))
     bounded = lookup(eligible, bounds, ["mode"], "inner")
     is_typical = "rate BETWEEN rate_p1 AND rate_p99 AND cost BETWEEN cost_p1 AND cost_p99"
     return Candidates(

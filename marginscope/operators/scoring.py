@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marginscope.functions.numeric import denoised
 from marginscope.functions.sqltext import name
 from marginscope.operators.joins import lookup
-from marginscope.operators.quantiles import percentiles, quantiles
+from marginscope.operators.quantiles import column_quantiles, percentiles
 
 
 def add_zscores(df: DataFrame, by: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
@@ -54,8 +54,7 @@ def multiplicative_score(zscores: Sequence[str]) -> Column:
 
 def keep_top_percentile(df: DataFrame, by: Sequence[str], score: str, level: int) -> DataFrame:
     """The rows whose score reaches the given percentile of their group, ties included."""
-    gates = quantiles(df, by, percentiles([level]), value=score)
-    gates = gates.selectExpr(*map(name, by), f"p{level} AS _gate")
+    gates = column_quantiles(df, by, [score], percentiles([level])).toDF(*by, "_gate")
     return lookup(df, gates, by, "inner").where(f"{name(score)} >= _gate").drop("_gate")
 
 

@@ -21,8 +21,8 @@ from marginscope.sources.scratch import materialize
 ALL_PERIODS = "All"
 STATISTICS = ("median", "mean", "min", "max", "count")
 
-# 2^14 registers keep the standard error of a distinct count below one percent.
-_HLL_PRECISION = 14
+# A sketch of 2^13 hashes is exact up to that many values, and off by about 1% beyond.
+_SKETCH_BITS = 13
 
 
 def date_range(df: DataFrame, date: str = "invoice_date") -> DataFrame:
@@ -90,16 +90,17 @@ def estimate_distinct(
     """Per group and ``period`` (a month, or ``All``), ``line_count`` and distinct-count estimates.
 
     ``columns`` maps each estimate's name to the column it counts. The overall rows merge the
-    monthly sketches, so each line is hashed once.
+    monthly sketches, so each line is hashed once. A theta sketch keeps the smallest hashes, so its
+    estimate depends on the set of values alone, not on their order or on repeats.
     """
     monthly = lines.groupBy(*keys, month_start(date).alias("period")).agg(
         F.expr("count(*) AS line_count"),
-        *(F.hll_sketch_agg(source, _HLL_PRECISION).alias(new) for new, source in columns.items()),
+        *(F.theta_sketch_agg(source, _SKETCH_BITS).alias(new) for new, source in columns.items()),
     )
     periods = with_overall_period(monthly.withColumn("period", year_month("period")), "period")
     return periods.groupBy(*keys, "period").agg(
         *sums("line_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(new)).alias(new) for new in columns),
+        *(F.theta_sketch_estimate(F.theta_union_agg(c, _SKETCH_BITS)).alias(c) for c in columns),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.columns import CUSTOMER_PRODUCT
 from marginscope.functions.dates import quarter_start
 from marginscope.jobs import invoice_reports, reporting
-from marginscope.jobs.invoice_reports import BENCHMARK_INPUTS, InvoiceReports
+from marginscope.jobs.invoice_reports import BENCHMARK_INPUTS, BenchmarkMethod, InvoiceReports
 from marginscope.metrics import PER_LB_METRICS, POUNDS
 from marginscope.operators.benchmarks import attach_benchmarks, compare_benchmarks
 from marginscope.operators.breaches import Side, per_pound_savings
@@ -38,7 +38,7 @@ def cohort_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cohort_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort benchmarks from approximate percentiles, which spare passes over huge inputs."""
-    settings = reporting.Settings(accuracy=FINE_ACCURACY)
+    settings = reporting.Settings(method=BenchmarkMethod(accuracy=FINE_ACCURACY))
     return _published(spark, data_dir, reporting.BENCHMARKS, settings=settings)
 
 

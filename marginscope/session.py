@@ -30,8 +30,6 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Every lookup that fits this limit spares a shuffle of the lines.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
 
@@ -67,8 +65,12 @@ def sorted_range_rows(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """The most bytes that a lookup may broadcast; negative if broadcasts are off.
+
+    It is ``spark.sql.autoBroadcastJoinThreshold`` where the session sets one. Spark's own default
+    is cautious because it is held against estimates; lookups are measured, so theirs is higher.
+    """
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64m").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 

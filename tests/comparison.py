@@ -23,8 +23,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples in a fixed order, nulls first."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return _ordered(zip(*(column.to_pylist() for column in table.columns)))
+    return _ordered(zip(*(column.to_pylist() for column in _as_table(result).columns)))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
@@ -36,11 +35,11 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
             assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> pa.Table:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> pa.Table:
     """Assert the same columns and rows as DuckDB gives for ``sql``, and return those."""
-    expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    actual, expected = _as_table(result), run_sql(sql, data_dir)
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, rows_of(expected))
     return expected
 
 
@@ -51,6 +50,10 @@ def physical_plan(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _ordered(rows) -> list[tuple]:
     """Sorted on exact columns first, so that rounding error cannot change the order."""
     rows = list(rows)

@@ -7,21 +7,21 @@ from pathlib import Path
 
 import pytest
 
-from marginscope.session import SMALL_GROUP_ROWS, SORTED_RANGE_ROWS, build_session
+from marginscope.session import build_session
 from marginscope.sources.files import literal_table
-from tests.datasets import write_awkward_tables, write_empty_tables
+from tests.datasets import LARGE_DATA_SETTINGS, write_awkward_tables, write_empty_tables
 
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    SMALL_GROUP_ROWS: "10",
-    SORTED_RANGE_ROWS: "10",
+# The tests run thousands of tiny tasks, for which large memory pages are pure overhead.
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "1m",
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("marginscope-tests", "local[*]", settings)
+    session = build_session("marginscope-tests", "local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,6 +10,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from marginscope.session import SMALL_GROUP_ROWS, SORTED_RANGE_ROWS
+
+# Under these settings even tiny tables take the paths meant for very large ones.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SMALL_GROUP_ROWS: "10",
+    SORTED_RANGE_ROWS: "10",
+}
+
 # Each table, and the columns that are never null in it.
 FILLED_COLUMNS = {
     "invoice_lines": {"invoice_line_id", "loaded_at"},

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marginscope.models import similarity
+from marginscope.models import costs, returns, similarity
 from marginscope.models.peer_groups import PeerGroups, category_revenue
 from marginscope.plans import models
 from marginscope.plans.common import invoice_lines, order_lines
@@ -132,8 +132,8 @@ def test_expected_costs_beat_a_flat_rate_on_the_held_out_quarter(spark, sample_d
 
 def test_return_risk_ranks_and_is_calibrated_on_the_held_out_months(spark, sample_dir):
     found = models.return_risk_model(spark, sample_dir).toPandas()
-    returns, sales = (found.return_probability[found.is_return == n].to_numpy() for n in (1, 0))
-    assert (returns[:, None] > sales).mean() > 0.6
+    returned, sold = (found.return_probability[found.is_return == n].to_numpy() for n in (1, 0))
+    assert (returned[:, None] > sold).mean() > 0.6
     assert abs(found.return_probability.mean() - found.is_return.mean()) < 0.04
 
 
@@ -159,3 +159,17 @@ def test_held_out_labels_do_not_influence_their_probabilities(spark, awkward_dir
     )
     assert all(0 <= probability <= 1 for _, probability in rows_of(before))
     assert_rows(after, rows_of(before))
+
+
+def test_a_single_training_line_is_enough(spark, tiny_dir, tmp_path):
+    invoices = costs.costed_lines(invoice_lines(spark, tiny_dir))
+    costs.train_cost_model(invoices.limit(1), str(tmp_path / "costs"))
+    expected = costs.add_expected_cost(invoices, str(tmp_path / "costs")).select("expected_tier_2")
+    assert_rows(expected.distinct(), [(float(invoices.first().tier_2),)])
+
+    orders = returns.labelled_lines(order_lines(spark, tiny_dir))
+    for label in (0, 1):
+        path = str(tmp_path / f"returns-{label}")
+        returns.train_return_model(orders.where(f"is_return = {label}").limit(1), path)
+        scored = returns.add_return_probability(orders, path)
+        assert_rows(scored.select("return_probability").distinct(), [(float(label),)])

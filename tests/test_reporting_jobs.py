@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.cli import main
 from marginscope.columns import INVOICE_SOURCE_NAMES
 from marginscope.jobs import invoice_reports, reporting
+from marginscope.operators.outliers import Fences
 from marginscope.plans import invoices_sql, reporting_sql
 from marginscope.plans.catalog import all_reports
 from marginscope.plans.common import RUN_TIMESTAMP, invoice_lines, invoice_source
@@ -19,7 +20,7 @@ from marginscope.quality.report import run_checks
 from marginscope.sources.files import table_path
 from marginscope.sources.jdbc import session_database
 from marginscope.sources.warehouse import DatabaseWarehouse, ParquetWarehouse
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 SQL_OF_TABLE = {
     reporting.BENCHMARKS: reporting_sql.COHORT_BENCHMARKS,
@@ -102,6 +103,18 @@ def test_unusable_input_stops_the_job(spark, tiny_dir, tmp_path, damage, complai
     assert not target.exists()
 
 
+def test_the_benchmark_method_can_be_changed_and_is_checked_up_front(spark, tiny_dir):
+    with pytest.raises(ValueError, match="p5 is not on the grid"):
+        invoice_reports.BenchmarkMethod(grid=range(10, 100, 10))
+    reports = invoice_reports.InvoiceReports(invoice_lines(spark, tiny_dir), metrics=["tier_2"])
+    keep_all = Fences(1, 100, reach=1e9)
+    method = invoice_reports.BenchmarkMethod(fences=keep_all, quarters=["Q3'23", "Q1'24"])
+    values = reports.cohort_values(["quarter_label"], method)
+    assert values.count() == reports.prepared.lines.where("tier_2 IS NOT NULL").count()
+    heavier = values.where("weight > 1").select("quarter_label", "weight").distinct()
+    assert_rows(heavier, [("Q1'24", 2)])
+
+
 def test_validation_can_stop_the_write(spark, tiny_dir, tmp_path):
     warehouse = ParquetWarehouse(spark, str(tmp_path))
     strict = {reporting.DIMENSIONS: {rules.COLUMNS: ["absent"]}}
@@ -120,6 +133,13 @@ def test_the_command_line_refreshes_a_table(spark, tiny_dir, tmp_path):
     assert_matches_sql(stored, reporting_sql.DIMENSIONS, tiny_dir)
 
 
+def test_the_command_line_explains_a_mistake(spark, tiny_dir, tmp_path, caplog):
+    where = ["--source", invoice_source(tiny_dir), "--target", str(tmp_path / "target")]
+    assert main(["refresh", *where, "--quarters", "2023Q2"]) == 1
+    assert "not a quarter label" in caplog.text
+    assert not (tmp_path / "target").exists()
+
+
 def test_the_command_line_lists_and_runs_reports(spark, tiny_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_reports())

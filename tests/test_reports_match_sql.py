@@ -1,5 +1,7 @@
 """Every report that SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marginscope.plans import (
@@ -23,6 +25,7 @@ from marginscope.plans import (
     watchlists_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.datasets import LARGE_DATA_SETTINGS
 
 SQL_OF = {
     reporting.dimensions: reporting_sql.DIMENSIONS,
@@ -141,17 +144,48 @@ def each_of(reports):
     return pytest.mark.parametrize("report", reports, ids=lambda report: report.__name__)
 
 
+def run_side_by_side(request, spark, data_dir):
+    """Run the report of every selected test that uses the requesting fixture.
+
+    On small tables a report leaves most cores idle, so running several at once saves minutes.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {
+            report: pool.submit(lambda report: report(spark, data_dir).toArrow(), report)
+            for report in (test.callspec.params["report"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_side_by_side(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    as_if_large = spark.newSession()
+    for key, value in LARGE_DATA_SETTINGS.items():
+        as_if_large.conf.set(key, value)
+    return run_side_by_side(request, as_if_large, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir)
+
+
 @each_of(list(SQL_OF))
-def test_on_the_sample_tables(spark, sample_dir, report):
-    expected = assert_matches_sql(report(spark, sample_dir), SQL_OF[report], sample_dir)
+def test_on_the_sample_tables(sample_runs, sample_dir, report):
+    expected = assert_matches_sql(sample_runs[report].result(), SQL_OF[report], sample_dir)
     assert expected.num_rows > 0
 
 
 @each_of([report for report in SQL_OF if report not in BUILT_ON_BENCHMARKS])
-def test_on_awkward_tables_treated_as_large(spark, awkward_dir, as_if_large, report):
-    assert_matches_sql(report(spark, awkward_dir), SQL_OF[report], awkward_dir)
+def test_on_awkward_tables_treated_as_large(awkward_runs, awkward_dir, report):
+    assert_matches_sql(awkward_runs[report].result(), SQL_OF[report], awkward_dir)
 
 
 @each_of(DEPEND_ON_A_MEASUREMENT)
-def test_on_empty_tables(spark, empty_dir, report):
-    assert_matches_sql(report(spark, empty_dir), SQL_OF[report], empty_dir)
+def test_on_empty_tables(empty_runs, empty_dir, report):
+    assert_matches_sql(empty_runs[report].result(), SQL_OF[report], empty_dir)

@@ -12,7 +12,7 @@ from marginscope.operators.hierarchy import families
 from marginscope.operators.pricing import overrides_by_version
 from marginscope.plans import accounts_sql, orders, orders_sql
 from marginscope.plans.common import order_lines
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 CUSTOMER = ["bill_to_customer_id"]
 
@@ -43,6 +43,18 @@ def test_the_main_account_has_the_most_quantity_and_then_the_lowest_price_class(
     assert_rows(main.select("commodity_code", "customer_price_class", "total_qty"), [profiles[0]])
 
 
+def test_accounts_with_equal_histories_deviate_exactly_equally(spark, sample_dir):
+    lines = order_lines(spark, sample_dir).where("bill_to_customer_id > 0")
+    twins = lines.withColumn("bill_to_customer_id", -lines.bill_to_customer_id)
+    months = accounts.profile_account_months(lines.union(twins)).repartition(7)
+    found = accounts.deviation_from_peers(months, accounts.profile_accounts(lines.union(twins)))
+    originals, copies = (
+        sorted(map(repr, rows_of(found.where(f"bill_to_customer_id {side} 0").drop(*CUSTOMER))))
+        for side in "><"
+    )
+    assert originals == copies
+
+
 def test_a_group_without_returns_has_a_null_return_count(lines_of):
     lines = lines_of({"ledger_id": 1}, {"ledger_id": 1}, {"ledger_id": 2, "is_return": 2})
     counts = ["order_count", "return_order_count"]

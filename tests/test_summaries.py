@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from marginscope.operators import breaches, rfm, summaries, trends
 from marginscope.operators.cleaning import fill_by_suffix
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 TODAY = dt.date(2025, 3, 31)
 
@@ -37,6 +37,18 @@ def test_dimensions_are_distinct_after_labelling(frame):
     assert_rows(found, [("Other", "No Fiscal Year"), ("Non - GMO", "2024")])
 
 
+def test_distinct_estimates_ignore_repeats_and_row_order(spark):
+    lines = spark.range(0, 90_000, numPartitions=1).selectExpr(
+        "'a' AS key", "id", "bigint(NULL) AS never", "make_date(2024, id % 2 + 1, 1) invoice_date"
+    )
+    once, twice = (
+        rows_of(summaries.estimate_distinct(table, ["key"], {"ids": "id", "none": "never"}))
+        for table in (lines, lines.union(lines).repartition(7))
+    )
+    assert len(once) == 3 and [row[3:] for row in once] == [row[3:] for row in twice]
+    assert all(abs(ids / count - 1) < 0.03 and none == 0 for *_, count, ids, none in once)
+
+
 def test_the_profit_curve_has_no_percentage_when_profits_cancel_out(frame):
     rows = [("b", 5, 1), (None, 5, None), ("a", 5, 2), ("loss", -15, 4)]
     lines = frame("name string, enterprise_profit decimal(18,2), net_revenue decimal(18,2)", rows)
