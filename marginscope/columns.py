@@ -111,7 +111,7 @@ INVOICE_SOURCE_NAMES = {
     "Plant Ops - Testing | Allocation": "ops_testing",
 }
 
-# Headers of the order ledger export, in the order of ORDER_LINES_SCHEMA.
+# Headers of the order ledger export: those of ORDER_LINES_SCHEMA, then its master attributes.
 ORDER_SOURCE_NAMES = {
     "LedgerID": "ledger_id",
     "InvoiceIDLine": "order_line",
@@ -150,4 +150,14 @@ ORDER_SOURCE_NAMES = {
     "GrossProift": "gross_profit",
     "Profit Post Tier 2": "enterprise_profit",
     "Enterprise Profit": "net_enterprise_profit",
+    "CustomerSegmentSummary": "customer_segment",
+    "MarketCategory": "market_category",
+    "CustomerSize": "customer_size",
+    "CustomerCity": "customer_city",
+    "CustomerState": "customer_state",
+    "ProductName": "product_name",
+    "ParentCommCode": "parent_commodity_code",
+    "CommDesc": "commodity_description",
+    "PriceBranchGlRegionID": "price_branch_region_id",
+    "MatrixSellGroup": "matrix_sell_group",
 }

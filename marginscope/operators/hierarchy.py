@@ -19,19 +19,15 @@ def families(tree: DataFrame, code: str, parent: str) -> Lookup:
     A null or unlisted parent ends a path. Each pass doubles the length of the paths it knows, so
     a depth of d takes about log2(d) passes, and a cycle ends once it adds no new pair.
     """
-    codes = tree.selectExpr(f"{name(code)} AS member", f"{name(code)} AS head")
-    steps = tree.selectExpr(f"{name(code)} AS member", f"{name(parent)} AS head")
-    jumps = lookup(steps, codes.select("head"), ["head"], "left_semi")
-    known = Lookup(codes, ["member"])
+    known = Lookup(tree.selectExpr(f"{name(code)} AS member", f"{name(code)} AS head"), ["member"])
+    links = tree.selectExpr(f"{name(code)} AS member", f"{name(parent)} AS head")
+    jumps = lookup(links, known.table.select("head"), ["head"], "left_semi")
     while True:
-        onward = Lookup(jumps.selectExpr("member AS head", "head AS further"), ["head"])
-        longer = onward.onto(known.table, "inner").selectExpr("member", "further AS head")
-        extended = Lookup(known.table.union(longer).distinct(), ["member"])
+        onward = Lookup(jumps.toDF("head", "further"), ["head"])
+        extended = Lookup(known.table.union(_follow(known.table, onward)).distinct(), ["member"])
         if extended.rows == known.rows:
             return known
-        known = extended
-        jumps = onward.table.selectExpr("head AS member", "further AS head")
-        jumps = onward.onto(jumps, "inner").selectExpr("member", "further AS head")
+        known, jumps = extended, _follow(onward.table.toDF("member", "head"), onward)
 
 
 def roll_up_tree(
@@ -67,3 +63,8 @@ def roll_up_tree(
         *(f"nvl({count}, 0) AS {count}" for count in ("own_lines", "line_count", "customer_count")),
         *(f"cast(nvl({name(a)}, 0) AS {MONEY_TOTAL}) AS {name(a)}" for a in amounts),
     )
+
+
+def _follow(pairs: DataFrame, onward: Lookup) -> DataFrame:
+    """Each pair with its head moved up by one jump, unless the jump leaves the tree."""
+    return onward.onto(pairs, "inner").selectExpr("member", "further AS head")

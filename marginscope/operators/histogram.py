@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from marginscope.operators.joins import Lookup
 
-CELL_RESOLUTION = 256
+COARSE, FINE = 64, 256
 PIECES_PER_SPLIT = 1024
 
 
-def with_cells(rows: DataFrame) -> DataFrame:
-    """Add each value's ``_cell``, which is about ``1 / CELL_RESOLUTION`` of the value wide.
+def with_cells(rows: DataFrame, resolution: int = FINE) -> DataFrame:
+    """Add each value's ``_cell``, which is about ``1 / resolution`` of the value wide.
 
     Cells keep the order of the values and need no knowledge of the data. The scale is
-    logarithmic, so all doubles together fill fewer than 400,000 cells and real amounts a few
-    thousand. Zero, each infinity and NaN are cells of their own.
+    logarithmic, so all doubles together fill fewer than 400,000 fine cells and real amounts a
+    few thousand. Zero, each infinity and NaN are cells of their own.
     """
-    distance = f"rint((ln(abs(double(_value)) + 1e-6) + 14) * {CELL_RESOLUTION})"
+    distance = f"rint((ln(abs(double(_value)) + 1e-6) + 14) * {resolution})"
     return rows.withColumn("_cell", F.expr(f"signum(_value) * {distance}"))
 
 

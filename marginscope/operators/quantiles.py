@@ -61,7 +61,8 @@ def quantiles(
     rows = values.where(f"{name(value)} IS NOT NULL").selectExpr(
         *map(name, keys), f"{name(value)} AS _value", f"{name(weight) if weight else 1} AS _weight"
     )
-    rows = histogram.with_cells(rows)
+    # Coarse cells make a smaller histogram, but with many points they would cover most values.
+    rows = histogram.with_cells(rows, histogram.COARSE if len(points) <= 2 else histogram.FINE)
     # The low end of a settled range is already the answer, however many rows the range has.
     is_settled = "_low = _high" + (f" OR _mass <= total_weight DIV {accuracy}" if accuracy else "")
     ranges = _narrow_down(rows, keys, points, is_settled)

@@ -31,6 +31,13 @@ TRIM_GLOBAL_PERCENTILE = _trimmed("tier_2", "metric", _CENTRAL_BOUNDS)
 TRIM_COHORT_IQR = _trimmed("tier_3", "cohort, metric", _IQR_BOUNDS)
 TRIM_COHORT_PERCENTILE = _trimmed("enterprise_profit", "cohort, metric", _CENTRAL_BOUNDS)
 
+# What a repeated trim starts from.
+PER_POUND_COSTS = "SELECT * FROM " + long_metrics(
+    "invoice_lines",
+    f"{COHORT} AS cohort",
+    ["cost_to_serve_per_lb", "tier_2_per_lb", "tier_3_per_lb"],
+)
+
 WEIGHTED_COHORT_VALUES = f"SELECT * FROM {weighted_values()}"
 
 REPLICATED_COHORT_VALUES = f"""
@@ -49,6 +56,11 @@ def _grid(keys: str) -> str:
 OVERALL_QUANTILE_GRID = _grid("metric, order_type")
 COHORT_QUANTILE_GRID = _grid("metric, cohort, order_type")
 
+# What an approximate ladder is measured against: all values, each as often as it weighs.
+VALUES_PER_LADDER = f"""
+    {_TYPED} SELECT metric, order_type, list(value)
+    FROM (SELECT *, unnest(range(weight)) FROM typed) GROUP BY ALL"""
+
 SNAP_TO_GRID_BAD = f"""
     {_TYPED} SELECT * RENAME (target AS cohort_target)
     FROM {snapped("typed", "metric, order_type", "if(order_type = 'Cheese', 5, 10)")}"""

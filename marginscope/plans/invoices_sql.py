@@ -4,6 +4,7 @@ from marginscope.metrics import BASE_METRICS, metrics_of
 from marginscope.plans.common_sql import (
     COMBINATION_KEY,
     each,
+    long_metrics,
     nth_smallest,
     prepared,
     same,
@@ -101,3 +102,14 @@ CUSTOMER_PROFIT_CURVE = """
             sum(coalesce(net_revenue, 0)) AS net_revenue
         FROM invoice_lines GROUP BY ALL)
     WINDOW ranking AS (ORDER BY enterprise_profit DESC, l3_customer NULLS FIRST)"""
+
+# The exact figures that the approximate reports are measured against.
+
+VALUES_PER_PLANT = f"""
+    SELECT production_plant, fiscal_year, metric, list(value)
+    FROM {long_metrics(_BY_YEAR, "production_plant, fiscal_year")} GROUP BY ALL"""
+
+COMBINATION_RECENCY_FREQUENCY = f"""
+    SELECT {COMBINATION_KEY}, max(max(invoice_date)) OVER () - max(invoice_date) AS recency,
+        count(*) AS frequency
+    FROM invoice_lines WHERE invoice_date IS NOT NULL GROUP BY {COMBINATION_KEY}"""

@@ -68,6 +68,17 @@ RETURN_REASON_MIX = f"""
         SELECT p.*, if(quantity < 0, quantity, 0) AS returned_quantity
         FROM pairs p LEFT JOIN sums s ON {same("p", "s", [*_CUSTOMER, "reason"])})"""
 
+REASON_SHARES_PIVOTED = f"""
+    PIVOT ({RETURN_REASON_MIX}) ON reason USING max(share) GROUP BY bill_to_customer_id"""
+
+EXACT_DISTINCT_COUNTS = """
+    SELECT product_category, period, count(*) AS line_count,
+        count(DISTINCT ledger_id) AS order_count,
+        count(DISTINCT bill_to_customer_id) AS customer_count,
+        count(DISTINCT product_id) AS sku_count
+    FROM (SELECT *, unnest([strftime(invoice_date, '%Y-%m'), 'All']) AS period FROM order_lines)
+    WHERE period IS NOT NULL GROUP BY ALL"""
+
 
 def _counts(lines: str, keys: list[str]) -> str:
     return f"""(

@@ -12,15 +12,12 @@ from marginscope.jobs.invoice_reports import DIMENSION_INPUTS, InvoiceReports
 from marginscope.jobs.reporting import DIMENSIONS
 from marginscope.operators.cleaning import stamp_load_date
 from marginscope.plans.common import RUN_TIMESTAMP, invoice_lines, order_lines, scratch_warehouse
+from marginscope.plans.order_line_rules import ORDER_LINE_RULES, ORDER_LINE_STRUCTURE_RULES
 from marginscope.quality import rules
 from marginscope.quality.checks import FAILED, PASSED, SKIPPED
 from marginscope.quality.gate import QualityGateError, log_report, publish_checked
 from marginscope.quality.report import RESULT_COLUMNS, QualityReport, run_checks
-from marginscope.quality.rule_sets import (
-    DIMENSION_RULES,
-    ORDER_LINE_RULES,
-    ORDER_LINE_STRUCTURE_RULES,
-)
+from marginscope.quality.rule_sets import DIMENSION_RULES
 from marginscope.sources.files import literal_table, read_table
 from marginscope.sources.scratch import materialize
 from marginscope.sources.warehouse import Warehouse

@@ -47,13 +47,15 @@ def write_parquet(
     df.write.parquet(required(path, "target path"), write_mode(mode), list(partition_by) or None)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """UTF-8 CSV with a header. Without a schema, types are inferred in an extra pass.
 
-    Fields may span lines, so each file is one task: deliver large tables as many files.
-    Empty fields read as null, and a record that does not fit the schema is an error.
+    Empty fields read as null, and a record that does not fit the schema is an error. While fields
+    may span lines each file is one task; without ``multi_line``, large files are split.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, mode="FAILFAST")
     return reader.csv(required(path, "source path"), schema=schema, inferSchema=schema is None)
 
 

@@ -13,11 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from marginscope.functions.dates import month_start
-from marginscope.sources.files import write_parquet
 from marginscope.sources.filesystem import exists
 
 PARTITION = "load_month"
 
+# By default the finished tasks of a killed write stay hidden and are committed along with the next
+# one, which would double their rows. Committed task by task, they are seen by the comparison.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def land_invoice_lines(lines: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Append a stream's unseen rows to the Parquet table at ``target``, by month of load."""
@@ -36,7 +39,8 @@ def land_batch(batch: DataFrame, target: str) -> None:
         landed = read_landed(batch.sparkSession, target, batch.schema).where(_same_loads(arrived))
         rows = rows.unionByName(landed.withColumn("is_new", F.lit(False)))
     distinct = rows.groupBy(*arrived.columns).agg(F.expr("bool_and(is_new) AS is_new"))
-    write_parquet(distinct.where("is_new").drop("is_new"), target, "append", [PARTITION])
+    unseen = distinct.where("is_new").drop("is_new")
+    unseen.write.options(**_COMMIT_BY_TASK).parquet(target, "append", [PARTITION])
 
 
 def read_landed(spark: SparkSession, target: str, schema: StructType) -> DataFrame:

@@ -55,18 +55,23 @@ def _as_table(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _ordered(rows) -> list[tuple]:
-    """Sorted on exact columns first, so that rounding error cannot change the order."""
+    """Sorted on exact columns, then on rounded doubles, so rounding error cannot mix rows up."""
     rows = list(rows)
     inexact = [any(isinstance(value, float) for value in column) for column in zip(*rows)]
     order = sorted(range(len(inexact)), key=inexact.__getitem__)
-    return sorted(rows, key=lambda row: [_sort_key(row[position]) for position in order])
 
+    def place(row: tuple) -> list[tuple]:
+        coarse = [_sort_key(row[position], places=6) for position in order]
+        return coarse + [_sort_key(value, places=15) for value in row if isinstance(value, float)]
 
-def _sort_key(value) -> tuple:
+    return sorted(rows, key=place)
+
+
+def _sort_key(value, places: int) -> tuple:
     if value is None:
         return (0,)
     if isinstance(value, float):
-        return (2,) if math.isnan(value) else (1, round(value, 6))
+        return (2,) if math.isnan(value) else (1, round(value, places))
     return (1, value)
 
 

@@ -5,9 +5,17 @@ from collections import defaultdict
 import numpy as np
 
 from marginscope.columns import COMBINATION
-from marginscope.plans import distributions, invoices, orders, reporting, reporting_sql
-from marginscope.plans.common_sql import COMBINATION_KEY, long_metrics, weighted_values
-from tests.comparison import assert_rows, rows_of, run_sql
+from marginscope.plans import (
+    distributions,
+    distributions_sql,
+    invoices,
+    invoices_sql,
+    orders,
+    orders_sql,
+    reporting,
+    reporting_sql,
+)
+from tests.comparison import assert_matches_sql, rows_of, run_sql
 
 
 def assert_rank(value, ordered, share, error):
@@ -25,9 +33,7 @@ def sorted_values(sql, data_dir):
 
 
 def test_grid(spark, large_dir):
-    copies = f"SELECT *, unnest(range(weight)) FROM {weighted_values()} WHERE order_type NOT NULL"
-    sql = f"SELECT metric, order_type, list(value) FROM ({copies}) GROUP BY ALL"
-    exact = sorted_values(sql, large_dir)
+    exact = sorted_values(distributions_sql.VALUES_PER_LADDER, large_dir)
     rows = rows_of(distributions.approx_quantile_grid(spark, large_dir))
     assert sorted(row[:2] for row in rows) == sorted(exact)
     for metric, order_type, total_weight, *steps in rows:
@@ -38,11 +44,7 @@ def test_grid(spark, large_dir):
 
 
 def test_medians(spark, large_dir):
-    values = long_metrics("invoice_lines", "production_plant, fiscal_year")
-    periods = f"SELECT *, unnest([fiscal_year::VARCHAR, 'All']) AS period FROM {values}"
-    sql = f"""SELECT production_plant, period, metric, list(value) FROM ({periods})
-        WHERE period IS NOT NULL GROUP BY ALL"""
-    exact = sorted_values(sql, large_dir)
+    exact = sorted_values(invoices_sql.VALUES_PER_PLANT, large_dir)
     rows = rows_of(invoices.approx_group_medians(spark, large_dir))
     assert len(rows) == len(exact)
     for *key, value_count, median in rows:
@@ -60,11 +62,9 @@ def test_benchmarks(spark, sample_dir):
 
 
 def test_segments(spark, large_dir):
-    sql = f"""SELECT {COMBINATION_KEY}, max(max(invoice_date)) OVER () - max(invoice_date), count(*)
-        FROM invoice_lines WHERE invoice_date IS NOT NULL GROUP BY {COMBINATION_KEY}"""
     table = invoices.approx_rf_segments(spark, large_dir).toArrow()
     measures = table.select([*COMBINATION, "recency", "frequency"])
-    assert_rows(measures, rows_of(run_sql(sql, large_dir)))
+    assert_matches_sql(measures, invoices_sql.COMBINATION_RECENCY_FREQUENCY, large_dir)
     cuts_below = defaultdict(int)
     for measure in ("recency", "frequency"):
         for position in (1, 2):
@@ -76,12 +76,7 @@ def test_segments(spark, large_dir):
 
 
 def test_distinct_counts(spark, large_dir):
-    sql = """
-        SELECT product_category, period, count(*), count(DISTINCT ledger_id),
-            count(DISTINCT bill_to_customer_id), count(DISTINCT product_id)
-        FROM (SELECT *, unnest([strftime(invoice_date, '%Y-%m'), 'All']) period FROM order_lines)
-        WHERE period IS NOT NULL GROUP BY ALL"""
-    exact = rows_of(run_sql(sql, large_dir))
+    exact = rows_of(run_sql(orders_sql.EXACT_DISTINCT_COUNTS, large_dir))
     found = rows_of(orders.approx_distinct_counts(spark, large_dir))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     estimates, truths = (np.array([row[3:] for row in rows]) for rows in (found, exact))

@@ -12,8 +12,7 @@ from marginscope.operators.outliers import PERCENTILE_FENCES, trim_metrics, trim
 from marginscope.operators.repeated_trim import trim_until_stable
 from marginscope.operators.reshape import metrics_long
 from marginscope.operators.weights import add_recency_weights
-from marginscope.plans import distributions
-from marginscope.plans.common_sql import COHORT, long_metrics
+from marginscope.plans import distributions, distributions_sql
 from tests.comparison import assert_rows, rows_of, run_sql
 
 LIMITS = "cohort string, cost_metric string, cost_format string, bad_limit double"
@@ -148,7 +147,6 @@ def test_repeated_trimming_equals_trimming_by_hand(frame, at_any_size):
 
 
 def test_the_repeated_trim_report_equals_trimming_by_hand(spark, sample_dir):
-    metrics = ["cost_to_serve_per_lb", "tier_2_per_lb", "tier_3_per_lb"]
-    values = run_sql(long_metrics("invoice_lines", f"{COHORT} AS cohort", metrics), sample_dir)
+    values = run_sql(distributions_sql.PER_POUND_COSTS, sample_dir)
     expected = list(trim_by_hand(rows_of(values)))
     assert_rows(distributions.repeated_iqr_trim(spark, sample_dir), expected)

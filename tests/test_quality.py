@@ -6,13 +6,13 @@ from decimal import Decimal
 
 import pytest
 
-from marginscope.plans import quality, reporting_sql
+from marginscope.plans import quality, quality_sql
+from marginscope.plans.order_line_rules import ORDER_LINE_RULES
 from marginscope.quality import rules
 from marginscope.quality.gate import VALIDATION_LOG, QualityGateError, publish_checked
 from marginscope.quality.report import run_checks
-from marginscope.quality.rule_sets import DIMENSION_RULES, ORDER_LINE_RULES
 from marginscope.sources.warehouse import ParquetWarehouse
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 PASSED, SKIPPED = ("Passed", 0), ("Skipped", 0)
 SCHEMA = "code string, n int, amount decimal(18,2), day date, never date"
@@ -128,107 +128,28 @@ def test_a_refused_table_is_logged_and_leaves_the_old_one(spark, frame, tmp_path
     assert_rows(logged, [("t", "first", 12), ("t", "second", 12)])
 
 
-def rows_where(condition):
-    return f"SELECT count(*) FROM order_lines WHERE {condition}"
-
-
-def null_share(column):
-    return f"SELECT 100 * avg(({column} IS NULL)::INT) FROM order_lines"
-
-
-def repeats(key, table="order_lines"):
-    return f"SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {key} HAVING count(*) > 1)"
-
-
-def unlisted(column, master):
-    return f"SELECT count(*) FROM order_lines ANTI JOIN {master} USING ({column})"
-
-
-# Per report and rule, SQL for the observed value, or the status of a rule that observes nothing.
-EXPECTED_OF_ORDER_LINES = {
-    quality.check_nulls: [
-        *map(null_share, list(ORDER_LINE_RULES[rules.NULLS])[:7]),
-        *["Skipped"] * 2,
-    ],
-    quality.check_ranges: [
-        *map(rows_where, ["order_line < 1", "actual_pricing < 0.01", "system_pricing < 0"]),
-        *[rows_where("pricing_pct < -20"), "Skipped"],
-        *map(rows_where, ["tier_2_cost > 0", "cost_to_serve > 0", "net_revenue > 100000"]),
-        *[rows_where("is_return > 1"), "Skipped"],
-    ],
-    quality.check_allowed_values: [
-        *(
-            rows_where(f"{column} NOT IN {tuple(values)}")
-            for column, values in list(ORDER_LINE_RULES[rules.ALLOWED].items())[:4]
-        ),
-        *["Skipped"] * 2,
-    ],
-    quality.check_primary_keys: [
-        *(repeats(", ".join(key)) for key in ORDER_LINE_RULES[rules.PRIMARY_KEY][:3]),
-        "Failed",
-    ],
-    quality.check_formats: [
-        rows_where("commodity_code NOT SIMILAR TO '[A-Z]{2}[0-9]{3}'"),
-        rows_where("customer_price_class NOT SIMILAR TO '(PC|SP)[0-9]+'"),
-        rows_where("NOT regexp_matches(bill_to_customer_name, '[a-z]')"),
-        rows_where("right(bill_to_customer_name, 1) IN ('', ' ')"),
-        "Skipped",
-    ],
-    quality.check_business_rules: [
-        *(rows_where(f"NOT ({rule})") for rule in ORDER_LINE_RULES[rules.BUSINESS][:5]),
-        *["Failed"] * 2,
-    ],
-    quality.check_freshness: [
-        rows_where("invoice_date NOT BETWEEN '2023-01-01' AND '2025-02-28'"),
-        rows_where("order_date > '2025-03-29'"),
-        rows_where("loaded_at::DATE NOT BETWEEN '2022-10-01' AND '2025-04-30'"),
-        "Skipped",
-    ],
-    quality.check_foreign_keys: [
-        unlisted(column, master) for column, master in ORDER_LINE_RULES[rules.FOREIGN_KEY].items()
-    ],
+SQL_OF = {
+    quality.check_schema: quality_sql.SCHEMA_FINDINGS,
+    quality.check_nulls: quality_sql.NULL_FINDINGS,
+    quality.check_ranges: quality_sql.RANGE_FINDINGS,
+    quality.check_allowed_values: quality_sql.ALLOWED_VALUE_FINDINGS,
+    quality.check_primary_keys: quality_sql.PRIMARY_KEY_FINDINGS,
+    quality.check_formats: quality_sql.FORMAT_FINDINGS,
+    quality.check_business_rules: quality_sql.BUSINESS_RULE_FINDINGS,
+    quality.check_freshness: quality_sql.FRESHNESS_FINDINGS,
+    quality.check_foreign_keys: quality_sql.FOREIGN_KEY_FINDINGS,
+    quality.quality_report: quality_sql.LOGGED_FINDINGS,
+    quality.quality_gate: quality_sql.QUALITY_GATE,
+    quality.gated_dimensions_publish: quality_sql.DIMENSION_FINDINGS,
 }
 
 
-@pytest.mark.parametrize("report", EXPECTED_OF_ORDER_LINES, ids=lambda report: report.__name__)
-def test_checks_of_the_order_lines_observe_what_sql_does(spark, awkward_dir, report):
-    rows = report(spark, awkward_dir).collect()
-    for row, expected in zip(rows, EXPECTED_OF_ORDER_LINES[report], strict=True):
-        if not expected.startswith("SELECT"):
-            assert (row.status, row.observed) == (expected, 0)
-            continue
-        [(observed,)] = rows_of(run_sql(expected, awkward_dir))
-        limits = ORDER_LINE_RULES[rules.NULLS] if report is quality.check_nulls else {}
-        limit = limits.get(row.column_name, 0)
-        assert row.observed == pytest.approx(observed)
-        assert row.status == ("Failed" if observed > limit else "Passed")
-
-
-def test_the_report_holds_all_checks_and_the_gate_scores_them(spark, sample_dir):
-    shown = ["validation_type", "rule_no", "column_name", "status"]
-    checks = [quality.check_schema, *EXPECTED_OF_ORDER_LINES]
-    parts = [rows_of(check(spark, sample_dir).select(shown)) for check in checks]
-    assert_rows(quality.quality_report(spark, sample_dir).select(shown), sum(parts, []))
-
-    [(line_count,)] = rows_of(run_sql(rows_where("true"), sample_dir))
-    expected = []
-    for rule_set, rows in {"structure": parts[0] + parts[1], "full": sum(parts, [])}.items():
-        tally = [sum(row[-1] == s for row in rows) for s in ("Passed", "Failed", "Skipped")]
-        score = round(100 * tally[0] / (tally[0] + tally[1]), 2)
-        expected.append((rule_set, *tally, score, score >= 50, line_count * (score >= 50)))
-    assert {row[5] for row in expected} == {True, False}
-    assert_rows(quality.quality_gate(spark, sample_dir), expected)
-
-
-def test_the_dimension_table_passes_its_gate_despite_known_faults(spark, sample_dir):
-    rows = quality.gated_dimensions_publish(spark, sample_dir).collect()
-    table, key = f"({reporting_sql.DIMENSIONS})", ", ".join(DIMENSION_RULES[rules.PRIMARY_KEY])
-    counts = {key: repeats(key, table)}
-    for flag in DIMENSION_RULES[rules.ALLOWED]:
-        counts[flag] = f"SELECT count(*) FROM {table} WHERE {flag} = 'Other'"
-    faults = {column: rows_of(run_sql(sql, sample_dir))[0][0] for column, sql in counts.items()}
-    failed = {row.column_name: row.observed for row in rows if row.status == "Failed"}
-    assert failed == {column: count for column, count in faults.items() if count}
-    assert len(rows) == 47
-    score = round(100 * (42 - len(failed)) / 42, 2)
-    assert {(row.score, row.published) for row in rows} == {(score, True)}
+@pytest.mark.parametrize("report", SQL_OF, ids=lambda report: report.__name__)
+def test_the_reports_find_what_sql_does(spark, awkward_dir, report):
+    assert_matches_sql(report(spark, awkward_dir).drop("message"), SQL_OF[report], awkward_dir)
+
+
+def test_the_sample_passes_one_gate_and_fails_the_other(spark, sample_dir):
+    outcomes = quality.quality_gate(spark, sample_dir)
+    assert_matches_sql(outcomes, quality_sql.QUALITY_GATE, sample_dir)
+    assert_rows(outcomes.select("rule_set", "published"), [("structure", True), ("full", False)])

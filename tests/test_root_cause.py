@@ -114,9 +114,8 @@ def test_reasons_merge_by_name_and_positive_sums_count_as_nothing(lines_of):
 
 
 def test_the_wide_reason_mix_is_the_long_one_pivoted(spark, awkward_dir):
-    sql = f"""PIVOT ({orders_sql.RETURN_REASON_MIX})
-        ON reason USING max(share) GROUP BY bill_to_customer_id"""
-    assert_matches_sql(orders.return_reason_mix_wide(spark, awkward_dir), sql, awkward_dir)
+    wide = orders.return_reason_mix_wide(spark, awkward_dir)
+    assert_matches_sql(wide, orders_sql.REASON_SHARES_PIVOTED, awkward_dir)
 
 
 def test_a_line_gets_the_version_in_effect_on_its_day(frame, lines_of):

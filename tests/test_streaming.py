@@ -52,6 +52,15 @@ def test_landing(spark, awkward_dir, run_with_a_stop):
     assert_matches_sql(landed, "SELECT DISTINCT * FROM invoice_lines", awkward_dir)
 
 
+def test_files_left_by_a_killed_landing_are_not_committed_later(spark, tiny_dir, tmp_path):
+    lines = read_table(spark, tiny_dir, "invoice_lines")
+    # Where Hadoop's committer keeps a finished task's files until the whole write is done.
+    landing.land_batch(lines, str(tmp_path / "_temporary" / "0" / "task_0_0000_m_000000"))
+    landing.land_batch(lines, str(tmp_path))
+    landed = read_parquet(spark, str(tmp_path)).drop(landing.PARTITION)
+    assert_matches_sql(landed, "SELECT DISTINCT * FROM invoice_lines", tiny_dir)
+
+
 def test_alerts(spark, awkward_dir, run_with_a_stop):
     target = run_with_a_stop("invoice_lines", limits.raise_alerts, "cohort_limits")
     assert_matches_sql(read_parquet(spark, target), streams_sql.STREAM_LIMIT_ALERTS, awkward_dir)
