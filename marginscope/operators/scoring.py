@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.numeric import denoised
+from marginscope.functions.numeric import NOISE, denoised
 from marginscope.functions.sqltext import name
 from marginscope.operators.joins import lookup
 from marginscope.operators.quantiles import column_quantiles, percentiles
@@ -26,7 +26,7 @@ def add_zscores(df: DataFrame, by: Sequence[str], scores: Mapping[str, str]) ->
     for i, (score, source) in enumerate(scores.items()):
         value = name(source)
         statistics.append(f"avg({value}) AS _mean_{i}")
-        spread = f"if(min({value}) < max({value}), stddev_samp({value}), NULL)"
+        spread = f"if(max({value}) - min({value}) > {NOISE}D, stddev_samp({value}), NULL)"
         statistics.append(f"{spread} AS _spread_{i}")
         deviations = f"try_divide({value} - _mean_{i}, _spread_{i})"
         columns.append(denoised(f"nvl({deviations}, 0)").alias(score))
@@ -53,9 +53,14 @@ def multiplicative_score(zscores: Sequence[str]) -> Column:
 
 
 def keep_top_percentile(df: DataFrame, by: Sequence[str], score: str, level: int) -> DataFrame:
-    """The rows whose score reaches the given percentile of their group, ties included."""
+    """The rows whose score reaches the given percentile of their group, ties included.
+
+    Scores that are equal on paper can differ in their last bits, as those of two accounts that
+    mirror each other do. They count as tied.
+    """
     gates = column_quantiles(df, by, [score], percentiles([level])).toDF(*by, "_gate")
-    return lookup(df, gates, by, "inner").where(f"{name(score)} >= _gate").drop("_gate")
+    reaches_gate = f"{name(score)} >= _gate - {NOISE}D"
+    return lookup(df, gates, by, "inner").where(reaches_gate).drop("_gate")
 
 
 def weighted_means(

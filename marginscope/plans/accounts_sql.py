@@ -80,7 +80,7 @@ EXTREME_COST_ACCOUNTS = f"""
 
 
 def _zscore(value: str) -> str:
-    return f"""if(min({value}) OVER peers = max({value}) OVER peers, 0,
+    return f"""if(max({value}) OVER peers - min({value}) OVER peers <= 1e-9, 0,
         ({value} - avg({value}) OVER peers) / stddev_samp({value}) OVER peers)"""
 
 
@@ -97,6 +97,8 @@ PRIORITY_SCORES = f"""
         SELECT mode, stddev_samp(z_rate) AS a, stddev_samp(z_cost) AS b FROM scored GROUP BY mode)
     USING (mode)"""
 
+_UP_TO_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9 FOLLOWING"
+
 
 def _cases(mode: str, gate: int, deviations: list[str]) -> str:
     factors = " * ".join(f"(1 + {_zscore(f'coalesce(avg_deviation_{d}, 0)')})" for d in deviations)
@@ -105,7 +107,7 @@ def _cases(mode: str, gate: int, deviations: list[str]) -> str:
             SELECT *,
                 sum(rate * net_revenue) OVER peers / sum(net_revenue) OVER peers AS peer_rate,
                 sum(cost * net_revenue) OVER peers / sum(net_revenue) OVER peers AS peer_cost,
-                count(*) OVER (peers ORDER BY composite_score) * 100
+                count(*) OVER (peers ORDER BY composite_score {_UP_TO_TIES}) * 100
                     >= count(*) OVER peers * {gate} AS reaches_gate
             FROM ({PRIORITY_SCORES}) WHERE mode = '{mode}'
             WINDOW peers AS (PARTITION BY product_category)),
@@ -116,7 +118,7 @@ def _cases(mode: str, gate: int, deviations: list[str]) -> str:
         SELECT {_ACCOUNT}, net_revenue, rate, cost, composite_score, final_score,
             peer_rate, peer_cost
         FROM survivors
-        QUALIFY count(*) OVER (ORDER BY final_score) * 100 >= count(*) OVER () * 30
+        QUALIFY count(*) OVER (ORDER BY final_score {_UP_TO_TIES}) * 100 >= count(*) OVER () * 30
             AND rate >= 0.6 * peer_rate AND cost >= 0.6 * peer_cost"""
 
 

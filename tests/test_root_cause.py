@@ -83,6 +83,18 @@ def test_ties_with_the_gate_stay(frame):
     assert_rows(kept, rows[2:])
 
 
+def test_scores_that_differ_only_by_floating_point_error_are_tied(frame):
+    rows = [("a", 0.1 + 0.2), ("a", 0.3)]
+    scores = frame("key string, score double", rows)
+    assert_rows(scoring.keep_top_percentile(scores, ["key"], "score", 85), rows)
+    assert_rows(scoring.add_zscores(scores, ["key"], {"z": "score"}).select("z"), [(0.0,)] * 2)
+
+
+def test_priority_cases_match_sql_where_a_category_has_two_mirrored_accounts(spark, large_dir):
+    found = investigate(order_lines(spark, large_dir), "return")
+    assert_matches_sql(found.cases, accounts_sql.PRIORITY_CASES_RETURNS, large_dir)
+
+
 def test_weighted_means_follow_the_weight(frame):
     rows = frame("key string, x double, w int", [("a", 1.0, 3), ("a", 5.0, 1), ("b", 1.0, 0)])
     assert_rows(scoring.weighted_means(rows, ["key"], {"m": "x"}, "w"), [("a", 2.0), ("b", None)])
