@@ -1,3 +1,10 @@
-"""Cost-to-serve and profitability analytics over invoice and order lines, on PySpark."""
+"""Cost-to-serve and profitability analytics on PySpark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run in tasks travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +50,25 @@ def build_session(
     return spark
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether every executor shares this machine's file system."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def small_group_rows(spark: SparkSession) -> int:

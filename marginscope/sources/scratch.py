@@ -7,13 +7,23 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from marginscope.session import runs_on_one_machine
-from marginscope.sources.filesystem import child
+from marginscope.session import runs_on_one_machine, temporary_settings
+from marginscope.sources.filesystem import child, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STAGING_SETTINGS = {
+    # Joins that feed a staged table split their hot keys, whatever the session's own settings.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once the table is written, nothing can need the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -42,6 +52,54 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so later passes read only the columns they use."""
+    return _write_and_read(df, new_folder(df.sparkSession, "staged"))
+
+
+class Scratch:
+    """Staged tables for the length of a ``with`` block, after which their folders are removed.
+
+    Every folder has a fresh name and is made here. Whatever must outlive the block goes through
+    :func:`stage`. Spark can split the hot keys of a join only if both sides come straight from a
+    shuffle, so store an aggregate before joining it back onto skewed rows.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` now and continue from the stored rows."""
+        folder = new_folder(df.sparkSession, "scratch")
+        table = _write_and_read(df, folder)
+        self._folders[table] = folder
+        return table
+
+    def store_counting(self, df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """The stored rows and their number, or the number that meet ``where``, in one pass."""
+        seen = Observation()
+        rows = F.count(F.lit(1)) if where is None else F.count_if(where)
+        return self.store(df.observe(seen, rows.alias("rows"))), seen.get["rows"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Give up tables that :meth:`store` returned, ahead of the end of the block."""
+        for table in tables:
+            system, location = resolve(table.sparkSession, self._folders.pop(table))
+            system.delete(location, True)
+
+
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    with temporary_settings(df.sparkSession, _STAGING_SETTINGS):
+        df.write.parquet(folder, mode="error")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _own_folder(spark: SparkSession) -> str:
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
