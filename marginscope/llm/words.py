@@ -35,10 +35,9 @@ class Words:
     def __init__(self, texts: pa.Array, lower: bool = True) -> None:
         texts = texts.cast(pa.large_string()).fill_null("")
         nothing, line_feed = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))
-        ended = pc.binary_join_element_wise(
-            pc.ascii_lower(texts) if lower else texts, nothing, line_feed
-        )
-        _, bounds, data = ended.buffers()
+        ended = pc.binary_join_element_wise(texts, nothing, line_feed)
+        # Lower-casing must follow that copy: in pyarrow 23, ascii_lower misreads a sliced array.
+        _, bounds, data = (pc.ascii_lower(ended) if lower else ended).buffers()
         self.text_bounds = np.frombuffer(bounds, np.int64, len(texts) + 1)
         self.data = np.frombuffer(data, np.uint8, self.text_bounds[-1])
         inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
