@@ -36,7 +36,7 @@ class Words:
         texts = texts.cast(pa.large_string()).fill_null("")
         nothing, line_feed = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))
         ended = pc.binary_join_element_wise(texts, nothing, line_feed)
-        # Lower-casing must follow that copy: in pyarrow 23, ascii_lower misreads a sliced array.
+        # Lower-casing must follow that copy: in pyarrow 23, ascii_lower misreads a cast slice.
         _, bounds, data = (pc.ascii_lower(ended) if lower else ended).buffers()
         self.text_bounds = np.frombuffer(bounds, np.int64, len(texts) + 1)
         self.data = np.frombuffer(data, np.uint8, self.text_bounds[-1])
