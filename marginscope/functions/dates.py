@@ -25,6 +25,11 @@ def month_label(date: str) -> Column:
     return F.date_format(date, "MMM ''yy")
 
 
+def month_number(date: str) -> str:
+    """SQL for a date's month as a number, such as 202503."""
+    return f"100 * year({date}) + month({date})"
+
+
 def quarter_label(date: str) -> Column:
     """The calendar quarter as reports show it, like ``Q2'23``."""
     year = F.lpad((F.year(date) % 100).cast("string"), 2, "0")

@@ -13,10 +13,7 @@ def ratio(numerator: str, denominator: str, scale: int = 1) -> Column:
 
     Adding zero turns a negative zero into a plain one, so equal ratios also look equal.
     """
-    quotient = f"double({numerator}) / double({denominator})"
-    if scale != 1:
-        quotient += f" * {scale}"
-    return F.expr(f"if({denominator} != 0, {quotient} + 0D, 0D)")
+    return F.expr(_ratio_sql(numerator, denominator, scale))
 
 
 def percent(numerator: str, denominator: str) -> Column:
@@ -24,6 +21,18 @@ def percent(numerator: str, denominator: str) -> Column:
     return ratio(numerator, denominator, 100)
 
 
+def percent_sql(numerator: str, denominator: str) -> str:
+    """:func:`percent` as SQL text, for use inside a larger expression."""
+    return _ratio_sql(numerator, denominator, 100)
+
+
+def _ratio_sql(numerator: str, denominator: str, scale: int) -> str:
+    quotient = f"double({numerator}) / double({denominator})"
+    if scale != 1:
+        quotient += f" * {scale}"
+    return f"if({denominator} != 0, {quotient} + 0D, 0D)"
+
+
 def denoised(value: str, noise: float = NOISE) -> Column:
     """The value, or exactly 0 if it is so small that it can only be floating-point residue."""
     return F.expr(f"if(abs({value}) < {noise}D, 0D, {value})")

@@ -1,8 +1,8 @@
-"""Reading the two fact tables, under either the source systems' headers or the standard names."""
+"""Reading tables under either a source system's headers or the standard names."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +11,32 @@ from marginscope.operators.cleaning import rename_columns, select_required
 from marginscope.sources.files import read_parquet
 
 
+def read_export(
+    spark: SparkSession,
+    source: str,
+    headers: Mapping[str, str],
+    columns: Iterable[str] | None = None,
+) -> DataFrame:
+    """The table at ``source``, renamed by ``headers`` (the source's name to the standard one).
+
+    If ``columns`` are given, only those are kept, and a missing one is an error.
+    """
+    table = rename_columns(read_parquet(spark, source), headers)
+    return table if columns is None else select_required(table, columns)
+
+
 def read_invoice_lines(
-    spark: SparkSession, source: str, columns: Iterable[str] | None = None
+    spark: SparkSession,
+    source: str,
+    columns: Iterable[str] | None = None,
+    headers: Mapping[str, str] = INVOICE_SOURCE_NAMES,
 ) -> DataFrame:
-    """The invoice lines at ``source``; only ``columns``, which must all exist, if given."""
-    lines = rename_columns(read_parquet(spark, source), INVOICE_SOURCE_NAMES)
-    return lines if columns is None else select_required(lines, columns)
+    """The invoice lines at ``source``, as :func:`read_export` reads them."""
+    return read_export(spark, source, headers, columns)
 
 
-def read_order_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The order lines at ``source``."""
-    return rename_columns(read_parquet(spark, source), ORDER_SOURCE_NAMES)
+def read_order_lines(
+    spark: SparkSession, source: str, headers: Mapping[str, str] = ORDER_SOURCE_NAMES
+) -> DataFrame:
+    """The order lines at ``source``, as :func:`read_export` reads them."""
+    return read_export(spark, source, headers)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from marginscope.columns import COMBINATION, CUSTOMER_PRODUCT, INVOICE_SOURCE_NA
 from marginscope.functions.aggregates import sums
 from marginscope.functions.dates import parse_quarter_label, quarter_label, quarter_number
 from marginscope.functions.labels import cohort_key
-from marginscope.metrics import BASE_METRICS, METRICS, POUNDS, inputs_of
+from marginscope.metrics import METRICS, POUNDS, amounts_of, inputs_of, is_ratio
 from marginscope.operators import cleaning, summaries
 from marginscope.operators.benchmarks import (
     BAD_TARGET,
@@ -22,14 +23,15 @@ from marginscope.operators.benchmarks import (
     Target,
     attach_benchmarks,
     benchmark_table,
+    quantile_grid,
 )
 from marginscope.operators.breaches import NO_BREACH, Side, count_breaches, segment_breaches
 from marginscope.operators.channels import CHANNEL, ChannelFix, count_channels
-from marginscope.operators.measures import add_composite_costs, add_unit_ratios, with_metrics
+from marginscope.operators.measures import add_metrics, add_unit_ratios, with_metrics
 from marginscope.operators.outliers import IQR_FENCES, Fences, trim_metrics
-from marginscope.operators.partitioning import spread_if_small, stage_if_small
-from marginscope.operators.weights import add_recency_weights
-from marginscope.sources.scratch import materialize
+from marginscope.operators.quantiles import Expansion, value_cells
+from marginscope.operators.weights import add_recency_weights, recency_weight
+from marginscope.sources.scratch import materialize, stage
 
 WINDOW_MONTHS = 24
 
@@ -45,22 +47,47 @@ MISBOOKED_PAIRS = (
 )
 
 DIMENSION_KEY = (*COMBINATION, CHANNEL, "order_type", "fiscal_year")
-SALES_KEY = (*COMBINATION, "order_type", "fiscal_year")
 
-# The invoice columns that each kind of table needs.
+# The invoice columns behind the cleaning steps, the dimensions and the full benchmark table.
+PREPARATION_INPUTS = (*CUSTOMER_PRODUCT, CHANNEL, "order_type", "invoice_date")
 DIMENSION_INPUTS = (*DIMENSION_KEY, "invoice_date")
-SALES_INPUTS = (*SALES_KEY, "invoice_date", *inputs_of(*METRICS))
-BREACH_INPUTS = (*COMBINATION, CHANNEL, "order_type", "invoice_date", *inputs_of(*METRICS))
-BENCHMARK_INPUTS = (
-    *CUSTOMER_PRODUCT,
-    CHANNEL,
-    "order_type",
-    "invoice_date",
-    "calendar_date",
-    *inputs_of(*METRICS),
-)
+BENCHMARK_INPUTS = (*PREPARATION_INPUTS, "calendar_date", *inputs_of(*METRICS))
 
 _BENCHMARK_OF = {Side.BELOW: "bad_benchmark", Side.ABOVE: "good_benchmark"}
+_DATE_RANGE = ("min(min_date) AS min_date", "max(max_date) AS max_date")
+
+# A megabyte of staged lines becomes over 20 of metric values.
+_STAGED_ROW_GROUP_BYTES = 2**20
+
+
+@dataclass(frozen=True)
+class Grain:
+    """What a row of the sales table and the breach tables stands for.
+
+    The sales table is split by ``sales_also`` too, and always shows a null text as ``UNKNOWN``.
+    The breach tables do that only with ``fill_nulls``.
+    """
+
+    columns: Sequence[str] = COMBINATION
+    sales_also: Sequence[str] = ("order_type",)
+    fill_nulls: bool = False
+
+    def __post_init__(self) -> None:
+        for columns in (self.columns, self.sales_columns):
+            require_known("grain columns", columns, DIMENSION_KEY[:-1])
+
+    @property
+    def sales_columns(self) -> list[str]:
+        """The key of the sales table, apart from the fiscal year."""
+        return list(dict.fromkeys([*self.columns, *self.sales_also]))
+
+
+def require_known(what: str, chosen: Sequence[str], known: Sequence[str]) -> None:
+    """Raise unless ``chosen`` lists one or more of the ``known`` names, each once."""
+    if unknown := [choice for choice in chosen if choice not in known]:
+        raise ValueError(f"Unknown {what} {', '.join(unknown)}; use any of {', '.join(known)}")
+    if not chosen or len(set(chosen)) < len(chosen):
+        raise ValueError(f"Give one or more {what}, each once")
 
 
 @dataclass(frozen=True)
@@ -85,20 +112,49 @@ class BenchmarkMethod:
             parse_quarter_label(label)
 
 
+class Evidence(NamedTuple):
+    """Weighted metric values, and the histogram that their ladders start from."""
+
+    values: DataFrame
+    cells: DataFrame
+
+    def where(self, condition: str) -> Evidence:
+        """The part that meets a condition on the histogram's keys."""
+        return Evidence(self.values.where(condition), self.cells.where(condition))
+
+    def grid(
+        self, by: Sequence[str], levels: Sequence[int] = GRID_LEVELS, accuracy: int | None = None
+    ) -> DataFrame:
+        """The ladder of percentiles per metric and ``by``, which must be keys of the histogram."""
+        return quantile_grid(self.values, by, levels, accuracy, self.cells)
+
+
 class PreparedLines:
-    """Sales lines with one channel per customer and product type, and with their ``cohort``."""
+    """Sales lines with one channel per customer and product type, and with their ``cohort``.
 
-    def __init__(self, sales: DataFrame, excluded_pairs: Iterable[Sequence[str]] = ()) -> None:
-        kept = cleaning.exclude_combinations(sales, ["order_type", "product_type"], excluded_pairs)
-        dates = [F.expr(f"date({end}(invoice_date)) AS {end}_date") for end in ("min", "max")]
-        self._counts = materialize(count_channels(kept, also=dates))
+    ``counts`` summarises the sales by channel and order type. Everything that is known about the
+    prepared lines comes from it, without reading them.
+    """
+
+    def __init__(
+        self, sales: DataFrame, counts: DataFrame, excluded_pairs: Iterable[Sequence[str]] = ()
+    ) -> None:
+        kept, kept_counts = (
+            cleaning.exclude_combinations(rows, ["order_type", "product_type"], excluded_pairs)
+            for rows in (sales, counts)
+        )
+        per_channel = kept_counts.groupBy(*CUSTOMER_PRODUCT, CHANNEL)
+        self._counts = per_channel.agg(*sums("record_count"))
+        self._dates = kept_counts
         self._fix = ChannelFix(self._counts)
         self.lines = self._fix.apply(kept).withColumn("cohort", cohort_key())
+        cohorts = self._fix.apply(kept_counts).groupBy(cohort_key().alias("cohort"))
+        self.cohort_sizes = cohorts.agg(F.sum("record_count").alias("count"))
 
     @cached_property
     def date_range(self) -> Row:
-        """``min_date`` and ``max_date`` of the lines, found without reading them again."""
-        return self._counts.selectExpr("min(min_date) min_date", "max(max_date) max_date").first()
+        """``min_date`` and ``max_date`` of the lines."""
+        return self._dates.selectExpr(*_DATE_RANGE).first()
 
     @cached_property
     def channel_audit(self) -> Row:
@@ -114,22 +170,32 @@ class InvoiceReports:
     """
 
     def __init__(
-        self, lines: DataFrame, months: int = WINDOW_MONTHS, metrics: Sequence[str] = METRICS
+        self,
+        lines: DataFrame,
+        months: int = WINDOW_MONTHS,
+        metrics: Sequence[str] = METRICS,
+        grain: Grain = Grain(),
     ) -> None:
-        self.metrics = metrics
+        require_known("metrics", metrics, METRICS)
+        self.metrics, self.grain = metrics, grain
         self.latest_date = cleaning.latest_date(lines)
         self.window = cleaning.trailing_months(lines, months, latest=self.latest_date)
         self.sales = cleaning.exclude_value(self.window, "product_type", EXCLUDED_PRODUCT_TYPE)
 
+    @cached_property
+    def _channel_counts(self) -> DataFrame:
+        dates = [F.expr(f"date({end}(invoice_date)) AS {end}_date") for end in ("min", "max")]
+        return materialize(count_channels(self.sales, also=dates, by=["order_type"]))
+
     @cached_property
     def prepared(self) -> PreparedLines:
         """The lines that define the dimensions and the benchmarks."""
-        return PreparedLines(self.sales, MISBOOKED_PAIRS)
+        return PreparedLines(self.sales, self._channel_counts, MISBOOKED_PAIRS)
 
     @cached_property
     def assessed(self) -> PreparedLines:
         """The lines that are held against the benchmarks, misbooked ones included."""
-        return PreparedLines(self.sales)
+        return PreparedLines(self.sales, self._channel_counts)
 
     def dimensions(self) -> DataFrame:
         """Every combination of the values that reports filter on, with no nulls left."""
@@ -137,15 +203,27 @@ class InvoiceReports:
         return summaries.distinct_dimensions(self.prepared.lines, DIMENSION_KEY, display_names)
 
     def sales_metrics(self) -> DataFrame:
-        """Medians and totals per combination and order type, by fiscal year and overall."""
-        lines = stage_if_small(cleaning.select_required(self.sales, SALES_INPUTS))
-        lines = add_unit_ratios(add_composite_costs(cleaning.label_flags(lines)))
-        lines = cleaning.fill_unknown(summaries.with_overall_period(lines))
-        size = [*sums(POUNDS), F.expr("count(*) AS order_frequency")]
-        table = summaries.metric_statistics(lines, SALES_KEY, METRICS, also=size)
-        totals = [*(f"{base}_sum" for base in BASE_METRICS), POUNDS]
+        """Medians and totals at the grain, by fiscal year and overall.
+
+        A line is shuffled once, with just its amounts. Ratios and the overall rows come after.
+        """
+        keys, amounts = self.grain.sales_columns, amounts_of(*self.metrics, POUNDS)
+        lines = cleaning.fill_unknown(cleaning.label_flags(self.sales), columns=keys)
+        lines = add_metrics(lines, amounts).select(*keys, "fiscal_year", *amounts)
+
+        def per_period(rows: DataFrame) -> DataFrame:
+            return summaries.with_overall_period(add_unit_ratios(rows, self.metrics))
+
+        table = summaries.metric_statistics(
+            lines,
+            [*keys, "fiscal_year"],
+            self.metrics,
+            also=[*sums(POUNDS), F.expr("count(*) AS order_frequency")],
+            expansion=Expansion(keys, per_period),
+        )
+        totals = [*(f"{metric}_sum" for metric in self.metrics if not is_ratio(metric)), POUNDS]
         whole_units = {total: F.expr(f"cast({total} AS decimal(28,0))") for total in totals}
-        medians = {f"{metric}_median": 4 for metric in METRICS}
+        medians = {f"{metric}_median": 4 for metric in self.metrics}
         return cleaning.round_measures(table, medians).withColumns(whole_units)
 
     def cohort_values(
@@ -154,40 +232,54 @@ class InvoiceReports:
         """Every metric value within its cohort's interquartile fences, with its recency weight.
 
         The columns are those in ``also``, ``cohort``, ``order_type``, ``metric``, ``value`` and
-        ``weight``. Ranking reads them several times, so the nine amounts behind a line's 23
-        metrics are stored, and the rest is derived anew on each pass.
+        ``weight``.
         """
-        ids = [*also, "cohort", "order_type"]
-        lines = add_composite_costs(self.prepared.lines).withColumns(
-            {
-                "quarter_label": quarter_label("calendar_date"),
-                "quarter_number": quarter_number("calendar_date"),
-            }
-        )
-        amounts = (f"double({amount}) AS {amount}" for amount in (*BASE_METRICS, POUNDS))
-        stored = materialize(spread_if_small(lines.selectExpr(*ids, "quarter_number", *amounts)))
-        measured = add_unit_ratios(stored, self.metrics)
-        dated = [*ids, "quarter_number"]
-        kept = trim_metrics(
-            measured, dated, ["cohort"], self.metrics, method.fences, method.accuracy
-        )
-        weighted = add_recency_weights(kept, only_quarters=method.quarters)
-        return weighted.select(*ids, "metric", "value", "weight")
+        weighted = add_recency_weights(self._trimmed(method, also), only_quarters=method.quarters)
+        return weighted.select(*also, "cohort", "order_type", "metric", "value", "weight")
+
+    def evidence(self, by: Sequence[str], method: BenchmarkMethod = BenchmarkMethod()) -> Evidence:
+        """The rows of :meth:`cohort_values`, with their histogram per metric and ``by``.
+
+        The histogram is taken by quarter and weighted afterwards, so the same pass also tells
+        which quarters each metric has.
+        """
+        kept = self._trimmed(method)
+        cells = stage(value_cells(kept, ["metric", *by, "quarter_number"]))
+        weight = recency_weight(cells, only_quarters=method.quarters)
+        weighted_cells = cells.withColumn("_mass", F.col("_mass") * weight)
+        return Evidence(kept.withColumn("weight", weight), weighted_cells)
 
     def benchmarks(self, method: BenchmarkMethod = BenchmarkMethod()) -> DataFrame:
         """The bad and the good benchmark per cohort, order type and metric."""
-        values = self.cohort_values(method=method)
-        return benchmark_table(values, method.bad, method.good, method.grid, method.accuracy)
+        values, cells = self.evidence(["order_type"], method)
+        return benchmark_table(values, method.bad, method.good, method.grid, method.accuracy, cells)
 
     def breach_counts(self, benchmarks: DataFrame, side: Side) -> DataFrame:
-        """Recency and frequency of each combination's breaches of the benchmark on that side."""
-        keep = [*COMBINATION, "cohort", "order_type", "invoice_date"]
+        """Recency and frequency, at the grain, of breaches of the benchmark on that side."""
+        keys, peers = self.grain.columns, ["cohort", "order_type"]
+        keep = list(dict.fromkeys([*keys, *peers, "invoice_date"]))
         lines = with_metrics(cleaning.label_flags(self.assessed.lines), keep, self.metrics)
-        lines = attach_benchmarks(
-            lines, benchmarks, _BENCHMARK_OF[side], ["cohort", "order_type"], self.metrics
-        )
+        lines = attach_benchmarks(lines, benchmarks, _BENCHMARK_OF[side], peers, self.metrics)
+        if self.grain.fill_nulls:
+            lines = cleaning.fill_unknown(lines, columns=keys)
         as_of = self.assessed.date_range.max_date
-        return count_breaches(lines, COMBINATION, self.metrics, side, as_of=as_of)
+        return count_breaches(lines, keys, self.metrics, side, as_of=as_of)
+
+    def _trimmed(self, method: BenchmarkMethod, also: Sequence[str] = ()) -> DataFrame:
+        """Ranking reads the values several times, so the few amounts behind them are staged."""
+        ids = [*also, "cohort", "order_type", "quarter_number"]
+        lines = self.prepared.lines.withColumns(
+            {
+                "quarter_label": quarter_label("calendar_date"),
+                "quarter_number": quarter_number("calendar_date"),
+            }
+        )
+        amounts = with_metrics(lines, ids, amounts_of(*self.metrics))
+        measured = add_unit_ratios(stage(amounts, _STAGED_ROW_GROUP_BYTES), self.metrics)
+        sizes = self.prepared.cohort_sizes
+        return trim_metrics(
+            measured, ids, ["cohort"], self.metrics, method.fences, method.accuracy, sizes
+        )
 
 
 def recency_frequency_table(breach_counts: DataFrame) -> DataFrame:
@@ -195,10 +287,12 @@ def recency_frequency_table(breach_counts: DataFrame) -> DataFrame:
     return cleaning.fill_by_suffix(breach_counts, NO_BREACH)
 
 
-def segment_table(breach_counts: DataFrame) -> DataFrame:
+def segment_table(
+    breach_counts: DataFrame, keys: Sequence[str] = COMBINATION, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """Breach counts with each metric's segment, which is ``NA`` if it never breached."""
-    segments = segment_breaches(breach_counts, COMBINATION, METRICS)
-    return cleaning.fill_by_suffix(segments.drop(*(f"{m}_rf" for m in METRICS)), NO_BREACH)
+    segments = segment_breaches(breach_counts, keys, metrics)
+    return cleaning.fill_by_suffix(segments.drop(*(f"{m}_rf" for m in metrics)), NO_BREACH)
 
 
 def scorecard(sales: DataFrame, bad_segments: DataFrame, good_segments: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginscope.columns import INVOICE_SOURCE_NAMES
 from marginscope.jobs import invoice_reports as reports
 from marginscope.jobs.inputs import read_invoice_lines
+from marginscope.metrics import METRICS, POUNDS, inputs_of
 from marginscope.operators.breaches import Side
 from marginscope.operators.cleaning import stamp_load_date
 from marginscope.operators.summaries import date_range
@@ -37,20 +39,29 @@ class Settings:
     """Choices for a reporting run.
 
     With ``validate``, each table is checked first, against its entry in ``rule_sets`` or else its
-    standard rules.
+    standard rules. ``grain`` and ``metrics`` shape the tables, and ``headers`` maps the source's
+    column names to the standard ones.
     """
 
     validate: bool = False
     rule_sets: Mapping[str, RuleSet] | None = None
     months: int = reports.WINDOW_MONTHS
     method: reports.BenchmarkMethod = reports.BenchmarkMethod()
+    grain: reports.Grain = reports.Grain()
+    metrics: Sequence[str] = METRICS
+    headers: Mapping[str, str] = field(default_factory=INVOICE_SOURCE_NAMES.copy)
+
+    def __post_init__(self) -> None:
+        reports.require_known("metrics", self.metrics, METRICS)
 
 
 class _Run:
     """Builds tables from one reading of the source, logging what the cleaning steps found."""
 
     def __init__(self, lines: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
-        self._reports = reports.InvoiceReports(lines, settings.months)
+        self._reports = reports.InvoiceReports(
+            lines, settings.months, settings.metrics, settings.grain
+        )
         self._warehouse = warehouse
         self._settings = settings
         self._breach_counts: dict[Side, DataFrame] = {}
@@ -58,7 +69,7 @@ class _Run:
     def publish(self, table: str, run_timestamp: str) -> None:
         rows = stamp_load_date(TABLES[table].build(self), run_timestamp)
         if self._settings.validate:
-            rules = (self._settings.rule_sets or {}).get(table, TABLES[table].rules)
+            rules = (self._settings.rule_sets or {}).get(table, TABLES[table].rules(self._settings))
             publish_checked(materialize(rows), rules, self._warehouse, table, run_timestamp)
         else:
             self._warehouse.overwrite(table, rows)
@@ -82,6 +93,10 @@ class _Run:
             self._breach_counts[side] = self._reports.breach_counts(stored, side)
         return self._breach_counts[side]
 
+    def segments(self, side: Side) -> DataFrame:
+        shape = self._settings.grain.columns, self._settings.metrics
+        return reports.segment_table(self.breach_counts(side), *shape)
+
     @staticmethod
     def _log_preparation(prepared: reports.PreparedLines) -> None:
         log.info("The kept lines run from %s to %s", *prepared.date_range)
@@ -91,31 +106,46 @@ class _Run:
 
 @dataclass(frozen=True)
 class _Table:
-    inputs: Sequence[str]
-    rules: RuleSet
+    inputs: Callable[[Settings], Sequence[str]]
+    rules: Callable[[Settings], RuleSet]
     build: Callable[[_Run], DataFrame]
 
 
+def _sales_inputs(settings: Settings) -> Sequence[str]:
+    amounts = inputs_of(*settings.metrics, POUNDS)
+    return (*settings.grain.sales_columns, "fiscal_year", "invoice_date", "product_type", *amounts)
+
+
+def _breach_inputs(settings: Settings) -> Sequence[str]:
+    return (*settings.grain.columns, *reports.PREPARATION_INPUTS, *inputs_of(*settings.metrics))
+
+
+def _segment_rules(settings: Settings) -> RuleSet:
+    return rule_sets.breach_segment_rules(settings.grain.columns, settings.metrics)
+
+
 # In the order of a refresh: the three breach tables read the stored benchmarks.
 TABLES = {
-    BENCHMARKS: _Table(reports.BENCHMARK_INPUTS, rule_sets.BENCHMARK_RULES, _Run.benchmarks),
-    DIMENSIONS: _Table(reports.DIMENSION_INPUTS, rule_sets.DIMENSION_RULES, _Run.dimensions),
+    BENCHMARKS: _Table(
+        lambda chosen: (*reports.PREPARATION_INPUTS, "calendar_date", *inputs_of(*chosen.metrics)),
+        lambda _: rule_sets.BENCHMARK_RULES,
+        _Run.benchmarks,
+    ),
+    DIMENSIONS: _Table(
+        lambda _: reports.DIMENSION_INPUTS, lambda _: rule_sets.DIMENSION_RULES, _Run.dimensions
+    ),
     RECENCY_FREQUENCY: _Table(
-        reports.BREACH_INPUTS,
-        rule_sets.BREACH_COUNT_RULES,
+        _breach_inputs,
+        lambda chosen: rule_sets.breach_count_rules(chosen.grain.columns, chosen.metrics),
         lambda run: reports.recency_frequency_table(run.breach_counts(Side.BELOW)),
     ),
-    SALES_METRICS: _Table(reports.SALES_INPUTS, rule_sets.SALES_METRIC_RULES, _Run.sales_metrics),
-    BAD_SEGMENTS: _Table(
-        reports.BREACH_INPUTS,
-        rule_sets.BREACH_SEGMENT_RULES,
-        lambda run: reports.segment_table(run.breach_counts(Side.BELOW)),
-    ),
-    GOOD_SEGMENTS: _Table(
-        reports.BREACH_INPUTS,
-        rule_sets.BREACH_SEGMENT_RULES,
-        lambda run: reports.segment_table(run.breach_counts(Side.ABOVE)),
+    SALES_METRICS: _Table(
+        _sales_inputs,
+        lambda chosen: rule_sets.sales_metric_rules(chosen.grain.sales_columns, chosen.metrics),
+        _Run.sales_metrics,
     ),
+    BAD_SEGMENTS: _Table(_breach_inputs, _segment_rules, lambda run: run.segments(Side.BELOW)),
+    GOOD_SEGMENTS: _Table(_breach_inputs, _segment_rules, lambda run: run.segments(Side.ABOVE)),
 }
 
 
@@ -131,10 +161,24 @@ def publish_table(
 
     Returns the table as stored. Running it again with the same arguments stores the same rows.
     """
+    return publish_tables(spark, source, target, run_timestamp, [table], settings).read(table)
+
+
+def publish_tables(
+    spark: SparkSession,
+    source: str,
+    target: Warehouse | str,
+    run_timestamp: str,
+    tables: Sequence[str],
+    settings: Settings = Settings(),
+) -> Warehouse:
+    """Overwrite ``tables`` in dependency order, sharing their common steps, and return the target."""
     warehouse = as_warehouse(spark, target)
     run_timestamp = required(run_timestamp, "run timestamp")
-    _start(spark, source, warehouse, [table], settings).publish(table, run_timestamp)
-    return warehouse.read(table)
+    run = _start(spark, source, warehouse, tables, settings)
+    for table in _in_order(tables):
+        run.publish(table, run_timestamp)
+    return warehouse
 
 
 def refresh(
@@ -198,5 +242,5 @@ def _start(
     tables: Sequence[str],
     settings: Settings,
 ) -> _Run:
-    inputs = [column for table in _in_order(tables) for column in TABLES[table].inputs]
-    return _Run(read_invoice_lines(spark, source, inputs), warehouse, settings)
+    inputs = [column for table in _in_order(tables) for column in TABLES[table].inputs(settings)]
+    return _Run(read_invoice_lines(spark, source, inputs, settings.headers), warehouse, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from marginscope.operators import accounts, facts, priority
 from marginscope.operators.joins import join_on, lookup
 from marginscope.operators.return_reasons import leading_reason
 from marginscope.sources.files import read_parquet, write_parquet
-from marginscope.sources.scratch import materialize
+from marginscope.sources.scratch import stage
 from marginscope.sources.warehouse import Warehouse, as_warehouse
 
 CUSTOMER_TABLE = "t_customer"
@@ -60,11 +61,28 @@ class Investigation(NamedTuple):
 def investigate(lines: DataFrame, mode: str) -> Investigation:
     """The priority accounts for the mode ``return``, ``tier2costs`` or ``costtoserve``."""
     priority.mode_named(mode)
-    main = materialize(accounts.keep_main_accounts(accounts.profile_accounts(lines)))
+    main = main_histories(lines)
     candidates = priority.find_candidates(main, [mode])
-    deviations = accounts.deviation_from_peers(accounts.profile_account_months(lines), main)
-    cases = priority.select_cases(priority.score_candidates(candidates.typical), deviations, mode)
-    return Investigation(cases, candidates.extreme)
+    return Investigation(priority.select_cases(candidates.typical, main, mode), candidates.extreme)
+
+
+def main_histories(lines: DataFrame) -> DataFrame:
+    """The main accounts with their monthly subtotals, stored after one pass over the lines."""
+    return stage(accounts.keep_main_accounts(accounts.profile_histories(lines)))
+
+
+def customer_priorities(invoice_lines: DataFrame, peers: Sequence[str] = ()) -> DataFrame:
+    """Each invoiced customer's cost to serve, scored and tagged for investigation.
+
+    Customers are totalled and compared within the ``peers`` columns, or without any against the
+    whole company. Those without a cost or with too little revenue to judge are left out.
+    """
+    keys = list(dict.fromkeys([*peers, "l3_customer"]))
+    totals = invoice_lines.groupBy(*keys).agg(*sums("net_revenue", "cost_to_serve"))
+    judged = totals.where(f"net_revenue >= {priority.MIN_REVENUE} AND cost_to_serve IS NOT NULL")
+    rate = F.abs(percent("cost_to_serve", "net_revenue")).alias("rate")
+    costs = judged.select(*keys, "net_revenue", rate, F.expr("double(-cost_to_serve) AS cost"))
+    return priority.tag_priorities(stage(costs), peers)
 
 
 def publish_customer_table(

@@ -59,11 +59,17 @@ def is_ratio(metric: str) -> bool:
     return base_of(metric) != metric
 
 
-def inputs_of(*metrics: str) -> tuple[str, ...]:
-    """The invoice columns needed to compute the given metrics."""
+def amounts_of(*metrics: str) -> tuple[str, ...]:
+    """The measures and denominators that the given metrics are made of: nine for all 23."""
     needed = []
     for metric in metrics:
-        needed += COMPOSITE_COSTS.get(base_of(metric), [base_of(metric)])
+        needed.append(base_of(metric))
         if is_ratio(metric):
             needed.append(POUNDS if metric.endswith(PER_LB) else SALES)
     return tuple(dict.fromkeys(needed))
+
+
+def inputs_of(*metrics: str) -> tuple[str, ...]:
+    """The invoice columns needed to compute the given metrics."""
+    parts = (COMPOSITE_COSTS.get(amount, [amount]) for amount in amounts_of(*metrics))
+    return tuple(dict.fromkeys(column for columns in parts for column in columns))

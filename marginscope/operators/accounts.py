@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.columns import ACCOUNT, MONEY_TOTAL
-from marginscope.functions.aggregates import sums
+from marginscope.functions.aggregates import sums, sums_of_totals
 from marginscope.functions.dates import month_start
-from marginscope.functions.numeric import denoised, percent
-from marginscope.operators.joins import join_on, lookup
-from marginscope.sources.scratch import materialize
+from marginscope.functions.numeric import denoised, percent, percent_sql
+from marginscope.operators.joins import lookup
 
 # Each rate in percent, with its numerator and denominator.
 RATES = {
@@ -22,26 +21,33 @@ RATES = {
     "tier_2_cost_pct": ("tier_2_cost", "net_revenue"),
 }
 
-_AMOUNTS = (
-    "sum(if(is_return = 1, order_quantity, 0)) AS return_qty",
-    "sum(if(is_return = 1, returns_cost, 0)) AS cost_of_return",
-    "sum(net_revenue) AS net_revenue",
-    "sum(tier_1_cost) AS tier_1_cost",
-    "sum(tier_2_cost) AS tier_2_cost",
-    "sum(cost_to_serve) AS cost_to_serve",
-    f"cast(sum(cost_to_serve) - sum(tier_1_cost) AS {MONEY_TOTAL}) AS implied_tier_2_cost",
-)
+_TERMS = tuple(dict.fromkeys(term for pair in RATES.values() for term in pair))
+_OVERALL_RATES = ("return_rate_pct", "cost_to_serve_pct", "tier_2_cost_pct")
+
+_AMOUNTS = {
+    "return_qty": "sum(if(is_return = 1, order_quantity, 0))",
+    "cost_of_return": "sum(if(is_return = 1, returns_cost, 0))",
+    "net_revenue": "sum(net_revenue)",
+    "tier_1_cost": "sum(tier_1_cost)",
+    "tier_2_cost": "sum(tier_2_cost)",
+    "cost_to_serve": "sum(cost_to_serve)",
+}
+_IMPLIED = {"implied_tier_2_cost": f"cast(sum(cost_to_serve) - sum(tier_1_cost) AS {MONEY_TOTAL})"}
+_RETURN_LINES = "count_if(is_return = 1)"
+_SOLD_QUANTITY = "sum(if(is_return != 1, order_quantity, 0))"
+_MONTHLY = {
+    "total_qty": "sum(order_quantity)",
+    **_AMOUNTS,
+    **_IMPLIED,
+    "transactions": "count(order_line)",
+    "return_transactions": "count(if(is_return = 1, order_line, NULL))",
+}
 
 
 def profile_accounts(lines: DataFrame) -> DataFrame:
     """One row per account over its whole history. ``total_qty`` leaves the returns out."""
-    measures = (
-        "count_if(is_return = 1) AS return_lines",
-        "sum(if(is_return != 1, order_quantity, 0)) AS total_qty",
-        *_AMOUNTS,
-    )
-    totals = lines.groupBy(*ACCOUNT).agg(*map(F.expr, measures))
-    return _with_rates(totals, ["return_rate_pct", "cost_to_serve_pct", "tier_2_cost_pct"])
+    measures = _named(return_lines=_RETURN_LINES, total_qty=_SOLD_QUANTITY, **_AMOUNTS, **_IMPLIED)
+    return _with_rates(lines.groupBy(*ACCOUNT).agg(*measures), _OVERALL_RATES)
 
 
 def profile_account_months(lines: DataFrame) -> DataFrame:
@@ -49,14 +55,22 @@ def profile_account_months(lines: DataFrame) -> DataFrame:
 
     ``lines`` may be a stream.
     """
-    measures = (
-        "sum(order_quantity) AS total_qty",
-        *_AMOUNTS,
-        "count(order_line) AS transactions",
-        "count(if(is_return = 1, order_line, NULL)) AS return_transactions",
+    return _with_rates(_monthly_subtotals(lines), RATES)
+
+
+def profile_histories(lines: DataFrame) -> DataFrame:
+    """:func:`profile_accounts` rolled up from monthly subtotals, which it keeps as ``months``.
+
+    The lines are read and shuffled once for both. The list is bounded by the calendar.
+    """
+    months = _monthly_subtotals(lines, return_lines=_RETURN_LINES, sold_qty=_SOLD_QUANTITY)
+    history = f"sort_array(collect_list(struct(invoice_month, {', '.join(_TERMS)})))"
+    totals = months.groupBy(*ACCOUNT).agg(
+        *_named(return_lines="sum(return_lines)", total_qty=f"cast(sum(sold_qty) AS {MONEY_TOTAL})"),
+        *sums_of_totals(*_AMOUNTS),
+        *_named(**_IMPLIED, months=history),
     )
-    month = month_start("invoice_date").alias("invoice_month")
-    return _with_rates(lines.groupBy(month, *ACCOUNT).agg(*map(F.expr, measures)), RATES)
+    return _with_rates(totals, _OVERALL_RATES)
 
 
 def keep_main_accounts(profiles: DataFrame) -> DataFrame:
@@ -74,25 +88,41 @@ def keep_main_accounts(profiles: DataFrame) -> DataFrame:
     return ranked.where("_place = 1").drop("_place")
 
 
-def deviation_from_peers(months: DataFrame, accounts: DataFrame) -> DataFrame:
-    """For each of ``accounts`` with monthly rows, ``avg_deviation_<rate>`` for the four rates.
+def add_peer_deviations(
+    accounts: DataFrame, peers: DataFrame, rates: Iterable[str] = tuple(RATES)
+) -> DataFrame:
+    """Replace the ``months`` of ``accounts``, which are among ``peers``, by ``avg_deviation_<rate>``.
 
-    It is the mean, over the account's months, of its rate minus the rate of all these accounts
-    pooled in its category. Comparing month by month takes the season out of the gap.
+    It is the mean, over the account's months, of its rate minus the rate of all peers pooled in
+    its category. Comparing month by month takes the season out of the gap. Gaps are added in
+    calendar order, so equal histories give exactly equal results, which percentile cuts need.
     """
-    pool = ["invoice_month", "product_category"]
-    terms = list(dict.fromkeys(term for pair in RATES.values() for term in pair))
-    own = months.select("invoice_month", *ACCOUNT, *terms, *RATES)
-    own = materialize(join_on(own, accounts.select(*ACCOUNT), ACCOUNT, "left_semi"))
-    pooled = _with_rates(own.groupBy(*pool).agg(*sums(*terms)), RATES)
-    pooled = pooled.selectExpr(*pool, *(f"{rate} AS pooled_{rate}" for rate in RATES))
-    # Each account has one gap per month. Adding them in sorted order gives accounts with equal
-    # histories exactly equal results, which later percentile cuts must treat as ties.
-    gaps = (f"sort_array(collect_list({rate} - pooled_{rate})) AS {rate}" for rate in RATES)
-    per_account = lookup(own, pooled, pool, "inner").groupBy(*ACCOUNT).agg(*map(F.expr, gaps))
-    mean = "try_divide(aggregate({0}, 0D, (total, gap) -> total + gap), size({0}))"
-    means = (denoised(mean.format(rate)).alias(f"avg_deviation_{rate}") for rate in RATES)
-    return per_account.select(*ACCOUNT, *means)
+    rates = list(rates)
+    history = peers.selectExpr("product_category", "inline(months)")
+    pooled = history.groupBy("product_category", "invoice_month").agg(*sums(*_TERMS))
+    # A month is wrapped in a struct because it may be null, which a map's key may not.
+    entry = f"struct(struct(invoice_month), struct({', '.join(rates)}))"
+    calendar = F.expr(f"map_from_entries(collect_list({entry})) AS _pooled")
+    calendars = _with_rates(pooled, rates).groupBy("product_category").agg(calendar)
+
+    def mean_gap(rate: str) -> Column:
+        own = percent_sql(*(f"month.{term}" for term in RATES[rate]))
+        gap = f"{own} - _pooled[named_struct('invoice_month', month.invoice_month)].{rate}"
+        gaps = f"array_compact(transform(months, month -> {gap}))"
+        return denoised(f"try_divide(aggregate({gaps}, 0D, (sum, gap) -> sum + gap), size({gaps}))")
+
+    compared = lookup(accounts, calendars, ["product_category"], "inner")
+    deviations = {f"avg_deviation_{rate}": mean_gap(rate) for rate in rates}
+    return compared.withColumns(deviations).drop("months", "_pooled")
+
+
+def _monthly_subtotals(lines: DataFrame, **also: str) -> DataFrame:
+    month = month_start("invoice_date").alias("invoice_month")
+    return lines.groupBy(month, *ACCOUNT).agg(*_named(**_MONTHLY, **also))
+
+
+def _named(**measures: str) -> list[Column]:
+    return [F.expr(f"{measure} AS {column}") for column, measure in measures.items()]
 
 
 def _with_rates(totals: DataFrame, rates: Iterable[str]) -> DataFrame:

@@ -64,10 +64,11 @@ def quantile_grid(
     by: Sequence[str] = (),
     levels: Sequence[int] = GRID_LEVELS,
     accuracy: int | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The ladder ``p5`` ... ``p95`` of weighted values, per metric and ``by``."""
-    points = percentiles(levels)
-    return quantiles(values, ["metric", *by], points, weight="weight", accuracy=accuracy)
+    keys, points = ["metric", *by], percentiles(levels)
+    return quantiles(values, keys, points, weight="weight", accuracy=accuracy, cells=cells)
 
 
 def snap_to_grid(
@@ -103,10 +104,12 @@ def benchmark_table(
     good: Target = GOOD_TARGET,
     levels: Sequence[int] = GRID_LEVELS,
     accuracy: int | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """``bad_benchmark`` and ``good_benchmark`` per cohort, order type and metric.
 
-    ``values`` holds ``cohort``, ``order_type``, ``metric``, ``value`` and ``weight``.
+    ``values`` holds ``cohort``, ``order_type``, ``metric``, ``value`` and ``weight``, and ``cells``
+    is their histogram by metric and order type, if the caller has it.
 
     Moving values to their nearest step keeps their order, so the step nearest to a percentile is
     that percentile of the steps. Each cohort therefore needs only its weight on each step, which
@@ -115,7 +118,9 @@ def benchmark_table(
     bad.require_on(levels)
     good.require_on(levels)
     values = values.where("order_type IS NOT NULL")
-    grid = quantile_grid(values, ["order_type"], levels, accuracy).drop("total_weight")
+    if cells is not None:
+        cells = cells.where("order_type IS NOT NULL")
+    grid = quantile_grid(values, ["order_type"], levels, accuracy, cells).drop("total_weight")
     group = ["cohort", "order_type", "metric"]
     on_steps = lookup(values, grid, ["metric", "order_type"], "inner").groupBy(
         *group, _nearest_step("value", levels).alias("step")

@@ -20,9 +20,12 @@ CHANNEL = "distribution_channel"
 _DOMINANT = f"min(struct(-record_count, {CHANNEL})).{CHANNEL} AS dominant_channel"
 
 
-def count_channels(lines: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
-    """``record_count`` and the aggregates in ``also`` per customer, product type and channel."""
-    return lines.groupBy(*CUSTOMER_PRODUCT, CHANNEL).agg(F.expr("count(*) AS record_count"), *also)
+def count_channels(
+    lines: DataFrame, also: Sequence[Column] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """``record_count`` and the aggregates ``also`` per customer, product type, channel and ``by``."""
+    groups = lines.groupBy(*CUSTOMER_PRODUCT, CHANNEL, *by)
+    return groups.agg(F.expr("count(*) AS record_count"), *also)
 
 
 def find_conflicts(counts: DataFrame) -> DataFrame:

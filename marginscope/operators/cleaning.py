@@ -90,9 +90,11 @@ def label_flags(
     return df.withColumns({flag: flag_label(flag, *labels[flag]) for flag in present})
 
 
-def fill_unknown(df: DataFrame, placeholder: str = "UNKNOWN") -> DataFrame:
-    """Fill the nulls of all text columns, leaving other columns alone."""
-    return df.fillna(placeholder)
+def fill_unknown(
+    df: DataFrame, placeholder: str = "UNKNOWN", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Fill the nulls of all text columns, or of those among ``columns``, leaving others alone."""
+    return df.fillna(placeholder, None if columns is None else list(map(name, columns)))
 
 
 def fill_by_suffix(df: DataFrame, fills: Mapping[str, int | float | str]) -> DataFrame:

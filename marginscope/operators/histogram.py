@@ -35,6 +35,12 @@ def summarize(rows: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     return rows.groupBy(*by).agg(*map(F.expr, measures))
 
 
+def merge(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Ranges from :func:`summarize` put together by fewer columns."""
+    measures = ["sum(_mass) _mass", "sum(_rows) _rows", "min(_low) _low", "max(_high) _high"]
+    return ranges.groupBy(*by).agg(*map(F.expr, measures))
+
+
 def members(rows: DataFrame, ranges: Lookup) -> DataFrame:
     """The rows that lie in one of the ``ranges``, with that range's columns."""
     return ranges.onto(rows, "inner").where("_value BETWEEN _low AND _high")

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
 
 from marginscope.functions.sqltext import name, names
 from marginscope.session import broadcast_limit, shuffle_partitions
-from marginscope.sources.scratch import materialize
+from marginscope.sources.scratch import materialize, materialize_measuring
+
+# What a broadcast hash table spends on a row beside its fields: lengths, null bits, a link to the
+# next row, and up to four slots of 16 bytes.
+_ROW_OVERHEAD = 96
+
+MAX_CONSTANT_ROWS = 100
+
+# A stream's hot keys cannot be known beforehand, so each of its keys is split this many ways.
+STREAM_SALTS = 8
 
 
 class Lookup:
@@ -24,27 +33,48 @@ class Lookup:
         if not keys:
             raise ValueError("A lookup needs at least one key column")
         self.keys = list(keys)
-        self.table = materialize(table)
-        row_bytes = " + ".join(_bytes(name(f.name), f.dataType) for f in self.table.schema)
-        self.rows, size = self.table.selectExpr("count(*)", f"sum({row_bytes})").first()
+        fields = [*table.schema, *(table.schema[key] for key in keys)]
+        overhead = _ROW_OVERHEAD + 8 * len(keys)
+        row_bytes = " + ".join([f"{overhead}L", *(_bytes(name(f.name), f.dataType) for f in fields)])
+        self.table, (self.rows, size) = materialize_measuring(table, "count(1)", f"sum({row_bytes})")
         self.broadcasts = (size or 0) <= broadcast_limit(table.sparkSession)
 
     def onto(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``facts`` with the table's other columns. A null key matches a null key.
 
-        ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A stream is never salted:
-        its source already bounds how many rows a batch can bring to one task.
+        ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         """
         if self.broadcasts:
             return join_on(facts, F.broadcast(self.table), self.keys, how)
-        if facts.isStreaming:
-            return join_on(facts, self.table, self.keys, how)
         return _salted_join(facts, self.table, self.keys, how)
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``table`` onto ``facts`` through a :class:`Lookup` that is used only once."""
-    return Lookup(table, keys).onto(facts, how)
+    """Join ``table`` onto ``facts`` through a :class:`Lookup` that is used only once.
+
+    Without ``keys``, the table is one row of figures that every fact gets.
+    """
+    return Lookup(table, keys).onto(facts, how) if keys else with_constants(facts, table)
+
+
+def with_constants(facts: DataFrame, table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """A left lookup in a table that is tiny by construction, such as one row for each mode.
+
+    Its values become literals, so nothing is stored, measured or joined.
+    """
+    limit = MAX_CONSTANT_ROWS if keys else 1
+    rows = table.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"A table of constants may have {limit} rows here; use a Lookup")
+    values = {f.name: F.lit(None).cast(f.dataType) for f in table.schema if f.name not in keys}
+    for row in rows:
+        applies = F.lit(True)
+        for key in keys:
+            applies &= F.col(name(key)).eqNullSafe(row[key])
+        for column, earlier in values.items():
+            constant = F.lit(row[column]).cast(table.schema[column].dataType)
+            values[column] = F.when(applies, constant).otherwise(earlier)
+    return facts.withColumns(values)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,14 +88,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = None if facts.isStreaming else F.broadcast(_hot_keys(facts, keys))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        if hot is None:
+            return rows.withColumn("_salts", F.lit(STREAM_SALTS))
+        return join_on(rows, hot, keys)
+
     # The salt depends on a row's content and partition but not on row order, so a retried task
     # sends each row to the same place again. The partition separates exact copies of a row.
     content = names(f.name for f in facts.schema if isinstance(f.dataType, AtomicType))
-    salted = join_on(facts, hot, keys).withColumn(
+    salted = with_salts(facts).withColumn(
         "_salt", F.expr(f"nvl(pmod(xxhash64(spark_partition_id(), {content}), _salts), 0)")
     )
-    copies = join_on(table, hot, keys).withColumn(
+    copies = with_salts(table).withColumn(
         "_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))")
     )
     joined = join_on(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how)
@@ -77,9 +113,11 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
     Pieces must be this small because the shuffle's hash will put several into one partition.
     """
-    sizes = materialize(facts.groupBy(*keys).agg(F.expr("count(*) AS _rows")))
-    total = sizes.agg(F.sum("_rows")).first()[0] or 0
-    share = total // (8 * shuffle_partitions(facts.sparkSession)) + 1
+    most, seen = 8 * shuffle_partitions(facts.sparkSession), Observation()
+    per_key = facts.groupBy(*map(name, keys)).agg(F.expr("count(*) AS _rows"))
+    counted = per_key.observe(seen, F.expr("sum(_rows) AS total"))
+    sizes = materialize(counted.orderBy(F.desc("_rows")).limit(most))
+    share = 1 if sizes.isEmpty() else seen.get["total"] // most + 1
     salts = F.expr(f"ceil(_rows / {share}) AS _salts")
     return sizes.where(f"_rows > {share}").select(*keys, salts)
 

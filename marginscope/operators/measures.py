@@ -36,12 +36,16 @@ def add_unit_ratios(
     return lines.withColumns(ratios)
 
 
+def add_metrics(lines: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Add the composite costs and ratios behind ``metrics``, needing no other amounts."""
+    bases = set(map(base_of, metrics))
+    composites = {total: parts for total, parts in COMPOSITE_COSTS.items() if total in bases}
+    return add_unit_ratios(add_composite_costs(lines, composites), metrics)
+
+
 def with_metrics(
     lines: DataFrame, keep: Sequence[str], metrics: Sequence[str] = METRICS
 ) -> DataFrame:
     """The ``keep`` columns of each invoice line, followed by its ``metrics`` as doubles."""
-    bases = set(map(base_of, metrics))
-    composites = {total: parts for total, parts in COMPOSITE_COSTS.items() if total in bases}
-    derived = add_unit_ratios(add_composite_costs(lines, composites), metrics)
     doubles = (f"double({name(metric)}) AS {name(metric)}" for metric in metrics)
-    return derived.selectExpr(*map(name, keep), *doubles)
+    return add_metrics(lines, metrics).selectExpr(*map(name, keep), *doubles)

@@ -63,13 +63,14 @@ def trim_metrics(
     metrics: Sequence[str],
     fences: Fences = IQR_FENCES,
     accuracy: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`trim_values` for a table with one column per metric, of which ``ids`` are kept.
 
     The fences are joined once per line rather than once per value, which matters when there are
-    many metrics and the result is read several times.
+    many metrics and the result is read several times. ``sizes`` are the groups' row counts, if known.
     """
-    marks = column_quantiles(lines, by, metrics, fences.points, accuracy=accuracy)
+    marks = column_quantiles(lines, by, metrics, fences.points, accuracy=accuracy, sizes=sizes)
     lowers, uppers = zip(*(fences.bounds(f"{metric}_") for metric in metrics))
     bounds = marks.selectExpr(
         *map(name, by), f"array({', '.join(lowers)}) _lower", f"array({', '.join(uppers)}) _upper"

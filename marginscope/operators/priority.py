@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from marginscope.columns import ACCOUNT
-from marginscope.functions.sqltext import text
+from marginscope.functions.sqltext import name, text
 from marginscope.operators import scoring
-from marginscope.operators.joins import join_on, lookup
+from marginscope.operators.accounts import add_peer_deviations
+from marginscope.operators.joins import with_constants
 from marginscope.operators.quantiles import column_quantiles, percentiles
 from marginscope.sources.scratch import materialize
 
@@ -44,8 +44,12 @@ MIN_REVENUE = 1000
 FINAL_GATE = 30
 PEER_SHARE = 0.6
 
-_CATEGORY = ("mode", "product_category")
-_CASE = (*ACCOUNT, "net_revenue", "rate", "cost")
+CASE = (*ACCOUNT, "net_revenue", "rate", "cost")
+SCORES = ("z_rate", "z_cost", "composite_score")
+
+_CATEGORY = ("product_category",)
+_IS_TYPICAL = "rate BETWEEN rate_p1 AND rate_p99 AND cost BETWEEN cost_p1 AND cost_p99"
+_IS_EXTREME = "cost > cost_p99"
 
 
 class Candidates(NamedTuple):
@@ -67,50 +71,71 @@ def find_candidates(accounts: DataFrame, modes: Sequence[str] = tuple(MODES)) ->
 
     Typical accounts have both within the mode's p1 to p99. Extreme ones cost more than p99.
     """
-    eligible = materialize(_eligible(accounts, modes))
-    bounds = column_quantiles(eligible, ["mode"], ["rate", "cost"], percentiles([1, 99]))
-    bounded = lookup(eligible, bounds, ["mode"], "inner")
-    is_typical = "rate BETWEEN rate_p1 AND rate_p99 AND cost BETWEEN cost_p1 AND cost_p99"
-    return Candidates(
-        typical=bounded.where(is_typical).select("mode", *_CASE),
-        extreme=bounded.where("cost > cost_p99").select("mode", *_CASE, "cost_p99"),
-    )
+    bounded = _with_bounds(_eligible(accounts, modes), ["mode"])
+    extreme = bounded.where(_IS_EXTREME).select("mode", *CASE, "cost_p99")
+    return Candidates(bounded.where(_IS_TYPICAL), extreme)
 
 
-def score_candidates(typical: DataFrame) -> DataFrame:
-    """Add ``z_rate`` and ``z_cost`` within the product category, and their ``composite_score``."""
-    scored = scoring.add_zscores(typical, _CATEGORY, {"z_rate": "rate", "z_cost": "cost"})
-    return scoring.add_composite_score(scored, ["mode"], "z_rate", "z_cost")
+def score_candidates(
+    typical: DataFrame,
+    peers: Sequence[str] = _CATEGORY,
+    apart: Sequence[str] = (),
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """Add ``z_rate`` and ``z_cost`` among ``peers``, and their ``composite_score``.
+
+    Rows that differ in the columns ``apart`` are scored as if they were separate tables. The
+    peer group's aggregates in ``also`` are added too.
+    """
+    zscores = {"z_rate": "rate", "z_cost": "cost"}
+    scored = scoring.add_zscores(typical, [*apart, *peers], zscores, also)
+    return scoring.add_composite_score(scored, apart, *zscores)
 
 
-def select_cases(scored: DataFrame, deviations: DataFrame, mode: str) -> DataFrame:
-    """The scored accounts of one mode that pass three filters.
+def select_cases(typical: DataFrame, peers: DataFrame, mode: str) -> DataFrame:
+    """The typical accounts of one mode that pass three filters.
 
     They reach their category's gate on the composite score; they are not in the lowest 30% of
-    those once their monthly deviations from peers are multiplied in; and both their rate and
-    cost reach 60% of the category's revenue-weighted mean.
+    those once their monthly deviations from ``peers`` are multiplied in; and both their rate and
+    cost reach 60% of the category's revenue-weighted mean. Both tables carry their ``months``, and
+    deviations are worked out only for the accounts that pass the gate.
     """
     settings = mode_named(mode)
-    scored = materialize(scored.where(F.col("mode") == mode))
+    means = {"peer_rate": "rate", "peer_cost": "cost"}
+    scored = score_candidates(typical, also=scoring.weighted_means(means, weight="net_revenue"))
     leading = scoring.keep_top_percentile(scored, _CATEGORY, "composite_score", settings.gate)
+    leading = materialize(add_peer_deviations(leading, peers, settings.deviations))
 
     gaps = {f"z_{rate}": f"avg_deviation_{rate}" for rate in settings.deviations}
-    leading = join_on(leading, deviations.select(*ACCOUNT, *gaps.values()), ACCOUNT)
-    leading = materialize(leading.fillna(0.0, list(gaps.values())))
-    ranked = scoring.add_zscores(leading, _CATEGORY, gaps).withColumn(
-        "final_score", scoring.multiplicative_score(["z_rate", "z_cost", *gaps])
-    )
-    cases = scoring.keep_top_percentile(ranked, ["mode"], "final_score", FINAL_GATE)
-
-    means = {"peer_rate": "rate", "peer_cost": "cost"}
-    peers = scoring.weighted_means(scored, _CATEGORY, means, weight="net_revenue")
+    ranked = scoring.add_zscores(leading.fillna(0.0, list(gaps.values())), _CATEGORY, gaps)
+    final_score = scoring.multiplicative_score(["z_rate", "z_cost", *gaps])
     return (
-        lookup(cases, peers, _CATEGORY, "inner")
+        ranked.withColumn("final_score", final_score)
+        .transform(scoring.keep_top_percentile, [], "final_score", FINAL_GATE)
         .where(f"rate >= {PEER_SHARE}D * peer_rate AND cost >= {PEER_SHARE}D * peer_cost")
-        .select(*_CASE, "composite_score", "final_score", *means)
+        .select(*CASE, "composite_score", "final_score", *means)
     )
 
 
+def tag_priorities(totals: DataFrame, peers: Sequence[str] = (), gate: int = 90) -> DataFrame:
+    """Every row of a table of ``rate`` and ``cost``, with the :data:`SCORES` and a ``priority``.
+
+    It is ``High-Priority`` if the cost is above p99, or if the score reaches the ``gate``
+    percentile of its ``peers``, and ``Regular`` otherwise. Only typical rows have scores.
+    """
+    bounded = _with_bounds(totals, [])
+    scored = score_candidates(bounded.where(_IS_TYPICAL), peers)
+    gated = scoring.mark_top_percentile(scored, peers, "composite_score", gate, "_leads")
+    everything = gated.unionByName(bounded.where(f"NOT ({_IS_TYPICAL})"), allowMissingColumns=True)
+    priority = f"if(_leads OR {_IS_EXTREME}, 'High-Priority', 'Regular') AS priority"
+    return everything.selectExpr(*map(name, totals.columns), *SCORES, priority)
+
+
+def _with_bounds(eligible: DataFrame, modes: Sequence[str]) -> DataFrame:
+    bounds = column_quantiles(eligible, modes, ["rate", "cost"], percentiles([1, 99]))
+    return with_constants(eligible, bounds, modes)
+
+
 def _eligible(accounts: DataFrame, modes: Sequence[str]) -> DataFrame:
     views = []
     for mode in modes:
@@ -120,5 +145,5 @@ def _eligible(accounts: DataFrame, modes: Sequence[str]) -> DataFrame:
             f" double(-{settings.cost}) AS cost, {settings.condition} AS qualifies)"
         )
     large_enough = accounts.where(f"net_revenue >= {MIN_REVENUE}")
-    by_mode = large_enough.selectExpr(*ACCOUNT, "net_revenue", f"inline(array({', '.join(views)}))")
+    by_mode = large_enough.selectExpr("*", f"inline(array({', '.join(views)}))")
     return by_mode.where("qualifies AND rate IS NOT NULL AND cost IS NOT NULL").drop("qualifies")

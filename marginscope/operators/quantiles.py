@@ -16,8 +16,9 @@ tens of thousands of values, which is often all that the task saw.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +38,23 @@ MEDIAN: Points = {"median": Fraction(1, 2)}
 FINE_ACCURACY = 10_000
 
 
+class Expansion(NamedTuple):
+    """A step that widens or multiplies rows, and the key columns that it leaves as they are."""
+
+    keys: Sequence[str]
+    apply: Callable[[DataFrame], DataFrame]
+
+
 def percentiles(levels: Iterable[int]) -> Points:
     """Points named like ``p25`` for whole percentages."""
     return {f"p{level}": Fraction(level, 100) for level in levels}
 
 
+def value_cells(values: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """The histogram that :func:`quantiles` starts from, in which each value has a ``_mass`` of 1."""
+    return histogram.summarize(_in_cells(values, keys, value, None, histogram.FINE), [*keys, "_cell"])
+
+
 def quantiles(
     values: DataFrame,
     keys: Sequence[str],
@@ -49,23 +62,24 @@ def quantiles(
     value: str = "value",
     weight: str | None = None,
     accuracy: int | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with non-null values: ``keys``, ``total_weight`` and the points.
 
     ``weight`` names a column of positive whole numbers; a value of weight w counts like w copies.
     ``values`` is read about twice, so it should be cheap to recompute. Exact results take another
     pass for each thousandfold growth of a group. With an ``accuracy`` they do not, and are off by
-    at most ``total_weight / accuracy`` ranks.
+    at most ``total_weight / accuracy`` ranks. A caller that already has :func:`value_cells` by
+    these or finer keys, with ``_mass`` weighted, passes them as ``cells`` to save the first pass.
     """
     _check(keys, points)
-    rows = values.where(f"{name(value)} IS NOT NULL").selectExpr(
-        *map(name, keys), f"{name(value)} AS _value", f"{name(weight) if weight else 1} AS _weight"
-    )
     # Coarse cells make a smaller histogram, but with many points they would cover most values.
-    rows = histogram.with_cells(rows, histogram.COARSE if len(points) <= 2 else histogram.FINE)
+    resolution = histogram.COARSE if len(points) <= 2 and cells is None else histogram.FINE
+    rows, place = _in_cells(values, keys, value, weight, resolution), [*keys, "_cell"]
+    cells = histogram.summarize(rows, place) if cells is None else histogram.merge(cells, place)
     # The low end of a settled range is already the answer, however many rows the range has.
     is_settled = "_low = _high" + (f" OR _mass <= total_weight DIV {accuracy}" if accuracy else "")
-    ranges = _narrow_down(rows, keys, points, is_settled)
+    ranges = _narrow_down(rows, cells, keys, points, is_settled)
 
     shared = [*map(name, keys), "_below", "total_weight"]
     settled = ranges.table.where(is_settled).selectExpr(*shared, "_low", "_mass")
@@ -83,25 +97,70 @@ def column_quantiles(
     points: Points,
     also: Sequence[Column] = (),
     accuracy: int | None = None,
+    sizes: DataFrame | None = None,
+    expansion: Expansion | None = None,
 ) -> DataFrame:
     """One row per group: ``keys``, the aggregates in ``also``, and ``<column>_<point>``.
 
-    This is the form for wide tables with many groups; the columns must share one type. Groups
-    are counted first. Those that prove small are sorted in memory, after the same shuffle that
-    computes ``also``, and only the rest go through :func:`quantiles`.
+    This is the form for wide tables with many groups; the columns must share one type. Without
+    ``keys``, all rows are one group. With an ``accuracy``, every group goes through
+    :func:`quantiles`. Exact results are the same either way, so groups that prove small are sorted
+    in memory instead, after the same shuffle that computes ``also``.
+
+    ``sizes`` saves counting the groups, if the caller has their keys and ``count``. An
+    ``expansion`` is applied to the rows first, but for small groups only after their shuffle.
     """
+    shared_keys, expand = expansion or Expansion(keys, lambda rows: rows)
+    if not keys:
+        table, late = df.withColumn("_whole", F.lit(0)), Expansion([], expand)
+        whole = column_quantiles(table, ["_whole"], columns, points, also, accuracy, None, late)
+        return whole.drop("_whole")
     _check(keys, points)
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        # Collecting before the shuffle would not shrink it, so the rows are sent as they are.
+        together = rows.repartition(*shared_keys) if shared_keys else rows
+        return _of_small_groups(expand(together), keys, columns, points, also)
+
+    def of_large(select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = _hashed(expand(select(df)), keys)
+        listing = rows if also or sizes is None else _hashed(select(sizes), keys)
+        return _of_large_groups(rows, listing, keys, columns, points, also, accuracy)
+
+    if accuracy or (not shared_keys and df.count() > small_group_rows(df.sparkSession)):
+        return of_large(lambda rows: rows)
+    if not shared_keys:
+        return of_small(df)
     # Counting by a hash of the keys keeps this shuffle narrow. A collision can only make a group
     # look larger than it is, which costs time but changes no result.
-    hashed = df.withColumn("_hash", F.expr(f"xxhash64({names(keys)})"))
-    sizes = hashed.groupBy("_hash").count()
-    large = Lookup(sizes.where(f"count > {small_group_rows(df.sparkSession)}"), ["_hash"])
-    if not large.rows:
-        return _of_small_groups(df, keys, columns, points, also)
-    in_small, in_large = (large.onto(hashed, how) for how in ("left_anti", "left_semi"))
-    return _of_small_groups(in_small, keys, columns, points, also).unionByName(
-        _of_large_groups(in_large, keys, columns, points, also, accuracy)
+    hashed = _hashed(df, shared_keys)
+    counts = hashed.groupBy("_hash").count() if sizes is None else _hashed(sizes, shared_keys)
+    large = _large_groups(counts)
+    if large is None:
+        return of_small(df)
+    in_large = of_large(lambda rows: large.onto(_hashed(rows, shared_keys), "left_semi"))
+    return of_small(large.onto(hashed, "left_anti")).unionByName(in_large)
+
+
+def _hashed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.withColumn("_hash", F.expr(f"xxhash64({names(keys)})"))
+
+
+def _large_groups(counts: DataFrame) -> Lookup | None:
+    large = counts.where(f"count > {small_group_rows(counts.sparkSession)}").select("_hash").cache()
+    try:
+        return None if large.isEmpty() else Lookup(large, ["_hash"])
+    finally:
+        large.unpersist()
+
+
+def _in_cells(
+    values: DataFrame, keys: Sequence[str], value: str, weight: str | None, resolution: int
+) -> DataFrame:
+    rows = values.where(f"{name(value)} IS NOT NULL").selectExpr(
+        *map(name, keys), f"{name(value)} AS _value", f"{name(weight) if weight else 1} AS _weight"
     )
+    return histogram.with_cells(rows, resolution)
 
 
 def _check(keys: Sequence[str], points: Points) -> None:
@@ -125,21 +184,22 @@ def _of_small_groups(
         for point, share in points.items():
             index = f"(size({ordered}) * {share.numerator}L - 1) DIV {share.denominator}"
             picks[f"{column}_{point}"] = F.expr(f"get({ordered}, int({index}))")
-    # Collecting before the shuffle would not shrink it, so the rows are sent as they are.
-    grouped = df.repartition(*keys).groupBy(*keys).agg(*also, *lists.values())
-    return grouped.withColumns(picks).drop(*lists)
+    return df.groupBy(*keys).agg(*also, *lists.values()).withColumns(picks).drop(*lists)
 
 
 def _of_large_groups(
     df: DataFrame,
+    listing: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
     points: Points,
     also: Sequence[Column],
     accuracy: int | None,
 ) -> DataFrame:
+    """``listing`` names every group, and is what ``also`` is taken over."""
     named = [*keys, "_hash"]
-    groups = materialize(df.groupBy(*named).agg(*also) if also else df.select(*named).distinct())
+    listed = listing.groupBy(*named).agg(*also) if also else listing.select(*named).distinct()
+    groups = materialize(listed)
     # Every value is grouped by its key on every pass, so the hash stands in for long text keys
     # unless two of these groups share one.
     by = ["_hash"] if groups.groupBy("_hash").count().where("count > 1").isEmpty() else list(keys)
@@ -153,14 +213,16 @@ def _of_large_groups(
     return join_on(groups, per_column.groupBy(*by).agg(*map(F.expr, picks)), by).drop("_hash")
 
 
-def _narrow_down(rows: DataFrame, keys: Sequence[str], points: Points, is_settled: str) -> Lookup:
+def _narrow_down(
+    rows: DataFrame, cells: DataFrame, keys: Sequence[str], points: Points, is_settled: str
+) -> Lookup:
     """The ranges that hold the quantiles, each settled or small enough for one task to sort.
 
     ``_below`` is the weight of all values of the group that lie below a range.
     """
     place = [*keys, "_cell"]
     total = f"sum(_mass) OVER ({_frame(keys)} AND UNBOUNDED FOLLOWING) AS total_weight"
-    pieces = histogram.summarize(rows, place).selectExpr("*", "0L AS _below", total)
+    pieces = cells.selectExpr("*", "0L AS _below", total)
     ranges = Lookup(_holding_a_point(pieces, keys, points).drop("_holds"), place)
 
     is_crowded = f"NOT ({is_settled}) AND _rows > {sorted_range_rows(rows.sparkSession)}"

@@ -43,7 +43,7 @@ def replicate_by_weight(df: DataFrame, weight: str = "weight") -> DataFrame:
 
 
 def code_list(df: DataFrame, column: str) -> list:
-    """The sorted non-null values of a column whose values are to become columns or dimensions.
+    """The sorted non-null values of a column whose values are to become columns.
 
     As for Spark's own pivot, more than ``spark.sql.pivotMaxValues`` of them is an error.
     """

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.sqltext import name
+from marginscope.functions.sqltext import name, text
+from marginscope.operators.joins import join_on, lookup
 from marginscope.operators.reshape import code_list
+from marginscope.session import shuffle_partitions
 from marginscope.sources.scratch import materialize
 
 
@@ -28,22 +30,31 @@ def reason_shares(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The share is null for a group that returned nothing.
     """
-    groups, reasons = _quantities(lines, keys)
-    rows = groups.withColumn("reason", F.explode(F.lit(reasons).cast("array<string>")))
-    return rows.selectExpr(
+    pairs = materialize(returned_by_reason(lines, keys))
+    totals = pairs.groupBy(*keys).agg(F.expr("sum(returned_quantity) AS _total"))
+    # Groups are dealt into slots and the reasons copied into each, so neither side need be small.
+    slots = shuffle_partitions(lines.sparkSession)
+    dealt = totals.withColumn("_slot", F.pmod(F.hash(*map(name, keys)), slots))
+    reasons = pairs.select("reason").distinct()
+    copied = reasons.selectExpr("reason", f"explode(sequence(0, {slots - 1})) AS _slot")
+    return join_on(lookup(dealt, copied, ["_slot"], "inner"), pairs, [*keys, "reason"]).selectExpr(
         *map(name, keys),
         "reason",
-        "nvl(_quantities[reason], 0) AS returned_quantity",
-        f"{_share('_quantities[reason]')} AS share",
+        "nvl(returned_quantity, 0) AS returned_quantity",
+        f"{_share('returned_quantity')} AS share",
     )
 
 
 def reason_shares_wide(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`reason_shares` as one row per group, with one share column per reason."""
-    groups, reasons = _quantities(lines, keys)
-    listed = groups.withColumn("_reasons", F.lit(reasons).cast("array<string>"))
-    shares = (f"{_share(f'_quantities[_reasons[{i}]]')} {name(r)}" for i, r in enumerate(reasons))
-    return listed.selectExpr(*map(name, keys), *shares)
+    pairs = materialize(returned_by_reason(lines, keys))
+    reasons = code_list(pairs, "reason")
+    groups = pairs.groupBy(*keys).agg(
+        F.expr("map_from_entries(collect_list(struct(reason, returned_quantity))) AS _quantities"),
+        F.expr("sum(returned_quantity) AS _total"),
+    )
+    shares = (f"{_share(f'_quantities[{text(reason)}]')} AS {name(reason)}" for reason in reasons)
+    return groups.selectExpr(*map(name, keys), *shares)
 
 
 def leading_reason(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,16 +65,5 @@ def leading_reason(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _quantities(lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Each group's quantities by reason, and the list of reasons, whose length bounds them."""
-    pairs = materialize(returned_by_reason(lines, keys))
-    reasons = code_list(pairs, "reason")
-    groups = pairs.groupBy(*keys).agg(
-        F.expr("map_from_entries(collect_list(struct(reason, returned_quantity))) AS _quantities"),
-        F.expr("sum(returned_quantity) AS _total"),
-    )
-    return groups, reasons
-
-
 def _share(quantity: str) -> str:
     return f"abs(try_divide(double(nvl({quantity}, 0)), double(_total)))"

@@ -1,7 +1,7 @@
 """Scoring rows against their group.
 
 Group statistics are aggregated and joined back rather than taken over a window, which would move
-a whole group into one task.
+a whole group into one task. Without grouping columns, the whole table is the group.
 """
 
 from __future__ import annotations
@@ -17,21 +17,24 @@ from marginscope.operators.joins import lookup
 from marginscope.operators.quantiles import column_quantiles, percentiles
 
 
-def add_zscores(df: DataFrame, by: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
+def add_zscores(
+    df: DataFrame, by: Sequence[str], scores: Mapping[str, str], also: Sequence[Column] = ()
+) -> DataFrame:
     """Add ``scores`` (new name to source column) in sample standard deviations from the mean.
 
-    A null value scores 0, and so does every row of a group whose values are all equal.
+    A null value scores 0, and so does every row of a group whose values are all equal. The group's
+    aggregates in ``also`` come from the same pass and are added too.
     """
-    statistics, columns = [], []
+    statistics, columns = {}, {}
     for i, (score, source) in enumerate(scores.items()):
         value = name(source)
-        statistics.append(f"avg({value}) AS _mean_{i}")
-        spread = f"if(max({value}) - min({value}) > {NOISE}D, stddev_samp({value}), NULL)"
-        statistics.append(f"{spread} AS _spread_{i}")
-        deviations = f"try_divide({value} - _mean_{i}, _spread_{i})"
-        columns.append(denoised(f"nvl({deviations}, 0)").alias(score))
-    per_group = df.groupBy(*by).agg(*map(F.expr, statistics))
-    return lookup(df, per_group, by, "inner").select(*df.columns, *columns)
+        varies = f"max({value}) - min({value}) > {NOISE}D"
+        statistics[f"_mean_{i}"] = f"avg({value})"
+        statistics[f"_spread_{i}"] = f"if({varies}, stddev_samp({value}), NULL)"
+        columns[score] = denoised(f"nvl(try_divide({value} - _mean_{i}, _spread_{i}), 0)")
+    named = (F.expr(f"{statistic} AS {column}") for column, statistic in statistics.items())
+    per_group = df.groupBy(*by).agg(*also, *named)
+    return lookup(df, per_group, by, "inner").withColumns(columns).drop(*statistics)
 
 
 def add_composite_score(df: DataFrame, by: Sequence[str], first: str, second: str) -> DataFrame:
@@ -52,24 +55,28 @@ def multiplicative_score(zscores: Sequence[str]) -> Column:
     return F.expr(" * ".join(f"(1 + {name(zscore)})" for zscore in zscores))
 
 
-def keep_top_percentile(df: DataFrame, by: Sequence[str], score: str, level: int) -> DataFrame:
-    """The rows whose score reaches the given percentile of their group, ties included.
+def mark_top_percentile(
+    df: DataFrame, by: Sequence[str], score: str, level: int, mark: str
+) -> DataFrame:
+    """Add ``mark``: whether the score reaches the given percentile of its group, ties included.
 
     Scores that are equal on paper can differ in their last bits, as those of two accounts that
     mirror each other do. They count as tied.
     """
     gates = column_quantiles(df, by, [score], percentiles([level])).toDF(*by, "_gate")
-    reaches_gate = f"{name(score)} >= _gate - {NOISE}D"
-    return lookup(df, gates, by, "inner").where(reaches_gate).drop("_gate")
+    reaches_gate = F.expr(f"{name(score)} >= _gate - {NOISE}D")
+    return lookup(df, gates, by, "inner").withColumn(mark, reaches_gate).drop("_gate")
 
 
-def weighted_means(
-    df: DataFrame, by: Sequence[str], means: Mapping[str, str], weight: str
-) -> DataFrame:
-    """One row per group with the weighted ``means`` (new name to source column)."""
+def keep_top_percentile(df: DataFrame, by: Sequence[str], score: str, level: int) -> DataFrame:
+    """The rows that :func:`mark_top_percentile` marks."""
+    return mark_top_percentile(df, by, score, level, "_marked").where("_marked").drop("_marked")
+
+
+def weighted_means(means: Mapping[str, str], weight: str) -> list[Column]:
+    """Aggregates for the weighted ``means`` (new name to source column)."""
     w = name(weight)
-    columns = (
-        f"try_divide(sum({name(source)} * double({w})), double(sum({w}))) AS {name(mean)}"
+    return [
+        F.expr(f"try_divide(sum({name(source)} * double({w})), double(sum({w}))) AS {name(mean)}")
         for mean, source in means.items()
-    )
-    return df.groupBy(*by).agg(*map(F.expr, columns))
+    ]

@@ -14,7 +14,7 @@ from marginscope.functions.numeric import denoised
 from marginscope.functions.sqltext import name, text
 from marginscope.metrics import is_ratio
 from marginscope.operators.cleaning import label_flags
-from marginscope.operators.quantiles import MEDIAN, column_quantiles
+from marginscope.operators.quantiles import MEDIAN, Expansion, column_quantiles
 from marginscope.operators.running import running_totals
 from marginscope.sources.scratch import materialize
 
@@ -56,24 +56,33 @@ def metric_statistics(
     statistics: Sequence[str] = ("median",),
     also: Sequence[Column] = (),
     accuracy: int | None = None,
+    expansion: Expansion | None = None,
 ) -> DataFrame:
     """Per group: ``<metric>_<statistic>``, ``<metric>_sum`` unless it is a ratio, and ``also``.
 
     Statistics are taken over doubles and sums in the column's own type. The median is an observed
     value, exact unless an ``accuracy`` is given. Names outside :data:`STATISTICS` are ignored.
+    Without ``keys`` all lines are one group. An ``expansion`` derives metrics or further keys as
+    late as possible, so that fewer and narrower rows are shuffled.
     """
     wanted = [statistic for statistic in statistics if statistic in STATISTICS]
     exact = {metric: f"_exact_{i}" for i, metric in enumerate(metrics) if not is_ratio(metric)}
-    values = lines.withColumns(
-        {copy: F.expr(name(metric)) for metric, copy in exact.items()}
-        | {metric: F.expr(f"double({name(metric)})") for metric in metrics}
-    )
+    shared_keys, derive = expansion or Expansion(keys, lambda rows: rows)
+
+    def values(rows: DataFrame) -> DataFrame:
+        return derive(rows).withColumns(
+            {copy: F.expr(name(metric)) for metric, copy in exact.items()}
+            | {metric: F.expr(f"double({name(metric)})") for metric in metrics}
+        )
+
     aggregates = [_statistic(m, s) for m in metrics for s in wanted if s != "median"]
     aggregates += [F.expr(f"sum({copy}) AS {name(m + '_sum')}") for m, copy in exact.items()]
+    aggregates += also
     if "median" in wanted:
-        grouped = column_quantiles(values, keys, metrics, MEDIAN, [*aggregates, *also], accuracy)
+        late = Expansion(shared_keys, values)
+        grouped = column_quantiles(lines, keys, metrics, MEDIAN, aggregates, accuracy, None, late)
     else:
-        grouped = values.groupBy(*keys).agg(*aggregates, *also)
+        grouped = values(lines).groupBy(*keys).agg(*aggregates)
     leading = [*keys, *(f"{metric}_{statistic}" for metric in metrics for statistic in wanted)]
     return grouped.selectExpr(*map(name, dict.fromkeys([*leading, *grouped.columns])))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.dates import parse_quarter_label
@@ -17,7 +17,14 @@ WEIGHTED_QUARTERS = 8
 def add_recency_weights(
     values: DataFrame, quarter: str = "quarter_number", only_quarters: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add ``weight`` to a table with a ``metric`` and a quarter number.
+    """Add the :func:`recency_weight` as ``weight``."""
+    return values.withColumn("weight", recency_weight(values, quarter, only_quarters))
+
+
+def recency_weight(
+    values: DataFrame, quarter: str = "quarter_number", only_quarters: Sequence[str] | None = None
+) -> Column:
+    """A row's weight by its ``metric`` and quarter number. ``values`` may be a mere summary.
 
     The latest k quarters in which a metric has rows, at most eight, weigh 1 to k from the oldest
     on. Any other quarter, null included, weighs 1. ``only_quarters`` restricts the weighted
@@ -30,7 +37,7 @@ def add_recency_weights(
     for quarters in exceptions:
         listed = ", ".join(map(text, ladders[quarters]))
         weight = f"if(metric IN ({listed}), {_weight(quarter, quarters)}, {weight})"
-    return values.withColumn("weight", F.expr(weight))
+    return F.expr(weight)
 
 
 def _metrics_by_latest_quarters(

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginscope.jobs.root_cause import investigate
+from marginscope.columns import ACCOUNT
+from marginscope.jobs.root_cause import customer_priorities, investigate, main_histories
 from marginscope.operators import accounts, priority
-from marginscope.plans.common import order_lines
+from marginscope.plans.common import invoice_lines, order_lines
+from marginscope.sources.scratch import stage
 
 
 def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +28,20 @@ def main_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each main account's monthly rates lie from its category's, on average."""
-    months = monthly_account_profile(spark, data_dir)
-    return accounts.deviation_from_peers(months, main_accounts(spark, data_dir))
+    main = main_histories(order_lines(spark, data_dir))
+    return accounts.add_peer_deviations(main.select(*ACCOUNT, "months"), main)
 
 
 def priority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typical account scored against its category, in all three modes."""
-    candidates = priority.find_candidates(main_accounts(spark, data_dir))
-    return priority.score_candidates(candidates.typical)
+    candidates = priority.find_candidates(stage(main_accounts(spark, data_dir)))
+    scored = priority.score_candidates(candidates.typical, apart=["mode"])
+    return scored.select("mode", *priority.CASE, *priority.SCORES)
 
 
 def extreme_cost_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose cost is too extreme to score and needs a look anyway, in all modes."""
-    return priority.find_candidates(main_accounts(spark, data_dir)).extreme
+    return priority.find_candidates(stage(main_accounts(spark, data_dir))).extreme
 
 
 def priority_cases_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +57,8 @@ def priority_cases_tier_2(spark: SparkSession, data_dir: str) -> DataFrame:
 def priority_cases_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts to investigate first for their cost to serve."""
     return investigate(order_lines(spark, data_dir), "costtoserve").cases
+
+
+def company_wide_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoiced customer's cost to serve scored against the whole company, and its priority."""
+    return customer_priorities(invoice_lines(spark, data_dir))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.columns import CUSTOMER_PRODUCT
 from marginscope.functions.labels import cohort_key
-from marginscope.jobs.invoice_reports import BENCHMARK_INPUTS, InvoiceReports
+from marginscope.jobs.invoice_reports import BENCHMARK_INPUTS, Evidence, InvoiceReports
 from marginscope.metrics import metrics_of
 from marginscope.operators import benchmarks, breaches
-from marginscope.operators.benchmarks import BAD_TARGET, LIMITED_METRICS, quantile_grid
+from marginscope.operators.benchmarks import BAD_TARGET, LIMITED_METRICS
 from marginscope.operators.measures import with_metrics
 from marginscope.operators.outliers import (
     IQR_FENCES,
@@ -56,7 +56,7 @@ def repeated_iqr_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_cohort_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind the benchmarks: each surviving metric value and its recency weight."""
-    values = _cohort_values(spark, data_dir, also=["invoice_line_id", "quarter_label"])
+    values = _reports(spark, data_dir).cohort_values(also=["invoice_line_id", "quarter_label"])
     return values.select(
         "invoice_line_id", "cohort", "order_type", "quarter_label", "metric", "value", "weight"
     )
@@ -70,35 +70,35 @@ def replicated_cohort_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recency-weighted ladder p5 to p95 of each metric and order type."""
-    return quantile_grid(_typed_values(spark, data_dir), ["order_type"])
+    return _typed_evidence(spark, data_dir).grid(["order_type"])
 
 
 def approx_quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ladder of each metric and order type, within a rank error of 1 in 10,000."""
-    return quantile_grid(_typed_values(spark, data_dir), ["order_type"], accuracy=FINE_ACCURACY)
+    return _typed_evidence(spark, data_dir).grid(["order_type"], accuracy=FINE_ACCURACY)
 
 
 def cohort_quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recency-weighted ladder p5 to p95 of each metric, cohort and order type."""
-    return quantile_grid(_typed_values(spark, data_dir), ["cohort", "order_type"])
+    return _typed_evidence(spark, data_dir, "cohort").grid(["cohort", "order_type"])
 
 
 def snap_to_grid_bad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each bad benchmark comes from: the cohort's own low percentile, and its grid step."""
-    values = _typed_values(spark, data_dir)
+    evidence = _typed_evidence(spark, data_dir, "cohort")
     keys = ["metric", "order_type"]
-    own = quantile_grid(values, ["order_type", "cohort"], BAD_TARGET.levels)
+    own = evidence.grid(["order_type", "cohort"], BAD_TARGET.levels)
     own = own.selectExpr(*keys, "cohort", f"{BAD_TARGET.choose('p{}')} AS cohort_target")
-    overall = quantile_grid(values, ["order_type"])
+    overall = evidence.grid(["order_type"])
     return benchmarks.snap_to_grid(own, overall, keys, "cohort_target")
 
 
 def snap_to_grid_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's 90th percentile placed on the company-wide ladder, whatever the order type."""
-    values = _cohort_values(spark, data_dir)
-    own = quantile_grid(values, ["cohort"], levels=[90])
+    evidence = _reports(spark, data_dir).evidence(["cohort"])
+    own = evidence.grid(["cohort"], levels=[90])
     own = own.selectExpr("metric", "cohort", "p90 AS cohort_p90")
-    return benchmarks.snap_to_grid(own, quantile_grid(values), ["metric"], "cohort_p90")
+    return benchmarks.snap_to_grid(own, evidence.grid([]), ["metric"], "cohort_p90")
 
 
 def attach_cohort_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +140,12 @@ def _trim_by_cohort(
     return trim_metrics(lines, ["invoice_line_id", "cohort"], ["cohort"], metrics, fences)
 
 
-def _cohort_values(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
-    lines = invoice_lines(spark, data_dir, ["invoice_line_id", *BENCHMARK_INPUTS])
-    return InvoiceReports(lines).cohort_values(also)
+def _reports(spark: SparkSession, data_dir: str) -> InvoiceReports:
+    return InvoiceReports(invoice_lines(spark, data_dir, ["invoice_line_id", *BENCHMARK_INPUTS]))
 
 
-def _typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cohort_values(spark, data_dir).where("order_type IS NOT NULL")
+def _typed_evidence(spark: SparkSession, data_dir: str, *by: str) -> Evidence:
+    return _reports(spark, data_dir).evidence([*by, "order_type"]).where("order_type IS NOT NULL")
 
 
 def _limit_segments(

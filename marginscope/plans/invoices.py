@@ -11,7 +11,6 @@ from marginscope.jobs.invoice_reports import InvoiceReports
 from marginscope.metrics import BASE_METRICS, METRICS, POUNDS, SALES, inputs_of, metrics_of
 from marginscope.operators import channels, rfm, summaries, trends
 from marginscope.operators.measures import add_composite_costs, add_unit_ratios, with_metrics
-from marginscope.operators.partitioning import stage_if_small
 from marginscope.operators.quantiles import FINE_ACCURACY
 from marginscope.operators.reshape import metrics_long
 from marginscope.plans.common import invoice_lines
@@ -100,7 +99,7 @@ def group_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medians of all metrics per plant, by fiscal year and overall, within a tiny rank error."""
     keys, statistics = ["production_plant", "fiscal_year"], ["median", "count"]
-    lines = stage_if_small(invoice_lines(spark, data_dir, [*keys, *inputs_of(*METRICS)]))
+    lines = invoice_lines(spark, data_dir, [*keys, *inputs_of(*METRICS)])
     lines = summaries.with_overall_period(with_metrics(lines, keys))
     wide = summaries.metric_statistics(lines, keys, METRICS, statistics, accuracy=FINE_ACCURACY)
     wide = wide.withColumnsRenamed({f"{metric}_median": metric for metric in METRICS})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.columns import CUSTOMER_PRODUCT
 from marginscope.functions.dates import quarter_start
 from marginscope.jobs import invoice_reports, reporting
+from marginscope.jobs.grain_review import review_grain
 from marginscope.jobs.invoice_reports import BENCHMARK_INPUTS, BenchmarkMethod, InvoiceReports
 from marginscope.metrics import PER_LB_METRICS, POUNDS
 from marginscope.operators.benchmarks import attach_benchmarks, compare_benchmarks
@@ -108,12 +109,20 @@ def benchmark_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_benchmarks(old, new)
 
 
+def lane_cost_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lanes of plant, warehouse and distance run badly or well on logistics and profit."""
+    lane = ["production_plant", "fulfillment_warehouse", "product_distance"]
+    metrics = ["interplant_logistics", "tier_2_per_lb", "enterprise_profit_pct_sales"]
+    run = (spark, invoice_source(data_dir), scratch_warehouse(spark), RUN_TIMESTAMP)
+    return review_grain(*run, lane, metrics)
+
+
 def _published(
     spark: SparkSession,
     data_dir: str,
     *tables: str,
     settings: reporting.Settings = reporting.Settings(),
 ) -> DataFrame:
-    """Publish ``tables`` in turn into a scratch warehouse, and return the last."""
+    """Publish ``tables`` in one run into a scratch warehouse, and return the last."""
     run = (spark, invoice_source(data_dir), scratch_warehouse(spark), RUN_TIMESTAMP)
-    return [reporting.publish_table(*run, table, settings) for table in tables][-1]
+    return reporting.publish_tables(*run, tables, settings).read(tables[-1])

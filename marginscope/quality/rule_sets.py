@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from marginscope.columns import COMBINATION
 from marginscope.functions.labels import INDICATOR_LABELS
-from marginscope.metrics import BASE_METRICS, METRICS
+from marginscope.metrics import is_ratio
 from marginscope.operators.benchmarks import BENCHMARK_KEY
 from marginscope.quality import rules
 from marginscope.quality.rules import RuleSet
@@ -37,18 +37,23 @@ BENCHMARK_RULES = _reporting_rules(
     BENCHMARK_KEY, {"bad_benchmark": "DOUBLE", "good_benchmark": "DOUBLE"}
 )
 
-SALES_METRIC_RULES = _reporting_rules(
-    [*COMBINATION, "order_type", "fiscal_year"],
-    _each(METRICS, median="DOUBLE")
-    | _each(BASE_METRICS, sum="DECIMAL")
-    | {"order_qty_lbs": "DECIMAL", "order_frequency": "BIGINT"},
-    null_limit=5,
-)
 
-BREACH_COUNT_RULES = _reporting_rules(
-    COMBINATION, _each(METRICS, recency="BIGINT", frequency="BIGINT")
-)
+def sales_metric_rules(key: Sequence[str], metrics: Sequence[str]) -> RuleSet:
+    """Rules for a sales table of these metrics, by ``key`` and fiscal year."""
+    measures = (
+        _each(metrics, median="DOUBLE")
+        | _each((metric for metric in metrics if not is_ratio(metric)), sum="DECIMAL")
+        | {"order_qty_lbs": "DECIMAL", "order_frequency": "BIGINT"}
+    )
+    return _reporting_rules([*key, "fiscal_year"], measures, null_limit=5)
 
-BREACH_SEGMENT_RULES = _reporting_rules(
-    COMBINATION, _each(METRICS, segment="STRING", recency="BIGINT", frequency="BIGINT")
-)
+
+def breach_count_rules(key: Sequence[str], metrics: Sequence[str]) -> RuleSet:
+    """Rules for a table of breach recency and frequency."""
+    return _reporting_rules(key, _each(metrics, recency="BIGINT", frequency="BIGINT"))
+
+
+def breach_segment_rules(key: Sequence[str], metrics: Sequence[str]) -> RuleSet:
+    """Rules for a table of breach segments."""
+    measures = _each(metrics, segment="STRING", recency="BIGINT", frequency="BIGINT")
+    return _reporting_rules(key, measures)

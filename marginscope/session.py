@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that read their input several times generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every line turns into 23 metric values, so even half a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 # Applied on a cluster, unless the cluster has its own values for them.
@@ -50,20 +54,38 @@ def build_session(
     return spark
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the session for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+class TemporarySettings:
+    """Settings that hold in a session for as long as any thread has them :meth:`applied`."""
+
+    def __init__(self, settings: Mapping[str, str]) -> None:
+        self._settings = settings
+        self._lock = threading.Lock()
+        self._users: Counter[SparkSession] = Counter()
+        self._before: dict[SparkSession, dict[str, str | None]] = {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        """Apply the settings for the length of a ``with`` block."""
+        with self._lock:
+            if not self._users[spark]:
+                self._before[spark] = {key: spark.conf.get(key, None) for key in self._settings}
+                _configure(spark, self._settings)
+            self._users[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._users -= Counter([spark])
+                if not self._users[spark]:
+                    _configure(spark, self._before.pop(spark))
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
             spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

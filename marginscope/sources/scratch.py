@@ -10,19 +10,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marginscope.session import runs_on_one_machine, temporary_settings
+from marginscope.session import TemporarySettings, runs_on_one_machine
 from marginscope.sources.filesystem import child, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STAGING_SETTINGS = {
-    # Joins that feed a staged table split their hot keys, whatever the session's own settings.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Once the table is written, nothing can need the shuffle files that led to it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_STAGING = TemporarySettings(
+    {
+        # Joins that feed a staged table split their hot keys, whatever the session's own settings.
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Once the table is written, nothing can need the shuffle files that led to it.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +54,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, so later passes read only the columns they use."""
-    return _write_and_read(df, new_folder(df.sparkSession, "staged"))
+def materialize_measuring(df: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """The result of :func:`materialize`, and SQL ``aggregates`` over it from the same pass."""
+    seen = Observation()
+    named = {f"measure_{i}": F.expr(aggregate) for i, aggregate in enumerate(aggregates)}
+    stored = materialize(df.observe(seen, *(value.alias(key) for key, value in named.items())))
+    return stored, list(map(seen.get.get, named))
+
+
+def stage(df: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so later passes read only the columns they use.
+
+    A row group is the least that a task can be given, so rows that cause much work want small ones.
+    """
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    return _write_and_read(df, new_folder(df.sparkSession, "staged"), **options)
 
 
 class Scratch:
@@ -94,9 +108,9 @@ class Scratch:
             system.delete(location, True)
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    with temporary_settings(df.sparkSession, _STAGING_SETTINGS):
-        df.write.parquet(folder, mode="error")
+def _write_and_read(df: DataFrame, folder: str, **options: int) -> DataFrame:
+    with _STAGING.applied(df.sparkSession):
+        df.write.options(**options).parquet(folder, mode="error")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -5,6 +5,10 @@ from collections import defaultdict
 import numpy as np
 
 from marginscope.columns import COMBINATION
+from marginscope.jobs.invoice_reports import BenchmarkMethod, InvoiceReports
+from marginscope.operators.benchmarks import benchmark_table
+from marginscope.operators.measures import with_metrics
+from marginscope.operators.outliers import Fences
 from marginscope.plans import (
     distributions,
     distributions_sql,
@@ -15,6 +19,7 @@ from marginscope.plans import (
     reporting,
     reporting_sql,
 )
+from marginscope.plans.common import invoice_lines
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 
 
@@ -61,6 +66,34 @@ def test_benchmarks(spark, sample_dir):
     assert np.isclose(found_pairs, exact_pairs, rtol=0.01).mean() > 0.98
 
 
+def test_benchmark_fences_and_steps_keep_their_rank_error(spark, large_dir):
+    def ordered(table, key, value, weight=None):
+        groups = table.toPandas().groupby(key)
+        return {k: np.sort(g[value].repeat(g[weight] if weight else 1)) for k, g in groups}
+
+    # Fences without reach show their two quartiles as the ends of what they keep.
+    method, metric = BenchmarkMethod(fences=Fences(25, 75), accuracy=50), "tier_2"
+    reports = InvoiceReports(invoice_lines(spark, large_dir), metrics=[metric])
+    evidence = reports.evidence(["order_type"], method)
+    cohorts = ordered(with_metrics(reports.prepared.lines, ["cohort"], [metric]).dropna(), "cohort", metric)
+    inexact = 0
+    for cohort, kept in ordered(evidence.values, "cohort", "value").items():
+        assert_rank(kept[0], cohorts[cohort], 0.25, 1 / 50)
+        assert_rank(kept[-1], cohorts[cohort], 0.75, 1 / 50)
+        inexact += kept[0] != np.quantile(cohorts[cohort], 0.25, method="inverted_cdf")
+    assert inexact
+
+    weighted = ordered(evidence.values, "order_type", "value", "weight")
+    grid = evidence.where("order_type IS NOT NULL").grid(["order_type"], accuracy=50)
+    ladders = {row[1]: row[3:] for row in rows_of(grid)}
+    for order_type, steps in ladders.items():
+        for position, step in enumerate(steps, 1):
+            assert_rank(step, weighted[order_type], position / 20, 1 / 50)
+    for row in benchmark_table(evidence.values, accuracy=50, cells=evidence.cells).collect():
+        for benchmark in (row.bad_benchmark, row.good_benchmark):
+            assert np.isclose(benchmark, ladders[row.order_type], atol=1e-4).any()
+
+
 def test_segments(spark, large_dir):
     table = invoices.approx_rf_segments(spark, large_dir).toArrow()
     measures = table.select([*COMBINATION, "recency", "frequency"])

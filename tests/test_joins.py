@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from marginscope.operators.joins import Lookup, lookup
+from marginscope.operators.joins import Lookup, lookup, with_constants
 from marginscope.operators.running import running_totals
 from tests.comparison import assert_rows, physical_plan
 
@@ -36,6 +36,27 @@ def test_a_table_is_broadcast_only_while_it_fits_the_limit(spark, configure):
     assert "Exchange hashpartitioning" not in physical_plan(short.onto(spark.range(10**9)))
 
 
+def test_the_real_size_of_a_narrow_broadcast_stays_near_the_limit(spark, configure):
+    limit = 16 * 2**20
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": False})
+    assert not Lookup(spark.range(145_000), ["id"]).broadcasts
+    joined = Lookup(spark.range(135_000), ["id"]).onto(spark.range(10), "left_semi")
+    assert len(joined.collect()) == 10
+    step = joined._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "BroadcastExchange":
+        step = step.children().last()
+    assert limit / 2 < step.metrics().apply("dataSize").value() < 2 * limit
+
+
+def test_constants_are_applied_without_a_join(spark, frame):
+    table = frame("key string, label string", [("a", "A"), (None, "none"), ("unused", "U")])
+    labelled = with_constants(frame("key string, n int", FACTS), table, ["key"])
+    assert_rows(labelled, [*MATCHED, ("", 4, None), ("unlisted", 5, None)])
+    assert "Join" not in physical_plan(labelled)
+    with pytest.raises(ValueError, match="use a Lookup"):
+        lookup(spark.range(3), table, [])
+
+
 def test_copies_of_one_hot_row_are_spread_over_tasks(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     facts = spark.range(0, 120_000, numPartitions=64).selectExpr("if(id % 2 = 0, -1, id) AS key")

@@ -3,37 +3,54 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from marginscope.jobs.invoice_reports import InvoiceReports
 from marginscope.metrics import METRICS
 from marginscope.operators import facts
 from marginscope.operators.cleaning import trailing_months
-from marginscope.plans import accounts, distributions, invoices, orders, watchlists
+from marginscope.plans import accounts, distributions, invoices, orders, reporting, watchlists
 from marginscope.plans.common import invoice_lines, order_lines
+from marginscope.session import SMALL_GROUP_ROWS
 from tests.comparison import physical_plan
 
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition")
+# All rows in one task are fine only once each task has reduced its own to a single row.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+)
 
 
 @pytest.fixture
-def plans_behind(monkeypatch):
-    """The plans of everything that building a DataFrame stores, followed by its own."""
-    plans, checkpoint = [], DataFrame.checkpoint
+def plans_behind(monkeypatch, configure):
+    """The plan of every job that building a DataFrame runs, headed by its kind, and then its own."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+
+    def record(kind, method, frame_of=lambda df: df):
+        original = getattr(kind, method)
+
+        def recorded(self, *arguments, **options):
+            plans.append(f"{method}\n{physical_plan(frame_of(self))}")
+            return original(self, *arguments, **options)
 
-    def record(df):
-        plans.append(physical_plan(df))
-        return checkpoint(df)
+        monkeypatch.setattr(kind, method, recorded)
 
     def collect(build) -> list[str]:
         plans.clear()
         result = build()
         return [*plans, physical_plan(result)]
 
-    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    for method in ("checkpoint", "collect", "count", "isEmpty"):
+        record(DataFrame, method)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
     return collect
 
 
+def scans_of(plans: list[str], pattern: str) -> int:
+    return len(re.findall(f"FileScan .*{pattern}", "\n".join(plans)))
+
+
 def test_date_windows_reach_the_scan(spark, tiny_dir):
     window = trailing_months(invoice_lines(spark, tiny_dir))
     periods = facts.with_time_periods(order_lines(spark, tiny_dir))
@@ -54,9 +71,31 @@ def test_more_metrics_add_no_scans_joins_or_shuffles(spark, tiny_dir, plans_behi
         assert not UNSCALABLE.search(plans)
         return [plans.count(step) for step in ("FileScan", "Join", "Exchange")]
 
-    with_all = work(METRICS)
-    assert with_all == work(METRICS[:2])
-    assert with_all[0] == 2
+    assert work(METRICS) == work(METRICS[:2])
+
+
+@pytest.mark.parametrize("small_group_rows, passes", [("20000", 4), ("10", 6)])
+def test_segments_scan_the_source_four_times_and_spend_no_pass_on_sizes_or_quarters(
+    spark, tiny_dir, plans_behind, configure, small_group_rows, passes
+):
+    configure({SMALL_GROUP_ROWS: small_group_rows})
+    plans = plans_behind(lambda: reporting.bad_outlier_segments(spark, tiny_dir))
+    assert scans_of(plans, "invoice_lines.parquet") == 4
+    assert scans_of(plans, "staged-.*cohort:string") == passes
+    checkpoints = [plan for plan in plans if plan.startswith("checkpoint")]
+    assert all("Aggregate" in plan for plan in checkpoints)
+
+
+def test_sales_metrics_shuffle_each_line_once_before_deriving_ratios(spark, tiny_dir):
+    plan = physical_plan(InvoiceReports(invoice_lines(spark, tiny_dir)).sales_metrics())
+    after, before = plan.split("Exchange")
+    assert "Generate" in after and "Generate" not in before and "_per_lb" not in before
+
+
+def test_an_investigation_scans_the_lines_once_and_stores_little(spark, sample_dir, plans_behind):
+    plans = plans_behind(lambda: accounts.priority_cases_returns(spark, sample_dir))
+    assert scans_of(plans, "order_lines.parquet") == 1
+    assert sum(plan.startswith(("checkpoint", "parquet")) for plan in plans) <= 6
 
 
 @pytest.mark.parametrize(

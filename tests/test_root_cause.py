@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from marginscope.columns import ORDER_LINES_SCHEMA
-from marginscope.jobs.root_cause import investigate
-from marginscope.operators import accounts, facts, return_reasons, scoring
+from marginscope.jobs.root_cause import customer_priorities, investigate
+from marginscope.operators import accounts, facts, return_reasons, scoring, summaries
 from marginscope.operators.hierarchy import families
 from marginscope.operators.pricing import overrides_by_version
 from marginscope.plans import accounts_sql, orders, orders_sql
-from marginscope.plans.common import order_lines
+from marginscope.plans.common import invoice_lines, order_lines
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 CUSTOMER = ["bill_to_customer_id"]
@@ -46,8 +46,8 @@ def test_the_main_account_has_the_most_quantity_and_then_the_lowest_price_class(
 def test_accounts_with_equal_histories_deviate_exactly_equally(spark, sample_dir):
     lines = order_lines(spark, sample_dir).where("bill_to_customer_id > 0")
     twins = lines.withColumn("bill_to_customer_id", -lines.bill_to_customer_id)
-    months = accounts.profile_account_months(lines.union(twins)).repartition(7)
-    found = accounts.deviation_from_peers(months, accounts.profile_accounts(lines.union(twins)))
+    histories = accounts.profile_histories(lines.union(twins).repartition(7))
+    found = accounts.add_peer_deviations(histories, histories)
     originals, copies = (
         sorted(map(repr, rows_of(found.where(f"bill_to_customer_id {side} 0").drop(*CUSTOMER))))
         for side in "><"
@@ -97,7 +97,30 @@ def test_priority_cases_match_sql_where_a_category_has_two_mirrored_accounts(spa
 
 def test_weighted_means_follow_the_weight(frame):
     rows = frame("key string, x double, w int", [("a", 1.0, 3), ("a", 5.0, 1), ("b", 1.0, 0)])
-    assert_rows(scoring.weighted_means(rows, ["key"], {"m": "x"}, "w"), [("a", 2.0), ("b", None)])
+    means = rows.groupBy("key").agg(*scoring.weighted_means({"m": "x"}, "w"))
+    assert_rows(means, [("a", 2.0), ("b", None)])
+
+
+def test_without_keys_the_whole_table_is_one_group(frame, at_any_size):
+    scores = frame("x double, y double", [(float(n), 3.0 * n) for n in range(-10, 11)])
+    assert_rows(scoring.keep_top_percentile(scores, [], "x", 95), [(9.0, 27.0), (10.0, 30.0)])
+    composite = scoring.add_composite_score(scores, [], "x", "y")
+    assert_rows(composite.where("x = 1"), [(1.0, 3.0, 3.0625)])
+    assert_rows(summaries.metric_statistics(scores, [], ["x"], ["median", "max"]), [(0.0, 10.0, 0.0)])
+
+
+def test_customers_can_be_scored_within_peer_groups(spark, sample_dir):
+    scored = customer_priorities(invoice_lines(spark, sample_dir), ["order_type"])
+    per_group = scored.where("order_type IS NOT NULL").groupBy("order_type")
+    moments = per_group.agg({"z_cost": "avg", "z_rate": "stddev"})
+    found = moments.select("order_type", "avg(z_cost)", "stddev(z_rate)")
+    assert_rows(found, [("Cheese", 0.0, 1.0), ("Dairy Foods", 0.0, 1.0)])
+
+
+def test_the_long_reason_mix_has_no_limit_on_reasons(spark, tiny_dir, configure):
+    configure({"spark.sql.pivotMaxValues": "2"})
+    found = orders.return_reason_mix(spark, tiny_dir)
+    assert_matches_sql(found, orders_sql.RETURN_REASON_MIX, tiny_dir)
 
 
 def test_an_investigation_also_delivers_the_extreme_accounts(spark, sample_dir):
