@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from marginscope.columns import INVOICE_SOURCE_NAMES, ORDER_SOURCE_NAMES
 from marginscope.jobs import reporting, root_cause
 from marginscope.jobs.inputs import read_order_lines
-from marginscope.jobs.invoice_reports import BenchmarkMethod
+from marginscope.jobs.invoice_reports import BenchmarkMethod, Grain
 from marginscope.operators.priority import MODES
 from marginscope.operators.quantiles import FINE_ACCURACY
 from marginscope.plans.catalog import all_reports
@@ -21,7 +24,12 @@ from marginscope.quality.rules import load_rule_set
 from marginscope.session import build_session
 from marginscope.sources.files import read_parquet, write_parquet
 from marginscope.sources.jdbc import session_database
-from marginscope.sources.warehouse import DatabaseWarehouse, ParquetWarehouse, Warehouse
+from marginscope.sources.warehouse import (
+    DatabaseWarehouse,
+    FolderWarehouse,
+    ParquetWarehouse,
+    Warehouse,
+)
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +55,9 @@ def _refresh(arguments: argparse.Namespace) -> None:
         method=BenchmarkMethod(
             quarters=arguments.quarters, accuracy=FINE_ACCURACY if arguments.approximate else None
         ),
+        grain=Grain(arguments.grain),
+        metrics=arguments.metrics,
+        headers=_headers(arguments, INVOICE_SOURCE_NAMES),
     )
     run = (spark, arguments.source, _warehouse(spark, arguments), arguments.run_timestamp)
     reporting.refresh(*run, arguments.table or list(reporting.TABLES), settings)
@@ -55,7 +66,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
 def _investigate(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = _warehouse(spark, arguments)
-    found = root_cause.investigate(read_order_lines(spark, arguments.source), arguments.mode)
+    lines = read_order_lines(spark, arguments.source, _headers(arguments, ORDER_SOURCE_NAMES))
+    found = root_cause.investigate(lines, arguments.mode)
     for kind, rows in {"priority": found.cases, "extreme": found.extreme}.items():
         table = f"t_{kind}_{arguments.mode}"
         warehouse.overwrite(table, rows)
@@ -88,7 +100,11 @@ def _list(_: argparse.Namespace) -> None:
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     if arguments.database_schema:
         return DatabaseWarehouse(spark, session_database(spark), arguments.database_schema)
-    return ParquetWarehouse(spark, arguments.target)
+    return (FolderWarehouse if arguments.plain else ParquetWarehouse)(spark, arguments.target)
+
+
+def _headers(arguments: argparse.Namespace, standard: Mapping[str, str]) -> Mapping[str, str]:
+    return json.loads(Path(arguments.headers).read_text()) if arguments.headers else standard
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
             target = added.add_mutually_exclusive_group(required=True)
             target.add_argument("--target", help="folder to publish Parquet tables in")
             target.add_argument("--database-schema", help="database schema to publish tables in")
+            added.add_argument("--plain", action="store_true", help="write unversioned folders")
+            added.add_argument("--headers", help="JSON file that maps source to standard names")
         return added
 
     named_paths = {"action": "append", "nargs": 2, "default": [], "metavar": ("TABLE", "PATH")}
@@ -113,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-timestamp", default=now, help="repeat it to resume a stopped run")
     refresh.add_argument("--table", action="append", choices=reporting.TABLES, help="default: all")
     refresh.add_argument("--months", type=int, default=reporting.Settings.months)
+    refresh.add_argument("--grain", nargs="+", default=Grain.columns, help="columns to report by")
+    refresh.add_argument("--metrics", nargs="+", default=reporting.Settings.metrics)
     refresh.add_argument("--quarters", nargs="+", help="weight only these quarters, like Q2'23")
     refresh.add_argument("--approximate", action="store_true", help="allow a tiny rank error")
     refresh.add_argument("--validate", action="store_true", help="check each table before writing")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginscope.columns import CUSTOMER_PRODUCT
-from marginscope.functions.aggregates import sums, sums_of_totals
-from marginscope.functions.dates import month_start
+from marginscope.functions.aggregates import sums
+from marginscope.functions.dates import month_number, month_start
 from marginscope.functions.sqltext import name
-from marginscope.operators.joins import lookup
-from marginscope.sources.scratch import materialize
+from marginscope.operators.cleaning import on_or_after
 from marginscope.sources.versioned import VersionedTable
 
 LINE_ID = "invoice_line_id"
@@ -25,6 +26,9 @@ VERSION_ORDER = (
     "l3_customer",
 )
 
+# Ids rise with the loads, so late and restated lines fall in the last few runs of a million ids.
+_ID_SHARD = f"pmod({LINE_ID} DIV 1000000, 256)"
+
 MONTHLY_AMOUNTS = ("net_revenue", "order_qty_lbs", "cost_to_serve", "enterprise_profit")
 
 
@@ -40,57 +44,45 @@ def current_versions(lines: DataFrame) -> DataFrame:
     return ranked.where("_place = 1").drop("_place")
 
 
+def current_lines_table(spark: SparkSession, target: str) -> VersionedTable:
+    """The table of current line versions that :func:`merge_invoice_lines` keeps at ``target``."""
+    return VersionedTable(spark, target, shard=_ID_SHARD, settle=current_versions)
+
+
 def merge_invoice_lines(lines: DataFrame, target: str) -> VersionedTable:
     """Upsert ``lines`` into the table of current versions at ``target``, creating it if need be.
 
-    Only the ids among ``lines`` are written. Each competes with its stored version, so merging
-    old rows, or the same rows again, changes nothing.
+    Only the ids among ``lines`` are written, and the stored rows are not read. Versions compete on
+    reading, so merging old rows, or the same rows again, changes nothing.
     """
-    table = VersionedTable(lines.sparkSession, target, [LINE_ID])
-    if table.exists():
-        rivals = lookup(table.read(), lines.select(LINE_ID).distinct(), [LINE_ID], "left_semi")
-        lines = rivals.unionByName(lines)
-    table.merge(current_versions(lines))
+    table = current_lines_table(lines.sparkSession, target)
+    table.merge(lines)
     return table
 
 
 def refresh_monthly_totals(lines: DataFrame, target: str) -> VersionedTable:
-    """Add the lines loaded since the last refresh to the monthly totals at ``target``.
+    """Bring the monthly totals at ``target`` up to date with ``lines``, to which loads only add.
 
-    Only those lines are read, and only the invoice months they touch are rewritten. Every total
-    carries ``loaded_through``, the last load it includes. As that mark is stored in the same write
-    as the amounts, a repeated or restarted refresh counts nothing twice. This relies on loads
-    becoming visible whole and in the order of their ``loaded_at``.
+    A scan of the invoice dates alone finds the months whose line count is not the stored one. Just
+    those are read, totalled anew and rewritten. So it does not matter in what order or portions
+    loads become visible, and a repeated or restarted refresh counts nothing twice.
     """
-    table = VersionedTable(lines.sparkSession, target, ["invoice_month"])
-    if not table.exists():
-        table.replace(_monthly_totals(lines))
-        return table
-
-    stored = table.read()
-    mark = stored.selectExpr("string(max(loaded_through))").first()[0]
-    if mark is not None:
-        lines = lines.where(lines.loaded_at > F.lit(mark).cast(lines.schema["loaded_at"].dataType))
-    additions = materialize(_monthly_totals(lines))
-    if not additions.isEmpty():
-        months = additions.select("invoice_month").distinct()
-        touched = lookup(stored, months, ["invoice_month"], "left_semi")
-        table.merge(_add_up(touched.unionByName(additions)))
+    table = VersionedTable(lines.sparkSession, target, shard=month_number("invoice_month"))
+    lines = lines.withColumn("invoice_month", month_start("invoice_date"))
+    if table.exists():
+        stored = table.read().groupBy("invoice_month").agg(F.sum("line_count"))
+        changed = lines.groupBy("invoice_month").count().subtract(stored).collect()
+        if not changed:
+            return table
+        lines = lines.where(_in_months(lines, [row.invoice_month for row in changed]))
+    groups = lines.groupBy("invoice_month", *CUSTOMER_PRODUCT)
+    table.replace_shards(groups.agg(F.expr("count(*) AS line_count"), *sums(*MONTHLY_AMOUNTS)))
     return table
 
 
-def _monthly_totals(lines: DataFrame) -> DataFrame:
-    as_totals = {
-        "invoice_month": month_start("invoice_date"),
-        "line_count": F.lit(1),
-        "loaded_through": F.col("loaded_at"),
-    }
-    return _add_up(lines.withColumns(as_totals))
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("invoice_month", *CUSTOMER_PRODUCT).agg(
-        *sums("line_count"),
-        *sums_of_totals(*MONTHLY_AMOUNTS),
-        F.expr("max(loaded_through) AS loaded_through"),
-    )
+def _in_months(lines: DataFrame, months: list[dt.date | None]) -> Column:
+    """A filter for the given months, with a bound on the raw date that can prune the scan."""
+    dated = list(filter(None, months))
+    recent = on_or_after(lines, "invoice_date", min(dated, default=None))
+    listed = recent & F.col("invoice_month").isin(dated)
+    return listed | F.col("invoice_date").isNull() if None in months else listed

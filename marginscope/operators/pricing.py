@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.aggregates import sums, sums_of_totals
+from marginscope.operators.joins import lookup
 
 RULE = "price_class_matrix_id"
+VERSION = ("effective_date", "matrix_adj_id", "price_formula")
 
 _AMOUNTS = ("net_revenue", "price_override_cost")
 
 
+def add_price_version(lines: DataFrame, price_matrix: DataFrame) -> DataFrame:
+    """Every line, once, with the :data:`VERSION` columns that :func:`overrides_by_version` matches.
+
+    A rule's versions are joined as one list, at most one a day, so ``lines`` may be a stream.
+    """
+    timelines = _daily_versions(price_matrix).groupBy(RULE).agg(F.expr("collect_list(version) _all"))
+    in_effect = F.expr("array_max(filter(_all, v -> v.effective_date <= date(invoice_date)))")
+    matched = lookup(lines, timelines, [RULE]).withColumn("_version", in_effect)
+    return matched.select("*", "_version.*").drop("_all", "_version")
+
+
 def overrides_by_version(lines: DataFrame, price_matrix: DataFrame) -> DataFrame:
     """Lines, overrides and their amounts per price rule and ``effective_date``.
 
@@ -21,11 +34,6 @@ def overrides_by_version(lines: DataFrame, price_matrix: DataFrame) -> DataFrame
     Both sides are reduced to one row per rule and day and then merged into one timeline per rule.
     That avoids pairing each line with every version, and bounds the busiest rule by the calendar.
     """
-    versions = (
-        price_matrix.where(f"{RULE} IS NOT NULL AND effective_date IS NOT NULL")
-        .groupBy(RULE, F.expr("date(effective_date) AS day"))
-        .agg(F.expr("max(struct(effective_date, matrix_adj_id, price_formula)) AS version"))
-    )
     days = lines.groupBy(RULE, F.expr("date(invoice_date) AS day")).agg(
         F.expr("count(*) AS line_count"),
         F.expr("count_if(is_price_override = 1) AS override_lines"),
@@ -33,7 +41,7 @@ def overrides_by_version(lines: DataFrame, price_matrix: DataFrame) -> DataFrame
     )
     timeline = f"PARTITION BY {RULE} ORDER BY day, version IS NULL ROWS UNBOUNDED PRECEDING"
     return (
-        days.unionByName(versions, allowMissingColumns=True)
+        days.unionByName(_daily_versions(price_matrix), allowMissingColumns=True)
         .withColumn("version", F.expr(f"last(version, true) OVER ({timeline})"))
         .where("line_count IS NOT NULL")
         .groupBy(RULE, "version.effective_date", "version.price_formula")
@@ -42,3 +50,11 @@ def overrides_by_version(lines: DataFrame, price_matrix: DataFrame) -> DataFrame
             *sums_of_totals(*_AMOUNTS),
         )
     )
+
+
+def _daily_versions(price_matrix: DataFrame) -> DataFrame:
+    return (
+        price_matrix.where(f"{RULE} IS NOT NULL AND effective_date IS NOT NULL")
+        .groupBy(RULE, F.expr("date(effective_date) AS day"))
+        .agg(F.max(F.struct(*VERSION)).alias("version"))
+    )

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginscope.columns import INVOICE_LINES_SCHEMA, ORDER_LINES_SCHEMA, WATCHLIST_UPLOADS_SCHEMA
+from marginscope.columns import (
+    INVOICE_LINES_SCHEMA,
+    INVOICE_SOURCE_NAMES,
+    ORDER_LINES_SCHEMA,
+    ORDER_SOURCE_NAMES,
+    WATCHLIST_UPLOADS_SCHEMA,
+)
 from marginscope.functions.aggregates import sums
 from marginscope.functions.dates import month_start
 from marginscope.plans.common import invoice_source
@@ -46,7 +52,8 @@ def stream_breach_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly account profiles, built up batch by batch."""
     target, checkpoint = _folders(spark)
-    lines = replay(spark, table_path(data_dir, "order_lines"), ORDER_LINES_SCHEMA, "loaded_at")
+    source = table_path(data_dir, "order_lines")
+    lines = replay(spark, source, ORDER_LINES_SCHEMA, headers=ORDER_SOURCE_NAMES)
     drain(profiles.maintain_monthly_profiles(lines, target, checkpoint))
     return profiles.read_monthly_profiles(spark, target)
 
@@ -62,14 +69,15 @@ def stream_watchlist_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist after all uploads, merged in batch by batch."""
     target, checkpoint = _folders(spark)
     source = table_path(data_dir, "watchlist_uploads")
-    arriving = replay(spark, source, WATCHLIST_UPLOADS_SCHEMA, "uploaded_at")
+    arriving = replay(spark, source, WATCHLIST_UPLOADS_SCHEMA)
     initial = read_table(spark, data_dir, "watchlist")
     drain(uploads.merge_uploads(arriving, initial, target, checkpoint))
     return uploads.read_watchlist(spark, target)
 
 
 def _invoice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, invoice_source(data_dir), INVOICE_LINES_SCHEMA, "loaded_at")
+    source = invoice_source(data_dir)
+    return replay(spark, source, INVOICE_LINES_SCHEMA, headers=INVOICE_SOURCE_NAMES)
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:

@@ -1,7 +1,9 @@
-"""Looking at paths on any file system that Spark can reach: local, HDFS or an object store."""
+"""Paths and small files on any file system that Spark can reach: local, HDFS or an object store."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which appears either whole or not at all."""
+    system, location = resolve(spark, path)
+    draft = location.suffix(".draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not system.rename(draft, location):
+        raise OSError(f"Could not create {path}")
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Mapping
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from marginscope.session import runs_on_one_machine
 from marginscope.sources.files import required, write_mode
 
 SETTINGS_PREFIX = "spark.marginscope.jdbc."
@@ -81,21 +84,49 @@ class Database:
         writer.options(**self._connection()).mode(write_mode(mode)).save()
 
     def replace(self, table: str, first: DataFrame, *others: DataFrame, attempts: int = 3) -> None:
-        """Overwrite a table with ``first``, append ``others``, and make sure no row is doubled.
+        """Make ``first`` and ``others`` the whole table. If that fails, the old table stays.
 
-        An executor that is lost just after its commit has its task run again. So the rows are
-        counted afterwards, and the table is written anew if there are too many. The parts are read
-        more than once, and should be stored.
+        The rows go into a staging table, which takes the table's place in one transaction. An
+        executor that is lost just after its commit has its task run again, so the staged rows are
+        counted first and written anew if there are too many. The parts are read more than once,
+        and should be stored.
         """
+        spark, staging = first.sparkSession, f"{required(table, 'table name')}_{uuid.uuid4().hex:.8}"
         expected = sum(part.count() for part in (first, *others))
-        for _ in range(attempts):
-            self.write(first, table, "overwrite")
-            for part in others:
-                self.write(part, table, "append")
-            counted = self.read(first.sparkSession, query=f"SELECT count(*) AS n FROM {table}")
-            if counted.first()[0] == expected:
-                return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+        try:
+            for _ in range(attempts):
+                self.write(first, staging, "overwrite")
+                for part in others:
+                    self.write(part, staging, "append")
+                counted = self.read(spark, query=f"SELECT count(*) AS n FROM {staging}")
+                if counted.first()[0] == expected:
+                    self.write(first.limit(0), table, "ignore")
+                    self._transact(spark, f"DROP TABLE {table}", self._renaming(staging, table))
+                    return
+            raise RuntimeError(f"The {expected} rows for {table} could not be staged exactly once")
+        except Exception:
+            with suppress(Py4JJavaError):
+                self._transact(spark, f"DROP TABLE {staging}")
+            raise
+
+    def _renaming(self, table: str, new_name: str) -> str:
+        within_schema = new_name.rpartition(".")[2]
+        if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
+            return f"RENAME TABLE {table} TO {within_schema}"
+        return f"ALTER TABLE {table} RENAME TO {within_schema}"
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction, which Spark's JDBC source has no way to do."""
+        login = spark._jvm.java.util.Properties()
+        login.update(self._connection())
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as link:
+            link.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    link.createStatement().execute(statement)
+                link.commit()
+            finally:
+                link.rollback()
 
     def _connection(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}
@@ -114,7 +145,7 @@ def session_database(spark: SparkSession, or_in_memory: bool = False) -> Databas
     )
     if url:
         return Database(url, user, password)
-    if not (or_in_memory and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)):
+    if not (or_in_memory and runs_on_one_machine(spark)):
         raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

@@ -2,101 +2,164 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginscope.operators.joins import lookup
 from marginscope.sources.files import required
-from marginscope.sources.filesystem import child, exists, list_names
+from marginscope.sources.filesystem import child, exists, list_names, read_text, write_text
 
-_FOLDER = re.compile(r"(\d{8})-(whole|part)(?:-(.+))?")
+_NUMBERED = re.compile(r"\d{8}")
+_RECORD = "_version.json"
+_SHARD = "table_shard"
 
 
-class _Write(NamedTuple):
-    number: int
-    is_whole: bool
+class _Version(NamedTuple):
+    """``shards`` gives each shard's subfolder and the writes that make it up, oldest first."""
+
     label: str | None
-    path: str
+    schema: dict
+    shards: dict[str, list[str]]
 
 
 class VersionedTable:
-    """Numbered folders below ``path``, each holding the whole table or a changed part of it.
+    """Numbered folders below ``path``, one for each write.
+
+    A write counts once its folder holds a record of what the table then consists of, so readers
+    see the table from before or after it and never in between. There must be only one writer.
 
-    A folder counts once Spark has marked it ``_SUCCESS``, so readers see the table from before or
-    after a write and never in between. With ``keys``, a part replaces all earlier rows of the keys
-    that it holds; without, it is appended. After ``max_parts`` parts the table is written whole
-    again, which keeps reads simple. There must be only one writer at a time.
+    A merge stores just the rows that it is given. With ``keys`` they replace all earlier rows of
+    their keys; otherwise they are appended, and ``settle`` may reduce the accumulated rows on
+    reading. ``shard`` is SQL for a small whole number that rows which affect each other have in
+    common. Only shards with merged parts are resolved on reading, and only a shard with more than
+    ``max_parts`` of them is written anew.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_parts: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        shard: str | None = None,
+        settle: Callable[[DataFrame], DataFrame] | None = None,
+        max_parts: int = 16,
     ) -> None:
         self.spark = spark
         self.path = required(path, "table path")
         self.keys = list(keys)
+        self.shard = shard
+        self.settle = settle
         self.max_parts = max_parts
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._current())
+        return self._latest() is not None
 
     def last_label(self) -> str | None:
         """The label of the last completed write, by which a repeated one can be recognised."""
-        current = self._current()
-        return current[-1].label if current else None
+        latest = self._latest()
+        return latest and latest.label
 
     def read(self) -> DataFrame:
         """The table as of its last completed write. Later writes do not disturb the result."""
-        current = self._current()
-        if not current:
+        latest = self._latest()
+        if latest is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        whole = self.spark.read.parquet(current[0].path)
-        parts = [self.spark.read.schema(whole.schema).parquet(part.path) for part in current[1:]]
-        if not (parts and self.keys):
-            return reduce(DataFrame.union, parts, whole)
+        return self._read(latest)
 
-        numbered = (part.withColumn("_write", F.lit(i)) for i, part in enumerate(parts, 1))
-        changes = reduce(DataFrame.union, numbered)
-        newest = changes.groupBy(*self.keys).agg(F.expr("max(_write) AS _newest"))
-        rows = lookup(whole.withColumn("_write", F.lit(0)).union(changes), newest, self.keys)
-        return rows.where("_write = nvl(_newest, 0)").drop("_write", "_newest")
+    def current_paths(self) -> list[str]:
+        """The plain Parquet folders behind the table.
+
+        After a :meth:`replace`, or if rows are merely appended, any tool can read them as they are.
+        """
+        latest = self._latest()
+        shards = latest.shards if latest else {}
+        return [self._path(write, shard) for shard, writes in shards.items() for write in writes]
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, "whole", label)
+        write, written = self._write(rows)
+        self._commit(write, label, rows, {shard: [write] for shard in written})
+
+    def replace_shards(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the whole content of the shards that they fall in."""
+        write, written = self._write(rows)
+        self._commit(write, label, rows, self._shards() | {shard: [write] for shard in written})
 
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store ``rows``, which have the table's columns, without rewriting the other rows."""
-        folders = len(self._current())
-        self._write(rows, "part" if folders else "whole", label)
-        if folders >= self.max_parts:
-            self.replace(self.read(), label)
+        """Store ``rows``, which have the table's columns, without reading the other rows."""
+        rows = self.settle(rows) if self.settle else rows
+        shards, (write, written) = self._shards(), self._write(rows)
+        shards |= {shard: [*shards.get(shard, ()), write] for shard in written}
+        merged = self._commit(write, label, rows, shards)
+        crowded = {shard: parts for shard, parts in shards.items() if len(parts) > self.max_parts}
+        if crowded:
+            self.replace_shards(self._read(merged._replace(shards=crowded)), label)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer needs, for a retention policy to remove."""
-        current = self._current()
-        return [w.path for w in self._writes() if current and w.number < current[0].number]
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = child(self.path, f"{number:08d}-{kind}" + (f"-{label}" if label else ""))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        return [_Write(int(m[1]), m[2] == "whole", m[3], child(self.path, m[0])) for m in matches]
-
-    def _current(self) -> list[_Write]:
-        """The last complete whole table and the complete parts after it, oldest first."""
-        current = []
-        for write in reversed(self._writes()):
-            if exists(self.spark, child(write.path, "_SUCCESS")):
-                current.insert(0, write)
-                if write.is_whole:
-                    break
-        return current
+        needed = {write for writes in self._shards().values() for write in writes}
+        last = self._last_completed() or ""
+        return [self._path(w) for w in self._writes() if w < last and w not in needed]
+
+    def _read(self, version: _Version) -> DataFrame:
+        def scan(paths: Iterable[str | None]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(version.schema))
+            return reader.parquet(*filter(None, paths))
+
+        layered = [[self._path(w, shard) for w in parts] for shard, parts in version.shards.items()]
+        whole = scan(paths[0] for paths in layered if len(paths) == 1)
+        layers = list(map(scan, zip_longest(*(paths for paths in layered if len(paths) > 1))))
+        return whole.unionByName(self._resolve(layers)) if layers else whole
+
+    def _resolve(self, layers: list[DataFrame]) -> DataFrame:
+        numbered = [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)]
+        rows = reduce(DataFrame.union, numbered)
+        if self.keys:
+            changes = reduce(DataFrame.union, numbered[1:])
+            newest = changes.groupBy(*self.keys).agg(F.expr("max(_layer) AS _newest"))
+            rows = lookup(rows, newest, self.keys).where("_layer = nvl(_newest, 0)")
+        rows = rows.drop("_layer", "_newest")
+        return self.settle(rows) if self.settle else rows
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """The name of a new folder that holds ``rows``, and the shards in it."""
+        write = f"{max((int(name[:8]) for name in self._writes()), default=0) + 1:08d}"
+        folder = self._path(write)
+        if self.shard is None:
+            rows.write.parquet(folder)
+            return write, [""]
+        sharded = rows.withColumn(_SHARD, F.expr(self.shard)).hint("rebalance", _SHARD)
+        sharded.write.parquet(folder, partitionBy=_SHARD)
+        return write, [name for name in list_names(self.spark, folder) if name.startswith(_SHARD)]
+
+    def _commit(self, write: str, label: str | None, rows: DataFrame, shards: dict) -> _Version:
+        version = _Version(label, rows.schema.jsonValue(), shards)
+        write_text(self.spark, self._path(write, _RECORD), json.dumps(version._asdict()))
+        return version
+
+    def _path(self, write: str, inside: str = "") -> str:
+        return child(self.path, write, inside).rstrip("/")
+
+    def _writes(self) -> list[str]:
+        return list(filter(_NUMBERED.match, list_names(self.spark, self.path)))
+
+    def _last_completed(self) -> str | None:
+        done = (w for w in reversed(self._writes()) if exists(self.spark, self._path(w, _RECORD)))
+        return next(done, None)
+
+    def _latest(self) -> _Version | None:
+        write = self._last_completed()
+        return write and _Version(**json.loads(read_text(self.spark, self._path(write, _RECORD))))
+
+    def _shards(self) -> dict[str, list[str]]:
+        latest = self._latest()
+        return latest.shards if latest else {}

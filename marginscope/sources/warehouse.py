@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginscope.sources.files import required
+from marginscope.sources.files import read_parquet, required, write_parquet
 from marginscope.sources.filesystem import child
-from marginscope.sources.jdbc import Database
-from marginscope.sources.scratch import materialize
+from marginscope.sources.jdbc import Database, ReadSplit
+from marginscope.sources.scratch import stage
 from marginscope.sources.versioned import VersionedTable
 
+READ_SLOT = "read_slot"
+
 
 class Warehouse(Protocol):
     """Named tables. Every method raises if it fails."""
@@ -48,24 +51,53 @@ class ParquetWarehouse:
         return self.table(table).read()
 
 
+@dataclass(frozen=True)
+class FolderWarehouse:
+    """One plain Parquet folder per name below ``root``, for tools that know nothing of versions.
+
+    Rows are computed before the folder is touched, so a failed job keeps the old table. The copy
+    that follows is not atomic for readers.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        write_parquet(stage(rows), child(self.root, table), "overwrite")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        write_parquet(rows, child(self.root, table), "append")
+
+    def read(self, table: str) -> DataFrame:
+        return read_parquet(self.spark, table, self.root)
+
+
 @dataclass(frozen=True)
 class DatabaseWarehouse:
-    """The tables of one database schema."""
+    """The tables of one database schema.
+
+    Each row is stored with a ``read_slot``, a hash of its values, by which reads are spread evenly
+    over the connections.
+    """
 
     spark: SparkSession
     database: Database
     schema: str | None = None
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        # Computing the rows first keeps the old table until the new one is ready, and keeps the
-        # limit on connections from limiting the computation too.
-        self.database.replace(self._qualified(table), materialize(rows))
+        # Computing the rows first keeps the limit on connections from limiting the computation too.
+        self.database.replace(self._qualified(table), stage(self._slotted(rows)))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self.database.write(rows, self._qualified(table), "append")
+        self.database.write(self._slotted(rows), self._qualified(table), "append")
 
     def read(self, table: str) -> DataFrame:
-        return self.database.read(self.spark, self._qualified(table))
+        slots = self.database.max_connections
+        split = ReadSplit(READ_SLOT, lower=0, upper=slots, parts=slots)
+        return self.database.read(self.spark, self._qualified(table), split=split).drop(READ_SLOT)
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(READ_SLOT, F.pmod(F.hash("*"), self.database.max_connections))
 
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table

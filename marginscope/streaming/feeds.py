@@ -6,38 +6,77 @@ or pass it to :func:`drain`. Started again on the same checkpoint, it resumes wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
+from marginscope.functions.sqltext import name
 from marginscope.sources.files import read_parquet, required
+from marginscope.sources.filesystem import child, read_text
 from marginscope.sources.scratch import new_folder
 from marginscope.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
 
+# What a column reads as where a file lacks it: for each type, a value that no real row holds.
+_ABSENT = {
+    "string": r"\u0000absent",
+    "int": str(-(2**31) + 7),
+    "bigint": str(-(2**63) + 7),
+    "double": "-1.797e308",
+    "date": "0001-01-07",
+    "timestamp": "0001-01-07",
+    "timestamp_ntz": "0001-01-07",
+}
+
 
 def file_feed(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(required(folder, "feed folder"))
+    """The Parquet files that arrive in ``folder``, as a stream of bounded batches.
+
+    A file may hold each column of ``schema`` under that name, or under a source name that
+    ``headers`` maps to it. If it holds neither, the batch that needs the column fails.
+    """
+    case_sensitive = spark.conf.get("spark.sql.caseSensitive") == "true"
+    declared, columns = [], []
+    for field in StructType.fromDDL(schema):
+        spellings = [theirs for theirs, ours in (headers or {}).items() if ours == field.name]
+        distinct = {s if case_sensitive else s.lower(): s for s in [field.name, *spellings]}
+        # Spark fills a column that a file lacks with its default, which is otherwise null.
+        default = {"EXISTS_DEFAULT": _absent(field.dataType)}
+        options = [StructField(s, field.dataType, metadata=default) for s in distinct.values()]
+        declared += options
+        columns.append(_first_present(options).alias(field.name))
+    reader = spark.readStream.schema(StructType(declared))
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(required(folder, "feed folder")).select(columns)
 
 
 def replay(
-    spark: SparkSession, path: str, schema: str, arrival: str, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    batches: int = 3,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A stored table as a :func:`file_feed` of at least ``batches`` batches, for backfills.
+    """A stored table as a :func:`file_feed` of at least ``batches`` batches, given as many rows.
 
-    A table of enough files is streamed where it lies. Any other is first cut into files by ranges
-    of its ``arrival`` column.
+    The rows are always copied, without a shuffle, into files small enough for that. To stream a
+    table where it lies, call :func:`file_feed` on it.
     """
-    table = read_parquet(spark, path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, files = new_folder(spark, "feed"), max(batches, table.rdd.getNumPartitions())
-        table.repartitionByRange(files, arrival).write.parquet(path)
-    return file_feed(spark, path, schema, min(files // batches, FILES_PER_BATCH))
+    table, folder = read_parquet(spark, path), new_folder(spark, "feed")
+    table.write.option("maxRecordsPerFile", max(table.count() // batches, 1)).parquet(folder)
+    files = len(read_parquet(spark, folder).inputFiles())
+    return file_feed(spark, folder, schema, min(files // batches or 1, FILES_PER_BATCH), headers)
 
 
 def upsert_into(aggregates: DataFrame, table: VersionedTable, checkpoint: str) -> DataStreamWriter:
@@ -46,10 +85,54 @@ def upsert_into(aggregates: DataFrame, table: VersionedTable, checkpoint: str) -
     They carry totals rather than increments, so a batch that is repeated after a stop stores the
     same values again.
     """
-    writer = aggregates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda changed, _: table.merge(changed))
+    return merge_once(aggregates, table, checkpoint).outputMode("update")
+
+
+def merge_once(
+    rows: DataFrame, table: VersionedTable, checkpoint: str, take_over: bool = False
+) -> DataStreamWriter:
+    """Merge each batch into ``table`` exactly once.
+
+    Each write is labelled with its stream and batch, and a repeat is skipped. A new checkpoint
+    cannot know which files the table already holds, so a table that another stream has written to
+    is refused, unless ``take_over`` confirms that the feed is a new one.
+    """
+    spark = rows.sparkSession
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = json.loads(read_text(spark, child(checkpoint, "metadata")))["id"]
+        label, last = f"{stream}/{batch_id}", table.last_label()
+        if last and not last.startswith(stream) and not take_over:
+            raise ValueError(f"{table.path} belongs to a stream with another checkpoint")
+        if label != last:
+            table.merge(batch, label)
+        else:
+            # Spark saves a batch's state only when all of its rows have been taken.
+            batch.write.format("noop").mode("append").save()
+
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
 
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, batch by batch, and then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _first_present(options: list[StructField]) -> Column:
+    wanted = " or ".join(option.name for option in options)
+    chosen = F.raise_error(f"A file of the feed lacks the required column {wanted}")
+    for option in options:
+        value, absent = F.col(name(option.name)), F.expr(_absent(option.dataType))
+        chosen = F.when(value.eqNullSafe(absent), chosen).otherwise(value)
+    return chosen
+
+
+def _absent(data_type: DataType) -> str:
+    kind = data_type.simpleString()
+    if isinstance(data_type, DecimalType):
+        value = f"-{'9' * data_type.precision}e-{data_type.scale}"
+    elif kind in _ABSENT:
+        value = _ABSENT[kind]
+    else:
+        raise ValueError(f"A feed cannot tell whether files lack a column of type {kind}")
+    return f"CAST('{value}' AS {kind})"

@@ -19,6 +19,7 @@ from marginscope.sources.versioned import VersionedTable
 from marginscope.streaming.feeds import upsert_into
 
 _COUNTER_KEY = (*CUSTOMER_PRODUCT, "cost_metric")
+_COUNTER_SHARD = "pmod(hash(l3_customer), 16)"
 
 
 def raise_alerts(
@@ -51,7 +52,7 @@ def maintain_breach_counters(
         .groupBy(*_COUNTER_KEY)
         .agg(F.expr("count(*) AS frequency"), F.expr("max(invoice_date) AS last_breach_date"))
     )
-    table = VersionedTable(lines.sparkSession, target, _COUNTER_KEY)
+    table = VersionedTable(lines.sparkSession, target, _COUNTER_KEY, _COUNTER_SHARD)
     return upsert_into(counters, table, checkpoint)
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginscope.columns import ACCOUNT
+from marginscope.functions.dates import month_number
 from marginscope.operators.accounts import profile_account_months
 from marginscope.sources.versioned import VersionedTable
 from marginscope.streaming.feeds import upsert_into
 
-_KEY = ("invoice_month", *ACCOUNT)
-
 
 def maintain_monthly_profiles(lines: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Upsert the profiles that each batch changes.
@@ -19,10 +18,14 @@ def maintain_monthly_profiles(lines: DataFrame, target: str, checkpoint: str) ->
     There is no watermark, because a late line must update its month however old that is. The
     state is one row of sums per profile; on a cluster, keep it in the RocksDB state store.
     """
-    table = VersionedTable(lines.sparkSession, target, _KEY)
+    table = _profiles(lines.sparkSession, target)
     return upsert_into(profile_account_months(lines), table, checkpoint)
 
 
 def read_monthly_profiles(spark: SparkSession, target: str) -> DataFrame:
     """The profiles as of the last completed batch."""
-    return VersionedTable(spark, target, _KEY).read()
+    return _profiles(spark, target).read()
+
+
+def _profiles(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, target, ["invoice_month", *ACCOUNT], month_number("invoice_month"))

@@ -6,36 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginscope.operators import watchlists
-from marginscope.operators.joins import lookup
-from marginscope.operators.watchlists import OWNER
-from marginscope.sources.scratch import materialize
 from marginscope.sources.versioned import VersionedTable
+from marginscope.streaming.feeds import merge_once
+
+_OWNER_SHARD = f"pmod(hash({watchlists.OWNER}), 16)"
 
 
 def merge_uploads(
-    uploads: DataFrame, initial: DataFrame, target: str, checkpoint: str
+    uploads: DataFrame, initial: DataFrame, target: str, checkpoint: str, take_over: bool = False
 ) -> DataStreamWriter:
     """Merge each batch into the store at ``target``, which starts out as ``initial``.
 
-    Only the owners that a batch names are rewritten. Repeated entries are kept, so a batch must
-    not be applied twice: each write is labelled with its batch, and a repeat is skipped. The
-    store and the checkpoint therefore belong together.
+    A batch only appends to the store's journal, however many entries its owners already have. The
+    store belongs to one checkpoint; pass ``take_over`` to continue it from a new feed.
     """
-    store = VersionedTable(uploads.sparkSession, target, [OWNER])
+    store = _journal(uploads.sparkSession, target)
     if not store.exists():
         store.replace(watchlists.open_journal(initial, uploads))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if store.last_label() == label:
-            return
-        arrived = watchlists.to_journal(batch)
-        affected = lookup(store.read(), arrived.select(OWNER).distinct(), [OWNER], "left_semi")
-        store.merge(watchlists.settle(materialize(affected.unionByName(arrived))), label)
-
-    return uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+    return merge_once(watchlists.to_journal(uploads), store, checkpoint, take_over)
 
 
 def read_watchlist(spark: SparkSession, target: str) -> DataFrame:
     """The watchlist as of the last completed batch."""
-    return watchlists.journal_entries(VersionedTable(spark, target, [OWNER]).read())
+    return watchlists.journal_entries(_journal(spark, target).read())
+
+
+def _journal(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, target, shard=_OWNER_SHARD, settle=watchlists.settle)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from marginscope.jobs.incremental import merge_invoice_lines, refresh_monthly_totals
+from marginscope.jobs.restatements import explain_changes
 from tests.comparison import assert_rows
 
 JANUARY, FEBRUARY = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
@@ -51,11 +52,29 @@ def test_the_latest_load_wins_in_whatever_order_it_is_merged(spark, lines_of, tm
 def test_a_refresh_rewrites_only_touched_months_and_counts_nothing_twice(spark, lines_of, tmp_path):
     first = [(1, 1, JANUARY, 1), (2, 1, FEBRUARY, 2), (3, 2, None, None)]
     refresh_monthly_totals(lines_of(*first), str(tmp_path))
-    # A stop during a refresh leaves a folder without its success mark.
-    (tmp_path / "00000002-part").mkdir()
+    # A stop during a refresh leaves a folder without its record.
+    (tmp_path / "00000002").mkdir()
     everything = lines_of(*first, (4, 3, JANUARY, 10), (4, 3, JANUARY, 10), (5, 3, None, None))
     for _ in range(2):
         table = refresh_monthly_totals(everything, str(tmp_path))
         found = table.read().select("invoice_month", "line_count", "net_revenue")
         assert_rows(found, [(JANUARY, 3, 21), (FEBRUARY, 1, 2), (None, 2, None)])
     assert_rows(last_write(spark, tmp_path).select("invoice_month"), [(JANUARY,), (None,)])
+
+
+def test_a_load_that_arrives_in_two_parts_or_out_of_order_is_counted_whole(lines_of, tmp_path):
+    lines = [(1, 5, JANUARY, 1), (2, 5, JANUARY, 2), (3, 5, FEBRUARY, 4), (4, 1, JANUARY, 8)]
+    for visible in (1, 3, 4):
+        table = refresh_monthly_totals(lines_of(*lines[:visible]), str(tmp_path))
+    found = table.read().select("invoice_month", "line_count", "net_revenue")
+    assert_rows(found, [(JANUARY, 3, 11), (FEBRUARY, 1, 4)])
+
+
+def test_added_restated_moved_and_lost_lines_explain_the_new_totals(lines_of):
+    old = lines_of(*((n, 1, JANUARY, 10**n) for n in range(4)))
+    new = lines_of((0, 2, JANUARY, 1), (1, 2, JANUARY, 12), (2, 2, FEBRUARY, 100), (9, 2, None, None))
+    explained = explain_changes(old, new, ["net_revenue"]).drop("l3_customer", "metric")
+    assert_rows(
+        explained,
+        [(JANUARY, 1111, 0, 0, 3, -1098, 13), (FEBRUARY, 0, 0, 0, 1, 100, 100), (None, 0, 1, 0, 0, 0, 0)],
+    )

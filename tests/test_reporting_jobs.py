@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.cli import main
 from marginscope.columns import INVOICE_SOURCE_NAMES
 from marginscope.jobs import invoice_reports, reporting
+from marginscope.jobs.grain_review import review_grain
 from marginscope.operators.outliers import Fences
 from marginscope.plans import invoices_sql, reporting_sql
 from marginscope.plans.catalog import all_reports
@@ -58,7 +59,8 @@ def test_a_stopped_refresh_of_awkward_tables_resumes(spark, awkward_dir, tmp_pat
     for table, sql in SQL_OF_TABLE.items():
         assert_matches_sql(warehouse.read(table), sql, awkward_dir)
         layout = [rules.COLUMNS, rules.TYPES]
-        report = run_checks(warehouse.read(table), reporting.TABLES[table].rules, kinds=layout)
+        rule_set = reporting.TABLES[table].rules(reporting.Settings())
+        report = run_checks(warehouse.read(table), rule_set, kinds=layout)
         assert report.score == 100
     scorecard = invoice_reports.scorecard(*map(warehouse.read, list(SQL_OF_TABLE)[3:]))
     assert_matches_sql(scorecard, reporting_sql.COMBINATION_SCORECARD, awkward_dir)
@@ -133,6 +135,26 @@ def test_the_command_line_refreshes_a_table(spark, tiny_dir, tmp_path):
     assert_matches_sql(stored, reporting_sql.DIMENSIONS, tiny_dir)
 
 
+def test_the_command_line_takes_grain_metrics_and_headers(spark, tiny_dir, tmp_path):
+    needed = [*invoice_reports.PREPARATION_INPUTS, "fiscal_year", "order_qty_lbs", "tier_2"]
+    source, headers = str(tmp_path / "export"), tmp_path / "headers.json"
+    invoice_lines(spark, tiny_dir).selectExpr(*needed, "brand AS `Our Label`").write.parquet(source)
+    headers.write_text(json.dumps({"Our Label": "brand"}))
+    where = ["--source", source, "--headers", str(headers), "--target", str(tmp_path), "--plain"]
+    what = ["--table", "t_sales_metric", "--grain", "brand", "--metrics", "tier_2_per_lb"]
+    assert main(["refresh", *where, *what, "--validate"]) == 0
+    assert spark.read.parquet(str(tmp_path / "t_sales_metric")).columns == [
+        *("brand", "order_type", "fiscal_year", "tier_2_per_lb_median"),
+        *("order_qty_lbs", "order_frequency", "load_date"),
+    ]
+
+
+@pytest.mark.parametrize("grain, metrics", [(["aisle"], ["tier_2"]), (["brand"], ["tier_9"])])
+def test_an_unknown_grain_column_or_metric_is_refused(spark, tmp_path, grain, metrics):
+    with pytest.raises(ValueError, match="Unknown (grain columns aisle|metrics tier_9)"):
+        review_grain(spark, "never read", str(tmp_path), RUN_TIMESTAMP, grain, metrics)
+
+
 def test_the_command_line_explains_a_mistake(spark, tiny_dir, tmp_path, caplog):
     where = ["--source", invoice_source(tiny_dir), "--target", str(tmp_path / "target")]
     assert main(["refresh", *where, "--quarters", "2023Q2"]) == 1

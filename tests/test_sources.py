@@ -2,15 +2,18 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from marginscope.sources import files, scratch
 from marginscope.sources.jdbc import Database, ReadSplit, session_database
 from marginscope.sources.versioned import VersionedTable
+from marginscope.sources.warehouse import DatabaseWarehouse, FolderWarehouse, ParquetWarehouse
 from tests.comparison import assert_rows
 from tests.datasets import ODD_TEXTS
 
@@ -77,6 +80,40 @@ def test_a_write_that_was_committed_twice_is_done_again(spark, frame, database,
     assert_rows(database.read(spark, "retried"), [("a", 1), ("a", 1)])
 
 
+def test_a_failed_replace_keeps_the_old_table(spark, frame, database, monkeypatch):
+    database.replace("kept", frame(PAIRS, [("old", 1)]))
+    write = Database.write
+
+    def fail_on_append(self, df, table, mode):
+        if mode == "append":
+            raise OSError("connection lost")
+        write(self, df, table, mode)
+
+    monkeypatch.setattr(Database, "write", fail_on_append)
+    with pytest.raises(OSError, match="connection lost"):
+        database.replace("kept", frame(PAIRS, [("new", 2)]), frame(PAIRS, [("new", 3)]))
+    assert_rows(database.read(spark, "kept"), [("old", 1)])
+    left = "SELECT tablename FROM sys.systables WHERE tablename LIKE 'KEPT%'"
+    assert_rows(database.read(spark, query=left), [("KEPT",)])
+
+
+def test_a_database_warehouse_reads_over_all_connections(spark, frame, database):
+    rows, warehouse = [(f"key {n}", n) for n in range(200)], DatabaseWarehouse(spark, database)
+    warehouse.overwrite("spread", frame(PAIRS, rows))
+    stored = warehouse.read("spread")
+    assert_rows(stored, rows)
+    assert stored.selectExpr("spark_partition_id()").distinct().count() == database.max_connections
+
+
+def test_published_tables_can_be_read_as_plain_parquet(spark, frame, tmp_path):
+    versioned, plain = ParquetWarehouse(spark, tmp_path / "v"), FolderWarehouse(spark, tmp_path)
+    for warehouse in (versioned, plain):
+        for key in ("old", "new"):
+            warehouse.overwrite("t", frame(PAIRS, [(key, 1)]))
+    for paths in (versioned.table("t").current_paths(), [str(tmp_path / "t")]):
+        assert_rows(spark.read.parquet(*paths), [("new", 1)])
+
+
 def test_a_split_query_also_reads_rows_outside_its_bounds(spark, frame, database):
     database.write(frame(PAIRS, [("a", n) for n in (-50, 1, 3, 4, 99, None)]), "split", "overwrite")
     query = 'SELECT "n" FROM split WHERE "n" IS NULL OR "n" <> 3'
@@ -122,6 +159,21 @@ def test_many_parts_are_folded_into_a_whole(spark, frame, tmp_path):
     assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
 
 
+def test_merges_neither_read_nor_rewrite_untouched_shards(spark, frame, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], shard="length(key)")
+    table.replace(frame(PAIRS, [("a", 0), ("b", 0), ("quiet", 0), (None, 0)]))
+    # The quiet shard's file is deliberately corrupted for a while, so reading it would fail.
+    [quiet] = tmp_path.glob("*/*=5/*.parquet")
+    content = quiet.read_bytes()
+    quiet.write_bytes(b"made-up damage")
+    for n in range(1, 19):
+        table.merge(frame(PAIRS, [("a", n)]))
+    quiet.write_bytes(content)
+    assert list(tmp_path.glob("*/*=5/*.parquet")) == [quiet]
+    assert len(table.current_paths()) == 5
+    assert_rows(table.read(), [("a", 18), ("b", 0), ("quiet", 0), (None, 0)])
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, frame, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -134,6 +186,33 @@ def test_a_failed_write_leaves_the_previous_version(spark, frame, tmp_path):
     assert_rows(table.read(), [("kept", 1), ("next", 2)])
 
 
+def test_scratch_tables_end_with_their_block_and_staged_ones_do_not(spark):
+    settings = spark.conf.getAll
+    with scratch.Scratch() as space:
+        numbers, odd = space.store_counting(spark.range(9), F.expr("id % 2 = 1"))
+        stored = [Path(file.removeprefix("file:")) for file in numbers.inputFiles()]
+        total = scratch.stage(numbers.groupBy().sum())
+    assert odd == 4 and stored and not any(file.exists() for file in stored)
+    assert_rows(total, [(36,)])
+    assert spark.conf.getAll == settings
+
+
+def test_a_stored_join_splits_its_hot_key(spark, as_if_large, configure):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        }
+    )
+    facts = spark.range(0, 200_000, numPartitions=16).selectExpr("id", "if(id % 4 > 0, 0, id) key")
+    with scratch.Scratch() as space:
+        joined = space.store(facts.join(space.store(facts.groupBy("key").count()), "key"))
+        per_task = joined.groupBy(F.input_file_name()).count()
+        assert per_task.agg(F.max("count")).first()[0] < 0.25 * 200_000
+
+
 def cluster_session(settings):
     folders = []
     context = SimpleNamespace(

@@ -1,17 +1,25 @@
 """Every streaming job survives a stop between storing a batch and recording that it did."""
 
+import datetime as dt
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-
-from marginscope.columns import INVOICE_LINES_SCHEMA, ORDER_LINES_SCHEMA, WATCHLIST_UPLOADS_SCHEMA
+from pyspark.errors import StreamingQueryException
+
+from marginscope.columns import (
+    INVOICE_LINES_SCHEMA,
+    INVOICE_SOURCE_NAMES,
+    ORDER_LINES_SCHEMA,
+    WATCHLIST_UPLOADS_SCHEMA,
+)
 from marginscope.plans import streams_sql
 from marginscope.sources.files import read_parquet, read_table
 from marginscope.streaming import landing, limits, load_quality, profiles, uploads
+from marginscope.streaming.enrichment import LINE_SCHEMA, Export, land_enriched_orders
 from marginscope.streaming.feeds import drain, file_feed, replay
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 SCHEMAS = {
     "invoice_lines": INVOICE_LINES_SCHEMA,
@@ -91,10 +99,87 @@ def test_uploads(spark, awkward_dir, run_with_a_stop):
 
 
 def test_a_limit_that_is_not_a_number_raises_no_alert(spark, tiny_dir, tmp_path):
-    stream = replay(spark, f"{tiny_dir}/invoice_lines.parquet", INVOICE_LINES_SCHEMA, "loaded_at")
+    stream = replay(spark, f"{tiny_dir}/invoice_lines.parquet", INVOICE_LINES_SCHEMA)
     keys = read_table(spark, tiny_dir, "cohort_limits").drop("bad_limit")
     undefined = keys.selectExpr("*", "double('NaN') AS bad_limit")
     target, checkpoint = str(tmp_path / "target"), tmp_path / "checkpoint"
     drain(limits.raise_alerts(stream, undefined, target, str(checkpoint)))
     assert read_parquet(spark, target).count() == 0
     assert (checkpoint / "commits" / "2").exists()
+
+
+def test_a_new_checkpoint_is_refused_unless_it_takes_the_store_over(spark, tiny_dir, tmp_path):
+    rows = pq.read_table(Path(tiny_dir) / "watchlist_uploads.parquet")
+    initial, target = read_table(spark, tiny_dir, "watchlist"), str(tmp_path / "target")
+
+    def feed(part, name, **options):
+        (tmp_path / name).mkdir()
+        pq.write_table(part, tmp_path / name / "rows.parquet")
+        stream = file_feed(spark, str(tmp_path / name), WATCHLIST_UPLOADS_SCHEMA)
+        checkpoint = str(tmp_path / f"{name}-checkpoint")
+        drain(uploads.merge_uploads(stream, initial, target, checkpoint, **options))
+
+    feed(rows[:15], "first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed(rows[15:], "refused")
+    feed(rows[15:], "second", take_over=True)
+    stored = uploads.read_watchlist(spark, target)
+    assert_matches_sql(stored, streams_sql.STREAM_WATCHLIST_UPLOADS, tiny_dir)
+
+
+def test_files_may_carry_source_headers_but_not_lack_a_column(spark, awkward_dir, tmp_path):
+    rows, feed = pq.read_table(Path(awkward_dir) / "invoice_lines.parquet"), tmp_path / "feed"
+    theirs = {ours: header for header, ours in INVOICE_SOURCE_NAMES.items()}
+    exported = rows.rename_columns([theirs.get(column, column) for column in rows.column_names])
+    feed.mkdir()
+    pq.write_table(rows[:500], feed / "standard.parquet")
+    pq.write_table(exported[500:], feed / "exported.parquet")
+    target, checkpoint = str(tmp_path / "target"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = file_feed(spark, str(feed), INVOICE_LINES_SCHEMA, headers=INVOICE_SOURCE_NAMES)
+        drain(load_quality.maintain_daily_quality(stream, target, checkpoint))
+
+    run()
+    pq.write_table(rows.drop_columns("cost_to_serve"), feed / "later.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks the required column cost_to_serve"):
+        run()
+    stored = load_quality.read_daily_quality(spark, target)
+    assert_matches_sql(stored, streams_sql.STREAM_DAILY_QUALITY, awkward_dir)
+
+
+def test_order_enrichment_matches_each_line_once_across_a_stop(spark, frame, tmp_path, at_any_size):
+    def day(number):
+        return dt.date(2025, 1, number)
+
+    def export(name, schema, rows, key):
+        path = str(tmp_path / name)
+        frame(schema, rows).withColumnRenamed(key, "Source Key").write.parquet(path, "append")
+        return Export(path, {"Source Key": key})
+
+    branch_layout = "price_branch_id long, price_branch_region_id long, price_branch_type string"
+    branch_rows = [(1, 10, "hub"), (1, 10, "hub"), (None, 99, "none")]
+    branches = export("branches", branch_layout, branch_rows, "price_branch_id")
+    versions = [(day(2), 1, "a"), (day(2), 2, None), (day(9), 3, "c"), (None, 4, "d")]
+    prices = export(
+        "prices",
+        "rule long, effective_date date, matrix_adj_id long, price_formula string",
+        [(rule, *version) for rule in (7, None) for version in versions],
+        "rule",
+    )._replace(headers={"Source Key": "price_class_matrix_id"})
+    expected = [
+        (1, 1, day(1), 5, 1, 7, 10, "hub", None, None, None),
+        (2, 1, day(2), 5, 2, 7, None, None, day(2), 2, None),
+        (3, 1, day(9), 5, None, None, None, None, None, None, None),
+        (4, 1, None, 5, 1, 7, 10, "hub", None, None, None),
+        *[(5, 1, day(20), 5, 1, 7, 10, "hub", day(9), 3, "c")] * 2,
+    ]
+    target, checkpoint = str(tmp_path / "target"), tmp_path / "checkpoint"
+    for part in (expected[:3], expected[3:]):
+        for record in checkpoint.glob("commits/*0*"):
+            record.unlink()
+        orders = export("orders", LINE_SCHEMA, [row[:6] for row in part], "ledger_id")
+        drain(land_enriched_orders(spark, orders, branches, prices, target, str(checkpoint)))
+    assert_rows(read_parquet(spark, target), expected)
+    with pytest.raises(ValueError, match="missing: price_branch_id"):
+        land_enriched_orders(spark, orders, Export(branches.path, {}), prices, target, "unused")
