@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.numeric import denoised
+from marginscope.models.factors import over_factors
 
 # What is known about a line before its costs are allocated. Each value scales the expected cost.
 COST_FACTORS = (
@@ -22,8 +23,7 @@ COST_FACTORS = (
     "order_type",
 )
 
-# Up to this many features, least squares is solved exactly in a single pass over the lines.
-_FEATURE_SLOTS = 1024
+_SIZE = "ln(double(order_qty_lbs) / 1000)"
 
 
 def costed_lines(lines: DataFrame) -> DataFrame:
@@ -36,14 +36,15 @@ def train_cost_model(lines: DataFrame, path: str) -> None:
 
     In logarithms the factors multiply, errors are relative, and a cost spike pulls little.
     """
-    examples = _with_features(lines).selectExpr("features", "ln(-double(tier_2)) AS label")
-    model = LinearRegression(solver="normal", regParam=1e-6, standardization=False).fit(examples)
-    model.write().overwrite().save(path)
+    regression = LinearRegression(regParam=1e-6, standardization=False)
+    learner = over_factors(regression, COST_FACTORS, [_SIZE, f"pow({_SIZE}, 2)"])
+    examples = lines.selectExpr(*COST_FACTORS, "order_qty_lbs", "ln(-double(tier_2)) AS label")
+    learner.fit(examples).write().overwrite().save(path)
 
 
 def add_expected_cost(lines: DataFrame, path: str) -> DataFrame:
     """Add ``expected_tier_2`` from the model at ``path``, and ``excess_cost`` beyond it."""
-    scored = LinearRegressionModel.load(path).transform(_with_features(lines))
+    scored = PipelineModel.load(path).transform(lines)
     # No amount column can hold more than about e^37, so nothing real is cut off here.
     return with_excess_cost(scored, "-exp(least(prediction, 37D))").select(
         *lines.columns, "expected_tier_2", "excess_cost"
@@ -57,12 +58,13 @@ def with_excess_cost(lines: DataFrame, expected: str) -> DataFrame:
     )
 
 
-def median_errors(scored: DataFrame, training: DataFrame) -> Row:
-    """The median relative error of the ``model``, and of a flat rate per pound as ``baseline``."""
+def median_errors(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
+    """The median relative error of the model, and of a flat rate per pound as its baseline."""
     rate = training.selectExpr("double(sum(tier_2)) / double(sum(order_qty_lbs))").first()[0]
     guesses = {"model": F.col("expected_tier_2"), "baseline": F.col("order_qty_lbs") * rate}
     errors = {kind: F.abs(guess / F.col("tier_2") - 1) for kind, guess in guesses.items()}
-    return scored.agg(*(F.percentile_approx(e, 0.5).alias(k) for k, e in errors.items())).first()
+    medians = (F.percentile_approx(e, 0.5).alias(f"{kind}_error") for kind, e in errors.items())
+    return scored.agg(*medians).first().asDict()
 
 
 def fit_fixed_and_variable(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,13 +88,3 @@ def fit_fixed_and_variable(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
             *(denoised(value, 1e-6).alias(column) for column, value in fit.items()),
         )
     )
-
-
-def _with_features(lines: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so it costs no pass and takes null and unseen values."""
-    size = "ln(double(order_qty_lbs) / 1000)"
-    terms = {"size": F.expr(size), "size_squared": F.expr(f"pow({size}, 2)")}
-    hasher = FeatureHasher(
-        inputCols=[*terms, *COST_FACTORS], outputCol="features", numFeatures=_FEATURE_SLOTS
-    )
-    return hasher.transform(lines.withColumns(terms))

@@ -1,107 +1,126 @@
-"""Peer groups of customers, learnt from how their revenue splits over product categories."""
+"""Peer groups of customers, learnt from how their revenue splits over product categories.
+
+Mixes and centres are sparse, one row per category, so any number of categories will do.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginscope.columns import CUSTOMER, MONEY_TOTAL
-from marginscope.operators.joins import lookup
-from marginscope.operators.reshape import code_list
+from marginscope.operators.joins import lookup, with_constants
+from marginscope.operators.running import running_totals
 from marginscope.sources.files import literal_table, read_parquet, write_parquet
 from marginscope.sources.scratch import materialize
 
 GROUPS = 6
 
+_CATEGORY = "product_category"
+
 
 def category_revenue(lines: DataFrame) -> DataFrame:
-    """Each customer's sales revenue per product category, stored for repeated use."""
-    sales = lines.dropna(subset=[CUSTOMER, "product_category"]).where("net_revenue > 0")
-    totals = sales.groupBy(CUSTOMER, "product_category").agg(F.expr("sum(net_revenue) AS revenue"))
-    return materialize(totals)
+    """Per customer and product category, its ``share`` of the customer's ``net_revenue``."""
+    sales = lines.dropna(subset=[CUSTOMER, _CATEGORY]).where("net_revenue > 0")
+    revenue = materialize(sales.groupBy(CUSTOMER, _CATEGORY).agg(F.expr("sum(net_revenue) revenue")))
+    total = F.expr(f"cast(sum(revenue) AS {MONEY_TOTAL}) AS net_revenue")
+    shares = lookup(revenue, revenue.groupBy(CUSTOMER).agg(total), [CUSTOMER]).selectExpr(
+        CUSTOMER, "net_revenue", _CATEGORY, "double(revenue) / double(net_revenue) AS share"
+    )
+    return materialize(shares)
 
 
 @dataclass(frozen=True)
 class PeerGroups:
-    """The centre of each group, as one revenue share per category."""
+    """``centres`` has one row per ``cluster`` and category in which its ``share`` is not 0."""
 
-    categories: list[str]
-    centres: list[list[float]]
+    centres: DataFrame
 
     @classmethod
     def learn(cls, revenue: DataFrame, groups: int = GROUPS, seed: int = 1) -> PeerGroups:
         """Run k-means over :func:`category_revenue`, using all ``groups`` if the mixes allow."""
-        categories = code_list(revenue, "product_category")
-        if not categories:
-            return cls([], [])
-        mixes = materialize(_mixes(revenue, categories))
-        vectors = mixes.select(array_to_vector("shares").alias("features"))
-        model = KMeans(k=groups, seed=seed, maxIter=100).fit(vectors)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        if revenue.isEmpty():
+            return cls(revenue.select(F.lit(0).alias("cluster"), _CATEGORY, "share"))
+        centres = _k_means(revenue, groups, seed)
         # K-means can leave a group empty. It is then founded anew at the worst-served customer.
         while True:
-            worst = F.expr("max(struct(nearest.gap, shares)) AS worst")
-            used = _with_nearest(mixes, centres).groupBy("nearest.cluster").agg(worst).collect()
-            centres = [centres[row.cluster] for row in used]
-            gap, shares = max(row.worst for row in used)
-            if len(centres) == groups or gap == 0:
-                return cls(categories, sorted(centres, reverse=True))
-            centres.append(shares)
+            nearest = _with_gaps(revenue, centres).selectExpr(CUSTOMER, "array_min(gaps) AS best")
+            worst = F.expr(f"max(struct(best.gap, {CUSTOMER})) AS worst")
+            used = sorted(nearest.groupBy("best.cluster").agg(worst).collect())
+            number = F.array_position(F.lit([row.cluster for row in used]), F.col("cluster")) - 1
+            centres = centres.withColumn("cluster", number.cast("int")).where("cluster >= 0")
+            gap, customer = max(row.worst for row in used)
+            if len(used) == groups or gap == 0:
+                return cls(centres)
+            founder = revenue.where(F.col(CUSTOMER) == customer)
+            centres = materialize(centres.union(founder.select(F.lit(len(used)), _CATEGORY, "share")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PeerGroups:
         """The groups that :meth:`save` stored."""
-        rows = sorted(read_parquet(spark, path).collect())
-        centres = defaultdict(list)
-        for cluster, _, share in rows:
-            centres[cluster].append(share)
-        return cls(sorted({row.product_category for row in rows}), list(centres.values()))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the centres as a Parquet table with one row per group and category."""
-        rows = [
-            (cluster, category, share)
-            for cluster, centre in enumerate(self.centres)
-            for category, share in zip(self.categories, centre)
-        ]
-        schema = "cluster int, product_category string, share double"
-        write_parquet(literal_table(spark, rows, schema), path)
+        return cls(read_parquet(spark, path))
+
+    def save(self, path: str) -> None:
+        """Store the centres as a Parquet table."""
+        write_parquet(self.centres, path)
 
     def assign(self, revenue: DataFrame) -> DataFrame:
         """Each customer's ``cluster``, and its ``distance`` from the mean of those put there."""
-        members = _with_nearest(_mixes(revenue, self.categories), self.centres)
-        members = materialize(members.select(CUSTOMER, "net_revenue", "shares", "nearest.cluster"))
-        means = ", ".join(f"avg(shares[{i}])" for i in range(len(self.categories)))
-        mean = F.expr(f"cast(array({means}) AS array<double>) AS mean")
-        middles = members.groupBy("cluster").agg(mean)
-        return lookup(members, middles, ["cluster"], "inner").selectExpr(
-            CUSTOMER, "net_revenue", "cluster", f"sqrt({_squared_gap('mean')}) AS distance"
+        nearest = F.expr("array_min(gaps).cluster AS cluster")
+        members = materialize(_with_gaps(revenue, self.centres).select(CUSTOMER, nearest))
+        totals = lookup(revenue, members, [CUSTOMER]).groupBy("cluster", _CATEGORY).sum("share")
+        sized = with_constants(totals, members.groupBy("cluster").count(), ["cluster"])
+        means = materialize(sized.selectExpr("cluster", _CATEGORY, "`sum(share)` / count AS share"))
+        distance = "sqrt(filter(gaps, to -> to.cluster = cluster)[0].gap) AS distance"
+        placed = _with_gaps(revenue, means).join(members, CUSTOMER)
+        return placed.selectExpr(CUSTOMER, "net_revenue", "cluster", distance)
+
+
+def _k_means(revenue: DataFrame, groups: int, seed: int) -> DataFrame:
+    categories = revenue.select(_CATEGORY, F.lit(1).alias("one")).distinct()
+    numbered = running_totals(categories, [], [_CATEGORY], {"place": "one"})
+    places = materialize(numbered.selectExpr(_CATEGORY, "place - 1 AS place"))
+    entries = F.expr("sort_array(collect_list(struct(place, share))) AS entries")
+    mixes = lookup(revenue, places, [_CATEGORY]).groupBy(CUSTOMER).agg(entries)
+    # SQL has no function that makes a sparse vector, but Spark parses one from its fields as JSON.
+    fields = f"struct(0 type, {places.count()} size, entries.place indices, entries.share `values`)"
+    layout = StructType().add("features", VectorUDT())
+    vectors = F.from_json(F.to_json(F.struct(F.expr(fields).alias("features"))), layout)
+    learner = KMeans(k=groups, seed=seed, maxIter=100)
+    model = learner.fit(materialize(mixes.select(vectors["features"].alias("features"))))
+    rows = [
+        (cluster, place, share)
+        for cluster, centre in enumerate(sorted(c.tolist() for c in model.clusterCenters()))
+        for place, share in enumerate(centre)
+        if share
+    ]
+    centres = literal_table(revenue.sparkSession, rows, "cluster int, place int, share double")
+    return materialize(centres.join(places, "place").select("cluster", _CATEGORY, "share"))
+
+
+def _with_gaps(revenue: DataFrame, centres: DataFrame) -> DataFrame:
+    """One row per customer, whose ``gaps`` list its squared distance to each centre."""
+    by_cluster = F.expr("map_from_entries(collect_list(struct(cluster, share))) AS centres")
+    compared = lookup(revenue, centres.groupBy(_CATEGORY).agg(by_cluster), [_CATEGORY])
+    # Sorted terms make equal mixes give exactly equal sums.
+    in_order = "(one, other) -> if(one.category < other.category, -1, 1)"
+    terms = f"array_sort(collect_list(struct({_CATEGORY} category, share, centres)), {in_order})"
+    mixes = compared.groupBy(CUSTOMER, "net_revenue").agg(F.expr(f"{terms} AS terms"))
+
+    def gap(cluster: int, categories: int, squared_length: float) -> str:
+        centre = f"nvl(term.centres[{cluster}], 0)"
+        inside, covered, matches = (
+            f"aggregate(terms, 0D, (total, term) -> total + {part})"
+            for part in (f"pow(term.share - {centre}, 2)", f"pow({centre}, 2)", f"sign({centre})")
         )
+        outside = f"if({matches} = {categories}, 0, greatest({squared_length!r}D - {covered}, 0))"
+        return f"struct({inside} + {outside} AS gap, {cluster} AS cluster)"
 
-
-def _mixes(revenue: DataFrame, categories: list[str]) -> DataFrame:
-    customers = revenue.groupBy(CUSTOMER).agg(
-        F.expr(f"cast(sum(revenue) AS {MONEY_TOTAL}) AS net_revenue"),
-        F.expr("map_from_entries(collect_list(struct(product_category, revenue))) AS amounts"),
-    )
-    shares = "transform(categories, c -> nvl(double(amounts[c]), 0) / double(net_revenue)) shares"
-    listed = customers.withColumn("categories", F.lit(categories).cast("array<string>"))
-    return listed.selectExpr(CUSTOMER, "net_revenue", shares)
-
-
-def _with_nearest(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
-    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in c)})" for c in centres)
-    gaps = (
-        f"transform(cast(array({listed}) AS array<array<double>>),"
-        f" (centre, i) -> struct({_squared_gap('centre')} AS gap, i AS cluster))"
-    )
-    return mixes.withColumn("nearest", F.expr(f"array_min({gaps})"))
-
-
-def _squared_gap(point: str) -> str:
-    return f"aggregate(zip_with(shares, {point}, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
+    sizes = centres.groupBy("cluster").agg(F.count("*"), F.expr("sum(share * share)")).collect()
+    gaps = F.expr(f"array({', '.join(gap(*size) for size in sizes)})")
+    return mixes.withColumn("gaps", gaps.cast("array<struct<gap double, cluster int>>"))

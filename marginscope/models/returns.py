@@ -1,19 +1,27 @@
-"""How likely an order line is to be a return, from who ordered what and how."""
+"""How likely an order line is to be a return, from who ordered what and how.
+
+A logistic regression covers the factors that have few values. Customers are far too many for
+that, so each gets its own shift of the log-odds, kept in a table beside the regression.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginscope.columns import CUSTOMER
+from marginscope.models.factors import over_factors
+from marginscope.operators.joins import lookup
+from marginscope.sources.files import read_parquet, write_parquet
+from marginscope.sources.filesystem import child
 from marginscope.sources.scratch import materialize
 
 # Amounts, quantities and return reasons are left out, because they give the answer away.
 RISK_FACTORS = (
-    "bill_to_customer_id",
     "customer_price_class",
     "customer_type",
     "product_category",
@@ -22,8 +30,6 @@ RISK_FACTORS = (
     "is_price_override",
 )
 
-_FEATURE_SLOTS = 2**16
-
 # The inverse variance expected of a factor's effect on the log-odds. It keeps a customer with
 # three lines and one return close to the average, and fades as evidence grows.
 _SHRINKAGE = 8.0
@@ -39,7 +45,9 @@ def train_return_model(lines: DataFrame, path: str) -> None:
 
     Lines with the same factors and outcome become one weighted example before the iterations.
     """
-    cases = materialize(lines.groupBy(*RISK_FACTORS, "is_return").count())
+    by_customer = materialize(lines.groupBy(CUSTOMER, *RISK_FACTORS, "is_return").count())
+    pooled = by_customer.groupBy(*RISK_FACTORS, "is_return")
+    cases = materialize(pooled.agg(F.sum("count").alias("count")))
     line_count = cases.agg(F.sum("count")).first()[0]
     if not line_count:
         raise ValueError("There are no lines to learn from")
@@ -50,14 +58,27 @@ def train_return_model(lines: DataFrame, path: str) -> None:
         standardization=False,
         maxIter=30,
     )
-    regression.fit(_with_features(cases)).write().overwrite().save(path)
+    model = over_factors(regression, RISK_FACTORS).fit(cases)
+    model.write().overwrite().save(child(path, "factors"))
+    # One Newton step from no effect towards the customer's own share of returns.
+    surplus, evidence = "sum(count * (is_return - _usual))", "sum(count * _usual * (1 - _usual))"
+    effect = F.expr(f"{surplus} / ({evidence} + {_SHRINKAGE}D) AS effect")
+    effects = _with_usual_risk(by_customer, path).groupBy(CUSTOMER).agg(effect)
+    write_parquet(effects, child(path, "customers"))
+
+
+def customer_effects(spark: SparkSession, path: str) -> DataFrame:
+    """Each known customer's ``effect`` on the log-odds of a return, in the model at ``path``."""
+    return read_parquet(spark, "customers", path)
 
 
 def add_return_probability(lines: DataFrame, path: str) -> DataFrame:
     """Add ``return_probability`` from the model at ``path``."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(lines))
-    of_a_return = vector_to_array("probability")[1]
-    return scored.select(*lines.columns, of_a_return.alias("return_probability"))
+    effects = customer_effects(lines.sparkSession, path).toDF(CUSTOMER, "_effect")
+    scored = _with_usual_risk(lookup(lines, effects, [CUSTOMER]), path)
+    shifted = F.expr("_usual * exp(least(nvl(_effect, 0), 30))")
+    probability = shifted / (shifted + 1 - F.col("_usual"))
+    return scored.select(*lines.columns, probability.alias("return_probability"))
 
 
 def area_under_roc(scored: DataFrame) -> float:
@@ -68,12 +89,6 @@ def area_under_roc(scored: DataFrame) -> float:
     return evaluator.evaluate(scored)
 
 
-def _with_features(lines: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so it costs no pass and takes null and unseen values."""
-    hasher = FeatureHasher(
-        inputCols=list(RISK_FACTORS),
-        categoricalCols=list(RISK_FACTORS),
-        outputCol="features",
-        numFeatures=_FEATURE_SLOTS,
-    )
-    return hasher.transform(lines)
+def _with_usual_risk(lines: DataFrame, path: str) -> DataFrame:
+    model = PipelineModel.load(child(path, "factors"))
+    return model.transform(lines).withColumn("_usual", vector_to_array("probability")[1])

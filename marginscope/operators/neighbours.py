@@ -1,35 +1,38 @@
 """Finding each item's most similar peers without comparing all pairs.
 
-Items that are alike share a code, such as a commodity that both buy. So each item is entered
-under its leading codes, all entries are sorted by code and by a hint of likeness, and the sorted
-list is cut into overlapping blocks of a fixed size. Each block is scored as one small matrix, and
-only its best matches leave the task. The work grows linearly however popular a code is. Scores
-are exact; the choice of peers is approximate.
+Items that are alike share a code, such as a commodity that both buy. So each item is entered under
+every one of its codes, the entries are sorted by code and by a hint of likeness, and the sorted
+list is cut into blocks. Each block is scored as one small matrix, and only its best matches leave
+the task. After that, items that have a neighbour in common are put into blocks, again and again,
+until the summed similarity stops rising. The work of a step grows linearly however popular a code
+is. Scores are exact; the choice of peers is approximate. So a sample of items is held against all
+others, and the lists are lengthened for as long as the search falls short of that.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.sqltext import name, names
-from marginscope.operators.joins import lookup
 from marginscope.operators.running import running_totals
 from marginscope.session import shuffle_partitions
-from marginscope.sources.scratch import materialize
+from marginscope.sources.scratch import materialize_measuring
 
-# The task code below travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LEADING_CODES = 4
 BLOCK_SIZE = 512
 
+# The search has stalled once a step raises the summed similarity by at most this share.
+MIN_GAIN = 0.001
+
+# It may then end if the audited items have this share of the greatest sum that they could have.
+MIN_SHARE = 0.97
+AUDITED_ITEMS = 512
+MAX_STEPS = 50
+
 _CODES_PER_MATRIX = 4096
 
 
@@ -46,62 +49,105 @@ def nearest_neighbours(
     ``profiles`` has one row per bigint ``item`` and a column for each of the ``weights``. Map
     columns are compared by cosine, and numbers by the smaller one's share of the larger;
     ``similarity`` is the weighted sum. The first column must be a map over the codes: only items
-    that share a code can be neighbours, and an item with fewer such peers gets all of them.
+    that share a code can be neighbours, and an item with fewer such peers gets all of them. It is
+    an error if the audit is not passed within :data:`MAX_STEPS`.
 
     ``entries`` has one row per ``item`` and ``code``, with the code's ``strength`` for that item
     and the ``hints`` by which to sort a code's items so that similar ones stand close together.
     """
     if block_size < 2 * count:
         raise ValueError("A block must hold at least twice the number of neighbours")
-    listed = _leading_entries(entries, count).withColumn("one", F.lit(1))
-    placed = running_totals(listed, [], ["code", *hints, "item"], {"place": "one"})
-    half = f"place DIV {block_size // 2}"
-    members = placed.selectExpr("item", f"explode(array({half}, {half} + 1)) AS block").distinct()
-
-    scores = ["similarity", *weights]
+    listed, scores = 2 * count, ["similarity", *weights]
     schema = ", ".join(["item long", "neighbour_id long", *(f"{name(s)} double" for s in scores)])
-    matches = (
-        members.join(profiles.select("item", *weights), "item")
-        .repartition(shuffle_partitions(profiles.sparkSession), "block")
-        .groupBy("block")
-        .applyInArrow(lambda block: _best_in_block(block, dict(weights), count), schema)
+    measures = f"nvl(sum(if(neighbour_rank <= {count}, similarity, 0)), 0)", "count(1)"
+
+    def matches_in(blocks: DataFrame, take: int) -> DataFrame:
+        return (
+            blocks.join(profiles.select("item", *weights), "item")
+            .repartition(shuffle_partitions(profiles.sparkSession), "block")
+            .groupBy("block")
+            .applyInArrow(lambda block: _best_in_block(block, dict(weights), take), schema)
+        )
+
+    first = matches_in(_blocks_by_code(entries, hints, count, block_size), count)
+    lists, (total, rows) = materialize_measuring(_ranked(first, scores, listed), *measures)
+    audited, possible = _audit(profiles.select("item", *weights), dict(weights), count)
+    for _ in range(MAX_STEPS):
+        found = matches_in(_blocks_of_neighbours(lists, listed, 2 * rows // block_size + 1), listed)
+        both, before = lists.drop("neighbour_rank").union(found), total
+        lists, (total, rows) = materialize_measuring(_ranked(both, scores, listed), *measures)
+        if total - before > MIN_GAIN * total:
+            continue
+        reached = lists.where(F.col("item").isin(audited)).selectExpr(measures[0]).first()[0]
+        if reached >= MIN_SHARE * possible:
+            return lists.where(f"neighbour_rank <= {count}")
+        listed *= 2
+    raise RuntimeError(f"The neighbours stayed below {MIN_SHARE:.0%} of the best possible ones")
+
+
+def _audit(profiles: DataFrame, weights: dict[str, float], count: int) -> tuple[list[int], float]:
+    """A sample of items, and the summed similarity of their true nearest neighbours."""
+    sample = profiles.orderBy(F.xxhash64("item")).limit(AUDITED_ITEMS).toArrow()
+    asked = sample["item"].to_numpy()
+
+    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.zeros((len(asked), count))
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_SIZE):
+                others = pa.table(batch.slice(start, BLOCK_SIZE))
+                parts, total = _scores(pa.concat_tables([sample.cast(others.schema), others]), weights)
+                peers = np.where(next(iter(parts.values())) > 0, total, 0)[: len(asked), len(asked) :]
+                peers[asked[:, None] == others["item"].to_numpy()] = 0
+                best = np.partition(np.hstack([best, peers]), -count)[:, -count:]
+        yield pa.record_batch({"item": asked.repeat(count), "similarity": best.ravel()})
+
+    partial = profiles.mapInArrow(best_of_task, "item long, similarity double")
+    truth = _best(partial.withColumn("neighbour_id", F.lit(0)), count)
+    return asked.tolist(), truth.agg(F.sum("similarity")).first()[0] or 0.0
+
+
+def _blocks_by_code(entries: DataFrame, hints: Sequence[str], count: int, size: int) -> DataFrame:
+    """Blocks overlap by ``count`` entries, so an item meets that many of each code's other items."""
+    ones = entries.withColumn("one", F.lit(1).cast("long"))
+    placed = running_totals(ones, [], ["code", *hints, "item"], {"place": "one"})
+    blocks = f"explode(array(place DIV {size}, (place + {count}) DIV {size})) AS block"
+    return placed.selectExpr("item", blocks, "0D AS floor").distinct()
+
+
+def _blocks_of_neighbours(lists: DataFrame, listed: int, blocks: int) -> DataFrame:
+    """Each item together with those that it lists and the closest of those that list it.
+
+    A member's ``floor`` is the similarity that a match must beat to get onto its list.
+    """
+    links = lists.select("item", "neighbour_id", "similarity")
+    admirers = _best(links.toDF("neighbour_id", "item", "similarity"), listed)
+    circles = links.unionByName(admirers.drop("neighbour_rank")).select(
+        F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"),
+        F.explode(F.array("item", "neighbour_id")).alias("item"),
     )
-    # An item meets a bounded number of peers, so its matches can share one task from here on.
-    distinct = matches.repartition("item").groupBy("item", "neighbour_id")
-    distinct = distinct.agg(F.expr(f"max(struct({names(scores)})) AS scores"))
-    best_first = Window.partitionBy("item").orderBy(F.desc("scores.similarity"), "neighbour_id")
-    return distinct.select(
-        "item", F.row_number().over(best_first).alias("neighbour_rank"), "neighbour_id", "scores.*"
-    ).where(f"neighbour_rank <= {count}")
-
+    floors = lists.where(f"neighbour_rank = {listed}").selectExpr("item", "similarity AS floor")
+    return circles.distinct().join(floors, "item", "left").fillna(0.0, ["floor"])
 
-def _leading_entries(entries: DataFrame, count: int) -> DataFrame:
-    """Each item's strongest common codes, and each code's ``count + 1`` strongest items.
 
-    Together they guarantee a full set of neighbours. A rare code is listed with all its items,
-    and an item with any common code is listed under one that has at least ``count`` others.
-    """
-    entries = materialize(entries)
-    common = entries.groupBy("code").count().where(f"count > {count}").select("code")
-    of_items = _strongest(lookup(entries, common, ["code"], "left_semi"), "item", LEADING_CODES)
-    return of_items.union(_strongest(entries, "code", count + 1)).distinct()
+def _ranked(matches: DataFrame, scores: Sequence[str], listed: int) -> DataFrame:
+    pairs = matches.groupBy("item", "neighbour_id").agg(F.expr(f"max(struct({names(scores)})) best"))
+    ranked = _best(pairs.select("item", "neighbour_id", "best.*"), listed)
+    return ranked.select("item", "neighbour_rank", "neighbour_id", *map(name, scores))
 
 
-def _strongest(entries: DataFrame, per: str, limit: int) -> DataFrame:
-    """Spark applies such a limit before the shuffle too, so a popular code is no bottleneck."""
-    order = Window.partitionBy(per).orderBy(F.desc("strength"), "code", "item")
-    ranked = entries.withColumn("_place", F.row_number().over(order))
-    return ranked.where(f"_place <= {limit}").drop("_place")
+def _best(links: DataFrame, limit: int) -> DataFrame:
+    """Spark applies such a limit before the shuffle too, so a popular item is no bottleneck."""
+    order = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour_id")
+    ranked = links.withColumn("neighbour_rank", F.row_number().over(order))
+    return ranked.where(f"neighbour_rank <= {limit}")
 
 
 def _best_in_block(block: pa.Table, weights: dict[str, float], count: int) -> pa.Table:
     # Sorting makes a retried task break ties the same way.
     block = block.sort_by("item")
     items = block["item"].to_numpy()
-    parts = {column: _compare(block[column].combine_chunks()) for column in weights}
-    total = sum(weight * parts[column] for column, weight in weights.items())
-
-    allowed = next(iter(parts.values())) > 0
+    parts, total = _scores(block, weights)
+    allowed = (next(iter(parts.values())) > 0) & (total > block["floor"].to_numpy()[:, None])
     np.fill_diagonal(allowed, False)
     take = min(count, len(items))
     best = np.argpartition(np.where(allowed, -total, np.inf), take - 1, axis=1)[:, :take]
@@ -113,6 +159,12 @@ def _best_in_block(block: pa.Table, weights: dict[str, float], count: int) -> pa
     return pa.table({"item": items[own], "neighbour_id": items[other], **scores})
 
 
+def _scores(block: pa.Table, weights: dict[str, float]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """For all pairs of a block, each part of the similarity and their weighted sum."""
+    parts = {column: _compare(block[column].combine_chunks()) for column in weights}
+    return parts, sum(weight * parts[column] for column, weight in weights.items())
+
+
 def _compare(column: pa.Array) -> np.ndarray:
     return _cosines(column) if pa.types.is_map(column.type) else _size_ratios(column)
 
@@ -120,7 +172,7 @@ def _compare(column: pa.Array) -> np.ndarray:
 def _cosines(maps: pa.MapArray) -> np.ndarray:
     size = len(maps)
     rows = np.repeat(np.arange(size), np.diff(maps.offsets.to_numpy()))
-    codes = np.unique(maps.keys.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    codes = maps.keys.dictionary_encode().indices.to_numpy()
     amounts = maps.items.to_numpy(zero_copy_only=False)
     lengths = np.sqrt(np.bincount(rows, amounts**2, minlength=size))
 

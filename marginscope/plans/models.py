@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marginscope.functions.dates import months_before, quarter_start
-from marginscope.models import costs, returns, similarity
+from marginscope.jobs import backtests
+from marginscope.models import costs, similarity
 from marginscope.models.peer_groups import PeerGroups, category_revenue
-from marginscope.operators.cleaning import latest_date, on_or_after
 from marginscope.plans.common import invoice_lines, order_lines
 from marginscope.sources.files import read_table
 from marginscope.sources.scratch import new_folder
 
-log = logging.getLogger(__name__)
-
 
 def product_mix_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, the five customers whose revenue splits most alike over commodities."""
@@ -32,27 +26,14 @@ def customer_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's peer group, assigned from the stored centres of six learnt groups."""
     revenue, path = category_revenue(order_lines(spark, data_dir)), new_folder(spark, "peer-groups")
-    PeerGroups.learn(revenue).save(spark, path)
+    PeerGroups.learn(revenue).save(path)
     return PeerGroups.load(spark, path).assign(revenue)
 
 
 def expected_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest quarter's lines against the tier 2 cost that earlier lines lead one to expect.
-
-    Without earlier lines there is nothing to go by, and no cost is expected.
-    """
-    lines = invoice_lines(spark, data_dir)
-    latest = latest_date(lines)
-    is_recent = on_or_after(lines, "invoice_date", latest and quarter_start(latest))
-    usable = costs.costed_lines(lines)
-    training, recent = usable.where(~is_recent), usable.where(is_recent)
-    if training.isEmpty():
-        scored = costs.with_excess_cost(recent, expected="0D")
-    else:
-        path = new_folder(spark, "cost-model")
-        costs.train_cost_model(training, path)
-        scored = costs.add_expected_cost(recent, path)
-        log.info("Median error: model %s, baseline %s", *costs.median_errors(scored, training))
+    """The latest quarter's lines against the tier 2 cost that earlier lines lead one to expect."""
+    folder = new_folder(spark, "cost-model")
+    scored, _ = backtests.backtest_costs(invoice_lines(spark, data_dir), folder)
     return scored.select(
         "invoice_line_id",
         "invoice_date",
@@ -64,22 +45,9 @@ def expected_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest six months' order lines with the return probability learnt from earlier ones.
-
-    Without earlier lines there is nothing to go by, and every line gets one half.
-    """
-    lines = order_lines(spark, data_dir)
-    latest = latest_date(lines)
-    is_recent = on_or_after(lines, "invoice_date", latest and months_before(latest, 6))
-    usable = returns.labelled_lines(lines)
-    training, recent = usable.where(~is_recent), usable.where(is_recent)
-    if training.isEmpty():
-        scored = recent.withColumn("return_probability", F.lit(0.5))
-    else:
-        path = new_folder(spark, "return-model")
-        returns.train_return_model(training, path)
-        scored = returns.add_return_probability(recent, path)
-        log.info("Area under the ROC curve: %.3f", returns.area_under_roc(scored))
+    """The latest six months' order lines with the return risk learnt from earlier ones."""
+    folder = new_folder(spark, "return-model")
+    scored, _ = backtests.backtest_returns(order_lines(spark, data_dir), folder)
     return scored.select(
         "ledger_id",
         "order_line",

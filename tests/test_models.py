@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marginscope.jobs import backtests
 from marginscope.models import costs, returns, similarity
 from marginscope.models.peer_groups import PeerGroups, category_revenue
 from marginscope.plans import models
@@ -64,6 +65,16 @@ def test_neighbours_stay_good_when_codes_far_outgrow_a_block(spark, large_dir):
     assert share_of_best(found, exact, exact > 0) > 0.95
 
 
+def test_neighbours_stay_good_for_broad_mixes(frame):
+    rng = np.random.default_rng(5)
+    revenue = rng.integers(100, 1000, (1000, 170)) * (rng.random((1000, 170)).argsort(axis=1) < 20)
+    rows = [(int(c), f"code {k}", int(revenue[c, k])) for c, k in np.argwhere(revenue)]
+    lines = frame(f"{CUSTOMER} long, commodity_code string, net_revenue decimal(18,2)", rows)
+    exact = cosines(pd.DataFrame(revenue))
+    found = similarity.neighbours_by_product_mix(lines, block_size=12)
+    assert share_of_best(found, exact, exact > 0) > 0.98
+
+
 def test_a_customer_finds_peers_through_its_least_code(frame):
     rows = [(0, f"own {n}", 100) for n in range(20)] + [(n, "shared", 1) for n in range(40)]
     rows += [(50, "alone", 5), (51, "UNKNOWN", 5), (51, "shared", -5), (None, "shared", 5)]
@@ -91,7 +102,8 @@ def test_look_alikes_come_close_to_brute_force(spark, request, tables):
     assert share_of_best(found, exact, parts[0] > 0) > 0.99
 
 
-def test_peer_groups_are_tight_and_distances_are_to_their_means(spark, sample_dir):
+def test_peer_groups_are_tight_and_distances_are_to_their_means(spark, sample_dir, configure):
+    configure({"spark.sql.pivotMaxValues": "2"})
     sales = f"""(FROM order_lines
         WHERE {CUSTOMER} IS NOT NULL AND product_category IS NOT NULL AND net_revenue > 0)"""
     revenue = per_customer(sample_dir, "product_category", "sum(net_revenue)", sales)
@@ -118,23 +130,39 @@ def test_rare_mixes_get_their_own_group_next_to_a_dominant_one(frame, distinct_m
     assert_rows(clusters, [(cluster,) for cluster in range(distinct_mixes)])
 
 
-def test_expected_costs_beat_a_flat_rate_on_the_held_out_quarter(spark, sample_dir):
+def test_expected_costs_beat_a_flat_rate_on_the_held_out_quarter(spark, sample_dir, tmp_path):
     sql = """SELECT sum(tier_2) / sum(order_qty_lbs) FROM invoice_lines
         WHERE invoice_date < '2025-01-01' AND order_qty_lbs > 0 AND tier_2 < 0"""
     [(rate,)] = rows_of(run_sql(sql, sample_dir))
-    found = models.expected_cost_model(spark, sample_dir).toPandas()
+    scored, figures = backtests.backtest_costs(invoice_lines(spark, sample_dir), str(tmp_path))
+    found = scored.toPandas()
     cost, pounds = found.tier_2.astype(float), found.order_qty_lbs.astype(float)
     assert found.invoice_date.min() >= dt.date(2025, 1, 1)
     assert np.allclose(found.excess_cost, found.expected_tier_2 - cost)
     model, flat = (np.median(abs(g / cost - 1)) for g in (found.expected_tier_2, pounds * rate))
     assert model < 0.7 * flat
+    assert figures == pytest.approx({"model_error": model, "baseline_error": flat}, rel=0.01)
+    assert backtests.read_figures(spark, str(tmp_path)) == figures
 
 
-def test_return_risk_ranks_and_is_calibrated_on_the_held_out_months(spark, sample_dir):
-    found = models.return_risk_model(spark, sample_dir).toPandas()
+def test_return_risk_ranks_and_is_calibrated_on_the_held_out_months(spark, sample_dir, tmp_path):
+    scored, figures = backtests.backtest_returns(order_lines(spark, sample_dir), str(tmp_path))
+    found = scored.toPandas()
     returned, sold = (found.return_probability[found.is_return == n].to_numpy() for n in (1, 0))
     assert (returned[:, None] > sold).mean() > 0.6
     assert abs(found.return_probability.mean() - found.is_return.mean()) < 0.04
+    assert figures == pytest.approx({"area_under_roc": (returned[:, None] > sold).mean()}, abs=0.01)
+    assert backtests.read_figures(spark, str(tmp_path)) == figures
+
+
+def test_no_two_customers_share_a_coefficient(spark, tmp_path):
+    alike = (f"'same' AS {factor}" for factor in returns.RISK_FACTORS)
+    lines = spark.range(200_000).selectExpr(f"id AS {CUSTOMER}", "int(id % 2) is_return", *alike)
+    returns.train_return_model(lines, str(tmp_path))
+    assert returns.customer_effects(spark, str(tmp_path)).count() == 200_000
+    scored = returns.add_return_probability(lines, str(tmp_path))
+    sides = scored.selectExpr("is_return", "sign(return_probability - 0.5)").distinct()
+    assert_rows(sides, [(0, -1.0), (1, 1.0)])
 
 
 def test_held_out_costs_do_not_influence_their_predictions(spark, awkward_dir, tmp_path):
