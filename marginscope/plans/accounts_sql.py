@@ -1,7 +1,6 @@
 """DuckDB SQL for the reports in :mod:`marginscope.plans.accounts`."""
 
-from marginscope.columns import ACCOUNT
-from marginscope.plans.common_sql import each, nth_smallest, rate, same
+from marginscope.plans.common_sql import ACCOUNT, each, nth_smallest, rate, same
 
 _ACCOUNT = ", ".join(ACCOUNT)
 
@@ -125,3 +124,27 @@ def _cases(mode: str, gate: int, deviations: list[str]) -> str:
 PRIORITY_CASES_RETURNS = _cases("return", 85, ["return_rate_pct", "return_transaction_pct"])
 PRIORITY_CASES_TIER_2 = _cases("tier2costs", 90, ["tier_2_cost_pct"])
 PRIORITY_CASES_COST_TO_SERVE = _cases("costtoserve", 90, ["cost_to_serve_pct"])
+
+COMPANY_WIDE_PRIORITY = f"""
+    WITH customers AS (
+        SELECT l3_customer, sum(net_revenue) AS revenue, -sum(cost_to_serve)::DOUBLE AS cost,
+            abs(cost / revenue::DOUBLE * 100) AS rate
+        FROM invoice_lines GROUP BY l3_customer HAVING revenue >= 1000 AND cost IS NOT NULL),
+    bounded AS (
+        SELECT *, rate BETWEEN rate_p1 AND rate_p99 AND cost BETWEEN cost_p1 AND cost_p99 AS typical
+        FROM customers, (
+            SELECT {each(nth_smallest("{0}", 1, 100) + " AS {0}_p1", ["rate", "cost"])},
+                {each(nth_smallest("{0}", 99, 100) + " AS {0}_p99", ["rate", "cost"])}
+            FROM customers)),
+    standardised AS (
+        SELECT *, if(typical, {_zscore("rate")}, NULL) AS z_rate,
+            if(typical, {_zscore("cost")}, NULL) AS z_cost
+        FROM bounded WINDOW peers AS (PARTITION BY typical)),
+    scored AS (
+        SELECT *, CASE WHEN NOT typical THEN NULL
+            WHEN a + b > 0 THEN (1 + z_rate * b / (a + b)) * (1 + z_cost * a / (a + b))
+            ELSE 1 END AS composite_score
+        FROM standardised, (SELECT stddev_samp(z_rate) a, stddev_samp(z_cost) b FROM standardised))
+    SELECT l3_customer, revenue AS net_revenue, rate, cost, z_rate, z_cost, composite_score,
+        if(cost > cost_p99 OR composite_score >= gate - 1e-9, 'High-Priority', 'Regular') AS priority
+    FROM scored, (SELECT {nth_smallest("composite_score", 90, 100)} AS gate FROM scored)"""

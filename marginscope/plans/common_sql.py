@@ -1,11 +1,35 @@
-"""DuckDB SQL fragments that several reports are stated with."""
+"""DuckDB SQL fragments that several reports are stated with.
+
+The SQL modules state their own column lists and constants and import nothing from the code that
+they check, so a wrong constant cannot pass by being wrong on both sides.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from marginscope.columns import COMBINATION
-from marginscope.metrics import METRICS, PCT_SALES, PER_LB, base_of
+RUN_TIMESTAMP = "2025-11-17 10:00:00"
+
+INDICATORS = [f"{flag}_indicator" for flag in ("kosher", "organic", "gmo", "lactose")]
+COMBINATION = f"""l3_customer product_distance production_plant fulfillment_warehouse product_type
+    {" ".join(INDICATORS)} brand packaging""".split()
+CUSTOMER_PRODUCT = ["l3_customer", "product_type"]
+ACCOUNT = """bill_to_customer_id bill_to_customer_name customer_price_class customer_type
+    product_category commodity_code""".split()
+WATCHLIST = """entry_id user_cred l3_customer benchmark_key alert_level review_status remark
+    saved_on""".split()
+BASE_METRICS = """cost_to_serve tier_2 tier_3 tier_2_3 enterprise_profit interplant_logistics
+    plant_ops net_revenue""".split()
+
+
+def metrics_of(*bases: str) -> list[str]:
+    """Each measure as it is, in percent of sales and per pound."""
+    return [base + ending for base in bases for ending in ("", "_pct_sales", "_per_lb")]
+
+
+METRICS = [metric for metric in metrics_of(*BASE_METRICS) if metric != "net_revenue_pct_sales"]
+PCT_SALES_METRICS = [metric for metric in METRICS if metric.endswith("_pct_sales")]
+PER_LB_METRICS = [metric for metric in METRICS if metric.endswith("_per_lb")]
 
 COMBINATION_KEY = ", ".join(COMBINATION)
 
@@ -68,10 +92,10 @@ def wide_metrics(lines: str, keep: str, metrics: Iterable[str] = METRICS) -> str
     columns = []
     for metric in metrics:
         value = f"{metric}::DOUBLE"
-        if metric.endswith(PCT_SALES):
-            value = rate(base_of(metric), "net_revenue")
-        elif metric.endswith(PER_LB):
-            value = rate(base_of(metric), "order_qty_lbs", scale=1)
+        if metric.endswith("_pct_sales"):
+            value = rate(metric.removesuffix("_pct_sales"), "net_revenue")
+        elif metric.endswith("_per_lb"):
+            value = rate(metric.removesuffix("_per_lb"), "order_qty_lbs", scale=1)
         columns.append(f"{value} AS {metric}")
     return f"(SELECT {keep}, {', '.join(columns)} FROM {with_composites(lines)})"
 

@@ -1,12 +1,13 @@
 """DuckDB SQL for the reports in :mod:`marginscope.plans.distributions`."""
 
-from marginscope.columns import CUSTOMER_PRODUCT
-from marginscope.metrics import METRICS, metrics_of
 from marginscope.plans.common_sql import (
     COHORT,
+    CUSTOMER_PRODUCT,
+    METRICS,
     breach_table,
     each,
     long_metrics,
+    metrics_of,
     percentile_table,
     snapped,
     weighted_values,

@@ -1,10 +1,11 @@
 """DuckDB SQL for the reports in :mod:`marginscope.plans.invoices`."""
 
-from marginscope.metrics import BASE_METRICS, metrics_of
 from marginscope.plans.common_sql import (
+    BASE_METRICS,
     COMBINATION_KEY,
     each,
     long_metrics,
+    metrics_of,
     nth_smallest,
     prepared,
     same,

@@ -1,7 +1,5 @@
 """DuckDB SQL for the reports in :mod:`marginscope.plans.orders`."""
 
-from marginscope.jobs.root_cause import BRANCH_AMOUNTS, PERIOD_AMOUNTS, PERIOD_SHARES
-from marginscope.operators.facts import SUM_MEASURES, TREND_MEASURES
 from marginscope.plans.common_sql import (
     SEGMENT_OF_SCORE,
     TERTILE_CUTS,
@@ -11,6 +9,17 @@ from marginscope.plans.common_sql import (
     same,
 )
 
+SUM_MEASURES = """weighted_pricing_pct order_quantity return_quantity returns_cost cogs return_sales
+    price_override_cost tier_1_cost tier_2_cost tier_3_cost tier_4_cost cost_to_serve
+    tier_1_cost_less_cogs return_handling_labor_cost return_freight_cost order_handling_cost
+    net_enterprise_profit enterprise_profit gross_profit net_revenue""".split()
+TREND_MEASURES = ["returns_cost", "tier_2_cost", "cost_to_serve"]
+PERIOD_AMOUNTS = ["order_quantity", "net_revenue", "gross_profit", "price_override_cost"]
+PERIOD_SHARES = """cogs tier_1_cost cost_to_serve returns_cost enterprise_profit
+    net_enterprise_profit""".split()
+BRANCH_AMOUNTS = """net_revenue cost_to_serve returns_cost price_override_cost
+    net_enterprise_profit""".split()
+
 _CUSTOMER = ["bill_to_customer_id"]
 
 _TYPED_LINES = """(

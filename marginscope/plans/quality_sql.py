@@ -1,10 +1,7 @@
 """DuckDB SQL for the reports in :mod:`marginscope.plans.quality`, less their free-text messages."""
 
-from marginscope.columns import COMBINATION, INDICATORS
-from marginscope.plans.common import RUN_TIMESTAMP
-from marginscope.plans.order_line_rules import ORDER_LINE_RULES
+from marginscope.plans.common_sql import COMBINATION, INDICATORS, RUN_TIMESTAMP
 from marginscope.plans.reporting_sql import DIMENSIONS
-from marginscope.quality import rules
 
 
 def _findings(kind: str, *outcomes: str) -> str:
@@ -57,13 +54,18 @@ def _stacked(*parts: str) -> str:
 
 _LAYOUT = _stacked(
     _findings(
-        rules.COLUMNS,
+        "column_existence",
         *(_fixed(c, "Passed", "NULL") for c in ("ledger_id", "invoice_date", "net_revenue")),
         *(_fixed(c, "Failed", "NULL") for c in ("Net_Revenue", "ship_date")),
     ),
     _findings(
-        rules.TYPES,
-        *(_typed(*rule) for rule in list(ORDER_LINE_RULES[rules.TYPES].items())[:-1]),
+        "datatype_validation",
+        _typed("ledger_id", "BIGINT"),
+        _typed("is_return", "INTEGER"),
+        _typed("net_revenue", "DECIMAL"),
+        _typed("cogs", "DOUBLE"),
+        _typed("invoice_date", "DATE"),
+        _typed("commodity_code", "STRING"),
         _fixed("ship_date", "Skipped", "NULL"),
     ),
 )
@@ -72,15 +74,19 @@ SCHEMA_FINDINGS = f"""
     SELECT validation_type, rule_no, column_name, found_type, status FROM ({_LAYOUT})"""
 
 NULL_FINDINGS = _findings(
-    rules.NULLS,
-    *(_null_share(*rule) for rule in list(ORDER_LINE_RULES[rules.NULLS].items())[:-2]),
+    "null_threshold_validation",
+    _null_share("ledger_id", 0),
+    _null_share("bill_to_customer_id", 0),
+    _null_share("commodity_code", 5),
+    _null_share("invoice_date", 0),
+    *(_null_share(column, 5) for column in ("net_revenue", "cost_to_serve", "outside_sales_id")),
     _fixed("ship_date", "Skipped"),
     _fixed("cogs", "Skipped"),
 )
 
 RANGE_FINDINGS = _stacked(
     _findings(
-        rules.MINIMUM,
+        "min_range_validation",
         _rows_where("order_line", "@ < 1"),
         _rows_where("actual_pricing", "@ < 0.01"),
         _rows_where("system_pricing", "@ < 0"),
@@ -88,7 +94,7 @@ RANGE_FINDINGS = _stacked(
         _fixed("commodity_code", "Skipped"),
     ),
     _findings(
-        rules.MAXIMUM,
+        "max_range_validation",
         _rows_where("tier_2_cost", "@ > 0"),
         _rows_where("cost_to_serve", "@ > 0"),
         _rows_where("net_revenue", "@ > 100000"),
@@ -98,23 +104,27 @@ RANGE_FINDINGS = _stacked(
 )
 
 ALLOWED_VALUE_FINDINGS = _findings(
-    rules.ALLOWED,
-    *(
-        _rows_where(column, f"@ NOT IN {tuple(values)}")
-        for column, values in list(ORDER_LINE_RULES[rules.ALLOWED].items())[:-2]
+    "flag_column_validation",
+    *(_rows_where(flag, "@ NOT IN (0, 1)") for flag in ("is_return", "is_price_override")),
+    _rows_where("order_channel", "@ NOT IN ('Counter', 'Phone', 'Web', 'EDI', 'Field Rep')"),
+    _rows_where(
+        "return_reason_code",
+        "@ NOT IN ('Damaged', 'Wrong Item', 'Late/Lost', 'Not Needed', 'Warranty')",
     ),
     _fixed("product_id", "Skipped"),
     _fixed("customer_type", "Skipped"),
 )
 
 PRIMARY_KEY_FINDINGS = _findings(
-    rules.PRIMARY_KEY,
-    *(_repeats(", ".join(key)) for key in ORDER_LINE_RULES[rules.PRIMARY_KEY][:-1]),
+    "primary_key_validation",
+    _repeats("ledger_id, order_line"),
+    _repeats("ledger_id, product_id"),
+    _repeats("bill_to_customer_id, commodity_code, invoice_date"),
     _fixed("ship_date", "Failed"),
 )
 
 FORMAT_FINDINGS = _findings(
-    rules.FORMAT,
+    "format_validation",
     _rows_where("commodity_code", r"@ NOT SIMILAR TO '[A-Z]{2}[0-9]{3}\n?'"),
     _rows_where("customer_price_class", r"@ NOT SIMILAR TO '(PC|SP)[0-9]+\n?'"),
     _rows_where("bill_to_customer_name", "NOT regexp_matches(@, '[a-z]')"),
@@ -123,14 +133,18 @@ FORMAT_FINDINGS = _findings(
 )
 
 BUSINESS_RULE_FINDINGS = _findings(
-    rules.BUSINESS,
-    *(_rows_where("BusinessRule", f"NOT ({r})") for r in ORDER_LINE_RULES[rules.BUSINESS][:-2]),
+    "business_rule_validation",
+    _rows_where("BusinessRule", "cost_to_serve <> tier_1_cost + tier_2_cost"),
+    _rows_where("BusinessRule", "gross_profit <> net_revenue + cogs"),
+    _rows_where("BusinessRule", "invoice_date < order_date"),
+    _rows_where("BusinessRule", "is_return = 1 AND order_quantity > 0"),
+    _rows_where("BusinessRule", "system_pricing <= 0"),
     _fixed("BusinessRule", "Failed"),
     _fixed("BusinessRule", "Failed"),
 )
 
 FRESHNESS_FINDINGS = _findings(
-    rules.FRESHNESS,
+    "data_freshness_validation",
     _dated("invoice_date", "@ NOT BETWEEN '2023-01-01' AND '2025-02-28'"),
     _dated("order_date", "@ > '2025-03-29'"),
     _dated("loaded_at", "@::DATE NOT BETWEEN '2022-10-01' AND '2025-04-30'"),
@@ -138,10 +152,16 @@ FRESHNESS_FINDINGS = _findings(
 )
 
 FOREIGN_KEY_FINDINGS = _findings(
-    rules.FOREIGN_KEY,
+    "foreign_key_validation",
     *(
         _measured(column, f"count(*) FROM order_lines ANTI JOIN {master} USING ({column})")
-        for column, master in ORDER_LINE_RULES[rules.FOREIGN_KEY].items()
+        for column, master in [
+            ("bill_to_customer_id", "bill_to_accounts"),
+            ("product_id", "product_catalog"),
+            ("commodity_code", "commodity_codes"),
+            ("price_branch_id", "price_branches"),
+            ("price_class_matrix_id", "price_matrix"),
+        ]
     ),
 )
 
@@ -175,13 +195,16 @@ QUALITY_GATE = f"""
         GROUP BY rule_set)"""
 
 _KEY = [*COMBINATION, "distribution_channel"]
-_UNUSED_KINDS = (rules.MINIMUM, rules.MAXIMUM, rules.FORMAT, rules.BUSINESS, rules.FRESHNESS)
+_UNUSED_KINDS = [
+    f"{kind}_validation"
+    for kind in ("min_range", "max_range", "format", "business_rule", "data_freshness")
+]
 _OF_DIMENSIONS = _stacked(
-    _findings(rules.COLUMNS, *(_fixed(c, "Passed", "NULL") for c in [*_KEY, "load_date"])),
-    _findings(rules.TYPES, *(_fixed(c, "Passed", "NULL") for c in _KEY)),
-    _findings(rules.NULLS, *(_null_share(c, 0, "dimensions") for c in _KEY)),
-    _findings(rules.ALLOWED, *(_rows_where(c, "@ = 'Other'", "dimensions") for c in INDICATORS)),
-    _findings(rules.PRIMARY_KEY, _repeats(", ".join(_KEY), "dimensions")),
+    _findings("column_existence", *(_fixed(c, "Passed", "NULL") for c in [*_KEY, "load_date"])),
+    _findings("datatype_validation", *(_fixed(c, "Passed", "NULL") for c in _KEY)),
+    _findings("null_threshold_validation", *(_null_share(c, 0, "dimensions") for c in _KEY)),
+    _findings("flag_column_validation", *(_rows_where(c, "@ = 'Other'", "dimensions") for c in INDICATORS)),
+    _findings("primary_key_validation", _repeats(", ".join(_KEY), "dimensions")),
     *(_findings(kind, _fixed("N/A", "Skipped")) for kind in _UNUSED_KINDS),
 )
 

@@ -1,11 +1,14 @@
 """DuckDB SQL for the reports in :mod:`marginscope.plans.reporting`."""
 
-from marginscope.columns import COMBINATION, INDICATORS
-from marginscope.metrics import BASE_METRICS, METRICS, PER_LB_METRICS
-from marginscope.plans.common import RUN_TIMESTAMP
 from marginscope.plans.common_sql import (
+    BASE_METRICS,
+    COMBINATION,
     COMBINATION_KEY,
+    INDICATORS,
     LABELLED_FLAGS,
+    METRICS,
+    PER_LB_METRICS,
+    RUN_TIMESTAMP,
     benchmarks,
     breach_table,
     each,
@@ -128,3 +131,33 @@ BENCHMARK_DRIFT = f"""
              WHEN old_bad = new_bad AND old_good = new_good THEN 'same' ELSE 'moved' END AS change
     FROM {benchmarks(_EARLIER_LOADS)} o
     FULL JOIN {benchmarks()} n USING (cohort, order_type, cost_format, cost_metric)"""
+
+_LANE = ["production_plant", "fulfillment_warehouse", "product_distance"]
+_LANE_KEY = ", ".join(_LANE)
+_LANE_METRICS = ["interplant_logistics", "tier_2_per_lb", "enterprise_profit_pct_sales"]
+
+
+def _lane_breaches(side: str, test: str) -> str:
+    values = long_metrics("assessed", f"{_LANE_KEY}, cohort, order_type, invoice_date", _LANE_METRICS)
+    breaches = f"(FROM {values} JOIN limits USING (cohort, order_type, metric) WHERE {test})"
+    as_of = "(SELECT max(invoice_date) FROM assessed)"
+    wide = breach_table("assessed", breaches, _LANE, as_of, each(_SEGMENTS, _LANE_METRICS))
+    parts = "({0}_segment, {0}_recency, {0}_frequency)"
+    listed = each(parts + " AS {0}", _LANE_METRICS)
+    return f"(FROM ({wide}) UNPIVOT ({parts.format(side)} FOR metric IN ({listed})))"
+
+
+LANE_COST_REVIEW = f"""
+    WITH assessed AS MATERIALIZED (
+        SELECT * REPLACE ({each("coalesce({0}, 'UNKNOWN') AS {0}", _LANE)})
+        FROM {prepared(drop_misbooked=False)}),
+    limits AS MATERIALIZED {benchmarks()},
+    medians AS (
+        SELECT {_LANE_KEY}, metric, count(*) AS order_frequency,
+            {rounded(nth_smallest("value", 1, 2))} AS median_value
+        FROM {wide_metrics("assessed", _LANE_KEY, _LANE_METRICS)}
+        UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(_LANE_METRICS)}))
+        GROUP BY ALL)
+    FROM medians
+    JOIN {_lane_breaches("bad", "value < bad_benchmark")} USING ({_LANE_KEY}, metric)
+    JOIN {_lane_breaches("good", "value > good_benchmark")} USING ({_LANE_KEY}, metric)"""

@@ -1,9 +1,15 @@
 """DuckDB SQL for what the jobs in :mod:`marginscope.plans.streams` hold once their feed ends."""
 
-from marginscope.columns import INDICATORS
-from marginscope.metrics import PCT_SALES_METRICS, PER_LB_METRICS
 from marginscope.plans.accounts_sql import MONTHLY_ACCOUNT_PROFILE
-from marginscope.plans.common_sql import COHORT, METRIC_LABELS, each, long_metrics
+from marginscope.plans.common_sql import (
+    COHORT,
+    INDICATORS,
+    METRIC_LABELS,
+    PCT_SALES_METRICS,
+    PER_LB_METRICS,
+    each,
+    long_metrics,
+)
 from marginscope.plans.watchlists_sql import WATCHLIST_REPLACE_BY_OWNER
 
 STREAM_INVOICE_LANDING = """

@@ -1,8 +1,13 @@
 """DuckDB SQL for the reports in :mod:`marginscope.plans.watchlists`."""
 
-from marginscope.columns import WATCHLIST
-from marginscope.metrics import METRICS
-from marginscope.plans.common_sql import METRIC_LABELS, each, long_metrics, prepared
+from marginscope.plans.common_sql import (
+    METRICS,
+    METRIC_LABELS,
+    WATCHLIST,
+    each,
+    long_metrics,
+    prepared,
+)
 
 _ENTRY = ", ".join(WATCHLIST)
 _TEXT_COLUMNS = ["user_cred", "l3_customer", "benchmark_key", "review_status", "remark"]

@@ -1,8 +1,12 @@
-"""Every report that SQL can state gives the same rows as DuckDB."""
+"""Every report has its stated columns and, where SQL can state it, the same rows as DuckDB."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from marginscope.plans import (
     accounts,
@@ -24,9 +28,16 @@ from marginscope.plans import (
     watchlists,
     watchlists_sql,
 )
-from tests.comparison import assert_matches_sql
+from marginscope.plans.catalog import all_reports
+from tests.comparison import assert_matches_sql, run_sql
 from tests.datasets import LARGE_DATA_SETTINGS
 
+LAYOUTS = {
+    report: layout["columns"]
+    for layout in tomllib.loads(Path(__file__).with_name("report_layouts.toml").read_text())["layout"]
+    for report in layout["reports"]
+}
+
 SQL_OF = {
     reporting.dimensions: reporting_sql.DIMENSIONS,
     reporting.sales_metrics: reporting_sql.SALES_METRICS,
@@ -38,6 +49,7 @@ SQL_OF = {
     reporting.combination_scorecard: reporting_sql.COMBINATION_SCORECARD,
     reporting.savings_opportunity: reporting_sql.SAVINGS_OPPORTUNITY,
     reporting.benchmark_drift: reporting_sql.BENCHMARK_DRIFT,
+    reporting.lane_cost_review: reporting_sql.LANE_COST_REVIEW,
     invoices.prepared_invoice_lines: invoices_sql.PREPARED_INVOICE_LINES,
     invoices.line_metrics: invoices_sql.LINE_METRICS,
     invoices.invoice_date_range: invoices_sql.INVOICE_DATE_RANGE,
@@ -73,6 +85,7 @@ SQL_OF = {
     accounts.priority_cases_returns: accounts_sql.PRIORITY_CASES_RETURNS,
     accounts.priority_cases_tier_2: accounts_sql.PRIORITY_CASES_TIER_2,
     accounts.priority_cases_cost_to_serve: accounts_sql.PRIORITY_CASES_COST_TO_SERVE,
+    accounts.company_wide_priority: accounts_sql.COMPANY_WIDE_PRIORITY,
     orders.customer_rfm_segments: orders_sql.CUSTOMER_RFM_SEGMENTS,
     orders.customer_spend_bands: orders_sql.CUSTOMER_SPEND_BANDS,
     orders.rolling_cost_change: orders_sql.ROLLING_COST_CHANGE,
@@ -91,6 +104,7 @@ SQL_OF = {
     storage.database_publish: storage_sql.DATABASE_PUBLISH,
     storage.restated_lines_merge: storage_sql.RESTATED_LINES_MERGE,
     storage.monthly_totals_incremental: storage_sql.MONTHLY_TOTALS_INCREMENTAL,
+    storage.restatement_impact: storage_sql.RESTATEMENT_IMPACT,
     watchlists.watchlist_csv_export: watchlists_sql.WATCHLIST_CSV_EXPORT,
     watchlists.watchlist_replace_by_owner: watchlists_sql.WATCHLIST_REPLACE_BY_OWNER,
     watchlists.watchlist_update_by_owner: watchlists_sql.WATCHLIST_UPDATE_BY_OWNER,
@@ -128,6 +142,7 @@ DEPEND_ON_A_MEASUREMENT = [
     invoices.customer_profit_curve,
     distributions.limit_breaches_below,
     accounts.priority_cases_returns,
+    accounts.company_wide_priority,
     orders.customer_rfm_segments,
     orders.return_reason_mix,
     orders.customer_period_totals,
@@ -135,6 +150,7 @@ DEPEND_ON_A_MEASUREMENT = [
     storage.invoice_window_export,
     storage.restated_lines_merge,
     storage.monthly_totals_incremental,
+    storage.restatement_impact,
     streams.stream_invoice_landing,
     streams.stream_limit_alerts,
 ]
@@ -153,7 +169,7 @@ def run_side_by_side(request, spark, data_dir):
     with ThreadPoolExecutor(max_workers=5) as pool:
         return {
             report: pool.submit(lambda report: report(spark, data_dir).toArrow(), report)
-            for report in (test.callspec.params["report"] for test in tests)
+            for report in dict.fromkeys(test.callspec.params["report"] for test in tests)
         }
 
 
@@ -175,6 +191,18 @@ def empty_runs(request, spark, empty_dir):
     return run_side_by_side(request, spark, empty_dir)
 
 
+@each_of(list(all_reports().values()))
+def test_column_names_order_and_types(sample_runs, report):
+    found = from_arrow_schema(sample_runs[report].result().schema, prefer_timestamp_ntz=True)
+    assert found.simpleString() == StructType.fromDDL(LAYOUTS[report.__name__]).simpleString()
+
+
+@each_of([invoices.channel_counts])
+def test_channel_counts_come_sorted_with_nulls_first(sample_runs, sample_dir, report):
+    expected = run_sql(f"FROM ({SQL_OF[report]}) ORDER BY ALL NULLS FIRST", sample_dir)
+    assert sample_runs[report].result().to_pylist() == expected.to_pylist()
+
+
 @each_of(list(SQL_OF))
 def test_on_the_sample_tables(sample_runs, sample_dir, report):
     expected = assert_matches_sql(sample_runs[report].result(), SQL_OF[report], sample_dir)
