@@ -1,9 +1,9 @@
 """Finding licence notices by the Dice coefficient of word bigrams.
 
-A passage is any run of whole lines, so a notice is found inside a long document however it is
-wrapped. A passage of ``p`` bigrams can reach Dice ``d`` against a template of ``t`` only if
-``t * d / (2 - d) <= p <= t * (2 - d) / d``. These size bounds pick the templates worth comparing,
-and end the growth of a passage.
+A passage is any run of whole sentences or lines, so a notice is found inside a long document
+however it is wrapped. A passage of ``p`` bigrams can reach Dice ``d`` against a template of ``t``
+only if ``t * d / (2 - d) <= p <= t * (2 - d) / d``. These size bounds pick the templates worth
+comparing. The same bound on words ends the growth of a passage, so mere repetition cannot pad one.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from marginscope.llm.license_templates import STANDARD_NOTICES
 MAX_TEMPLATE_CHARACTERS = 16_000_000
 
 _WORD = re.compile(r"[^\W_]+")
+_SENTENCE_END = re.compile(r"[.!?]\s")
 # A copyright statement, up to the end of its sentence: its years and holders are never the same.
 _COPYRIGHT = re.compile(r"(?:copyright|\(c\)|©)(?: \(c\)| ©)? \d{4}(?:(?!all rights)[^.\n])*")
 _SPELLINGS = {"licenc": "licens", "https:": "http:"}
@@ -44,7 +45,7 @@ def scan_licenses(
     """``docs`` with the notices that each whole text holds, given (licence, text) ``templates``.
 
     ``matches`` lists them best first, as ``license``, ``dice``, ``first_line`` and ``last_line``
-    (from 0); no two share a line. ``license`` and ``dice`` are those of the best. Case,
+    (from 0); no two overlap. ``license`` and ``dice`` are those of the best. Case,
     punctuation, British spelling and copyright statements are ignored. Ties go to the longer
     template, the earlier and shorter passage, then the first name.
 
@@ -90,8 +91,8 @@ class _Template(NamedTuple):
 class _Match(NamedTuple):
     license: str
     dice: float
-    first_line: int
-    last_line: int
+    first: int
+    last: int
     template_size: int
 
 
@@ -117,22 +118,30 @@ class _Catalogue:
         ]
         if not possible:
             return []
-        found = self._passages([_WORD.findall(line) for line in text.split("\n")], possible)
+        sentences = [
+            (number, words)
+            for number, line in enumerate(text.split("\n"))
+            for words in filter(None, map(_WORD.findall, _SENTENCE_END.split(line)))
+        ]
+        line_of, words_of = zip(*sentences)
         chosen, used = [], set()
-        for match in sorted(found, key=lambda m: (-m.dice, -m.template_size, *m[2:4], m.license)):
-            lines = range(match.first_line, match.last_line + 1)
-            if used.isdisjoint(lines):
-                used.update(lines)
-                chosen.append(match[:4])
+        for match in sorted(self._passages(words_of, possible), key=_preference):
+            covered = range(match.first, match.last + 1)
+            if used.isdisjoint(covered):
+                used.update(covered)
+                lines = line_of[match.first], line_of[match.last]
+                chosen.append((match.license, match.dice, *lines))
         return chosen
 
-    def _passages(self, lines: list[list[str]], templates: Sequence[_Template]) -> Iterator[_Match]:
-        """Grow a passage from each line on, until it has more words than any template allows."""
-        filled = [(number, words) for number, words in enumerate(lines) if words]
+    def _passages(
+        self, sentences: Sequence[list[str]], templates: Sequence[_Template]
+    ) -> Iterator[_Match]:
+        """Grow a passage from each sentence, until it has more words than any template allows."""
         most_words = max(template.words for template in templates) / self.size_ratio
-        for start, (first, _) in enumerate(filled):
+        for first in range(len(sentences)):
             passage, previous, length = set(), [], 0
-            for last, words in map(filled.__getitem__, range(start, len(filled))):
+            for last in range(first, len(sentences)):
+                words = sentences[last]
                 passage.update(pairwise(previous + words))
                 previous, length = words[-1:], length + len(words)
                 for template, dice in self._compare(passage, templates):
@@ -151,5 +160,9 @@ class _Catalogue:
                 yield template, dice
 
 
+def _preference(match: _Match) -> tuple:
+    return -match.dice, -match.template_size, match.first, match.last, match.license
+
+
 def _size(template: _Template) -> int:
     return len(template.bigrams)

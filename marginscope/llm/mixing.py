@@ -116,7 +116,9 @@ def plan_mix(
     return Mix(thresholds, budgets, docs, sized, source, draw)
 
 
-def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
+def cyclic_weights(
+    docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources in code point order, null last."""
     sources = docs.select(column(source_col).alias("source"), F.lit(1).alias("one")).distinct()
     ranked = running_totals(sources, [], [F.asc_nulls_last("source")], {"rank": "one"})

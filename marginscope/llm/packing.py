@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from marginscope.llm.frames import column
-from marginscope.llm.words import word_count
+from marginscope.llm.words import WORD, word_count
+from marginscope.operators.joins import join_on
 from marginscope.sources.scratch import stage
 
 _PIECE_KEY = ("doc_id", "source", "cluster", "copy", "start")
@@ -80,6 +81,38 @@ def pack_documents(
     return pieces.groupBy(shard.alias("shard")).applyInArrow(pack_shard, layout)
 
 
+def pack_texts(
+    docs: DataFrame,
+    capacity: int = 1024,
+    conflicts: Conflicts = Conflicts(),
+    separator: str = "\n",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The bins of :func:`pack_documents` as ``bin_id``, ``doc_ids`` and their packed ``text``.
+
+    A piece is its words joined by spaces, and ``separator`` stands between pieces. Texts are cut
+    before the shuffle, so a long one is not copied for each of its pieces.
+    """
+    columns = {"id_col": id_col, "text_col": text_col, "source_col": source_col}
+    pieces = pack_documents(docs, capacity, conflicts, **columns).where("bin_id IS NOT NULL")
+    text = column(text_col)
+    split = docs.select(
+        column(id_col).alias("doc_id"),
+        F.xxhash64(text).alias("cluster"),
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+    )
+    starts = f"sequence(0, greatest(size(words) - 1, 0), {capacity})"
+    piece = f"struct(start, array_join(slice(words, start + 1, {capacity}), ' ') AS text)"
+    cut = split.selectExpr("doc_id", "cluster", f"inline(transform({starts}, start -> {piece}))")
+    filled = join_on(pieces, cut.distinct(), ["doc_id", "cluster", "start"], "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "text")))
+    return filled.groupBy("bin_id").agg(
+        in_order["doc_id"].alias("doc_ids"), F.array_join(in_order["text"], separator).alias("text")
+    )
+
+
 def _cut(counted: DataFrame, capacity: int, run: int) -> DataFrame:
     """One row per copy and piece. Copies are numbered in runs, so that no array grows large."""
     return (

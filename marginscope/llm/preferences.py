@@ -111,7 +111,7 @@ def render_preferences(
 ) -> DataFrame:
     """Replace the turn lists of :func:`split_preferences` by texts, token ids and loss masks.
 
-    For ``prompt``, ``chosen`` and ``rejected`` there is the text, ``_ids`` and ``_mask``; the prompt
+    For ``prompt``, ``chosen`` and ``rejected`` it gives text, ``_ids`` and ``_mask``; the prompt
     followed by a completion is that whole conversation. The mask is 1 on the text and end marker
     of the trained role's turns in a completion, and 0 elsewhere. The two markers take the ids
     after the vocabulary's; inside a turn's text they are ordinary text.

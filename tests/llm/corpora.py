@@ -16,7 +16,7 @@ SOURCED = "doc_id long, text string, source string"
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sché", "or", "ba", "nes", "di", "pa", "ül"]
-VOCABULARY = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(_SYLLABLES, repeat=n)]
+VOCABULARY = ["".join(word) for n in (1, 2, 3) for word in itertools.product(_SYLLABLES, repeat=n)]
 _ZIPF = list(itertools.accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
 # Names that the operators use for their own working columns.

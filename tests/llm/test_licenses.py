@@ -42,14 +42,21 @@ def test_every_standard_notice_is_told_from_its_look_alikes(frame):
 
 
 def test_several_notices_are_normalised_and_located(frame):
-    text = "Intro\n# RELEASED under the\n\n#  “MIT” licence!\nBody\n© 2020 Someone. All rights reserved"
+    text = "Intro\n# RELEASED under the\n\n#  “MIT” licence!\nBody\n© 2020 Us. All rights reserved"
     matches = scan_licenses(frame(TEXTS, [(1, text)])).select(F.inline("matches"))
     assert_rows(matches, [("MIT", 1.0, 1, 3), ("LicenseRef-Proprietary", 1.0, 5, 5)])
 
 
+def test_a_notice_is_found_between_other_sentences(frame):
+    text = "Some words of prose come first. Licensed under CC BY-NC 4.0. And more prose follows."
+    matches = scan_licenses(frame(TEXTS, [(1, text)])).select(F.inline("matches"))
+    assert_rows(matches, [("CC-BY-NC-4.0", 1.0, 0, 0)])
+
+
 def test_odd_rows_and_clashing_names(frame):
     notice = "Released under the MIT License.\n"
-    rows = [(1, None), (2, ""), (None, notice), (None, notice), (3, "a b\n" * 50_000 + notice * 500)]
+    long = "a b\n" * 50_000 + notice * 500
+    rows = [(1, None), (2, ""), (None, notice), (None, notice), (3, long)]
     docs = with_clashing_columns(frame(TEXTS, rows)).withColumn("license", F.lit(0))
     scanned = scan_licenses(docs).withColumn("matches", F.size("matches")).drop("text", "dice")
     found = [(1, None, 0), (2, None, 0), (None, "MIT", 1), (None, "MIT", 1), (3, "MIT", 500)]

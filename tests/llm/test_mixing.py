@@ -30,7 +30,8 @@ def test_takes_what_sorting_by_hash_would_and_budgets_nest(frame, as_if_large):
     docs = frame(SOURCED, [(n, "w " * rng.randrange(1, 30), s) for n, s in enumerate(sources)])
     weights = {"hot": 3.0, "warm": 1.0, "tiny": 2.0, None: 0.5}
     mix = plan_mix(docs, frame(WEIGHTS, weights.items()), [0.3, 1.5])
-    draws = dict(docs.select("doc_id", F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 4)).collect())
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 4)
+    draws = dict(docs.select("doc_id", draw).collect())
     copies = {}
     for budget in mix.budgets:
         by_source = defaultdict(list)
@@ -69,7 +70,7 @@ def test_the_sample_corpus_meets_its_targets_without_python(spark, tiny_dir):
 
 
 def test_odd_rows_and_clashing_names(frame):
-    full = [(1, "w " * 200_000, "a"), (2, "x", None), (2, "x", None), (None, "y", "a"), (3, "", "a")]
+    full = [(1, "w " * 200_000, "a"), *[(2, "x", None)] * 2, (None, "y", "a"), (3, "", "a")]
     unused = [(4, None, "wordless"), (5, "z", "unweighted"), (6, "z", "zero")]
     weights = frame(WEIGHTS, [("a", 1.0), (None, 1.0), ("wordless", 1.0), ("zero", 0.0)])
     docs = with_clashing_columns(frame(SOURCED, full + unused))

@@ -4,7 +4,7 @@ import itertools
 import random
 from collections import defaultdict
 
-from marginscope.llm.packing import Conflicts, pack_documents
+from marginscope.llm.packing import Conflicts, pack_documents, pack_texts
 from marginscope.llm.queries import packed_sequences
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import SOURCED, with_clashing_columns
@@ -27,7 +27,7 @@ def test_one_shard_equals_trying_every_bin(frame):
     rows = skewed_rows(400, 90)
 
     def clash(one, other):
-        shared = any(mine is not None and mine == yours for mine, yours in zip(one[1:3], other[1:3]))
+        shared = any(one[at] is not None and one[at] == other[at] for at in (1, 2))
         return shared or {one[1], other[1]} == {"a", "b"}
 
     bins, expected = [], []
@@ -87,6 +87,13 @@ def test_one_source_may_share_bins_if_allowed(frame):
     assert_rows(packed.select("bin_id"), [(0,), (0,)])
 
 
+def test_sequences_hold_the_packed_words(frame):
+    rows = [(1, "a b\tc d\ne", "x"), *[(None, " f g", "y")] * 2, (1, "h", None), (3, None, None)]
+    packed = pack_texts(with_clashing_columns(frame(SOURCED, rows)), 4, separator="|")
+    expected = [(0, [1], "a b c d"), (1, [None, 1, 1], "f g|e|h"), (2, [None], "f g")]
+    assert_rows(packed, expected)
+
+
 def test_an_empty_table_gives_no_rows(frame):
     assert_rows(pack_documents(frame(SOURCED, [])), [])
 

@@ -36,14 +36,14 @@ def rendered(turns):
 def test_matches_plain_python_and_survives_a_round_trip(frame, rank_file, as_if_large):
     rng = random.Random(4)
 
-    def talk():
+    def made_up():
         texts = rng.choices(["yes é", "no >> 😀"], [9, 1], k=rng.randrange(1, 12))
         return [(("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]
 
-    pairs = [(talk(), talk()) for _ in range(60)]
+    pairs = [(made_up(), made_up()) for _ in range(60)]
     sides = (
-        frame(TURNS, [(n, t, *turn) for n, pair in enumerate(pairs) for t, turn in enumerate(pair[side])])
-        for side in (0, 1)
+        frame(TURNS, [(n, t, *turn) for n, talk in enumerate(side) for t, turn in enumerate(talk)])
+        for side in zip(*pairs)
     )
     split = split_preferences(*sides, turns_per_row=4)
     rows = render_preferences(split, BRIEF, rank_file).orderBy("part").collect()
@@ -54,8 +54,9 @@ def test_matches_plain_python_and_survives_a_round_trip(frame, rank_file, as_if_
         assert sum(part.shared_turns for part in parts) == shared
         answers = {}
         for section, turns in zip(SECTIONS, (chosen[:shared], chosen[shared:], rejected[shared:])):
-            ids, mask = (sum((p[f"{section}_{kind}"] for p in parts), []) for kind in ("ids", "mask"))
-            assert "".join(part[section] for part in parts) == encoding.decode(ids) == rendered(turns)
+            ids, mask = (sum((p[section + end] for p in parts), []) for end in ("_ids", "_mask"))
+            whole = "".join(part[section] for part in parts)
+            assert whole == encoding.decode(ids) == rendered(turns)
             assert ids.count(encoding.encode_single_token(">>")) == len(turns)
             trained = [text + ">>" for role, text in turns if role == "assistant"]
             answers[section] = "" if section == "prompt" else "".join(trained)
@@ -69,7 +70,8 @@ def test_odd_rows(frame, rank_file):
     both = [(1, 0, "user", "same"), (2, 0, None, None), (None, 0, "user", "nobody's")]
     chosen = [(2, 1, "assistant", "b"), (2, 1, "assistant", "a"), (3, None, "assistant", long)]
     rejected = [(2, 1, "assistant", "a")]
-    sides = (with_clashing_columns(frame(TURNS, rows)) for rows in (both * 2 + chosen, both + rejected))
+    tables = both * 2 + chosen, both + rejected
+    sides = (with_clashing_columns(frame(TURNS, rows)) for rows in tables)
     result = render_preferences(split_preferences(*sides), BRIEF, rank_file)
     answers = [("assistant", "a"), ("assistant", "b")]
     assert_rows(

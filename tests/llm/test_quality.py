@@ -48,7 +48,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, tiny_dir, tmp_path):
     labels = read_table(spark, tiny_dir, "labels").withColumn("quality", flipped)
     labels.write.parquet(table_path(tmp_path, "labels"))
     docs = read_table(spark, tiny_dir, "documents")
-    assert quality_model(spark, docs.repartition(3), tmp_path) == quality_model(spark, docs, tiny_dir)
+    from_flipped = quality_model(spark, docs.repartition(3), tmp_path)
+    assert from_flipped == quality_model(spark, docs, tiny_dir)
 
 
 @pytest.mark.parametrize("prior", [0.2, 0.95])
@@ -57,7 +58,8 @@ def test_the_gradient_is_that_of_the_non_negative_risk(prior):
     positives, unlabelled, weights = rng.normal(1, 1, (50, 3)), rng.normal(size=(80, 3)), np.ones(3)
 
     def risk(at):
-        on_positives, on_unlabelled = (np.mean(1 / (1 + np.exp(-x @ at))) for x in (positives, unlabelled))
+        scores = (1 / (1 + np.exp(-rows @ at)) for rows in (positives, unlabelled))
+        on_positives, on_unlabelled = map(np.mean, scores)
         return prior * (1 - on_positives) + max(0, on_unlabelled - prior * on_positives)
 
     slopes = [(risk(weights + step) - risk(weights - step)) / 2e-6 for step in np.eye(3) * 1e-6]
@@ -76,7 +78,8 @@ def test_odd_rows(frame):
     clean = rows[0][1]
     odd = [(200, None), (201, ""), (202, "\n"), (None, clean), (203, clean + " ##" * 400_000)]
     docs = with_clashing_columns(frame(TEXTS, rows + odd * 2)).withColumn("words", F.lit(0))
-    model = fit_quality_model(docs, frame("doc_id long", [(n,) for n in [*range(40), 1, None, 200]]))
+    trusted = frame("doc_id long", [(n,) for n in [*range(40), 1, None, 200]])
+    model = fit_quality_model(docs, trusted)
     scores = frame(TEXTS, odd).select("doc_id", F.round(model.score(F.col("text"))))
     assert_rows(scores, [(200, 0.0), (201, 0.0), (202, 0.0), (None, 1.0), (203, 0.0)])
 

@@ -15,7 +15,7 @@ FILES = "doc_id long, text string, path string"
 
 
 def labelled_files(spark, seed, count):
-    """One candidate per file. Shape, neighbours or path alone tell each look-alike from a secret."""
+    """One candidate per file. Only shape, neighbours or path tell a look-alike from a secret."""
     rng = random.Random(seed)
     rows = []
     for doc_id in range(count):
@@ -54,7 +54,8 @@ def test_candidates_and_their_spans(frame):
     wanted = ["p@ss-word!", "ab12cd34", "lowercase", "QUJDREVGR0hJSktMTU5PUFFS==", "ab12cd34"]
     text = "😀 pw: '{}' é {} key={}\n{} short1 ordinary 123456789 {}".format(*wanted)
     found = find_candidates(frame(FILES, [(1, text, "a")])).orderBy("start").collect()
-    assert [row.candidate for row in found] == [text[row.start : row.end] for row in found] == wanted
+    assert [row.candidate for row in found] == wanted
+    assert [text[row.start : row.end] for row in found] == wanted
     assert (found[1].before, found[1].after) == ("' é ", " key=")
 
 
