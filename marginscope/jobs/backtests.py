@@ -43,7 +43,7 @@ def backtest_costs(lines: DataFrame, folder: str) -> Backtest:
 def backtest_returns(lines: DataFrame, folder: str) -> Backtest:
     """Return probabilities for the latest six months, with the ``area_under_roc``.
 
-    Without earlier lines there is nothing to go by: each line gets one half, and there is no figure.
+    Without earlier lines there is nothing to go by: each line gets one half, with no figure.
     """
     latest, path = latest_date(lines), child(folder, "model")
     is_recent = on_or_after(lines, "invoice_date", latest and months_before(latest, 6))

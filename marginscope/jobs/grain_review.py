@@ -32,7 +32,8 @@ def review_grain(
     median, and its segment, recency and frequency on the bad and the good side. Nulls in the grain
     read ``UNKNOWN``. Lines meet the same cohort benchmarks as in the standard tables.
     """
-    settings = reporting.Settings(grain=Grain(grain, sales_also=(), fill_nulls=True), metrics=metrics)
+    by_grain_alone = Grain(grain, sales_also=(), fill_nulls=True)
+    settings = reporting.Settings(grain=by_grain_alone, metrics=metrics)
     tables = [reporting.BENCHMARKS, reporting.SALES_METRICS, *_SIDES.values()]
     warehouse = reporting.publish_tables(spark, source, target, run_timestamp, tables, settings)
 

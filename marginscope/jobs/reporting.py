@@ -172,7 +172,7 @@ def publish_tables(
     tables: Sequence[str],
     settings: Settings = Settings(),
 ) -> Warehouse:
-    """Overwrite ``tables`` in dependency order, sharing their common steps, and return the target."""
+    """Overwrite ``tables`` in dependency order, sharing common steps, and return the target."""
     warehouse = as_warehouse(spark, target)
     run_timestamp = required(run_timestamp, "run timestamp")
     run = _start(spark, source, warehouse, tables, settings)

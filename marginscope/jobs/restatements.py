@@ -48,18 +48,18 @@ def explain_changes(
         "NOT old.place <=> new.place AS moved",
         "stack(2, false, old, true, new) AS (is_new, version)",
     )
-
-    def figure(column: str, metric: str) -> str:
-        value = _FIGURES[column].format(f"version.{name(metric)}")
-        return value if column.endswith("_lines") else f"cast(nvl({value}, 0) AS {MONEY_TOTAL})"
-
-    rows = (
-        f"struct({text(metric)} AS metric, {', '.join(f'{figure(c, metric)} {c}' for c in _FIGURES)})"
-        for metric in metrics
-    )
     groups = versions.where("version IS NOT NULL").select("*", "version.place.*")
     return (
         groups.groupBy("invoice_month", "l3_customer")
-        .agg(F.expr(f"array({', '.join(rows)}) AS figures"))
+        .agg(F.expr(f"array({', '.join(map(_figures, metrics))}) AS figures"))
         .select("invoice_month", "l3_customer", F.inline("figures"))
     )
+
+
+def _figures(metric: str) -> str:
+    fields = [f"{text(metric)} AS metric"]
+    for column, aggregate in _FIGURES.items():
+        value = aggregate.format(f"version.{name(metric)}")
+        kind = "bigint" if column.endswith("_lines") else MONEY_TOTAL
+        fields.append(f"cast(nvl({value}, 0) AS {kind}) AS {column}")
+    return f"struct({', '.join(fields)})"

@@ -10,7 +10,9 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from marginscope.functions.sqltext import name
 
 
-def over_factors(learner: Estimator, factors: Sequence[str], numbers: Sequence[str] = ()) -> Pipeline:
+def over_factors(
+    learner: Estimator, factors: Sequence[str], numbers: Sequence[str] = ()
+) -> Pipeline:
     """``learner`` behind an indicator for each value of ``factors``, and the SQL ``numbers``.
 
     Null is a value like any other. A value that training never saw has no effect.

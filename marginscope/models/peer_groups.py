@@ -27,7 +27,8 @@ _CATEGORY = "product_category"
 def category_revenue(lines: DataFrame) -> DataFrame:
     """Per customer and product category, its ``share`` of the customer's ``net_revenue``."""
     sales = lines.dropna(subset=[CUSTOMER, _CATEGORY]).where("net_revenue > 0")
-    revenue = materialize(sales.groupBy(CUSTOMER, _CATEGORY).agg(F.expr("sum(net_revenue) revenue")))
+    per_category = sales.groupBy(CUSTOMER, _CATEGORY)
+    revenue = materialize(per_category.agg(F.expr("sum(net_revenue) AS revenue")))
     total = F.expr(f"cast(sum(revenue) AS {MONEY_TOTAL}) AS net_revenue")
     shares = lookup(revenue, revenue.groupBy(CUSTOMER).agg(total), [CUSTOMER]).selectExpr(
         CUSTOMER, "net_revenue", _CATEGORY, "double(revenue) / double(net_revenue) AS share"
@@ -58,7 +59,8 @@ class PeerGroups:
             if len(used) == groups or gap == 0:
                 return cls(centres)
             founder = revenue.where(F.col(CUSTOMER) == customer)
-            centres = materialize(centres.union(founder.select(F.lit(len(used)), _CATEGORY, "share")))
+            founded = founder.select(F.lit(len(used)), _CATEGORY, "share")
+            centres = materialize(centres.union(founded))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PeerGroups:

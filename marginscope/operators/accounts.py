@@ -66,7 +66,8 @@ def profile_histories(lines: DataFrame) -> DataFrame:
     months = _monthly_subtotals(lines, return_lines=_RETURN_LINES, sold_qty=_SOLD_QUANTITY)
     history = f"sort_array(collect_list(struct(invoice_month, {', '.join(_TERMS)})))"
     totals = months.groupBy(*ACCOUNT).agg(
-        *_named(return_lines="sum(return_lines)", total_qty=f"cast(sum(sold_qty) AS {MONEY_TOTAL})"),
+        *sums("return_lines"),
+        *_named(total_qty=f"cast(sum(sold_qty) AS {MONEY_TOTAL})"),
         *sums_of_totals(*_AMOUNTS),
         *_named(**_IMPLIED, months=history),
     )
@@ -91,7 +92,7 @@ def keep_main_accounts(profiles: DataFrame) -> DataFrame:
 def add_peer_deviations(
     accounts: DataFrame, peers: DataFrame, rates: Iterable[str] = tuple(RATES)
 ) -> DataFrame:
-    """Replace the ``months`` of ``accounts``, which are among ``peers``, by ``avg_deviation_<rate>``.
+    """Replace the ``months`` of ``accounts``, some of the ``peers``, by ``avg_deviation_<rate>``.
 
     It is the mean, over the account's months, of its rate minus the rate of all peers pooled in
     its category. Comparing month by month takes the season out of the gap. Gaps are added in

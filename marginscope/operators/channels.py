@@ -23,7 +23,7 @@ _DOMINANT = f"min(struct(-record_count, {CHANNEL})).{CHANNEL} AS dominant_channe
 def count_channels(
     lines: DataFrame, also: Sequence[Column] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """``record_count`` and the aggregates ``also`` per customer, product type, channel and ``by``."""
+    """``record_count`` and the aggregates in ``also`` per pair, channel and ``by``."""
     groups = lines.groupBy(*CUSTOMER_PRODUCT, CHANNEL, *by)
     return groups.agg(F.expr("count(*) AS record_count"), *also)
 

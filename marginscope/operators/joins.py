@@ -35,8 +35,9 @@ class Lookup:
         self.keys = list(keys)
         fields = [*table.schema, *(table.schema[key] for key in keys)]
         overhead = _ROW_OVERHEAD + 8 * len(keys)
-        row_bytes = " + ".join([f"{overhead}L", *(_bytes(name(f.name), f.dataType) for f in fields)])
-        self.table, (self.rows, size) = materialize_measuring(table, "count(1)", f"sum({row_bytes})")
+        parts = [f"{overhead}L", *(_bytes(name(f.name), f.dataType) for f in fields)]
+        total_bytes = f"sum({' + '.join(parts)})"
+        self.table, (self.rows, size) = materialize_measuring(table, "count(1)", total_bytes)
         self.broadcasts = (size or 0) <= broadcast_limit(table.sparkSession)
 
     def onto(self, facts: DataFrame, how: str = "left") -> DataFrame:

@@ -95,8 +95,10 @@ def _audit(profiles: DataFrame, weights: dict[str, float], count: int) -> tuple[
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_SIZE):
                 others = pa.table(batch.slice(start, BLOCK_SIZE))
-                parts, total = _scores(pa.concat_tables([sample.cast(others.schema), others]), weights)
-                peers = np.where(next(iter(parts.values())) > 0, total, 0)[: len(asked), len(asked) :]
+                block = pa.concat_tables([sample.cast(others.schema), others])
+                parts, total = _scores(block, weights)
+                total[next(iter(parts.values())) <= 0] = 0
+                peers = total[: len(asked), len(asked) :]
                 peers[asked[:, None] == others["item"].to_numpy()] = 0
                 best = np.partition(np.hstack([best, peers]), -count)[:, -count:]
         yield pa.record_batch({"item": asked.repeat(count), "similarity": best.ravel()})
@@ -107,7 +109,7 @@ def _audit(profiles: DataFrame, weights: dict[str, float], count: int) -> tuple[
 
 
 def _blocks_by_code(entries: DataFrame, hints: Sequence[str], count: int, size: int) -> DataFrame:
-    """Blocks overlap by ``count`` entries, so an item meets that many of each code's other items."""
+    """Blocks overlap by ``count`` entries, so an item meets that many others under each code."""
     ones = entries.withColumn("one", F.lit(1).cast("long"))
     placed = running_totals(ones, [], ["code", *hints, "item"], {"place": "one"})
     blocks = f"explode(array(place DIV {size}, (place + {count}) DIV {size})) AS block"
@@ -130,7 +132,8 @@ def _blocks_of_neighbours(lists: DataFrame, listed: int, blocks: int) -> DataFra
 
 
 def _ranked(matches: DataFrame, scores: Sequence[str], listed: int) -> DataFrame:
-    pairs = matches.groupBy("item", "neighbour_id").agg(F.expr(f"max(struct({names(scores)})) best"))
+    best = F.expr(f"max(struct({names(scores)})) AS best")
+    pairs = matches.groupBy("item", "neighbour_id").agg(best)
     ranked = _best(pairs.select("item", "neighbour_id", "best.*"), listed)
     return ranked.select("item", "neighbour_rank", "neighbour_id", *map(name, scores))
 

@@ -68,7 +68,7 @@ def trim_metrics(
     """:func:`trim_values` for a table with one column per metric, of which ``ids`` are kept.
 
     The fences are joined once per line rather than once per value, which matters when there are
-    many metrics and the result is read several times. ``sizes`` are the groups' row counts, if known.
+    many metrics and the result is read several times. ``sizes`` may give the groups' row counts.
     """
     marks = column_quantiles(lines, by, metrics, fences.points, accuracy=accuracy, sizes=sizes)
     lowers, uppers = zip(*(fences.bounds(f"{metric}_") for metric in metrics))

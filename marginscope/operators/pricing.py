@@ -19,7 +19,8 @@ def add_price_version(lines: DataFrame, price_matrix: DataFrame) -> DataFrame:
 
     A rule's versions are joined as one list, at most one a day, so ``lines`` may be a stream.
     """
-    timelines = _daily_versions(price_matrix).groupBy(RULE).agg(F.expr("collect_list(version) _all"))
+    per_rule = _daily_versions(price_matrix).groupBy(RULE)
+    timelines = per_rule.agg(F.expr("collect_list(version) AS _all"))
     in_effect = F.expr("array_max(filter(_all, v -> v.effective_date <= date(invoice_date)))")
     matched = lookup(lines, timelines, [RULE]).withColumn("_version", in_effect)
     return matched.select("*", "_version.*").drop("_all", "_version")

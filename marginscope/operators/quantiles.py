@@ -51,8 +51,9 @@ def percentiles(levels: Iterable[int]) -> Points:
 
 
 def value_cells(values: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """The histogram that :func:`quantiles` starts from, in which each value has a ``_mass`` of 1."""
-    return histogram.summarize(_in_cells(values, keys, value, None, histogram.FINE), [*keys, "_cell"])
+    """The histogram that :func:`quantiles` starts from, each value having a ``_mass`` of 1."""
+    rows = _in_cells(values, keys, value, None, histogram.FINE)
+    return histogram.summarize(rows, [*keys, "_cell"])
 
 
 def quantiles(

@@ -60,5 +60,5 @@ def priority_cases_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def company_wide_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invoiced customer's cost to serve scored against the whole company, and its priority."""
+    """Each invoiced customer's cost to serve against the whole company, and its priority."""
     return customer_priorities(invoice_lines(spark, data_dir))

@@ -146,5 +146,6 @@ COMPANY_WIDE_PRIORITY = f"""
             ELSE 1 END AS composite_score
         FROM standardised, (SELECT stddev_samp(z_rate) a, stddev_samp(z_cost) b FROM standardised))
     SELECT l3_customer, revenue AS net_revenue, rate, cost, z_rate, z_cost, composite_score,
-        if(cost > cost_p99 OR composite_score >= gate - 1e-9, 'High-Priority', 'Regular') AS priority
+        if(cost > cost_p99 OR composite_score >= gate - 1e-9, 'High-Priority', 'Regular')
+            AS priority
     FROM scored, (SELECT {nth_smallest("composite_score", 90, 100)} AS gate FROM scored)"""

@@ -203,7 +203,9 @@ _OF_DIMENSIONS = _stacked(
     _findings("column_existence", *(_fixed(c, "Passed", "NULL") for c in [*_KEY, "load_date"])),
     _findings("datatype_validation", *(_fixed(c, "Passed", "NULL") for c in _KEY)),
     _findings("null_threshold_validation", *(_null_share(c, 0, "dimensions") for c in _KEY)),
-    _findings("flag_column_validation", *(_rows_where(c, "@ = 'Other'", "dimensions") for c in INDICATORS)),
+    _findings(
+        "flag_column_validation", *(_rows_where(c, "@ = 'Other'", "dimensions") for c in INDICATORS)
+    ),
     _findings("primary_key_validation", _repeats(", ".join(_KEY), "dimensions")),
     *(_findings(kind, _fixed("N/A", "Skipped")) for kind in _UNUSED_KINDS),
 )

@@ -138,7 +138,8 @@ _LANE_METRICS = ["interplant_logistics", "tier_2_per_lb", "enterprise_profit_pct
 
 
 def _lane_breaches(side: str, test: str) -> str:
-    values = long_metrics("assessed", f"{_LANE_KEY}, cohort, order_type, invoice_date", _LANE_METRICS)
+    keep = f"{_LANE_KEY}, cohort, order_type, invoice_date"
+    values = long_metrics("assessed", keep, _LANE_METRICS)
     breaches = f"(FROM {values} JOIN limits USING (cohort, order_type, metric) WHERE {test})"
     as_of = "(SELECT max(invoice_date) FROM assessed)"
     wide = breach_table("assessed", breaches, _LANE, as_of, each(_SEGMENTS, _LANE_METRICS))

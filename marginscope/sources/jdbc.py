@@ -91,7 +91,8 @@ class Database:
         counted first and written anew if there are too many. The parts are read more than once,
         and should be stored.
         """
-        spark, staging = first.sparkSession, f"{required(table, 'table name')}_{uuid.uuid4().hex:.8}"
+        spark = first.sparkSession
+        staging = f"{required(table, 'table name')}_{uuid.uuid4().hex[:8]}"
         expected = sum(part.count() for part in (first, *others))
         try:
             for _ in range(attempts):

@@ -49,7 +49,8 @@ def land_enriched_orders(
         read_export(spark, *branches, [BRANCH, *BRANCH_ATTRIBUTES]),
         read_export(spark, *prices, [RULE, *VERSION]),
     )
-    return enriched.writeStream.format("parquet").options(path=target, checkpointLocation=checkpoint)
+    writer = enriched.writeStream.format("parquet")
+    return writer.options(path=target, checkpointLocation=checkpoint)
 
 
 def enrich(lines: DataFrame, branches: DataFrame, price_matrix: DataFrame) -> DataFrame:

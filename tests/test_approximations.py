@@ -75,7 +75,8 @@ def test_benchmark_fences_and_steps_keep_their_rank_error(spark, large_dir):
     method, metric = BenchmarkMethod(fences=Fences(25, 75), accuracy=50), "tier_2"
     reports = InvoiceReports(invoice_lines(spark, large_dir), metrics=[metric])
     evidence = reports.evidence(["order_type"], method)
-    cohorts = ordered(with_metrics(reports.prepared.lines, ["cohort"], [metric]).dropna(), "cohort", metric)
+    lines = with_metrics(reports.prepared.lines, ["cohort"], [metric]).dropna()
+    cohorts = ordered(lines, "cohort", metric)
     inexact = 0
     for cohort, kept in ordered(evidence.values, "cohort", "value").items():
         assert_rank(kept[0], cohorts[cohort], 0.25, 1 / 50)

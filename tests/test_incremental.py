@@ -72,9 +72,14 @@ def test_a_load_that_arrives_in_two_parts_or_out_of_order_is_counted_whole(lines
 
 def test_added_restated_moved_and_lost_lines_explain_the_new_totals(lines_of):
     old = lines_of(*((n, 1, JANUARY, 10**n) for n in range(4)))
-    new = lines_of((0, 2, JANUARY, 1), (1, 2, JANUARY, 12), (2, 2, FEBRUARY, 100), (9, 2, None, None))
+    restated = (0, 2, JANUARY, 1), (1, 2, JANUARY, 12), (2, 2, FEBRUARY, 100)
+    new = lines_of(*restated, (9, 2, None, None))
     explained = explain_changes(old, new, ["net_revenue"]).drop("l3_customer", "metric")
     assert_rows(
         explained,
-        [(JANUARY, 1111, 0, 0, 3, -1098, 13), (FEBRUARY, 0, 0, 0, 1, 100, 100), (None, 0, 1, 0, 0, 0, 0)],
+        [
+            (JANUARY, 1111, 0, 0, 3, -1098, 13),
+            (FEBRUARY, 0, 0, 0, 1, 100, 100),
+            (None, 0, 1, 0, 0, 0, 0),
+        ],
     )

@@ -17,13 +17,14 @@ from tests.comparison import physical_plan
 
 # All rows in one task are fine only once each task has reduced its own to a single row.
 UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
+    r"|SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
 )
 
 
 @pytest.fixture
 def plans_behind(monkeypatch, configure):
-    """The plan of every job that building a DataFrame runs, headed by its kind, and then its own."""
+    """The plan of every job that building a DataFrame runs, headed by its kind, then its own."""
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plans = []
 

@@ -32,11 +32,8 @@ from marginscope.plans.catalog import all_reports
 from tests.comparison import assert_matches_sql, run_sql
 from tests.datasets import LARGE_DATA_SETTINGS
 
-LAYOUTS = {
-    report: layout["columns"]
-    for layout in tomllib.loads(Path(__file__).with_name("report_layouts.toml").read_text())["layout"]
-    for report in layout["reports"]
-}
+_STATED = tomllib.loads(Path(__file__).with_name("report_layouts.toml").read_text())["layout"]
+LAYOUTS = {report: layout["columns"] for layout in _STATED for report in layout["reports"]}
 
 SQL_OF = {
     reporting.dimensions: reporting_sql.DIMENSIONS,

@@ -106,7 +106,8 @@ def test_without_keys_the_whole_table_is_one_group(frame, at_any_size):
     assert_rows(scoring.keep_top_percentile(scores, [], "x", 95), [(9.0, 27.0), (10.0, 30.0)])
     composite = scoring.add_composite_score(scores, [], "x", "y")
     assert_rows(composite.where("x = 1"), [(1.0, 3.0, 3.0625)])
-    assert_rows(summaries.metric_statistics(scores, [], ["x"], ["median", "max"]), [(0.0, 10.0, 0.0)])
+    statistics = summaries.metric_statistics(scores, [], ["x"], ["median", "max"])
+    assert_rows(statistics, [(0.0, 10.0, 0.0)])
 
 
 def test_customers_can_be_scored_within_peer_groups(spark, sample_dir):
