@@ -102,15 +102,23 @@ def sorted_sets(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
-    """Batches sorted by ``keys``, cut anew so that no group spans two, with their groups."""
-    held = None
-    for batch in batches:
-        batch = batch if held is None else pa.concat_batches([held, batch])
-        starts = np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in keys))).tolist()
-        if len(starts) > 1:
-            yield batch[: starts[-1]], list(map(slice, starts, starts[1:]))
-        held = batch[starts[-1] :] if starts else None
-    if held is not None:
-        yield held, [slice(0, held.num_rows)]
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows_at_once: int = 1
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches sorted by ``keys``, cut anew so that no group spans two, with their groups' sizes."""
+
+    def with_sizes(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        joined = pa.concat_batches(parts)
+        starts = np.flatnonzero(run_starts(*(joined[key].to_numpy() for key in keys)))
+        return joined, np.diff(starts, append=joined.num_rows)
+
+    held, arrived = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        arrived += batch.num_rows
+        if arrived >= rows_at_once:
+            batch, sizes = with_sizes(held)
+            if len(sizes) > 1:
+                yield batch[: -sizes[-1]], sizes[:-1]
+            held, arrived = [batch[-sizes[-1] :]], 0
+    if held:
+        yield with_sizes(held)

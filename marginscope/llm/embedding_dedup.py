@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -240,12 +241,12 @@ def _local_joins(
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, groups in arrays.whole_groups(batches, _TILE):
+        for batch, sizes in arrays.whole_groups(batches, _TILE):
             ids, floors, sides = (batch[name].to_numpy() for name in ("node", "floor", "side"))
             old = ~batch["new"].to_numpy(zero_copy_only=False)
             values, offsets = _unit_values(batch)
             found = []
-            for tile in groups:
+            for tile in starmap(slice, pairwise(arrays.offsets_of(sizes).tolist())):
                 units = values[offsets[tile.start] : offsets[tile.stop]].reshape(len(ids[tile]), -1)
                 cosines = units @ units.T
                 # Two old guests have met before, and two of one block meet in its own tile.

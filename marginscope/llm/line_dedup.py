@@ -5,9 +5,9 @@ Detection", 2008). Each line's words are ordered by rarity, and only lines that
 first few words meet. Length, position and bitmap filters thin those pairs, and the rest are
 verified on their whole word sets.
 
-Groups of copies do not become all their pairs. Equal sets are collapsed by an aggregate. Near
-copies are first tried against the earliest line under each of their prefix words, and only lines
-that this does not remove are tried against all earlier ones.
+Groups of copies do not become all their pairs. Equal sets are collapsed by an aggregate. Under each
+prefix word, a line is first verified against the earliest line that passes the filters. Only lines
+that this does not remove, and that had other candidates, are joined with all earlier ones.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from marginscope.llm import arrays, jaccard
 from marginscope.llm.frames import column, free_name, free_names
-from marginscope.llm.rarity import DEFAULT_BITS, Rarity, count_tokens
+from marginscope.llm.key_filter import key_filter
+from marginscope.llm.rarity import DEFAULT_BITS, Rarity, count_tokens, occurrences_of
 from marginscope.llm.words import Words
+from marginscope.session import shuffle_partitions
 from marginscope.sources.scratch import Scratch, stage
 
 # What identifies a line, in the order that decides which of two is the earlier.
@@ -32,6 +34,13 @@ _OTHER_LINE = [f"other_{name}" for name in _LINE]
 _LINE_LAYOUT = "doc_id long, version int, line int"
 _BITMAP = ("bitmap_0", "bitmap_1")
 
+# In the first pass, a line is held against at most this many lines under one word, and a task
+# gets at most this many lines of one word. The second pass covers whatever lies beyond.
+_SCREENED_LINES = 2048
+_LONGEST_LIST = 1 << 19
+
+_WHOLE_DOCUMENT = -1
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -59,23 +68,23 @@ def dedup_lines(
     rarity = count_tokens(texts, lambda batch: Words(batch).hashes(), rarity_bits)
     with Scratch() as scratch:
         lines = scratch.store(_signatures(texts, rarity, similar))
-        distinct = scratch.store(_earliest(lines, *jaccard.DIGEST).drop(*jaccard.DIGEST, "lines"))
+        distinct, count = scratch.store_counting(_first_of_equal_sets(lines))
         copies = scratch.store(lines.select(_LINE).join(distinct, _LINE, "left_anti"))
         scratch.release(lines)
-
-        def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
-            pairs = scratch.store(_candidates(later, earlier, similar))
-            sets = scratch.store(_word_sets(texts, pairs))
-            links = jaccard.verified(pairs, sets, _LINE, similar)
-            found = scratch.store(links.select(_LINE).distinct())
-            scratch.release(pairs, sets)
-            return found
-
-        postings = _postings(distinct)
-        leaders = scratch.store(_earliest(postings, "token").where("lines > 1"))
-        followers = matched(postings, leaders)
-        scratch.release(leaders)
-        others = matched(_postings(distinct.join(followers, _LINE, "left_anti")), postings)
+        screened = scratch.store(_screen(distinct, count, similar))
+        scratch.release(distinct)
+
+        def matched(candidates: DataFrame) -> DataFrame:
+            pairs, count = scratch.store_counting(candidates.select(_LINE + _OTHER_LINE).distinct())
+            if count:
+                sets = scratch.store(_word_sets(texts, pairs, count))
+                pairs = scratch.store(jaccard.verified(pairs, sets, _LINE, similar))
+            return pairs.select(_LINE)
+
+        followers = matched(screened.where("other_line IS NOT NULL"))
+        postings = screened.drop(*_OTHER_LINE)
+        undecided = postings.where("has_more").join(followers, _LINE, "left_anti")
+        others = matched(_all_candidates(undecided, postings, similar))
         removed = copies.union(followers).union(others).groupBy("doc_id", "version")
         removals = stage(removed.agg(F.sort_array(F.collect_set("line")).alias("removed")))
     return _rewrite(docs, removals, doc_id, text_col, removed_col)
@@ -122,20 +131,74 @@ def _bitmaps(keys: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _earliest(lines: DataFrame, *keys: str) -> DataFrame:
-    """The earliest line of each group, and the number of ``lines`` in the group."""
-    rest = [name for name in lines.columns if name not in (*keys, *_LINE)]
-    first = F.min(F.struct(*_LINE, *rest)).alias("first")
-    grouped = lines.groupBy(*keys).agg(first, F.count("*").alias("lines"))
-    return grouped.select(*keys, "first.*", "lines")
-
+def _first_of_equal_sets(lines: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*_LINE, "size", *_BITMAP, "prefix")).alias("first")
+    return lines.groupBy(*jaccard.DIGEST).agg(first).select("first.*")
 
-def _postings(lines: DataFrame) -> DataFrame:
-    return lines.select(*_LINE, "size", *_BITMAP, F.posexplode("prefix").alias("position", "token"))
 
+def _screen(lines: DataFrame, count: int, threshold: Fraction) -> DataFrame:
+    """The prefix entries that may still matter, found in a single shuffle of all of them.
 
-def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a line and an earlier one that share a prefix word and pass all filters."""
+    An entry names the earliest line of its list that passes the filters, if any, and ``has_more``
+    unless all other earlier lines are ruled out. A list with such an entry is kept whole.
+    """
+    partitions = shuffle_partitions(lines.sparkSession)
+    longest = min(max(count // partitions, _SCREENED_LINES // 8), _LONGEST_LIST)
+    salts = F.ceil(occurrences_of(F.col("token")) / longest)
+    entry = F.posexplode("prefix").alias("position", "token")
+    entries = lines.select(*_LINE, "size", *_BITMAP, entry)
+    piece = F.when(salts > 1, F.pmod(F.xxhash64(*_LINE), salts) + 1).otherwise(0)
+    lists = entries.repartition(partitions, F.col("token"), piece).withColumn("piece", piece)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sizes in arrays.whole_groups(batches, ["token", "piece"], rows_at_once=1 << 17):
+            partner, has_more = _first_candidates(batch, sizes, threshold)
+            has_more |= batch["piece"].to_numpy() > 0
+            open_lists = arrays.reduce_rows(np.logical_or, has_more, sizes)
+            kept = np.flatnonzero((partner >= 0) | np.repeat(open_lists, sizes))
+            own = batch.drop_columns("piece").take(kept)
+            other = batch.select(_LINE).take(pa.array(partner[kept], mask=partner[kept] < 0))
+            names = [*own.schema.names, *_OTHER_LINE, "has_more"]
+            yield pa.record_batch([*own.columns, *other.columns, has_more[kept]], names)
+
+    added = dict(zip(_OTHER_LINE, map(F.col, _LINE))) | {"has_more": F.lit(True)}
+    ordered = lists.sortWithinPartitions("token", "piece", *_LINE)
+    return ordered.mapInArrow(screen, entries.withColumns(added).schema.toNullable())
+
+
+def _first_candidates(
+    entries: pa.RecordBatch, list_sizes: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, the first earlier one that passes the filters or -1, and if more may pass.
+
+    The length and positional filters come to one bound: the largest set that an entry can match.
+    """
+    sizes, positions = (entries[name].to_numpy().astype(np.int64) for name in ("size", "position"))
+    bitmaps = [entries[name].to_numpy().view(np.uint64) for name in _BITMAP]
+    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
+    largest = (sizes - positions) * whole // part - sizes
+    ranks = arrays.ranges(0, list_sizes)
+    partner, has_more = np.full(len(ranks), -1), ranks > _SCREENED_LINES
+
+    # With the latest entries first, those that have a given number of predecessors are a slice.
+    order = np.argsort(-ranks)
+    first, own_size, own_largest = order - ranks[order], sizes[order], largest[order]
+    waiting = len(ranks) - np.bincount(ranks).cumsum()
+    for step, count in enumerate(waiting[:_SCREENED_LINES]):
+        earlier = first[:count] + step
+        fits = (sizes[earlier] <= own_largest[:count]) & (own_size[:count] <= largest[earlier])
+        later, earlier = order[:count][fits], earlier[fits]
+        differing = sum(np.bitwise_count(b[later] ^ b[earlier]).astype(np.int64) for b in bitmaps)
+        close = differing * whole <= (sizes[later] + sizes[earlier]) * (whole - 2 * part)
+        later, earlier = later[close], earlier[close]
+        second = partner[later] >= 0
+        has_more[later[second]] = True
+        partner[later[~second]] = earlier[~second]
+    return partner, has_more
+
+
+def _all_candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair of an entry and an earlier one under the same word that passes the filters."""
     size, other_size = F.col("size"), F.col("other_size")
     needed = jaccard.needed_overlap(size, other_size, threshold)
     by_length = F.least(size, other_size) >= needed
@@ -143,33 +206,35 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> Da
     differing = sum(F.expr(f"bit_count({name} ^ other_{name})") for name in _BITMAP)
     by_bitmap = differing <= size + other_size - 2 * needed
     met = later.join(jaccard.as_other(earlier), F.col("token") == F.col("other_token"))
-    passed = met.where(by_length & by_position & by_bitmap & (_place(_OTHER_LINE) < _place(_LINE)))
-    return passed.select(*_LINE, *_OTHER_LINE).distinct()
+    return met.where(by_length & by_position & by_bitmap & (_place(_OTHER_LINE) < _place(_LINE)))
 
 
 def _place(key: list[str]) -> Column:
     return F.struct(*(F.col(part).alias(name) for part, name in zip(key, _LINE)))
 
 
-def _word_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The whole word sets of just the lines that ``pairs`` names."""
+def _word_sets(texts: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
+    """The whole word sets of the lines that the ``count`` pairs name, and of a few others."""
     named = pairs.select(_LINE).union(pairs.select(_OTHER_LINE))
-    wanted = named.groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines"))
+    keys = named.selectExpr("doc_id AS id", f"explode(array(line, {_WHOLE_DOCUMENT})) AS part")
+    wanted = key_filter(keys, 4 * count)
+
+    def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(wanted.might_hold(batch["doc_id"].to_numpy(), _WHOLE_DOCUMENT))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches):
+        for batch in arrays.text_batches(map(holders, batches)):
             words = Words(batch["text"])
             counts, lines = words.per_line()
-            numbers, per_text = arrays.from_lists(batch["lines"])
-            rows = arrays.rows_of(per_text)
-            chosen = arrays.offsets_of(lines)[rows] + numbers
-            places = arrays.ranges(arrays.offsets_of(counts)[chosen], counts[chosen])
-            tokens, sizes = arrays.sorted_sets(words.hashes()[places], counts[chosen])
+            rows, numbers = arrays.rows_of(lines), arrays.ranges(0, lines)
+            chosen = wanted.might_hold(batch["doc_id"].to_numpy()[rows], numbers)
+            hashes = words.hashes()[np.repeat(chosen, counts)]
+            tokens, sizes = arrays.sorted_sets(hashes, counts[chosen])
+            columns = _line_keys(batch, rows[chosen], numbers[chosen])
             sets = arrays.to_lists(tokens.view(np.int64), sizes)
-            yield pa.record_batch({**_line_keys(batch, rows, numbers), "tokens": sets})
+            yield pa.record_batch(columns | {"tokens": sets})
 
-    holders = texts.join(wanted, ["doc_id", "version"])
-    return holders.mapInArrow(extract, f"{_LINE_LAYOUT}, tokens array<long>").dropDuplicates(_LINE)
+    return texts.mapInArrow(extract, f"{_LINE_LAYOUT}, tokens array<long>").dropDuplicates(_LINE)
 
 
 def _rewrite(
@@ -179,7 +244,8 @@ def _rewrite(
     own = free_names(docs, removals)
     text, removed = column(text_col), F.col(own["removed"])
     same = (doc_id == F.col(own["doc_id"])) & (F.hash(text) == F.col(own["version"]))
-    joined = docs.join(removals.withColumnsRenamed(own), same, "left")
+    # Removals grow with the corpus, so they are not broadcast; hashing spares sorting the texts.
+    joined = docs.join(removals.withColumnsRenamed(own).hint("shuffle_hash"), same, "left")
     lines_name = free_name(joined, "lines")
     lines = F.col(lines_name)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

@@ -4,10 +4,18 @@ import random
 
 import pytest
 
-from marginscope.llm import line_dedup
+from marginscope.llm import jaccard, line_dedup
 from marginscope.llm.line_dedup import dedup_lines
 from tests.comparison import assert_rows
-from tests.llm.corpora import CLASHING, TEXTS, edited, prose, similar, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    CLASHING,
+    TEXTS,
+    edited,
+    prose,
+    similar,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def brute_force(rows, threshold):
@@ -25,8 +33,10 @@ def brute_force(rows, threshold):
     return result
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_matches_brute_force(frame, as_if_large, threshold):
+@pytest.mark.parametrize("threshold, lists", [(0.5, None), (0.8, None), (0.8, (3, 40))])
+def test_matches_brute_force(frame, as_if_large, monkeypatch, threshold, lists):
+    for limit, value in zip(("_SCREENED_LINES", "_LONGEST_LIST"), lists or ()):
+        monkeypatch.setattr(line_dedup, limit, value)
     rng = random.Random(threshold)
     lines = [prose(rng, rng.choice([1, 3, 5, 9, 20, 60, 400])) for _ in range(60)]
     for _ in range(500):
@@ -67,15 +77,14 @@ def test_an_empty_table_stays_empty(frame):
 
 
 def test_a_large_group_of_near_copies_is_not_paired_up(frame, monkeypatch):
-    sizes, candidates = [], line_dedup._candidates
+    sizes, verified = [], jaccard.verified
 
-    def counted(*arguments):
-        pairs = candidates(*arguments)
+    def counted(pairs, *arguments):
         sizes.append(pairs.count())
-        return pairs
+        return verified(pairs, *arguments)
 
-    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    monkeypatch.setattr(jaccard, "verified", counted)
     shared = " ".join(f"w{n}" for n in range(30))
     result = dedup_lines(frame(TEXTS, [(n, f"{shared} own{n}") for n in range(2000)]))
     assert [row.doc_id for row in result.where("text <> ''").collect()] == [0]
-    assert sum(sizes) == 1999
+    assert sum(sizes) < 4 * 2000

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marginscope.llm import arrays
+from marginscope.llm.key_filter import key_filter
 from marginscope.llm.rarity import count_tokens, occurrences
 from marginscope.llm.words import Words, shingles
 from tests.llm.corpora import TEXTS, words_of
@@ -57,9 +58,9 @@ def test_groups_are_put_together_again_across_batches():
     keys = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4]
     batches = pa.table({"key": keys}).to_batches(max_chunksize=3)
     groups = [
-        batch["key"][group].to_pylist()
-        for batch, slices in arrays.whole_groups(batches, ["key"])
-        for group in slices
+        group.tolist()
+        for batch, sizes in arrays.whole_groups(batches, ["key"])
+        for group in np.split(batch["key"].to_numpy(), sizes.cumsum()[:-1])
     ]
     assert groups == [[1, 1], [2] * 5, [3], [4, 4]]
 
@@ -70,3 +71,10 @@ def test_rarity_counts_every_partition(frame):
     keys = rarity.keys(Words(pa.array(["once seldom often"])).hashes())
     assert keys.tolist() == sorted(keys.tolist())
     assert np.allclose(occurrences(keys), [1, 9, 2700], rtol=0.15)
+
+
+def test_a_key_filter_passes_all_listed_keys_and_few_others(frame):
+    ids = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 4000)
+    wanted = key_filter(frame("id long, part int", [(n, -1) for n in ids[:2000].tolist()]), 2000)
+    assert wanted.might_hold(ids[:2000], -1).all()
+    assert wanted.might_hold(ids[2000:], -1).mean() < 0.05 > wanted.might_hold(ids, 3).mean()
