@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions.sqltext import name, names
 from marginscope.operators.running import running_totals
+from marginscope.operators.sampling import hash_sample
 from marginscope.session import shuffle_partitions
 from marginscope.sources.scratch import materialize_measuring
 
@@ -87,7 +88,7 @@ def nearest_neighbours(
 
 def _audit(profiles: DataFrame, weights: dict[str, float], count: int) -> tuple[list[int], float]:
     """A sample of items, and the summed similarity of their true nearest neighbours."""
-    sample = profiles.orderBy(F.xxhash64("item")).limit(AUDITED_ITEMS).toArrow()
+    sample = hash_sample(profiles, AUDITED_ITEMS, ["item"]).toArrow()
     asked = sample["item"].to_numpy()
 
     def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

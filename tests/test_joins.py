@@ -1,4 +1,4 @@
-"""Lookups and running totals: right at any size, and even under skew."""
+"""Lookups, running totals and samples: right at any size, and even under skew."""
 
 import random
 from itertools import accumulate
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from marginscope.operators.joins import Lookup, lookup, with_constants
 from marginscope.operators.running import running_totals
-from tests.comparison import assert_rows, physical_plan
+from marginscope.operators.sampling import hash_sample
+from tests.comparison import assert_rows, physical_plan, rows_of
 
 FACTS = [("a", 1), ("a", 1), ("a", 2), (None, 3), ("", 4), ("unlisted", 5)]
 MATCHED = [("a", 1, "A"), ("a", 1, "A"), ("a", 2, "A"), (None, 3, "none")]
@@ -88,3 +89,10 @@ def test_a_global_running_total_never_uses_a_single_partition(spark):
     ranked = running_totals(ones, [], [F.desc("id")], {"rank": "one"})
     assert "SinglePartition" not in physical_plan(ranked)
     assert_rows(ranked, [(i, 1, 1000 - i) for i in range(1000)])
+
+
+def test_a_sample_is_bounded_and_ignores_partitioning(spark):
+    sample = rows_of(hash_sample(spark.range(0, 50_000, numPartitions=2), 300))
+    assert len(sample) == 300
+    assert_rows(hash_sample(spark.range(49_999, -1, -1, numPartitions=7), 300), sample)
+    assert hash_sample(spark.range(5), 300).count() == 5
