@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from marginscope.llm import arrays
 from marginscope.llm.components import connected_components
 from marginscope.llm.frames import column
+from marginscope.operators.sampling import hash_sample
 from marginscope.sources.scratch import Scratch, stage
 
 log = logging.getLogger(__name__)
@@ -80,7 +81,8 @@ def embedding_duplicates(
         first = F.min(F.struct(F.col("vec_id").alias("node"), "space", "vector")).alias("first")
         collapsed = members.groupBy("digest").agg(first, F.count("*").alias("copies"))
         nodes = scratch.store(collapsed.select("digest", "first.*", "copies"))
-        links, recall = _descend(nodes.select("node", "space", "vector"), threshold, search, scratch)
+        points = nodes.select("node", "space", "vector")
+        links, recall = _descend(points, threshold, search, scratch)
 
         weighed = links.join(nodes.selectExpr("node AS neighbour", "copies"), "neighbour")
         degrees = weighed.groupBy("node").agg(F.sum("copies").alias("linked"))
@@ -132,7 +134,8 @@ def _descend(
         seats = scratch.store(_seats(graph, owners, seats, threshold, search))
         found = _local_joins(seats, owners, threshold, search, scratch)
         before, known = graph, links
-        graph, links = scratch.store_counting(_lists(graph.union(found), threshold, search), is_link)
+        improved = _lists(graph.union(found), threshold, search)
+        graph, links = scratch.store_counting(improved, is_link)
         scratch.release(before, owners)
         if links - known > search.min_gain * links and step < search.max_steps:
             continue
@@ -140,7 +143,9 @@ def _descend(
         log.info("Step %d: %d links, audited recall %s", step, links // 2, recall)
         if recall is None or recall >= search.min_recall:
             return graph.where(is_link), recall
-        search = replace(search, neighbours=2 * search.neighbours, projections=2 * search.projections)
+        search = replace(
+            search, neighbours=2 * search.neighbours, projections=2 * search.projections
+        )
         widened = graph.union(_seeds(nodes, threshold, search, seed=step))
         graph, links = scratch.store_counting(_lists(widened, threshold, search), is_link)
     raise RuntimeError(f"Recall stayed below {search.min_recall} for {search.max_steps} steps")
@@ -281,7 +286,7 @@ def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 def _true_link_counts(nodes: DataFrame, threshold: float, rows: int) -> DataFrame:
     """How many links a sample of at most ``rows`` nodes really has, by comparing with all nodes."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(rows).toArrow().combine_chunks()
+    sample = hash_sample(nodes, rows, ["node"]).toArrow().combine_chunks()
     queries = {}
     for batch in _by_length(sample.to_batches()):
         units = _unit_rows(batch)

@@ -26,8 +26,3 @@ def free_name(df: DataFrame, stem: str) -> str:
 def free_names(df: DataFrame, table: DataFrame) -> Mapping[str, str]:
     """For each column of ``table``, a name under which it can be joined onto ``df``."""
     return {stem: free_name(df, stem) for stem in table.columns}
-
-
-def hash_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
-    """At most ``rows`` rows, chosen by content, so neither order nor partitioning matters."""
-    return df.orderBy(F.xxhash64(F.lit(seed), *map(column, df.columns))).limit(rows)
