@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType, NumericType, S
 from marginscope.functions.sqltext import name
 from marginscope.quality import rules
 from marginscope.quality.rules import Rule, is_unset
+from marginscope.sources.scratch import materialize
 
 PASSED, FAILED, SKIPPED = "Passed", "Failed", "Skipped"
 
@@ -49,8 +51,30 @@ class Measurement:
     over: DataFrame | None = None
 
 
+class ValueCounts:
+    """How many rows hold each value of several columns, from one scan when first asked for."""
+
+    def __init__(self, df: DataFrame, columns: Iterable[str | None]) -> None:
+        self._df = df
+        self._columns = [column for column in dict.fromkeys(columns) if column in df.columns]
+
+    def of(self, column: str) -> DataFrame:
+        """The values of one of the columns, null included, with their ``_rows``."""
+        place = self._columns.index(column)
+        own = self._counts.where(f"_place = {place}")
+        return own.selectExpr(f"_value_{place} AS {name(column)}", "_rows")
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        places = f"explode(sequence(0, {len(self._columns) - 1})) AS _place"
+        quoted = list(map(name, self._columns))
+        values = (f"if(_place = {i}, {column}, NULL) _value_{i}" for i, column in enumerate(quoted))
+        unpivoted = self._df.selectExpr(*quoted, places).selectExpr("_place", *values)
+        return materialize(unpivoted.groupBy(*unpivoted.columns).agg(F.expr("count(*) AS _rows")))
+
+
 def plan_check(
-    df: DataFrame, rule: Rule, masters: Mapping[str, DataFrame]
+    df: DataFrame, rule: Rule, masters: Mapping[str, DataFrame], foreign_values: ValueCounts
 ) -> Finding | Measurement:
     """Decide a rule from the schema if possible, and otherwise say what must be measured."""
     if rule.column is None:
@@ -66,7 +90,8 @@ def plan_check(
     if rule.column not in df.columns:
         return Finding(SKIPPED, "The column is missing.")
     if rule.kind == rules.FOREIGN_KEY:
-        return _listed_in_master(df, rule.column, rule.setting, masters.get(rule.setting))
+        master = masters.get(rule.setting)
+        return _listed_in_master(foreign_values, rule.column, rule.setting, master)
     check = _COLUMN_CHECKS[rule.kind]
     return check(F.col(name(rule.column)), df.schema[rule.column].dataType, rule.setting)
 
@@ -154,13 +179,12 @@ def _unique_key(df: DataFrame, key: list[str]) -> Finding | Measurement:
 
 
 def _listed_in_master(
-    df: DataFrame, column: str, master_name: str, master: DataFrame | None
+    values: ValueCounts, column: str, master_name: str, master: DataFrame | None
 ) -> Finding | Measurement:
     if master is None or column not in master.columns:
         return Finding(SKIPPED, f"No table {master_name} with this column was supplied.")
     # Counting first leaves one row per value, so a popular value cannot skew the join.
-    per_value = df.groupBy(name(column)).agg(F.expr("count(*) AS _rows"))
-    unlisted = per_value.join(master.select(name(column)), column, "left_anti")
+    unlisted = values.of(column).join(master.select(name(column)), column, "left_anti")
     assess = _none_of(f"rows without a match in {master_name}", holds_if_empty=True)
     return Measurement(F.expr("nvl(sum(_rows), 0)"), assess, unlisted)
 

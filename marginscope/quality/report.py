@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginscope.quality import rules
-from marginscope.quality.checks import FAILED, PASSED, SKIPPED, Finding, Measurement, plan_check
+from marginscope.quality.checks import (
+    FAILED,
+    PASSED,
+    SKIPPED,
+    Finding,
+    Measurement,
+    ValueCounts,
+    plan_check,
+)
 from marginscope.quality.rules import Rule, RuleSet
 from marginscope.sources.files import literal_table
 
@@ -88,11 +96,12 @@ def run_checks(
     """Check ``df`` against ``rule_set``, or against its rules of the given ``kinds``.
 
     ``masters`` holds the tables that foreign key rules name. All rules about single rows share
-    one scan, and each key rule adds one aggregation; only their counts are collected. A rule that
-    cannot be evaluated fails without stopping the others.
+    one scan and all foreign keys another, and each primary key adds one aggregation; only their
+    counts are collected. A rule that cannot be evaluated fails without stopping the others.
     """
     listed = list(rules.list_rules(rule_set, kinds))
-    plans = [plan_check(df, rule, masters or {}) for rule in listed]
+    foreign = ValueCounts(df, (rule.column for rule in listed if rule.kind == rules.FOREIGN_KEY))
+    plans = [plan_check(df, rule, masters or {}, foreign) for rule in listed]
     try:
         row_count, findings = _measure(df, plans)
     except _RULE_ERRORS:

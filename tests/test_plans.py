@@ -10,7 +10,15 @@ from marginscope.jobs.invoice_reports import InvoiceReports
 from marginscope.metrics import METRICS
 from marginscope.operators import facts
 from marginscope.operators.cleaning import trailing_months
-from marginscope.plans import accounts, distributions, invoices, orders, reporting, watchlists
+from marginscope.plans import (
+    accounts,
+    distributions,
+    invoices,
+    orders,
+    quality,
+    reporting,
+    watchlists,
+)
 from marginscope.plans.common import invoice_lines, order_lines
 from marginscope.session import SMALL_GROUP_ROWS
 from tests.comparison import physical_plan
@@ -87,6 +95,12 @@ def test_segments_scan_the_source_four_times_and_spend_no_pass_on_sizes_or_quart
     assert all("Aggregate" in plan for plan in checkpoints)
 
 
+def test_all_foreign_keys_share_one_scan(spark, tiny_dir, plans_behind):
+    plans = plans_behind(lambda: quality.check_foreign_keys(spark, tiny_dir))
+    row_counts = scans_of(plans, r"order_lines.parquet.*ReadSchema: struct<>")
+    assert (scans_of(plans, "order_lines.parquet") - row_counts, row_counts) == (1, 1)
+
+
 def test_sales_metrics_shuffle_each_line_once_before_deriving_ratios(spark, tiny_dir):
     plan = physical_plan(InvoiceReports(invoice_lines(spark, tiny_dir)).sales_metrics())
     after, before = plan.split("Exchange")
