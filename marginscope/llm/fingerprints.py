@@ -25,13 +25,14 @@ _HASH = np.dtype("<u4")
 def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
     """The ``size`` smallest phrase hashes of the whole text, in Base64.
 
-    Equal texts have equal fingerprints. That of a null or empty text is the empty string.
+    Equal texts have equal fingerprints. That of a null or empty text is the empty string. Bytes
+    that are not UTF-8 count as replacement characters.
     """
 
     def sign(texts: pa.Array) -> pa.Array:
         return pa.array((_signature(text.as_py() or "", size) for text in texts), pa.string())
 
-    return F.arrow_udf(sign, "string")(text)
+    return F.arrow_udf(sign, "string")(F.make_valid_utf8(text))
 
 
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:

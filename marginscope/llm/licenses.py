@@ -64,7 +64,8 @@ def scan_licenses(
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([catalogue.matches(text.as_py() or "") for text in texts], layout)
 
-    scanned = docs.withColumn("matches", F.arrow_udf(scan, _MATCHES)(column(text_col)))
+    readable = F.make_valid_utf8(column(text_col))
+    scanned = docs.withColumn("matches", F.arrow_udf(scan, _MATCHES)(readable))
     best = F.get("matches", 0)
     return scanned.withColumns({"license": best["license"], "dice": best["dice"]})
 

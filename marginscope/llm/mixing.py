@@ -93,7 +93,8 @@ def plan_mix(
     Null is a source like any other. A source without a positive weight gives nothing, and weights
     listed twice add up. A null or empty text has size 0. Rows that repeat an id all count and
     share one draw, so they go or stay together; a row without an id draws by its text. An empty
-    table gives an empty mix. Other columns are left alone, whatever their names.
+    table gives an empty mix. A text is taken whole however long, and if taking it and leaving it
+    come equally near the target, it is taken. Other columns are left alone, whatever their names.
     """
     budgets = tuple(dict.fromkeys(map(float, budgets)))
     if not budgets or min(budgets) < 0 or max_epochs < 1:

@@ -63,13 +63,14 @@ def split_preferences(
     A null role is ``unknown``, a null text is empty, and turns without a number come last. Rows
     without an id belong to no pair and are left out. Repeated rows count once; different rows with
     one number all stay, ordered by role and text. Equal conversations are all prompt, a missing
-    side is empty, and neither is usable. Empty tables give no rows. Other columns are ignored.
+    side is empty, and neither is usable. Long texts are never cut. Empty tables give no rows. Other
+    columns are ignored.
     """
 
     def turns(side: DataFrame, is_chosen: bool) -> DataFrame:
         message = F.struct(
-            F.coalesce(column(role_col), F.lit("unknown")).alias("role"),
-            F.coalesce(column(text_col), F.lit("")).alias("text"),
+            F.coalesce(F.make_valid_utf8(column(role_col)), F.lit("unknown")).alias("role"),
+            F.coalesce(F.make_valid_utf8(column(text_col)), F.lit("")).alias("text"),
         )
         return side.where(column(id_col).isNotNull()).select(
             column(id_col).alias("pair_id"),

@@ -63,7 +63,7 @@ def fit_quality_model(
 
     All of ``docs`` is the unlabelled corpus. At most ``sample_rows`` trusted and as many
     unlabelled rows are used to fit weights. ``prior``, the share of good documents, is estimated
-    unless it is given. Only the text enters a score.
+    unless it is given. Only the text enters a score, and all of it however long.
 
     Texts without words take no part. A null id is never trusted, an id listed twice counts once,
     and repeated documents count each time. If no trusted document has words, as in an empty table,

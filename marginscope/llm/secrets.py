@@ -85,7 +85,7 @@ class SecretForest:
 def find_candidates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "path"
 ) -> DataFrame:
-    """Every string that might be a credential, from whole texts.
+    """Every string that might be a credential, from whole texts of any length.
 
     Gives ``doc_id``, ``path``, ``start`` and ``end`` (code points from 0, end excluded),
     ``candidate``, and the text ``before`` and ``after`` it, as far as the next candidate. Null and

@@ -48,3 +48,9 @@ def test_null_has_the_empty_fingerprint_and_no_rows_give_none(frame):
     both = fingerprint(F.col("one")).alias("print"), likeness(F.col("one"), F.col("other"))
     assert_rows(nulls.select(*both), [("", 1.0)])
     assert likenesses(frame, []) == []
+
+
+def test_broken_bytes_count_as_replacement_characters(spark):
+    # The byte FF, which UTF-8 does not allow, is put in on purpose.
+    broken, replaced = (fingerprint(text) for text in (F.expr("string(X'61FF')"), F.lit("a\ufffd")))
+    assert_rows(spark.range(1).select(broken == replaced), [(True,)])
