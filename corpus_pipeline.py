@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of source
-tables. All but the last return documents with the columns that they were given.
+tables. All but the last return documents with the columns that they were given, further ones of any
+name included. Every stage reads texts whole, however long, counts a value exactly on its
+threshold as reaching it, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
