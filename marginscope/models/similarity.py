@@ -95,6 +95,7 @@ def _entries(profiles: DataFrame, mix: str, *hints: str) -> DataFrame:
     """Per customer and code: its share of the mix, and the strongest of the other codes.
 
     ``is_major`` tells the customers who are defined by a code from those who buy it on the side.
+    Only the former are told apart by their other code; the rest are best ordered by their share.
     """
     ranked = f"sort_array(transform(map_entries({mix}), e -> struct(e.value, e.key)), false)"
     length = f"sqrt(aggregate(map_values({mix}), 0D, (total, v) -> total + v * v))"
@@ -105,6 +106,6 @@ def _entries(profiles: DataFrame, mix: str, *hints: str) -> DataFrame:
         "code",
         "amount / length AS strength",
         "amount / length > 0.5 AS is_major",
-        "get(array_remove(leaders, code), 0) AS companion",
+        "if(amount / length > 0.5, get(array_remove(leaders, code), 0), NULL) AS companion",
         *hints,
     )

@@ -24,10 +24,10 @@ from marginscope.operators.sampling import hash_sample
 from marginscope.session import shuffle_partitions
 from marginscope.sources.scratch import materialize_measuring
 
-BLOCK_SIZE = 512
+BLOCK_SIZE = 1024
 
 # The search has stalled once a step raises the summed similarity by at most this share.
-MIN_GAIN = 0.001
+MIN_GAIN = 0.005
 
 # It may then end if the audited items have this share of the greatest sum that they could have.
 MIN_SHARE = 0.97
@@ -94,8 +94,8 @@ def _audit(profiles: DataFrame, weights: dict[str, float], count: int) -> tuple[
     def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.zeros((len(asked), count))
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_SIZE):
-                others = pa.table(batch.slice(start, BLOCK_SIZE))
+            for start in range(0, batch.num_rows, AUDITED_ITEMS):
+                others = pa.table(batch.slice(start, AUDITED_ITEMS))
                 block = pa.concat_tables([sample.cast(others.schema), others])
                 parts, total = _scores(block, weights)
                 total[next(iter(parts.values())) <= 0] = 0
@@ -178,7 +178,8 @@ def _cosines(maps: pa.MapArray) -> np.ndarray:
     rows = np.repeat(np.arange(size), np.diff(maps.offsets.to_numpy()))
     codes = maps.keys.dictionary_encode().indices.to_numpy()
     amounts = maps.items.to_numpy(zero_copy_only=False)
-    lengths = np.sqrt(np.bincount(rows, amounts**2, minlength=size))
+    lengths = np.sqrt(np.bincount(rows, amounts**2, minlength=size))[rows]
+    amounts = np.divide(amounts, lengths, out=np.zeros(len(amounts)), where=lengths > 0)
 
     products = np.zeros((size, size))
     chunks, columns = np.divmod(codes, _CODES_PER_MATRIX)
@@ -187,8 +188,7 @@ def _cosines(maps: pa.MapArray) -> np.ndarray:
         dense = np.zeros((size, columns[inside].max() + 1))
         dense[rows[inside], columns[inside]] = amounts[inside]
         products += dense @ dense.T
-    scale = np.outer(lengths, lengths)
-    return np.minimum(np.divide(products, scale, out=np.zeros_like(scale), where=scale > 0), 1.0)
+    return np.minimum(products, 1.0, out=products)
 
 
 def _size_ratios(numbers: pa.Array) -> np.ndarray:

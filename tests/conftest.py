@@ -11,11 +11,13 @@ from marginscope.session import build_session
 from marginscope.sources.files import literal_table
 from tests.datasets import LARGE_DATA_SETTINGS, write_awkward_tables, write_empty_tables
 
-# The tests run thousands of tiny tasks, for which large memory pages are pure overhead.
+# The tests run thousands of tiny tasks, for which large memory pages and the JVM's optimising
+# compiler are pure overhead.
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 
