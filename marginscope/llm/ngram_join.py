@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marginscope.llm import arrays, jaccard
 from marginscope.llm.components import connected_components
 from marginscope.llm.frames import column, free_name
+from marginscope.llm.key_filter import key_filter
 from marginscope.llm.rarity import DEFAULT_BITS, Rarity, count_tokens, occurrences
 from marginscope.llm.words import Words, shingles
 from marginscope.sources.scratch import Scratch, stage
@@ -49,7 +50,7 @@ def near_duplicate_groups(
 
     A text that is null or has no words links with nothing. Nor does a row without an id, whose
     component is null. Rows that repeat an id are one document, which has the links of all its
-    texts. An empty table gives no rows. Other columns are ignored.
+    texts. Long texts are read whole. An empty table gives no rows. Other columns are ignored.
     """
     if width < 1:
         raise ValueError("A shingle needs at least one word")
@@ -69,7 +70,7 @@ def near_duplicate_groups(
             pairs, count = scratch.store_counting(candidates)
             if not count:
                 return pairs
-            sets = scratch.store(_shingle_sets(texts, pairs, width))
+            sets = scratch.store(_shingle_sets(texts, pairs, count, width))
             links = scratch.store(jaccard.verified(pairs, sets, ["doc_id"], similar))
             scratch.release(pairs, sets)
             return links
@@ -96,7 +97,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, width, threshold, rarity_bits, id_col, text_col)
     later = free_name(docs, "later_copy")
     surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(later))
-    return docs.join(surplus, column(id_col) == F.col(later), "left_anti")
+    # The list grows with the corpus, so it is not broadcast; hashing it spares sorting the texts.
+    return docs.join(surplus.hint("shuffle_hash"), column(id_col) == F.col(later), "left_anti")
 
 
 def cheapest_matches(
@@ -157,7 +159,7 @@ def _shared_postings(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     postings = distinct.select("doc_id", "size", "matches", entry).withColumn(
         "rank", F.expr("shiftleft(bigint(position), 36) + shiftrightunsigned(xxhash64(doc_id), 28)")
     )
-    lists = postings.groupBy("token").agg(F.min("rank").alias("best"), F.count("*").alias("holders"))
+    lists = postings.groupBy("token").agg(F.expr("min(rank) best"), F.expr("count(*) holders"))
     shared = postings.join(scratch.store(lists.where("holders > 1").drop("holders")), "token")
     return scratch.store(shared.withColumn("leads", F.expr("rank = best")).drop("rank", "best"))
 
@@ -182,28 +184,31 @@ def _candidates_between(
     """All candidates whose two documents lie in different ``cores``.
 
     One of any such pair is outside the core that most holders of the token are in. Only those
-    outsiders probe, so the members of a large core never meet each other.
+    outsiders probe, so the members of a large core never meet each other. An entry takes no part
+    if it comes too late in its prefix to match even the token's smallest holder.
     """
     joined = postings.join(cores, F.col("doc_id") == F.col("node"), "left")
     placed = scratch.store(joined.selectExpr(*postings.columns, "nvl(component, doc_id) AS core"))
-    members = placed.groupBy("token", "core").count()
-    main = members.groupBy("token").agg(
-        F.max_by("core", "count").alias("main_core"), F.count("*").alias("cores")
-    )
-    disputed = scratch.store(placed.join(scratch.store(main.where("cores > 1")), "token"))
+    members = placed.groupBy("token", "core").agg(F.expr("count(*) n"), F.expr("min(size) size"))
+    summary = ("max_by(core, n) AS main_core", "count(*) AS cores", "min(size) AS smallest")
+    lists = members.groupBy("token").agg(*map(F.expr, summary))
+    disputed = scratch.store(placed.join(scratch.store(lists.where("cores > 1")), "token"))
+    least_needed = jaccard.needed_overlap(F.col("size"), F.col("smallest"), threshold)
+    hopeful = disputed.where(F.expr("size - position + matches") > least_needed)
     once = F.expr("other_core = main_core OR other_core < core")
-    return _candidates(disputed.where("core <> main_core"), disputed, threshold, once)
+    return _candidates(hopeful.where("core <> main_core"), hopeful, threshold, once)
 
 
-def _shingle_sets(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of just the documents that ``pairs`` names."""
+def _shingle_sets(texts: DataFrame, pairs: DataFrame, count: int, width: int) -> DataFrame:
+    """The whole shingle sets of the documents that the ``count`` pairs name, and a few others."""
+    named = pairs.selectExpr("explode(array(doc_id, other_doc_id)) AS id", "0 AS part")
+    wanted = key_filter(named, 2 * count)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches):
+        chosen = (batch.filter(wanted.might_hold(batch["doc_id"].to_numpy())) for batch in batches)
+        for batch in arrays.text_batches(chosen):
             tokens, sizes = arrays.sorted_sets(*_shingles(batch["text"], width))
             sets = arrays.to_lists(tokens.view(np.int64), sizes)
             yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": sets})
 
-    named = pairs.select(F.explode(F.array("doc_id", "other_doc_id")).alias("doc_id")).distinct()
-    holders = texts.join(named, "doc_id", "left_semi").distinct()
-    return holders.mapInArrow(extract, "doc_id long, tokens array<long>")
+    return texts.dropna().mapInArrow(extract, "doc_id long, tokens array<long>").distinct()
