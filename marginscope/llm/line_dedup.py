@@ -52,9 +52,10 @@ def dedup_lines(
 ) -> DataFrame:
     """``docs`` without the lines whose Jaccard similarity to an earlier line reaches ``threshold``.
 
-    Lines end at line feeds and are compared as sets of words, with A to Z lower-cased. Earlier
-    means a smaller integer id, then a smaller line number, whether or not that line goes itself.
-    Every row is returned, with ``removed_col``: the numbers, from 0, of the lines that it lost.
+    Lines end at line feeds and are compared, however long, as whole sets of words with A to Z
+    lower-cased. Earlier means a smaller integer id, then a smaller line number, whether or not that
+    line goes itself. Every row is returned, with ``removed_col``: the numbers, from 0, of the lines
+    that it lost.
 
     Lines without words always stay, and null and empty texts stay as they are. A row without an
     id takes no part and is unchanged. Repeated rows are one document and get the same result;
@@ -82,7 +83,7 @@ def dedup_lines(
             return pairs.select(_LINE)
 
         followers = matched(screened.where("other_line IS NOT NULL"))
-        postings = screened.drop(*_OTHER_LINE)
+        postings = _hopeful(screened.drop(*_OTHER_LINE), similar, scratch)
         undecided = postings.where("has_more").join(followers, _LINE, "left_anti")
         others = matched(_all_candidates(undecided, postings, similar))
         removed = copies.union(followers).union(others).groupBy("doc_id", "version")
@@ -197,6 +198,17 @@ def _first_candidates(
     return partner, has_more
 
 
+def _hopeful(entries: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The entries that come early enough in their prefix to match their word's shortest line.
+
+    Without this, the heavily edited members of a large group would each go through all of it.
+    """
+    shortest = scratch.store(entries.groupBy("token").agg(F.min("size").alias("shortest")))
+    least_needed = jaccard.needed_overlap(F.col("size"), F.col("shortest"), threshold)
+    hopeful = entries.join(shortest, "token").where(F.expr("size - position") >= least_needed)
+    return scratch.store(hopeful.drop("shortest"))
+
+
 def _all_candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of an entry and an earlier one under the same word that passes the filters."""
     size, other_size = F.col("size"), F.col("other_size")
