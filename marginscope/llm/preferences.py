@@ -90,7 +90,9 @@ def split_preferences(
     fork = F.min(F.when(~F.col("same"), F.col("turn")))
     usable = (last_trained("chosen") >= fork) & (last_trained("rejected") >= fork)
     forks = aligned.groupBy("pair_id").agg(
-        fork.alias("fork"), F.coalesce(usable, F.lit(False)).alias("usable")
+        fork.alias("fork"),
+        F.coalesce(usable, F.lit(False)).alias("usable"),
+        F.expr(f"nvl(max(nullif(turn, {_LAST_TURN})), 0) AS last_number"),
     )
     shared = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True))
 
@@ -98,7 +100,7 @@ def split_preferences(
         numbered = F.collect_list(F.when(where, F.struct("turn", side)))
         return F.flatten(F.sort_array(numbered)[side])
 
-    part = F.expr(f"turn DIV {int(turns_per_row)}").alias("part")
+    part = F.expr(f"least(turn, last_number) DIV {int(turns_per_row)}").alias("part")
     gathered = lookup(aligned, forks, ["pair_id"]).groupBy("pair_id", part, "usable")
     return gathered.agg(
         F.count_if(shared).alias("shared_turns"),

@@ -142,7 +142,7 @@ def fit_secret_forest(
     label = column(label_col).cast("boolean").cast("double").alias("label")
     labelled = findings.select("candidate", "before", "after", "path", label)
     with Scratch() as scratch:
-        usable = labelled.dropna(subset=["candidate", "label"])
+        usable = scratch.store(labelled).dropna(subset=["candidate", "label"])
         sample, rows = scratch.store_counting(hash_sample(usable, sample_rows))
         if not rows:
             return SecretForest((_leaf(0, 1.0),), (0,), 0, (), tuple(dictionary))

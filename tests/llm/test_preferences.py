@@ -68,6 +68,7 @@ def test_matches_plain_python_and_survives_a_round_trip(frame, rank_file, as_if_
 def test_odd_rows(frame, rank_file):
     long = "long " * 100_000
     both = [(1, 0, "user", "same"), (2, 0, None, None), (None, 0, "user", "nobody's")]
+    both.append((1, None, "user", "late"))
     chosen = [(2, 1, "assistant", "b"), (2, 1, "assistant", "a"), (3, None, "assistant", long)]
     rejected = [(2, 1, "assistant", "a")]
     tables = both * 2 + chosen, both + rejected
@@ -77,7 +78,7 @@ def test_odd_rows(frame, rank_file):
     assert_rows(
         result.select("pair_id", "usable", *SECTIONS),
         [
-            (1, False, rendered([("user", "same")]), "", ""),
+            (1, False, rendered([("user", "same"), ("user", "late")]), "", ""),
             (2, True, rendered([("unknown", "")]), rendered(answers), rendered(answers[:1])),
             (3, False, "", rendered([("assistant", long)]), ""),
         ],
