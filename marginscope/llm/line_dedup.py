@@ -141,7 +141,8 @@ def _screen(lines: DataFrame, count: int, threshold: Fraction) -> DataFrame:
     """The prefix entries that may still matter, found in a single shuffle of all of them.
 
     An entry names the earliest line of its list that passes the filters, if any, and ``has_more``
-    unless all other earlier lines are ruled out. A list with such an entry is kept whole.
+    unless all other earlier lines are ruled out. Entries that pass with no other are left out,
+    except from lists that are split or too long to be screened to the end.
     """
     partitions = shuffle_partitions(lines.sparkSession)
     longest = min(max(count // partitions, _SCREENED_LINES // 8), _LONGEST_LIST)
@@ -153,10 +154,11 @@ def _screen(lines: DataFrame, count: int, threshold: Fraction) -> DataFrame:
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sizes in arrays.whole_groups(batches, ["token", "piece"], rows_at_once=1 << 17):
-            partner, has_more = _first_candidates(batch, sizes, threshold)
-            has_more |= batch["piece"].to_numpy() > 0
-            open_lists = arrays.reduce_rows(np.logical_or, has_more, sizes)
-            kept = np.flatnonzero((partner >= 0) | np.repeat(open_lists, sizes))
+            partner, has_more, sought = _first_candidates(batch, sizes, threshold)
+            split = batch["piece"].to_numpy() > 0
+            has_more |= split
+            unfinished = split | np.repeat(sizes > _SCREENED_LINES, sizes)
+            kept = np.flatnonzero((partner >= 0) | sought | unfinished)
             own = batch.drop_columns("piece").take(kept)
             other = batch.select(_LINE).take(pa.array(partner[kept], mask=partner[kept] < 0))
             names = [*own.schema.names, *_OTHER_LINE, "has_more"]
@@ -169,10 +171,12 @@ def _screen(lines: DataFrame, count: int, threshold: Fraction) -> DataFrame:
 
 def _first_candidates(
     entries: pa.RecordBatch, list_sizes: np.ndarray, threshold: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, the first earlier one that passes the filters or -1, and if more may pass.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hold each entry against the earlier ones of its list.
 
-    The length and positional filters come to one bound: the largest set that an entry can match.
+    Gives the first that passes the filters or -1, whether more may pass, and whether the entry
+    passed for a later one. The length and positional filters come to one bound: the largest set
+    that an entry can match.
     """
     sizes, positions = (entries[name].to_numpy().astype(np.int64) for name in ("size", "position"))
     bitmaps = [entries[name].to_numpy().view(np.uint64) for name in _BITMAP]
@@ -180,6 +184,7 @@ def _first_candidates(
     largest = (sizes - positions) * whole // part - sizes
     ranks = arrays.ranges(0, list_sizes)
     partner, has_more = np.full(len(ranks), -1), ranks > _SCREENED_LINES
+    sought = np.zeros(len(ranks), bool)
 
     # With the latest entries first, those that have a given number of predecessors are a slice.
     order = np.argsort(-ranks)
@@ -192,10 +197,11 @@ def _first_candidates(
         differing = sum(np.bitwise_count(b[later] ^ b[earlier]).astype(np.int64) for b in bitmaps)
         close = differing * whole <= (sizes[later] + sizes[earlier]) * (whole - 2 * part)
         later, earlier = later[close], earlier[close]
+        sought[earlier] = True
         second = partner[later] >= 0
         has_more[later[second]] = True
         partner[later[~second]] = earlier[~second]
-    return partner, has_more
+    return partner, has_more, sought
 
 
 def _hopeful(entries: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
