@@ -73,16 +73,16 @@ def nearest_neighbours(
     first = matches_in(_blocks_by_code(entries, hints, count, block_size), count)
     lists, (total, rows) = materialize_measuring(_ranked(first, scores, listed), *measures)
     audited, possible = _audit(profiles.select("item", *weights), dict(weights), count)
-    for _ in range(MAX_STEPS):
-        found = matches_in(_blocks_of_neighbours(lists, listed, 2 * rows // block_size + 1), listed)
-        both, before = lists.drop("neighbour_rank").union(found), total
+    for step in range(MAX_STEPS):
+        blocks = _blocks_of_neighbours(lists, listed, 2 * rows // block_size + 1, step)
+        both, before = lists.drop("neighbour_rank").union(matches_in(blocks, listed)), total
         lists, (total, rows) = materialize_measuring(_ranked(both, scores, listed), *measures)
         if total - before > MIN_GAIN * total:
             continue
         reached = lists.where(F.col("item").isin(audited)).selectExpr(measures[0]).first()[0]
         if reached >= MIN_SHARE * possible:
             return lists.where(f"neighbour_rank <= {count}")
-        listed *= 2
+        listed = max(min(2 * listed, BLOCK_SIZE // 2), listed)
     raise RuntimeError(f"The neighbours stayed below {MIN_SHARE:.0%} of the best possible ones")
 
 
@@ -117,15 +117,16 @@ def _blocks_by_code(entries: DataFrame, hints: Sequence[str], count: int, size:
     return placed.selectExpr("item", blocks, "0D AS floor").distinct()
 
 
-def _blocks_of_neighbours(lists: DataFrame, listed: int, blocks: int) -> DataFrame:
+def _blocks_of_neighbours(lists: DataFrame, listed: int, blocks: int, step: int) -> DataFrame:
     """Each item together with those that it lists and the closest of those that list it.
 
+    Each step packs these circles into blocks differently, so their members also meet new strangers.
     A member's ``floor`` is the similarity that a match must beat to get onto its list.
     """
     links = lists.select("item", "neighbour_id", "similarity")
     admirers = _best(links.toDF("neighbour_id", "item", "similarity"), listed)
     circles = links.unionByName(admirers.drop("neighbour_rank")).select(
-        F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("item", F.lit(step)), F.lit(blocks)).alias("block"),
         F.explode(F.array("item", "neighbour_id")).alias("item"),
     )
     floors = lists.where(f"neighbour_rank = {listed}").selectExpr("item", "similarity AS floor")
