@@ -81,6 +81,13 @@ def to_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
+def to_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """A ragged array as an Arrow column that holds each row's raw bytes."""
+    offsets = pa.array(offsets_of(sizes) * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(values.view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, data])
+
+
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and row sizes of an Arrow list column of numbers."""
     return lists.flatten().to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()
@@ -102,23 +109,14 @@ def sorted_sets(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows_at_once: int = 1
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches sorted by ``keys``, cut anew so that no group spans two, with their groups' sizes."""
-
-    def with_sizes(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        joined = pa.concat_batches(parts)
-        starts = np.flatnonzero(run_starts(*(joined[key].to_numpy() for key in keys)))
-        return joined, np.diff(starts, append=joined.num_rows)
-
-    held, arrived = [], 0
+    held = []
     for batch in filter(len, batches):
-        held.append(batch)
-        arrived += batch.num_rows
-        if arrived >= rows_at_once:
-            batch, sizes = with_sizes(held)
-            if len(sizes) > 1:
-                yield batch[: -sizes[-1]], sizes[:-1]
-            held, arrived = [batch[-sizes[-1] :]], 0
-    if held:
-        yield with_sizes(held)
+        batch = pa.concat_batches([*held, batch])
+        starts = np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in keys)))
+        if len(starts) > 1:
+            yield batch[: starts[-1]], np.diff(starts)
+        held = [batch[starts[-1] :]]
+    yield from ((last, np.array([last.num_rows])) for last in held)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marginscope.llm import arrays, jaccard
 from marginscope.llm.frames import column, free_name, free_names
 from marginscope.llm.key_filter import key_filter
-from marginscope.llm.rarity import DEFAULT_BITS, Rarity, count_tokens, occurrences_of
+from marginscope.llm.rarity import DEFAULT_BITS, Rarity, count_tokens, occurrences
 from marginscope.llm.words import Words
 from marginscope.session import shuffle_partitions
 from marginscope.sources.scratch import Scratch, stage
@@ -39,6 +39,16 @@ _BITMAP = ("bitmap_0", "bitmap_1")
 _SCREENED_LINES = 2048
 _LONGEST_LIST = 1 << 19
 
+# One of a line's prefix words. Entries bound for one bucket cross the shuffle as a single value.
+_ENTRY_FIELDS = {
+    **dict.fromkeys(("token", "doc_id", *_BITMAP), "long"),
+    **dict.fromkeys(("version", "line", "size", "position"), "int"),
+}
+_ENTRY = np.dtype(
+    [(name, "<i8" if kind == "long" else "<i4") for name, kind in _ENTRY_FIELDS.items()]
+)
+_LINES_PER_BUCKET = 1 << 16
+
 _WHOLE_DOCUMENT = -1
 
 
@@ -146,31 +156,61 @@ def _screen(lines: DataFrame, count: int, threshold: Fraction) -> DataFrame:
     """
     partitions = shuffle_partitions(lines.sparkSession)
     longest = min(max(count // partitions, _SCREENED_LINES // 8), _LONGEST_LIST)
-    salts = F.ceil(occurrences_of(F.col("token")) / longest)
-    entry = F.posexplode("prefix").alias("position", "token")
-    entries = lines.select(*_LINE, "size", *_BITMAP, entry)
-    piece = F.when(salts > 1, F.pmod(F.xxhash64(*_LINE), salts) + 1).otherwise(0)
-    lists = entries.repartition(partitions, F.col("token"), piece).withColumn("piece", piece)
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sizes in arrays.whole_groups(batches, ["token", "piece"], rows_at_once=1 << 17):
-            partner, has_more, sought = _first_candidates(batch, sizes, threshold)
-            split = batch["piece"].to_numpy() > 0
-            has_more |= split
-            unfinished = split | np.repeat(sizes > _SCREENED_LINES, sizes)
-            kept = np.flatnonzero((partner >= 0) | sought | unfinished)
-            own = batch.drop_columns("piece").take(kept)
-            other = batch.select(_LINE).take(pa.array(partner[kept], mask=partner[kept] < 0))
-            names = [*own.schema.names, *_OTHER_LINE, "has_more"]
-            yield pa.record_batch([*own.columns, *other.columns, has_more[kept]], names)
-
-    added = dict(zip(_OTHER_LINE, map(F.col, _LINE))) | {"has_more": F.lit(True)}
-    ordered = lists.sortWithinPartitions("token", "piece", *_LINE)
-    return ordered.mapInArrow(screen, entries.withColumns(added).schema.toNullable())
+    buckets = max(2 * partitions, count // _LINES_PER_BUCKET)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in map(_entries, batches):
+            bucket = (_lists(entries, longest) % np.uint64(buckets)).view(np.int64)
+            used, sizes = np.unique(bucket, return_counts=True)
+            parcels = arrays.to_binaries(entries.take(bucket.argsort()), sizes)
+            yield pa.record_batch({"bucket": used, "parcel": parcels})
+
+    def screen(parcels: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), _ENTRY)
+        lists = _lists(entries, longest)
+        in_document = (entries["version"].astype(np.int64) << 32) + entries["line"]
+        order = np.lexsort((in_document, entries["doc_id"], lists))
+        entries, sizes = entries.take(order), np.unique(lists, return_counts=True)[1]
+        partner, has_more, sought = _first_candidates(entries, sizes, threshold)
+        split = _pieces(entries, longest) > 1
+        kept = (partner >= 0) | sought | split | np.repeat(sizes > _SCREENED_LINES, sizes)
+        own, partner = entries[kept], partner[kept]
+        partners = (pa.array(entries[key][partner], mask=partner < 0) for key in _LINE)
+        others = dict(zip(_OTHER_LINE, partners))
+        flags = {"has_more": (has_more | split)[kept]}
+        return pa.table({name: own[name] for name in _ENTRY_FIELDS} | others | flags)
+
+    fields = _ENTRY_FIELDS | {f"other_{key}": _ENTRY_FIELDS[key] for key in _LINE}
+    layout = ", ".join([*map(" ".join, fields.items()), "has_more boolean"])
+    dealt = lines.mapInArrow(deal, "bucket long, parcel binary")
+    return dealt.groupBy("bucket").applyInArrow(screen, layout)
+
+
+def _entries(lines: pa.RecordBatch) -> np.ndarray:
+    """An entry for each prefix word, except those that occur nowhere else."""
+    tokens, counts = arrays.from_lists(lines["prefix"])
+    per_line = np.zeros(lines.num_rows, _ENTRY)
+    for name in (*_LINE, "size", *_BITMAP):
+        per_line[name] = lines[name].to_numpy()
+    shared = occurrences(tokens.view(np.uint64)) > 1
+    entries = per_line.take(arrays.rows_of(counts)[shared])
+    entries["token"], entries["position"] = tokens[shared], arrays.ranges(0, counts)[shared]
+    return entries
+
+
+def _pieces(entries: np.ndarray, longest: int) -> np.ndarray:
+    """Into how many lists each entry's word is split."""
+    return np.ceil(occurrences(entries["token"].view(np.uint64)) / longest).astype(np.uint64)
+
+
+def _lists(entries: np.ndarray, longest: int) -> np.ndarray:
+    """A hash for each entry's word and, if that is split, for the piece that the line falls in."""
+    line = arrays.mix(arrays.mix(entries["doc_id"].view(np.uint64)) + entries["line"].astype("u8"))
+    return arrays.mix(entries["token"].view(np.uint64) + line % _pieces(entries, longest))
 
 
 def _first_candidates(
-    entries: pa.RecordBatch, list_sizes: np.ndarray, threshold: Fraction
+    entries: np.ndarray, list_sizes: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hold each entry against the earlier ones of its list.
 
@@ -178,8 +218,8 @@ def _first_candidates(
     passed for a later one. The length and positional filters come to one bound: the largest set
     that an entry can match.
     """
-    sizes, positions = (entries[name].to_numpy().astype(np.int64) for name in ("size", "position"))
-    bitmaps = [entries[name].to_numpy().view(np.uint64) for name in _BITMAP]
+    sizes, positions = (entries[name].astype(np.int64) for name in ("size", "position"))
+    bitmaps = [entries[name].astype(np.uint64) for name in _BITMAP]
     part, whole = threshold.numerator, threshold.numerator + threshold.denominator
     largest = (sizes - positions) * whole // part - sizes
     ranks = arrays.ranges(0, list_sizes)

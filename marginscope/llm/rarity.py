@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.llm.arrays import text_batches
@@ -43,15 +43,10 @@ class Rarity:
 
 
 def occurrences(keys: np.ndarray) -> np.ndarray:
-    """Roughly how often the tokens behind :meth:`Rarity.keys` occur."""
+    """Roughly how often the tokens behind :meth:`Rarity.keys` occur; never too seldom."""
     return np.exp2((keys >> _LEVEL_SHIFT) / _LEVELS_PER_DOUBLING)
 
 
-def occurrences_of(key: Column) -> Column:
-    """:func:`occurrences` as a Spark expression. It is never below the true count."""
-    return F.pow(2, F.shiftrightunsigned(key, int(_LEVEL_SHIFT)) / _LEVELS_PER_DOUBLING)
-
-
 def count_tokens(
     texts: DataFrame, tokens_of: Callable[[pa.Array], np.ndarray], bits: int = DEFAULT_BITS
 ) -> Rarity:
