@@ -9,12 +9,15 @@ null ids, empty tables and the names of other columns make no difference to them
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+
+from marginscope.llm import arrays
+from marginscope.llm.words import hash_spans
 
 # The standard error of a likeness is at most 0.5 / sqrt(SIGNATURE_SIZE).
 SIGNATURE_SIZE = 128
@@ -30,7 +33,8 @@ def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
     """
 
     def sign(texts: pa.Array) -> pa.Array:
-        return pa.array((_signature(text.as_py() or "", size) for text in texts), pa.string())
+        parts = (_signatures(texts[part], size) for part in arrays.text_slices(texts))
+        return pa.array(chain.from_iterable(parts), pa.string())
 
     return F.arrow_udf(sign, "string")(F.make_valid_utf8(text))
 
@@ -61,10 +65,16 @@ def phrases(text: str) -> set[str]:
     return known
 
 
-def _signature(text: str, size: int) -> str:
-    hashes = np.fromiter(set(map(xxh32_intdigest, map(str.encode, phrases(text)))), _HASH)
-    hashes.sort()
-    return b64encode(hashes[:size].tobytes()).decode()
+def _signatures(texts: pa.Array, size: int) -> list[str]:
+    """Only the parse goes text by text; the phrases of all texts are hashed together."""
+    parsed = [pa.array(list(phrases(text or "")), pa.large_string()) for text in texts.to_pylist()]
+    counts = np.array([len(found) for found in parsed])
+    _, bounds, data = pa.concat_arrays(parsed).buffers()
+    bounds = np.frombuffer(bounds, np.int64, counts.sum() + 1)
+    hashes = hash_spans(np.frombuffer(data, np.uint8), bounds[:-1], bounds[1:]).astype(_HASH)
+    hashes, counts = arrays.sorted_sets(hashes, counts)
+    per_text = np.split(hashes, arrays.offsets_of(counts)[1:-1])
+    return [b64encode(smallest_first[:size].tobytes()).decode() for smallest_first in per_text]
 
 
 def _likeness(left: str, right: str, size: int) -> float:

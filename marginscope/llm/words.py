@@ -55,20 +55,25 @@ class Words:
         return words, np.diff(np.searchsorted(breaks, self.text_bounds))
 
     def hashes(self) -> np.ndarray:
-        """One hash for each word, over all of its bytes, eight at a time."""
-        padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
-        lengths = self.ends - self.starts
-        hashes = eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-        hashes += lengths.view(np.uint64) * _ODD
-
-        long = np.flatnonzero(lengths > 8)
-        steps = (lengths[long] - 1) // 8
-        skipped = ranges(1, steps) * 8
-        rest = eights[np.repeat(self.starts[long], steps) + skipped]
-        rest &= _FIRST_BYTES[np.minimum(np.repeat(lengths[long], steps) - skipped, 8)]
-        hashes[long] += reduce_rows(np.add, mix(rest + skipped.view(np.uint64) * _ODD), steps)
-        return mix(hashes)
+        """One hash for each word."""
+        return hash_spans(self.data, self.starts, self.ends)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each non-empty span of bytes, over all of them, eight at a time."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(data), "<u8", padded, strides=1)
+    lengths = ends - starts
+    hashes = eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    hashes += lengths.view(np.uint64) * _ODD
+
+    long = np.flatnonzero(lengths > 8)
+    steps = (lengths[long] - 1) // 8
+    skipped = ranges(1, steps) * 8
+    rest = eights[np.repeat(starts[long], steps) + skipped]
+    rest &= _FIRST_BYTES[np.minimum(np.repeat(lengths[long], steps) - skipped, 8)]
+    hashes[long] += reduce_rows(np.add, mix(rest + skipped.view(np.uint64) * _ODD), steps)
+    return mix(hashes)
 
 
 def shingles(words: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
