@@ -167,7 +167,11 @@ def _shared_postings(distinct: DataFrame, scratch: Scratch) -> DataFrame:
 def _candidates(
     probes: DataFrame, index: DataFrame, threshold: Fraction, *conditions: Column
 ) -> DataFrame:
-    """Pairs that share enough tokens inside the prefixes that their two sizes call for."""
+    """Pairs that share enough tokens inside the prefixes that their two sizes call for.
+
+    Which of two documents probes can differ from token to token, so both orders count together.
+    A pair is given once, in an order in which it met.
+    """
     size, other_size = F.col("size"), F.col("other_size")
     needed = jaccard.needed_overlap(size, other_size, threshold)
     matches = F.least("matches", "other_matches", needed)
@@ -175,7 +179,10 @@ def _candidates(
     filters = [F.least(size, other_size) >= needed, remaining + matches > needed, *conditions]
     met = probes.join(jaccard.as_other(index), [F.col("token") == F.col("other_token"), *filters])
     enough = (F.count("*") >= F.min(matches)).alias("enough")
-    return met.groupBy("doc_id", "other_doc_id").agg(enough).where("enough").drop("enough")
+    ids = ("doc_id", "other_doc_id")
+    as_met = F.min("doc_id").alias("doc_id"), F.max("other_doc_id").alias("other_doc_id")
+    pairs = met.groupBy(F.least(*ids), F.greatest(*ids)).agg(*as_met, enough)
+    return pairs.where("enough").select(*ids)
 
 
 def _candidates_between(

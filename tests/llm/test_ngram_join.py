@@ -39,6 +39,22 @@ def test_matches_brute_force(frame, as_if_large, width, threshold):
     assert_rows(near_duplicate_groups(frame(TEXTS, rows), width, threshold), expected)
 
 
+def test_short_pairs_link_when_several_prefix_matches_are_asked_for(frame, as_if_large):
+    rows = [
+        (2 * pair + side, " ".join(f"p{pair}w{n}" for n in range(21)) + f" end{side}")
+        for pair in range(400)
+        for side in range(2)
+    ]
+    expected = brute_force(rows, 3, 0.9)
+    assert len({component for *_, component in expected}) == 400
+    # This text fills the table of counts, so no shingle looks unique and prefixes grow.
+    filler = (-1, " ".join(f"f{n}" for n in range(400_002)))
+    docs = frame(TEXTS, [*rows, filler]).repartition(5)
+    groups = near_duplicate_groups(docs, 3, 0.9, rarity_bits=16)
+    assert groups.where("doc_id <> component_id").count() == 400
+    assert_rows(groups, [*expected, (-1, 400_000, -1)])
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     result = shingle_components(spark, sample_dir)
     assert result.schema.simpleString() == (
