@@ -12,6 +12,7 @@ size. A brute-force audit measures the recall, and the search widens until that
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise, starmap
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from marginscope.llm import arrays
 from marginscope.llm.components import connected_components
 from marginscope.llm.frames import column
-from marginscope.operators.sampling import hash_sample
 from marginscope.sources.scratch import Scratch, stage
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,11 @@ class Search:
     ``neighbours`` is the length of a list before it is enlarged, and ``projections`` the number of
     random orders that seed the lists; both double whenever the search stalls short of
     ``min_recall``. It has stalled when a step adds at most ``min_gain`` of the links. About
-    ``block_rows`` vectors are compared at once. The audit holds ``audit_rows`` against all others.
+    ``block_rows`` vectors are compared at once.
+
+    The audit holds at least ``audit_share`` of the vectors against all others, about
+    ``audit_rows`` at a time. It grows until it has ``audit_linked`` linked vectors and as many
+    unsaturated ones, or as many of each as the search found in the whole table.
     """
 
     neighbours: int = 6
@@ -51,6 +55,8 @@ class Search:
     min_recall: float = 0.98
     min_gain: float = 0.01
     max_steps: int = 16
+    audit_share: float = 0.01
+    audit_linked: int = 50
 
 
 def embedding_duplicates(
@@ -65,8 +71,8 @@ def embedding_duplicates(
 
     Gives per row: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest integer id reachable by links), ``kept`` (it has that id) and ``audited_recall``, which
-    is null if the audited vectors have no links. No link is false, and if ``search.min_recall`` is
-    not reached within its steps that is an error.
+    is null if neither the search nor the audit met a link. No link is false, and if
+    ``search.min_recall`` is not reached within its steps that is an error.
 
     Only vectors of one length and, with ``group_col``, of one non-null group are compared. A
     vector that is null, empty, zero or holds a null or non-finite value links with nothing. Nor
@@ -125,7 +131,7 @@ def _descend(
 ) -> tuple[DataFrame, float | None]:
     """The links in both directions, and their audited recall."""
     is_link = F.col("cosine") >= threshold
-    truth = scratch.store(_true_link_counts(nodes, threshold, search.audit_rows))
+    audit = _Audit(nodes, threshold, search, scratch)
     seeds = _seeds(nodes, threshold, search, seed=0)
     graph, links = scratch.store_counting(_lists(seeds, threshold, search), is_link)
     seats = None
@@ -139,7 +145,7 @@ def _descend(
         scratch.release(before, owners)
         if links - known > search.min_gain * links and step < search.max_steps:
             continue
-        recall = _recall(graph.where(is_link), truth)
+        recall = audit.recall(graph.where(is_link))
         log.info("Step %d: %d links, audited recall %s", step, links // 2, recall)
         if recall is None or recall >= search.min_recall:
             return graph.where(is_link), recall
@@ -284,9 +290,55 @@ def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["node", "neighbour", "cosine"])
 
 
-def _true_link_counts(nodes: DataFrame, threshold: float, rows: int) -> DataFrame:
-    """How many links a sample of at most ``rows`` nodes really has, by comparing with all nodes."""
-    sample = hash_sample(nodes, rows, ["node"]).toArrow().combine_chunks()
+class _Audit:
+    """The true link counts of the first ``audited`` of the ``blocks`` that nodes are hashed to."""
+
+    def __init__(
+        self, nodes: DataFrame, threshold: float, search: Search, scratch: Scratch
+    ) -> None:
+        self.nodes, self.threshold, self.search, self.scratch = nodes, threshold, search, scratch
+        self.blocks = max(math.ceil(nodes.count() / search.audit_rows), 1)
+        self.truth, self.audited = scratch.store(self._count_block(0)), 1
+        self._extend(math.ceil(search.audit_share * self.blocks))
+
+    def recall(self, links: DataFrame) -> float | None:
+        """The lowest share found: of all audited links, per node, and per unsaturated node.
+
+        The last keeps a large group of near copies from hiding missed pairs. An audit with too few
+        linked nodes to vouch for ``links`` is doubled first.
+        """
+        unsaturated = F.col("links") < self.search.neighbours
+        kinds = F.count("*"), F.count_if(unsaturated)
+        share = F.col("found") / F.col("links")
+        lowest = F.least(
+            F.sum("found") / F.sum("links"), F.avg(share), F.avg(F.when(unsaturated, share))
+        )
+        degrees = self.scratch.store(links.groupBy("node").agg(F.count("*").alias("links")))
+        wanted = np.minimum(degrees.select(*kinds).first(), self.search.audit_linked)
+        while True:
+            compared = self.truth.join(degrees.toDF("node", "found"), "node", "left").fillna(0)
+            recall, *held = compared.select(lowest, *kinds).first()
+            failed = recall is not None and recall < self.search.min_recall
+            if failed or self.audited == self.blocks or all(wanted <= held):
+                self.scratch.release(degrees)
+                return recall
+            self._extend(2 * self.audited)
+
+    def _extend(self, blocks: int) -> None:
+        while self.audited < min(blocks, self.blocks):
+            before = self.truth
+            self.truth = self.scratch.store(before.union(self._count_block(self.audited)))
+            self.scratch.release(before)
+            self.audited += 1
+
+    def _count_block(self, block: int) -> DataFrame:
+        audited = self.nodes.where(F.pmod(F.xxhash64("node"), F.lit(self.blocks)) == block)
+        return _true_link_counts(audited, self.nodes, self.threshold)
+
+
+def _true_link_counts(audited: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """How many links the ``audited`` nodes really have, by comparing with all nodes."""
+    sample = audited.toArrow().combine_chunks()
     queries = {}
     for batch in _by_length(sample.to_batches()):
         units = _unit_rows(batch)
@@ -310,13 +362,6 @@ def _true_link_counts(nodes: DataFrame, threshold: float, rows: int) -> DataFram
     return partial.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _recall(links: DataFrame, truth: DataFrame) -> float | None:
-    """The lower of the share of all audited links found, and the mean share per audited node."""
-    found = links.join(F.broadcast(truth), "node", "left_semi").groupBy("node").count()
-    compared = truth.join(found, "node", "left").fillna(0)
-    return compared.selectExpr("least(sum(count) / sum(links), avg(count / links))").first()[0]
-
-
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each batch, apart by the length of their vectors."""
     for batch in batches:

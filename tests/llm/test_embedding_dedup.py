@@ -1,9 +1,13 @@
 """NN-descent against comparing every vector with every other."""
 
+import itertools
+
 import numpy as np
 import pytest
 
+from marginscope.llm import embedding_dedup
 from marginscope.llm.embedding_dedup import Search, embedding_duplicates
+from marginscope.sources.scratch import Scratch
 from tests.comparison import assert_rows
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -60,6 +64,34 @@ def test_the_audit_widens_a_poor_search(frame):
     assert 0.98 <= rows[0].audited_recall <= recall + 1e-9
 
 
+def test_an_audit_without_links_is_enlarged(frame):
+    rng = np.random.default_rng(5)
+    alone = rng.standard_normal((300, 32))
+    ids = np.arange(302)
+    # The only pair has the ids that an audit comes to last.
+    by_hash = frame("id long", [(n,) for n in range(302)]).selectExpr("id", "xxhash64(id) AS hash")
+    last = by_hash.where("pmod(hash, 3) = 2 AND hash < 0").orderBy("hash").tail(2)
+    vectors = np.concatenate([alone, -alone[:2]]).astype(np.float32)
+    vectors[last[0].id] = vectors[last[1].id] + 0.01
+    table = ids, vectors, np.zeros(302, int)
+    result = embedding_duplicates(as_frame(frame, *table), 0.98, Search(audit_rows=101))
+    assert result.first().audited_recall == 1.0
+    assert_rows(result, [(*row, 1.0) for row in brute_force(*table)])
+
+
+def test_a_large_group_does_not_hide_a_missed_pair(frame):
+    rng = np.random.default_rng(6)
+    centres = np.repeat(rng.standard_normal((3, 32)), [200, 2, 2], axis=0)
+    vectors = centres + 0.01 * rng.standard_normal(centres.shape)
+    rows = [(node, 0, vector) for node, vector in enumerate(vectors.tolist())]
+    nodes = frame("node long, space long, vector array<double>", rows)
+    found = [*itertools.permutations(range(200), 2), (200, 201), (201, 200)]
+    with Scratch() as scratch:
+        audit = embedding_dedup._Audit(nodes, 0.98, Search(audit_rows=102, audit_share=1), scratch)
+        assert audit.truth.count() == 204
+        assert audit.recall(frame("node long, neighbour long", found)) == 0.5
+
+
 def test_too_little_recall_is_an_error(frame):
     hopeless = Search(neighbours=1, projections=1, block_rows=4, max_steps=1)
     with pytest.raises(RuntimeError, match="Recall"):
