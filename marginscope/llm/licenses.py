@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from marginscope.llm.frames import column
-from marginscope.llm.license_templates import STANDARD_NOTICES
+from marginscope.llm.license_templates import RIGHTS_RESERVED, STANDARD_NOTICES
 
 # Templates travel to every task, so their total length is limited.
 MAX_TEMPLATE_CHARACTERS = 16_000_000
@@ -47,7 +47,8 @@ def scan_licenses(
     ``matches`` lists them best first, as ``license``, ``dice``, ``first_line`` and ``last_line``
     (from 0); no two overlap. ``license`` and ``dice`` are those of the best. Case,
     punctuation, British spelling and copyright statements are ignored. Ties go to the longer
-    template, the earlier and shorter passage, then the first name.
+    template, the earlier and shorter passage, then the first name. "All rights reserved" also
+    heads many open licences, so it comes after any other notice.
 
     A text that is null, empty or without a notice has no matches and a null licence. Each row is
     scanned alone, so repeated rows repeat, and an empty table stays empty. Columns that have one of
@@ -132,7 +133,7 @@ class _Catalogue:
                 used.update(covered)
                 lines = line_of[match.first], line_of[match.last]
                 chosen.append((match.license, match.dice, *lines))
-        return chosen
+        return sorted(chosen, key=lambda found: found[0] == RIGHTS_RESERVED)
 
     def _passages(
         self, sentences: Sequence[list[str]], templates: Sequence[_Template]

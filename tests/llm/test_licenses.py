@@ -12,6 +12,39 @@ from marginscope.llm.queries import license_notices
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.llm.corpora import CLASHING, TEXTS, edited, prose, with_clashing_columns
 
+BERKELEY = """Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.
+"""
+GNU_HEADER = """# This {} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+"""
+
 
 def dice(one, other):
     one, other = (set(itertools.pairwise(text.split())) for text in (one, other))
@@ -41,6 +74,32 @@ def test_every_standard_notice_is_told_from_its_look_alikes(frame):
     assert_rows(scanned.selectExpr("license = wanted", "dice").distinct(), [(True, 1.0)])
 
 
+def test_licences_as_files_quote_them_get_their_own_names(frame):
+    third_clause = BERKELEY[BERKELEY.index("3. Neither") : BERKELEY.index("THIS SOFTWARE")]
+    rows = [
+        ("BSD-3-Clause", BERKELEY),
+        ("BSD-2-Clause", BERKELEY.replace(third_clause, "")),
+        ("AGPL-3.0", GNU_HEADER.format("program", "Affero General", "3")),
+        ("GPL-3.0", GNU_HEADER.format("program", "General", "3")),
+        ("GPL-3.0", GNU_HEADER.format("library", "General", "3")),
+        ("GPL-2.0", GNU_HEADER.format("library", "General", "2")),
+        ("LGPL-3.0", GNU_HEADER.format("program", "Lesser General", "3")),
+        ("LGPL-3.0", GNU_HEADER.format("library", "Lesser General", "3")),
+        ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General", "2.1")),
+    ]
+    scanned = scan_licenses(frame("wanted string, text string", rows))
+    assert scanned.where("license = wanted").count() == len(rows)
+
+
+@pytest.mark.parametrize(
+    "name, ending", [("MIT", "DEALINGS IN THE SOFTWARE."), ("ISC", "PERFORMANCE OF THIS SOFTWARE.")]
+)
+def test_a_short_licence_is_matched_to_its_last_line(frame, name, ending):
+    [text] = [text for _, text in STANDARD_NOTICES if text.endswith(ending)]
+    matches = scan_licenses(frame(TEXTS, [(1, f"Intro\n{text}\nBody")])).select(F.inline("matches"))
+    assert_rows(matches, [(name, 1.0, 1, len(text.splitlines()))])
+
+
 def test_several_notices_are_normalised_and_located(frame):
     text = "Intro\n# RELEASED under the\n\n#  “MIT” licence!\nBody\n© 2020 Us. All rights reserved"
     matches = scan_licenses(frame(TEXTS, [(1, text)])).select(F.inline("matches"))
