@@ -24,11 +24,15 @@ from marginscope.sources.filesystem import child
 from marginscope.sources.scratch import Scratch, new_folder
 
 _TOKEN = "[A-Za-z0-9_+/-]"
+# In a URL or connection string, a further assignment is a candidate of its own.
+_UNQUOTED = r"(?:(?![?&;,][A-Za-z_][\w.-]{0,63}=[^\s\"']{8})[^\s\"'])"
 CANDIDATE = (
     rf"(?<!{_TOKEN})(?=[^\s\"']{{8}})(?:"
     r"(?<=[=:]\s?[\"'])[^\s\"']++"  # a quoted value that is assigned to something
-    rf"|(?:(?<==){_TOKEN}{{8,}}+"  # an unquoted one
-    rf"|(?={_TOKEN}*[0-9])(?={_TOKEN}*[A-Za-z]){_TOKEN}{{8,}}+"  # letters mixed with digits
+    rf"|(?<==\s?)(?!=){_UNQUOTED}{{8,}}+"  # an unquoted one
+    # Prose has colons too, so after one the value must mix letters with digits.
+    rf"|(?<=:\s)(?=[^\s\"']*[0-9])(?=[^\s\"']*[A-Za-z]){_UNQUOTED}{{8,}}+"
+    rf"|(?:(?={_TOKEN}*[0-9])(?={_TOKEN}*[A-Za-z]){_TOKEN}{{8,}}+"  # letters mixed with digits
     rf"|{_TOKEN}{{20,}}+)(?:==?(?![\w\"']))?"  # any long token; Base64 padding is part of it
     ")"
 )

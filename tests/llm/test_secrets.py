@@ -59,6 +59,28 @@ def test_candidates_and_their_spans(frame):
     assert (found[1].before, found[1].after) == ("' é ", " key=")
 
 
+def test_unquoted_values_are_found_whole(frame):
+    # These passwords and tokens are made up for the test.
+    cases = [
+        ("passwd={} next", "Ab3xYz!9f0"),
+        ("passwd={}\n", "Ab3xYzQw7!9f0"),
+        ("run 'passwd={}'", "$ecr.et&p#ss;é"),
+        ("password = {}", "open!sesame"),
+        ("password: {}", "Ab3xYz!9f0"),
+        ("Uid=me;Pwd={};Server=localhost", "Ab3xYz!9f0", "localhost"),
+        ("/?user=me&token={}", "ab12cd34ef56"),
+        ("key={}", "a!" * 100_000),
+    ]
+    texts = [case[0].format(case[1]) for case in cases]
+    found = find_candidates(frame(FILES, [(n, text, "a") for n, text in enumerate(texts)]))
+    expected = [
+        (n, value, texts[n].index(value), texts[n].index(value) + len(value))
+        for n, (_, *values) in enumerate(cases)
+        for value in values
+    ]
+    assert_rows(found.select("doc_id", "candidate", "start", "end"), expected)
+
+
 def test_odd_rows(frame, forest):
     rows = [
         (1, None, "a"),
