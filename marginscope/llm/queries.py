@@ -12,7 +12,9 @@ from marginscope.llm.mixing import Mix, cyclic_weights, plan_mix
 from marginscope.llm.ngram_join import near_duplicate_groups
 from marginscope.llm.packing import pack_documents
 from marginscope.llm.quality import QualityModel, fit_quality_model
+from marginscope.llm.words import word_count
 from marginscope.sources.files import read_table
+from marginscope.sources.scratch import stage
 
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -45,8 +47,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies among sequences of 1,024 words."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies among sequences of 1,024 words.
+
+    Documents linked by 80% of their five-word shingles never share a sequence. A row without an id
+    takes part in those links under the hash of its text.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    node = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("node")
+    groups = near_duplicate_groups(docs.select(node, "text"), width=5, threshold=0.8, id_col="node")
+    clusters = stage(groups.selectExpr("doc_id AS node", "component_id").distinct())
+    sized = docs.select("doc_id", "source", node, word_count(F.col("text")).alias("words"))
+    clustered = stage(sized.join(clusters, "node", "left"))
+    return pack_documents(clustered, cluster_col="component_id", size_col="words")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

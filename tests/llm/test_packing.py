@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from marginscope.llm.packing import Conflicts, pack_documents, pack_texts
 from marginscope.llm.queries import packed_sequences
+from marginscope.sources.files import table_path
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import SOURCED, with_clashing_columns
 
@@ -98,6 +99,18 @@ def test_an_empty_table_gives_no_rows(frame):
     assert_rows(pack_documents(frame(SOURCED, [])), [])
 
 
+def test_near_copies_never_share_a_sequence(spark, frame, tmp_path):
+    text = " ".join(f"w{n}" for n in range(60))
+    copies = [(1, text), (2, text.upper()), (3, f"{text} more"), (None, f" {text}"), (None, text)]
+    rows = [(*row, None) for row in [*copies, (4, "something else")]]
+    docs = frame("doc_id long, text string, source string", rows)
+    docs.write.parquet(table_path(tmp_path, "documents"))
+    packed = packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(row.size for row in packed) == [2, 60, 60, 60, 60, 61]
+    assert len({row.bin_id for row in packed if row.doc_id != 4}) == len(copies)
+    assert len({row.bin_id for row in packed}) == len(copies)
+
+
 def test_the_sample_corpus_fills_its_bins(spark, sample_dir):
     packed = packed_sequences(spark, sample_dir)
     assert packed.selectExpr("sum(size) / count(DISTINCT bin_id) / 1024").first()[0] > 0.97
