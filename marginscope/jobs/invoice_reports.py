@@ -27,9 +27,11 @@ from marginscope.operators.benchmarks import (
 )
 from marginscope.operators.breaches import NO_BREACH, Side, count_breaches, segment_breaches
 from marginscope.operators.channels import CHANNEL, ChannelFix, count_channels
+from marginscope.operators.codes import Codebook
 from marginscope.operators.measures import add_metrics, add_unit_ratios, with_metrics
 from marginscope.operators.outliers import IQR_FENCES, Fences, trim_metrics
 from marginscope.operators.quantiles import Expansion, value_cells
+from marginscope.operators.reshape import metric_at
 from marginscope.operators.weights import add_recency_weights, recency_weight
 from marginscope.sources.scratch import materialize, stage
 
@@ -148,8 +150,9 @@ class PreparedLines:
         self._dates = kept_counts
         self._fix = ChannelFix(self._counts)
         self.lines = self._fix.apply(kept).withColumn("cohort", cohort_key())
-        cohorts = self._fix.apply(kept_counts).groupBy(cohort_key().alias("cohort"))
-        self.cohort_sizes = cohorts.agg(F.sum("record_count").alias("count"))
+        cohorts = self._fix.apply(kept_counts).withColumn("cohort", cohort_key())
+        self.peer_groups = cohorts.select("cohort", "order_type")
+        self.cohort_sizes = cohorts.groupBy("cohort").agg(F.sum("record_count").alias("count"))
 
     @cached_property
     def date_range(self) -> Row:
@@ -243,30 +246,47 @@ class InvoiceReports:
         The histogram is taken by quarter and weighted afterwards, so the same pass also tells
         which quarters each metric has.
         """
-        kept = self._trimmed(method)
-        cells = stage(value_cells(kept, ["metric", *by, "quarter_number"]))
-        weight = recency_weight(cells, only_quarters=method.quarters)
-        weighted_cells = cells.withColumn("_mass", F.col("_mass") * weight)
-        return Evidence(kept.withColumn("weight", weight), weighted_cells)
+        return _as_evidence(self._trimmed(method), by, method)
 
     def benchmarks(self, method: BenchmarkMethod = BenchmarkMethod()) -> DataFrame:
-        """The bad and the good benchmark per cohort, order type and metric."""
-        values, cells = self.evidence(["order_type"], method)
-        return benchmark_table(values, method.bad, method.good, method.grid, method.accuracy, cells)
+        """The bad and the good benchmark per cohort, order type and metric.
+
+        Every value is joined and grouped by these three keys several times, so they are numbers
+        until the values are added up.
+        """
+        codes = Codebook(self.prepared.peer_groups)
+        values, cells = _as_evidence(self._trimmed(method, codes=codes), ["order_type"], method)
+        metric = F.expr(metric_at("metric", self.metrics))
+
+        def decode(steps: DataFrame) -> DataFrame:
+            return codes.decode(steps).withColumn("metric", metric)
+
+        return benchmark_table(
+            values, method.bad, method.good, method.grid, method.accuracy, cells, decode
+        )
 
     def breach_counts(self, benchmarks: DataFrame, side: Side) -> DataFrame:
         """Recency and frequency, at the grain, of breaches of the benchmark on that side."""
         keys, peers = self.grain.columns, ["cohort", "order_type"]
         keep = list(dict.fromkeys([*keys, *peers, "invoice_date"]))
-        lines = with_metrics(cleaning.label_flags(self.assessed.lines), keep, self.metrics)
+        labelled = cleaning.label_flags(self.assessed.lines)
+        # Each decimal amount becomes a double once, rather than again for every ratio.
+        amounts = with_metrics(labelled, keep, amounts_of(*self.metrics))
+        lines = add_unit_ratios(amounts, self.metrics)
         lines = attach_benchmarks(lines, benchmarks, _BENCHMARK_OF[side], peers, self.metrics)
         if self.grain.fill_nulls:
             lines = cleaning.fill_unknown(lines, columns=keys)
         as_of = self.assessed.date_range.max_date
         return count_breaches(lines, keys, self.metrics, side, as_of=as_of)
 
-    def _trimmed(self, method: BenchmarkMethod, also: Sequence[str] = ()) -> DataFrame:
-        """Ranking reads the values several times, so the few amounts behind them are staged."""
+    def _trimmed(
+        self, method: BenchmarkMethod, also: Sequence[str] = (), codes: Codebook | None = None
+    ) -> DataFrame:
+        """Ranking reads the values several times, so the few amounts behind them are staged.
+
+        Each task stages its lines by quarter and cohort, so a later pass works on a small part of
+        its hash tables at a time. With ``codes``, cohorts, order types and metrics are numbers.
+        """
         ids = [*also, "cohort", "order_type", "quarter_number"]
         lines = self.prepared.lines.withColumns(
             {
@@ -275,13 +295,24 @@ class InvoiceReports:
             }
         )
         amounts = with_metrics(lines, ids, amounts_of(*self.metrics))
-        measured = add_unit_ratios(stage(amounts, _STAGED_ROW_GROUP_BYTES), self.metrics)
-        sizes = self.prepared.cohort_sizes
+        run = F.expr("shiftleft(bigint(nvl(quarter_number, 0)), 32) + hash(cohort)")
+        together = amounts.sortWithinPartitions(run)
+        measured = add_unit_ratios(stage(together, _STAGED_ROW_GROUP_BYTES), self.metrics)
+        sizes, numbered = self.prepared.cohort_sizes, codes is not None
+        if numbered:
+            measured, sizes = codes.encode(measured), codes.encode(sizes)
         return trim_metrics(
-            measured, ids, ["cohort"], self.metrics, method.fences, method.accuracy, sizes
+            measured, ids, ["cohort"], self.metrics, method.fences, method.accuracy, sizes, numbered
         )
 
 
+def _as_evidence(kept: DataFrame, by: Sequence[str], method: BenchmarkMethod) -> Evidence:
+    cells = stage(value_cells(kept, ["metric", *by, "quarter_number"]))
+    weight = recency_weight(cells, only_quarters=method.quarters)
+    weighted_cells = cells.withColumn("_mass", F.col("_mass") * weight)
+    return Evidence(kept.withColumn("weight", weight), weighted_cells)
+
+
 def recency_frequency_table(breach_counts: DataFrame) -> DataFrame:
     """Breach counts as reports show them: a metric that never breached has 0 and 0."""
     return cleaning.fill_by_suffix(breach_counts, NO_BREACH)

@@ -6,7 +6,7 @@ percentile ladder, so that cohorts with few lines cannot produce extreme thresho
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -105,11 +105,13 @@ def benchmark_table(
     levels: Sequence[int] = GRID_LEVELS,
     accuracy: int | None = None,
     cells: DataFrame | None = None,
+    decode: Callable[[DataFrame], DataFrame] = lambda steps: steps,
 ) -> DataFrame:
     """``bad_benchmark`` and ``good_benchmark`` per cohort, order type and metric.
 
     ``values`` holds ``cohort``, ``order_type``, ``metric``, ``value`` and ``weight``, and ``cells``
-    is their histogram by metric and order type, if the caller has it.
+    is their histogram by metric and order type, if the caller has it. The three keys may be codes
+    if ``decode`` turns them into names again, which it does once the values are added up.
 
     Moving values to their nearest step keeps their order, so the step nearest to a percentile is
     that percentile of the steps. Each cohort therefore needs only its weight on each step, which
@@ -126,7 +128,7 @@ def benchmark_table(
         *group, _nearest_step("value", levels).alias("step")
     )
     frame = f"PARTITION BY {names(group)} ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    climbing = on_steps.agg(F.expr("sum(weight) AS weight")).selectExpr(
+    climbing = decode(on_steps.agg(F.expr("sum(weight) AS weight"))).selectExpr(
         "*",
         f"sum(weight) OVER ({frame} CURRENT ROW) AS reached",
         f"sum(weight) OVER ({frame} UNBOUNDED FOLLOWING) AS total",

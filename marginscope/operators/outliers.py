@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marginscope.functions.sqltext import name, names, text
+from marginscope.functions.sqltext import name, names
 from marginscope.operators.joins import lookup
 from marginscope.operators.quantiles import Points, column_quantiles, percentiles, quantiles
+from marginscope.operators.reshape import metric_at
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,13 @@ def trim_metrics(
     fences: Fences = IQR_FENCES,
     accuracy: int | None = None,
     sizes: DataFrame | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """:func:`trim_values` for a table with one column per metric, of which ``ids`` are kept.
 
     The fences are joined once per line rather than once per value, which matters when there are
     many metrics and the result is read several times. ``sizes`` may give the groups' row counts.
+    With ``numbered``, ``metric`` is the position in ``metrics`` instead of the name.
     """
     marks = column_quantiles(lines, by, metrics, fences.points, accuracy=accuracy, sizes=sizes)
     lowers, uppers = zip(*(fences.bounds(f"{metric}_") for metric in metrics))
@@ -80,7 +83,7 @@ def trim_metrics(
     )
     return values.selectExpr(
         *map(name, ids),
-        f"array({', '.join(map(text, metrics))})[_i] AS metric",
+        f"{'_i' if numbered else metric_at('_i', metrics)} AS metric",
         "value",
         "_lower[_i] AS lower_bound",
         "_upper[_i] AS upper_bound",

@@ -29,6 +29,11 @@ def metrics_long(
     return df.selectExpr(*map(name, ids), f"inline(array({', '.join(rows)}))")
 
 
+def metric_at(position: str, metrics: Sequence[str]) -> str:
+    """SQL for the name of the metric whose place in ``metrics`` the column ``position`` holds."""
+    return f"array({', '.join(map(text, metrics))})[{name(position)}]"
+
+
 def label_metrics(values: DataFrame, metric: str = "metric") -> DataFrame:
     """Add ``cost_metric`` and ``cost_format``, the two parts in which reports name a metric."""
     return values.withColumns(

@@ -9,10 +9,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.sqltext import name
+from marginscope.functions.sqltext import name, names
 from marginscope.operators.cleaning import latest_date
 from marginscope.operators.quantiles import quantiles
-from marginscope.operators.reshape import metrics_long
 from marginscope.sources.scratch import materialize
 
 BINS = 3
@@ -72,8 +71,9 @@ def cut_points(
     if bins < 2:
         raise ValueError("Scoring needs at least two bins")
     points = {f"cut_{position}": Fraction(position, bins) for position in range(1, bins)}
-    per_column = quantiles(metrics_long(df, [], columns), ["metric"], points, accuracy=accuracy)
-    found = {row.metric: [row[point] for point in points] for row in per_column.collect()}
+    values = df.selectExpr(f"posexplode(array({names(columns)})) AS (place, value)")
+    per_column = quantiles(values, ["place"], points, accuracy=accuracy)
+    found = {columns[row.place]: [row[point] for point in points] for row in per_column.collect()}
     return {column: found.get(column, [None] * len(points)) for column in columns}
 
 

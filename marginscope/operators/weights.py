@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.dates import parse_quarter_label
-from marginscope.functions.sqltext import name, text
+from marginscope.functions.sqltext import name
 
 WEIGHTED_QUARTERS = 8
 
@@ -33,11 +33,11 @@ def recency_weight(
     ladders = _metrics_by_latest_quarters(values, quarter, only_quarters)
     # Nearly always all metrics share their quarters, and then no row has its metric tested.
     *exceptions, usual = sorted(ladders, key=lambda quarters: len(ladders[quarters])) or [()]
-    weight = _weight(quarter, usual)
+    weight = F.expr(_weight(quarter, usual))
     for quarters in exceptions:
-        listed = ", ".join(map(text, ladders[quarters]))
-        weight = f"if(metric IN ({listed}), {_weight(quarter, quarters)}, {weight})"
-    return F.expr(weight)
+        is_listed = F.col("metric").isin(ladders[quarters])
+        weight = F.when(is_listed, F.expr(_weight(quarter, quarters))).otherwise(weight)
+    return weight
 
 
 def _metrics_by_latest_quarters(

@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from marginscope.jobs.invoice_reports import InvoiceReports
 from marginscope.metrics import METRICS
 from marginscope.operators import facts
+from marginscope.operators.breaches import Side
 from marginscope.operators.cleaning import trailing_months
 from marginscope.plans import (
     accounts,
@@ -95,6 +96,18 @@ def test_segments_scan_the_source_four_times_and_spend_no_pass_on_sizes_or_quart
     assert all("Aggregate" in plan for plan in checkpoints)
 
 
+def test_metric_values_are_added_up_by_numbers_and_amounts_converted_once(
+    spark, tiny_dir, plans_behind
+):
+    reports = InvoiceReports(invoice_lines(spark, tiny_dir), metrics=METRICS[:3])
+    plans = plans_behind(lambda: reports.breach_counts(reports.benchmarks(), Side.BELOW))
+    work = "\n".join(plans)
+    assert re.search(r"ReadSchema: struct<metric:int,order_type:bigint,", work)
+    assert re.search(r"HashAggregate\(keys=\[cohort#\d+L, order_type#\d+L, metric#", work)
+    (counting,) = (plan for plan in plans if "cost_to_serve_benchmark" in plan)
+    assert len(re.findall(r"cast\(cost_to_serve#\d+ as double\)", counting)) == 1
+
+
 def test_all_foreign_keys_share_one_scan(spark, tiny_dir, plans_behind):
     plans = plans_behind(lambda: quality.check_foreign_keys(spark, tiny_dir))
     row_counts = scans_of(plans, r"order_lines.parquet.*ReadSchema: struct<>")
