@@ -12,13 +12,14 @@ pairs that are not yet connected are tried, which loses no link that could chang
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginscope.llm import arrays, jaccard
 from marginscope.llm.components import connected_components
@@ -41,6 +42,8 @@ def near_duplicate_groups(
     rarity_bits: int = DEFAULT_BITS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep: Sequence[str] = (),
+    count_words: bool = False,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -50,15 +53,24 @@ def near_duplicate_groups(
 
     A text that is null or has no words links with nothing. Nor does a row without an id, whose
     component is null. Rows that repeat an id are one document, which has the links of all its
-    texts. Long texts are read whole. An empty table gives no rows. Other columns are ignored.
+    texts. Long texts are read whole. An empty table gives no rows.
+
+    ``count_words`` adds each row's ``n_words``, which takes no further pass over the texts. The
+    columns in ``keep`` follow unchanged, and other columns are ignored.
     """
     if width < 1:
         raise ValueError("A shingle needs at least one word")
+    results = ["doc_id", "n_shingles", "component_id", *(["n_words"] if count_words else [])]
+    if clashes := [name for name in keep if name.lower() in results]:
+        raise ValueError(f"Rename {', '.join(clashes)} to keep it: the result has that column")
+    carried = {f"carried_{place}": column(name) for place, name in enumerate(keep)}
     similar = jaccard.as_fraction(threshold)
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
+    inputs = {"doc_id": column(id_col).cast("long"), "text": column(text_col), **carried}
+    rows = docs.select(*(value.alias(name) for name, value in inputs.items()))
+    texts = rows.select("doc_id", "text")
     rarity = count_tokens(texts, lambda batch: _shingles(batch, width)[0], rarity_bits)
     with Scratch() as scratch:
-        signed = scratch.store(_signatures(texts, rarity, width, similar))
+        signed = scratch.store(_signatures(rows, rarity, width, similar))
         linkable = signed.where("doc_id IS NOT NULL AND size > 0")
         first = F.min(F.struct("doc_id", "size", "matches", "prefix")).alias("first")
         collapsed = linkable.groupBy(*jaccard.DIGEST).agg(first, F.count("*").alias("copies"))
@@ -81,8 +93,8 @@ def near_duplicate_groups(
         bridges = links_among(_candidates_between(cores, postings, similar, scratch))
         groups = connected_components(cores.union(bridges).union(copies), scratch)
         placed = signed.join(groups, F.col("doc_id") == F.col("node"), "left")
-        component = "coalesce(component, doc_id) AS component_id"
-        return stage(placed.selectExpr("doc_id", "size AS n_shingles", component))
+        found = {"n_shingles": F.col("size"), "component_id": F.coalesce("component", "doc_id")}
+        return stage(placed.withColumns(found).select(*results, *carried)).toDF(*results, *keep)
 
 
 def drop_near_duplicates(
@@ -130,23 +142,31 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: DataFrame, rarity: Rarity, width: int, threshold: Fraction) -> DataFrame:
-    """Per row: its set's size and digest, the matches that it asks for, and its prefix."""
+    """Per row: its set's size and digest, the matches that it asks for, and its prefix.
+
+    These and ``n_words`` take the place of the text. The other columns stay.
+    """
     documents = max(texts.count(), 1)
+    others = texts.drop("text").schema
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches):
-            tokens, counts = _shingles(batch["text"], width)
+            words = Words(batch["text"])
+            lengths = words.per_text()
+            tokens, counts = shingles(words.hashes(), lengths, width)
             keys, sizes = arrays.sorted_sets(rarity.keys(tokens), counts)
             holders = np.minimum(occurrences(keys), documents).astype(np.int64) - 1
             matches = cheapest_matches(holders, sizes, threshold, documents)
             kept = jaccard.prefix_sizes(sizes, threshold) + matches - 1
             prefixes = keys[arrays.ranges(arrays.offsets_of(sizes)[:-1], kept)]
-            columns = {"doc_id": batch["doc_id"], "size": sizes, "matches": matches}
+            columns = {name: batch[name] for name in others.names}
+            columns |= {"n_words": lengths, "size": sizes, "matches": matches}
             prefix = arrays.to_lists(prefixes.view(np.int64), kept)
             yield pa.record_batch({**columns, **jaccard.digests(keys, sizes), "prefix": prefix})
 
-    numbers = ", ".join(f"{name} long" for name in ("doc_id", "size", "matches", *jaccard.DIGEST))
-    return texts.mapInArrow(sign, f"{numbers}, prefix array<long>")
+    numbers = ", ".join(f"{name} long" for name in ("n_words", "size", "matches", *jaccard.DIGEST))
+    signature = StructType.fromDDL(f"{numbers}, prefix array<long>")
+    return texts.mapInArrow(sign, StructType([*others, *signature]))
 
 
 def _shared_postings(distinct: DataFrame, scratch: Scratch) -> DataFrame:

@@ -12,9 +12,7 @@ from marginscope.llm.mixing import Mix, cyclic_weights, plan_mix
 from marginscope.llm.ngram_join import near_duplicate_groups
 from marginscope.llm.packing import pack_documents
 from marginscope.llm.quality import QualityModel, fit_quality_model
-from marginscope.llm.words import word_count
 from marginscope.sources.files import read_table
-from marginscope.sources.scratch import stage
 
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -54,11 +52,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     node = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("node")
-    groups = near_duplicate_groups(docs.select(node, "text"), width=5, threshold=0.8, id_col="node")
-    clusters = stage(groups.selectExpr("doc_id AS node", "component_id").distinct())
-    sized = docs.select("doc_id", "source", node, word_count(F.col("text")).alias("words"))
-    clustered = stage(sized.join(clusters, "node", "left"))
-    return pack_documents(clustered, cluster_col="component_id", size_col="words")
+    rows = docs.select(node, F.col("doc_id").alias("id"), "source", "text")
+    groups = near_duplicate_groups(
+        rows, width=5, threshold=0.8, id_col="node", keep=["id", "source"], count_words=True
+    )
+    return pack_documents(groups, id_col="id", cluster_col="component_id", size_col="n_words")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

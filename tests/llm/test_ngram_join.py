@@ -118,3 +118,14 @@ def test_a_large_group_of_near_copies_is_not_paired_up(frame, monkeypatch):
     groups = near_duplicate_groups(frame(TEXTS, [(n, f"{shared} own{n}") for n in range(2000)]))
     assert_rows(groups.select("component_id").distinct(), [(0,)])
     assert sum(sizes) == 1999
+
+
+def test_word_counts_and_kept_columns_stay_with_their_rows(frame):
+    rows = [(1, "a a a", "x", 7), (1, "b", None, 8), (2, "A", "y", None), (None, None, "z", 9)]
+    docs = frame("doc_id long, text string, size string, node int", rows)
+    groups = near_duplicate_groups(docs, 1, keep=["size", "node"], count_words=True)
+    assert groups.columns == ["doc_id", "n_shingles", "component_id", "n_words", "size", "node"]
+    linked = [(1, 1, 1, 3, "x", 7), (1, 1, 1, 1, None, 8), (2, 1, 1, 1, "y", None)]
+    assert_rows(groups, [*linked, (None, 0, None, 0, "z", 9)])
+    with pytest.raises(ValueError, match="Rename doc_id"):
+        near_duplicate_groups(docs, keep=["doc_id"])

@@ -4,10 +4,12 @@ import itertools
 import random
 from collections import defaultdict
 
+from pyspark.sql import DataFrameWriter
+
 from marginscope.llm.packing import Conflicts, pack_documents, pack_texts
 from marginscope.llm.queries import packed_sequences
 from marginscope.sources.files import table_path
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, physical_plan, rows_of
 from tests.llm.corpora import SOURCED, with_clashing_columns
 
 SIZED = "doc_id long, source string, family int, tokens int"
@@ -111,6 +113,22 @@ def test_near_copies_never_share_a_sequence(spark, frame, tmp_path):
     assert len({row.bin_id for row in packed}) == len(copies)
 
 
+def test_one_pass_over_the_texts_gives_sizes_and_signatures(spark, frame, tmp_path, monkeypatch):
+    rows = [(1, "a b\tc", "x"), (1, "d\xa0e", None), (None, " f\r\ng ", "y"), (2, None, "x")]
+    docs = frame("doc_id long, text string, source string", rows)
+    docs.write.parquet(table_path(tmp_path, "documents"))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df, "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    packed = packed_sequences(spark, str(tmp_path)).select("doc_id", "source", "size")
+    assert_rows(packed, [(1, "x", 3), (1, None, 1), (None, "y", 2), (2, "x", 0)])
+    assert sum("text:string" in plan for plan in plans) == 1
+
+
 def test_the_sample_corpus_fills_its_bins(spark, sample_dir):
     packed = packed_sequences(spark, sample_dir)
     assert packed.selectExpr("sum(size) / count(DISTINCT bin_id) / 1024").first()[0] > 0.97
